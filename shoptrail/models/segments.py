@@ -30,14 +30,21 @@ def shopper_segments(events: DataFrame, segments: int = 5, seed: int = 7) -> Dat
         .groupBy("user_id")
         .agg(*(count_type(event_type).alias(name) for name, event_type in ACTIVITIES.items()))
     )
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
     point = [F.log1p(name) for name in ACTIVITIES]
-    points = materialize(users.groupBy(*ACTIVITIES).count()).withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=5e-3).fit(points)
+    points = materialize(users.groupBy(*ACTIVITIES).count()).select(F.array(*point).alias("point"), "count")
 
     def distance(center: list[float]) -> Column:
         return sum((value - middle) ** 2 for value, middle in zip(point, center, strict=True))
 
-    distances = F.array(*(distance(center.tolist()) for center in sorted(model.clusterCenters(), key=sum)))
+    distances = F.array(*map(distance, sorted(_centers(points, segments, seed), key=sum))).cast("array<double>")
     return users.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
+def _centers(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+    """Weighted k-means centres, or the points themselves if there are too few to cluster."""
+    first_points = [row.point for row in points.head(count + 1)]
+    if len(first_points) <= count:
+        return first_points
+    k_means = KMeans(k=count, weightCol="count", seed=seed, initSteps=count, maxIter=100, tol=5e-3)
+    model = k_means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+    return [center.tolist() for center in model.clusterCenters()]

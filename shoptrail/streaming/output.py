@@ -1,11 +1,11 @@
 """Where streaming jobs write and keep their progress, and how their queries are supervised."""
 
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,6 +14,12 @@ from shoptrail.sinks.table import PartitionedTable
 
 CADENCE = 10 * SECOND
 _POLL_SECONDS = 0.2
+# Without native libraries, Hadoop's default way to commit a checkpoint file on a local disk starts several processes.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,8 @@ class Output:
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append each final row to a Parquet folder exactly once."""
-        return self._writer(rows, "append").format("parquet").start(self.path)
+        with self.tuned(rows.sparkSession):
+            return self._writer(rows, "append").format("parquet").start(self.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], partition_by: str) -> StreamingQuery:
         """Keep a partitioned Parquet table equal to a running aggregate, rewriting what each batch changes."""
@@ -45,7 +52,12 @@ class Output:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch and its number to a function, which may get the last one again after a failure."""
-        return self._writer(rows, mode).foreachBatch(handle).start()
+        with self.tuned(rows.sparkSession):
+            return self._writer(rows, mode).foreachBatch(handle).start()
+
+    def tuned(self, spark: SparkSession) -> AbstractContextManager[None]:
+        """A block in which the session's open settings suit the checkpoint folder's file system."""
+        return defaulting(spark, _LOCAL_DISK_SETTINGS if Folder(spark, self.checkpoint).scheme == "file" else {})
 
     def _writer(self, rows: DataFrame, mode: str) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.cadence is None else {"processingTime": interval(self.cadence)}

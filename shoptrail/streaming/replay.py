@@ -10,17 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.times import utc_date
 from shoptrail.plans.scratch import new_folder, temporary_folder
-from shoptrail.session import defaulting, overriding
+from shoptrail.session import overriding
 from shoptrail.storage import Folder
 from shoptrail.streaming.output import Output, stop_all
 
 ROWS_PER_STATE_PARTITION = 50_000
-# Without native libraries, Hadoop's default way to commit a checkpoint file on a local disk starts several processes.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
 
 Started = StreamingQuery | Sequence[StreamingQuery]
 
@@ -74,8 +68,7 @@ class Replay:
 
     def run(self, start: Callable[[], Started], deliveries: int | None = None) -> None:
         """Start a job, make so many deliveries or else all remaining ones, and stop it. Another call resumes it."""
-        local_disk = _LOCAL_DISK_SETTINGS if self._folder.scheme == "file" else {}
-        with overriding(self._spark, self._state_partitions()), defaulting(self._spark, local_disk):
+        with overriding(self._spark, self._state_partitions()), self.output.tuned(self._spark):
             started = start()
             queries = [started] if isinstance(started, StreamingQuery) else started
             try:

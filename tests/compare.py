@@ -36,6 +36,12 @@ TOLERANCES: dict[str, dict[str, Tolerance]] = {
 }
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls last, with timestamps that carry their zone."""
+    found = rows.select(*columns or rows.columns).toArrow().to_pylist()
+    return sorted((tuple(row.values()) for row in found), key=lambda row: [(value is None, value) for value in row])
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
@@ -79,13 +85,14 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    fields = (field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema)
-    return table.cast(pa.schema(fields))
+    types = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
 
 def _sorted_rows(table: pa.Table, tolerances: Mapping[str, Tolerance]) -> list[dict]:
     """Sorted by the exact columns first, so that rounding noise cannot pair the wrong rows."""
-    fields = sorted((field for field in table.schema if field.name not in tolerances), key=lambda f: f.type == pa.float64())
+    compared = (field for field in table.schema if field.name not in tolerances)
+    fields = sorted(compared, key=lambda field: field.type == pa.float64())
 
     def key(row: dict) -> list:
         values = (row[field.name] for field in fields)
