@@ -16,6 +16,11 @@ def count_type(event_type: str) -> Column:
     return F.count_if(is_type(event_type))
 
 
+def time_of(event_type: str) -> Column:
+    """The event's time if it has this type, else null."""
+    return F.when(is_type(event_type), F.col("event_ts"))
+
+
 def event_revenue() -> Column:
     """Price times quantity on a purchase, null if it lacks either, and 0 on every other event."""
     return F.when(is_type(PURCHASE), F.col("price") * F.col("quantity")).otherwise(0.0)

@@ -60,7 +60,8 @@ def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing lines into an event table and a quarantine, and account for them by outcome and hour."""
     lines = landing_lines(spark, data_dir)
     output = _replay(lines.select("*", _in_landing_order(lines)), feed.start_ingest)
-    stored = _read(spark, output.child("events"), "event_hour int, event_type string, revenue double, event_date string")
+    counted = "event_type string, revenue double, event_date string, event_hour int"
+    stored = _read(spark, output.child("events"), counted)
     refused = enrich(decode_lines(_read(spark, output.child("quarantine"), "raw_line string, outcome string")))
     return (
         stored.withColumn("outcome", F.lit(STORED))

@@ -2,7 +2,9 @@ WITH $decoded,
 received AS (
     SELECT file_id, count(*) AS line_count, count(*) FILTER (status = 'broken') AS broken FROM raw_events GROUP BY 1
 ),
-logged AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY written_at, file_id) AS use_no FROM landing_files)
+logged AS (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY written_at, file_id) AS use_no FROM landing_files
+)
 SELECT
     file_id,
     file_name,

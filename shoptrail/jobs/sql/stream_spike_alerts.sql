@@ -1,7 +1,9 @@
 WITH $events,
 $delivered,
 counts AS (SELECT $minute, country, count(*) AS events FROM delivered WHERE $in_time_and_closed GROUP BY ALL),
-looked_back AS (SELECT *, window_start - to_minutes(unnest(range(1, 61))) AS earlier_start FROM counts WHERE events >= 5)
+looked_back AS (
+    SELECT *, window_start - to_minutes(unnest(range(1, 61))) AS earlier_start FROM counts WHERE events >= 5
+)
 SELECT judged.window_start, judged.country, judged.events, avg(coalesce(earlier.events, 0)) AS baseline_mean
 FROM looked_back AS judged
 LEFT JOIN counts AS earlier

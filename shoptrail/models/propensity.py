@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import nulls_last
-from shoptrail.functions.commerce import count_type, is_type
+from shoptrail.functions.commerce import count_type, time_of
 from shoptrail.functions.times import SECOND, floor_to, shift
 from shoptrail.models.holdout import HOLDOUT_DAYS, holdout_start
 from shoptrail.operators.enrich import having
@@ -35,7 +35,7 @@ def purchase_propensity(events: DataFrame, opening: timedelta = OPENING, holdout
         in_sessions.groupBy("session_id").agg(
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
-            F.min(F.when(is_type(PURCHASE), F.col("event_ts"))).alias("purchase_ts"),
+            F.min(time_of(PURCHASE)).alias("purchase_ts"),
         )
     )
     cut = holdout_start(sessions, "last_ts", holdout_days)

@@ -1,21 +1,19 @@
 """Conversion measures that follow a session or a user, and so always lie between 0 and 1."""
 
-from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.commerce import is_type, rate
+from shoptrail.functions.commerce import is_type, rate, time_of
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.enrich import having
 from shoptrail.operators.metrics import CONVERSION_WINDOW, tumbling, window_bounds
+from shoptrail.plans.folds import greatest, least
+from shoptrail.plans.groups import group_totals
 from shoptrail.plans.ordered import time_slice
 from shoptrail.schema import CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE
 
-# The funnel's columns and the event type that reaches each.
-FUNNEL_STEPS = {"viewed": PRODUCT_VIEW, "carted": CART_ADD, "checked_out": CHECKOUT, "purchased": PURCHASE}
-
 
 def session_outcomes(events: DataFrame, width: timedelta = CONVERSION_WINDOW) -> DataFrame:
     """The share of sessions with a purchase at any time, credited to the window of each session's first event."""
@@ -38,8 +36,8 @@ def cart_conversion(events: DataFrame, width: timedelta = CONVERSION_WINDOW) ->
         .where(is_type(CART_ADD, PURCHASE))
         .groupBy(tumbling(width), "user_id")
         .agg(
-            F.min(F.when(is_type(CART_ADD), F.col("event_ts"))).alias("first_add"),
-            F.max(F.when(is_type(PURCHASE), F.col("event_ts"))).alias("last_purchase"),
+            F.min(time_of(CART_ADD)).alias("first_add"),
+            F.max(time_of(PURCHASE)).alias("last_purchase"),
         )
     )
     converted = F.count_if(F.col("last_purchase") >= F.col("first_add")).alias("converted_users")
@@ -48,56 +46,33 @@ def cart_conversion(events: DataFrame, width: timedelta = CONVERSION_WINDOW) ->
     return windows.select(*window_bounds(), "cart_users", "converted_users", ratio)
 
 
-def funnel(events: DataFrame, steps: Mapping[str, str] = FUNNEL_STEPS) -> DataFrame:
-    """Per day on which sessions begin, how many take each step in order. A step may share its time with the last.
+def funnel(events: DataFrame) -> DataFrame:
+    """Per day on which sessions begin, how many view a product, add to the cart, check out and purchase, in order.
 
-    Each time slice of a session is reduced on its own to a small array: how many steps the session has taken when
-    the slice ends, for every number it might have taken when the slice begins. Chaining these gives the answer.
+    A step may share its time with the one before. The funnel is closed from both ends, which needs no sorting: it is
+    complete if the first add after the first view comes no later than the last checkout before the last purchase.
     """
-    types = list(steps.values())
-    is_step = is_type(*types)
-    marks = (
-        having(events, "session_id")
-        .select(
-            "session_id",
-            time_slice().alias("slice"),
-            *(F.when(is_step, F.col(name)).alias(name) for name in ("event_type", "event_ts")),
-        )
-        .distinct()
-    )
-    # One entry per slice: the list is bounded by the session's length in time, not by its number of events.
-    in_order = F.array_sort(F.collect_list(F.struct("slice", "taken")))
+    sliced = having(events, "session_id").withColumn("slice", time_slice())
+    ends = {
+        "first_ts": least("event_ts"),
+        "first_view": least(time_of(PRODUCT_VIEW)),
+        "last_purchase": greatest(time_of(PURCHASE)),
+    }
+    middle = sliced.where(is_type(CART_ADD, CHECKOUT)).select("session_id", "slice", "event_type", "event_ts")
     sessions = (
-        _steps_taken_per_slice(marks, types)
-        .groupBy("session_id")
+        group_totals(sliced, ["session_id"], "slice", **ends)
+        .join(middle.distinct(), ["session_id", "slice"], "left")
+        .groupBy("session_id", "first_ts", "first_view")
         .agg(
-            utc_date(F.min("slice")).alias("session_date"),
-            F.aggregate(in_order, F.lit(0), lambda so_far, part: part["taken"][so_far]).alias("taken"),
+            F.min(F.when(F.col("event_ts") >= F.col("first_view"), time_of(CART_ADD))).alias("first_add"),
+            F.max(time_of(CHECKOUT)).alias("last_checkout"),
+            F.max(F.when(F.col("event_ts") <= F.col("last_purchase"), time_of(CHECKOUT))).alias("last_paid_checkout"),
         )
     )
-    return sessions.groupBy("session_date").agg(
+    return sessions.groupBy(utc_date("first_ts").alias("session_date")).agg(
         F.count("*").alias("sessions"),
-        *(F.count_if(F.col("taken") > index).alias(name) for index, name in enumerate(steps)),
-    )
-
-
-def _steps_taken_per_slice(marks: DataFrame, types: list[str]) -> DataFrame:
-    """Per session and slice, ``taken[n]``: the steps taken at its end by a session that enters it with ``n``."""
-    in_slice = Window.partitionBy("session_id", "slice")
-    entries = range(len(types))
-
-    def reached(entry: int, step: int) -> str:
-        return f"reached_{step}_from_{entry}"
-
-    for depth in entries:
-        times = {}
-        for entry in range(len(types) - depth):
-            step = entry + depth
-            in_time = F.col("event_ts") >= F.col(reached(entry, step - 1)) if depth else F.lit(True)
-            times[reached(entry, step)] = F.min(F.when(is_type(types[step]) & in_time, F.col("event_ts")))
-        marks = marks.withColumns({name: earliest.over(in_slice) for name, earliest in times.items()})
-    taken = (
-        F.max(entry + sum(F.isnotnull(reached(entry, step)).cast("int") for step in entries[entry:]))
-        for entry in entries
+        F.count("first_view").alias("viewed"),
+        F.count("first_add").alias("carted"),
+        F.count_if(F.col("first_add") <= F.col("last_checkout")).alias("checked_out"),
+        F.count_if(F.col("first_add") <= F.col("last_paid_checkout")).alias("purchased"),
     )
-    return marks.groupBy("session_id", "slice").agg(F.array(*taken, F.lit(len(types))).alias("taken"))

@@ -9,8 +9,8 @@ from shoptrail.schema import EVENT_FIELDS
 from shoptrail.sources.landing import STRICT_JSON, decode_lines, is_json_object
 
 STORED = "stored"
-# A JSON value's type shows in its first character. Any other character begins a number.
-_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
+# Spark's names for the types of JSON values, and their JSON names. All other values are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 
 def triage_lines(lines: DataFrame) -> DataFrame:
@@ -68,11 +68,11 @@ def file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Each top-level key and JSON type seen in the lines: whether the schema declares the key, how often and when."""
     members = F.explode(F.from_json("raw_line", "map<string, variant>", STRICT_JSON)).alias("json_key", "value")
-    initial = F.substring(F.coalesce(F.to_json("value"), F.lit("null")), 1, 1)
+    spark_type = F.substring_index(F.coalesce(F.schema_of_variant("value"), F.lit("VOID")), "<", 1)
     types = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
     return (
         lines.select("landed_at", members)
-        .groupBy("json_key", F.coalesce(types[initial], F.lit("number")).alias("json_type"))
+        .groupBy("json_key", F.coalesce(types[spark_type], F.lit("number")).alias("json_type"))
         .agg(
             F.col("json_key").isin(*EVENT_FIELDS).alias("declared"),
             F.count("*").alias("line_count"),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import latest_first, nulls_last
 from shoptrail.functions.commerce import count_type, event_revenue, is_type, sum_or_zero
-from shoptrail.functions.times import DAY, HOUR, floor_to, micros, period_starts, seconds_between, shift, utc_hour
+from shoptrail.functions.times import DAY, HOUR, floor_to, period_starts, seconds_between, shift, utc_hour
 from shoptrail.operators.enrich import having
 from shoptrail.plans.folds import least, total
-from shoptrail.plans.ordered import look_back, time_slice, with_running
+from shoptrail.plans.ordered import time_slice, with_folds_in_reach, with_running
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART_ADD, PURCHASE, SESSION_START
 
@@ -122,29 +122,15 @@ def attribution(events: DataFrame, horizon: timedelta = DAY) -> DataFrame:
     is_touch = is_type(SESSION_START) & F.isnotnull("page") & F.isnotnull("user_id")
     moments = materialize(
         events.where(is_type(PURCHASE) | is_touch)
-        .groupBy("user_id", F.unix_micros("event_ts").alias("position"), F.when(is_touch, F.col("page")).alias("page"))
+        .groupBy("user_id", "event_ts", F.when(is_touch, F.col("page")).alias("page"))
         .agg(F.count("*").alias("copies"), sum_or_zero("revenue").alias("worth"))
     )
     touches = having(moments, "page").drop("worth")
-    purchases = moments.where(F.isnull("page")).select("user_id", "position", "worth")
-    touched = materialize(
-        look_back(
-            having(purchases, "user_id"),
-            touches,
-            ["user_id"],
-            micros(horizon),
-            touches=total("copies"),
-            latest=least(F.when(F.isnotnull("page"), F.struct(-F.col("position"), "page"))),
-        ).unionByName(purchases.where(F.isnull("user_id")), allowMissingColumns=True)
-    )
-    reversed_time = {"position": -F.col("position")}
-    shares = look_back(
-        touches.withColumns(reversed_time),
-        having(touched, "touches").drop("latest").withColumns(reversed_time),
-        ["user_id"],
-        micros(horizon),
-        share=total(F.col("worth") / F.col("touches")),
-    )
+    purchases = moments.where(F.isnull("page")).select("user_id", "event_ts", "worth")
+    looking_back = {"touches": total("copies"), "latest": least(F.struct(*latest_first("event_ts"), "page"))}
+    touched = materialize(with_folds_in_reach(purchases, touches, ["user_id"], "event_ts", -horizon, **looking_back))
+    share = total(F.col("worth") / F.col("touches"))
+    shares = with_folds_in_reach(touches, having(touched, "touches"), ["user_id"], "event_ts", horizon, share=share)
     by_last_touch = touched.select("latest.page", "worth", F.when(F.isnull("touches"), F.col("worth")).alias("share"))
     by_share = having(shares, "share").select("page", (F.col("share") * F.col("copies")).alias("share"))
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import nulls_last
-from shoptrail.functions.commerce import count_type, is_type, sum_or_zero
+from shoptrail.functions.commerce import count_type, is_type, sum_or_zero, time_of
 from shoptrail.functions.times import MINUTE, floor_to, shift, utc_date
 from shoptrail.operators.enrich import having
 from shoptrail.operators.metrics import CONVERSION_WINDOW
@@ -70,14 +70,13 @@ def session_integrity(events: DataFrame, width: timedelta = CONVERSION_WINDOW) -
 
     The faults are no start, starts at different times, several users, and a purchase in a window without a start.
     """
-    start_ts = F.when(is_type(SESSION_START), F.col("event_ts"))
     windows = (
         having(events, "session_id")
         .groupBy("session_id", floor_to("event_ts", width))
         .agg(
             F.min("event_ts").alias("first_ts"),
-            F.min(start_ts).alias("first_start"),
-            F.max(start_ts).alias("last_start"),
+            F.min(time_of(SESSION_START)).alias("first_start"),
+            F.max(time_of(SESSION_START)).alias("last_start"),
             F.min("user_id").alias("lowest_user"),
             F.max("user_id").alias("highest_user"),
             F.bool_or(is_type(PURCHASE)).alias("purchased"),

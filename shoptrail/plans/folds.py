@@ -1,6 +1,6 @@
-"""Aggregates that can be computed in parts and merged, which is what lets a large group be split."""
+"""Aggregates that can be applied again to their own partial results, which is what lets a large group be split."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -9,28 +9,31 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Fold:
-    """``aggregate`` folds values or partial results, and ``merge`` joins two partial results. Both skip nulls."""
+    """A value and the aggregate that folds it. Nulls are skipped."""
 
-    value: Column | str
+    value: Column
     aggregate: Callable[[Column | str], Column]
-    merge: Callable[[Column, Column], Column]
-
-    @property
-    def partial(self) -> Column:
-        """The aggregate of the value itself."""
-        return self.aggregate(self.value)
 
 
 def total(value: Column | str) -> Fold:
     """The sum of a value."""
-    return Fold(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+    return Fold(_column(value), F.sum)
 
 
 def least(value: Column | str) -> Fold:
     """The minimum of a value."""
-    return Fold(value, F.min, F.least)
+    return Fold(_column(value), F.min)
 
 
 def greatest(value: Column | str) -> Fold:
     """The maximum of a value."""
-    return Fold(value, F.max, F.greatest)
+    return Fold(_column(value), F.max)
+
+
+def values_of(folds: Mapping[str, Fold]) -> dict[str, Column]:
+    """The values to be folded, under the names that the results will have."""
+    return {name: fold.value for name, fold in folds.items()}
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans.folds import Fold
 
-SALTS = 1024
+SALT_BITS = 10
 PAIR_BLOCK = 256
 
 
 def salt(*columns: str) -> Column:
-    """A repeatable number below :data:`SALTS` that spreads a group's rows by these other columns."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
+    """A small, repeatable number that spreads a group's rows by these other columns."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - SALT_BITS)
 
 
 def group_totals(rows: DataFrame, keys: Sequence[str], part: str, **folds: Fold) -> DataFrame:
@@ -22,7 +22,7 @@ def group_totals(rows: DataFrame, keys: Sequence[str], part: str, **folds: Fold)
     Joining it on key and part hands a group's figures to its rows while these stay spread over the parts.
     """
     whole_group = Window.partitionBy(*keys)
-    partials = rows.groupBy(*keys, part).agg(*(fold.partial.alias(name) for name, fold in folds.items()))
+    partials = rows.groupBy(*keys, part).agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
     return partials.withColumns({name: fold.aggregate(name).over(whole_group) for name, fold in folds.items()})
 
 

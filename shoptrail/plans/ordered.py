@@ -5,17 +5,20 @@ the data. The functions here cut each key's rows into slices along the sort orde
 and let only a row or two per slice meet again. The results equal those of the plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import any_of
 from shoptrail.functions.times import MINUTE, floor_to, micros, shift
-from shoptrail.plans.folds import Fold
+from shoptrail.plans.folds import Fold, values_of
 
 # Long enough to hold most sessions whole, and short enough to spread an always-active id over 144 tasks a day.
 SLICE_WIDTH = 10 * MINUTE
+# A millisecond divides into this many parts of whole microseconds.
+_SLICES_IN_REACH = 125
 
 
 def time_slice(instant: Column | str = "event_ts") -> Column:
@@ -28,26 +31,18 @@ def with_running(
 ) -> DataFrame:
     """Add folds over each key's rows up to and including the row's position, or strictly before it.
 
-    ``slice_of`` must never fall as ``position`` rises, ``strict`` needs whole-number positions, and keys must not be
-    null. The rows are read twice: once for the totals that earlier slices carry in, once for the slices themselves.
+    ``position`` must not be null, ``slice_of`` must never fall as it rises, and ``strict`` needs whole numbers. What
+    a key's earlier slices add up to enters each slice as one extra row, which has no position and so comes first.
     """
-    sliced = rows.withColumn("_slice", slice_of)
+    own = rows.withColumns({"_slice": slice_of, "_position": position, **values_of(folds)})
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sliced.groupBy(*keys, "_slice").agg(
-        *(fold.aggregate(fold.partial).over(earlier_slices).alias(f"_carried_{name}") for name, fold in folds.items())
-    )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(position)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_position")
     so_far = in_slice.rangeBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
     return (
-        sliced.join(carried, [*keys, "_slice"])
-        .withColumns({f"_local_{name}": fold.partial.over(so_far) for name, fold in folds.items()})
-        .select(
-            *rows.columns,
-            *(
-                fold.merge(F.col(f"_carried_{name}"), F.col(f"_local_{name}")).alias(name)
-                for name, fold in folds.items()
-            ),
-        )
+        own.unionByName(_fold_slices(own, keys, earlier_slices, folds), allowMissingColumns=True)
+        .withColumns({name: fold.aggregate(name).over(so_far) for name, fold in folds.items()})
+        .where(F.isnotnull("_position"))
+        .drop("_slice", "_position")
     )
 
 
@@ -94,30 +89,42 @@ def with_trailing_sums(
     return placed.withColumns(sums).where(F.col("_slice") == home).drop("_slice", "_position")
 
 
-def look_back(probes: DataFrame, points: DataFrame, keys: Sequence[str], span: int, **folds: Fold) -> DataFrame:
-    """Add to each probe the folds over its key's points in ``[position - span, position]``, without pairing them.
+def with_folds_in_reach(
+    probes: DataFrame, points: DataFrame, keys: Sequence[str], instant: str, reach: timedelta, **folds: Fold
+) -> DataFrame:
+    """Add to each probe the folds over its key's points from its instant to ``reach`` later, both ends included.
 
-    Both inputs have a whole-number column ``position``, and probes must be unique by key and position. Positions are
-    cut into blocks as long as the span, so that a range is the start of the probe's own block plus the end of the
-    block before. The first is a running fold forwards and the second one backwards. Nothing is subtracted, which
-    suits minima and keeps one huge amount from blurring the sums after it.
+    This is a range join without pairs. A negative reach looks back, and probes must be distinct rows. The reach is a
+    whole number of slices, so a range consists of part of the probe's own slice, some whole slices, and the opposite
+    part of a far slice. Each part is a running fold, one forwards and one backwards. Nothing is subtracted, which
+    suits minima and keeps one huge amount from blurring the sums around it.
     """
-    offset = F.pmod("position", F.lit(span))
-    block = F.col("position") - offset
-
-    def in_both_directions(rows: DataFrame, backward_block: Column, is_probe: bool) -> DataFrame:
-        forwards = F.struct(F.lit(True).alias("_forwards"), block.alias("_block"), offset.alias("_step"))
-        backwards = F.struct(F.lit(False).alias("_forwards"), backward_block.alias("_block"), (-offset).alias("_step"))
-        return rows.select("*", F.lit(is_probe).alias("_is_probe"), F.inline(F.array(forwards, backwards)))
-
-    timeline = in_both_directions(points, block, False).unionByName(
-        in_both_directions(probes, block - span, True), allowMissingColumns=True
+    width, rest = divmod(micros(abs(reach)), _SLICES_IN_REACH)
+    if rest or not width:
+        raise ValueError("the reach must be a whole number of milliseconds other than 0")
+    position = F.unix_micros(instant) * (1 if reach < timedelta(0) else -1)
+    offset = F.pmod(position, F.lit(width))
+    placed = {"_slice": position - offset, "_offset": offset}
+    timeline = points.withColumns({**placed, **values_of(folds)}).select(*keys, *placed, *folds)
+    timeline = timeline.unionByName(probes.withColumns(placed), allowMissingColumns=True)
+
+    is_probe, far = F.isnotnull(instant), _SLICES_IN_REACH * width
+    between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(width - far, -width)
+    whole_slices = _fold_slices(timeline, keys, between, folds).withColumn("_direction", F.lit(1))
+    parts = timeline.withColumn("_direction", F.explode(F.lit([1, -1]))).withColumn(
+        "_slice", F.col("_slice") - F.when(is_probe & (F.col("_direction") < 0), far).otherwise(0)
     )
-    slices_per_block = 128
-    slice_of = F.floor(F.col("_step") / span * slices_per_block)
+    so_far = Window.partitionBy(*keys, "_slice", "_direction").orderBy(F.col("_direction") * F.col("_offset"))
     return (
-        with_running(timeline, [*keys, "_forwards", "_block"], F.col("_step"), slice_of, **folds)
-        .where("_is_probe")
+        parts.unionByName(whole_slices, allowMissingColumns=True)
+        .withColumns({name: fold.aggregate(name).over(so_far) for name, fold in folds.items()})
+        .where(is_probe)
         .groupBy(*probes.columns)
         .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
     )
+
+
+def _fold_slices(rows: DataFrame, keys: Sequence[str], others: WindowSpec, folds: Mapping[str, Fold]) -> DataFrame:
+    """For each slice of a key, the folds over a frame of its other slices, unless these hold nothing."""
+    folded = (fold.aggregate(fold.aggregate(name)).over(others).alias(name) for name, fold in folds.items())
+    return rows.groupBy(*keys, "_slice").agg(*folded).where(any_of(map(F.isnotnull, folds)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.columns import latest_first, nulls_last
-from shoptrail.functions.commerce import count_type, is_type, sum_or_zero
+from shoptrail.functions.commerce import count_type, is_type, sum_or_zero, time_of
 from shoptrail.functions.times import MICROSECOND, MINUTE, floor_to, interval, shift, utc_date_text
 from shoptrail.operators.enrich import having, timed
 from shoptrail.operators.metrics import LATENESS
@@ -81,12 +81,11 @@ def start_abandoned_carts(
         .otherwise(interval(timedelta(0)))
     )
     add = F.when(is_type(CART_ADD), F.struct(*latest_first("event_ts"), *nulls_last("user_id")))
-    purchase = F.when(is_type(PURCHASE), F.col("event_ts"))
     carts = (
         events.select("session_id", "user_id", "event_type", ahead)
         .withColumn("event_ts", shift("ahead", -MICROSECOND))
         .groupBy("session_id", F.session_window("ahead", keeps_open))
-        .agg(F.min(add).alias("last_add"), F.max(purchase).alias("last_purchase"))
+        .agg(F.min(add).alias("last_add"), F.max(time_of(PURCHASE)).alias("last_purchase"))
         .select("session_id", F.col("last_add.event_ts").alias("cart_ts"), "last_add.user_id", "last_purchase")
     )
     abandoned = carts.where(F.isnull("last_purchase") | (F.col("last_purchase") < F.col("cart_ts")))

@@ -50,8 +50,8 @@ def test_the_file_sink_drops_events_of_written_windows_and_the_console_keeps_the
         run_live_metrics(spark, *shop.folders, sink, cadence=None)
     assert minutes(spark, shop, "parquet") == [(at("10:00"), 3)]
     assert minutes(spark, shop, "console") == [(at("10:00"), 4), (at("10:25"), 1), (at("10:30"), 1)]
-    assert sorted(str(log.parent.parent.relative_to(shop.checkpoint)) for log in shop.checkpoint.rglob("commits/3")) == [
-        f"{sink}/{view}" for sink in ("console", "parquet") for view in ("conversion", "kpis", "top_pages")
+    assert sorted(commit.parts[-4:-2] for commit in shop.checkpoint.rglob("commits/3")) == [
+        (sink, view) for sink in ("console", "parquet") for view in ("conversion", "kpis", "top_pages")
     ]
 
 

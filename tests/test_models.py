@@ -162,4 +162,5 @@ def test_planted_oddities_score_above_nearly_all_real_sessions(spark, data_root,
     scored = unusual_sessions(timed(shop_events(spark, str(data_root / "sf0.01")).union(planted)))
     assert scored.where(F.isnull("score") | F.isnan("score") | (F.col("score") < 0)).isEmpty()
     top = {row.session_id: row.main_trait for row in scored.orderBy(F.desc("score")).head(scored.count() // 50)}
-    assert [top.get(f"planted {kind}") for kind in ("crawler", "spender", "shared id")] == ["length", "spending", "pace"]
+    expected = {"planted crawler": "length", "planted spender": "spending", "planted shared id": "pace"}
+    assert expected.items() <= top.items()

@@ -1,15 +1,15 @@
 """Limits and tie rules of the reports, on hand-written events."""
 
-from datetime import timedelta
 from math import ceil, floor
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.baseline import Baseline, square
-from shoptrail.functions.times import MINUTE, seconds_between, utc_date
+from shoptrail.functions.times import seconds_between, utc_date
 from shoptrail.operators import conversion, journeys, lateness, products, quality, revenue, sessions, traffic, users
 from shoptrail.operators.enrich import timed
+from shoptrail.schema import FUNNEL
 from shoptrail.sources.tables import VOCABULARY_SCHEMA, shop_events
 from tests.compare import values
 from tests.made_up import at, event
@@ -49,7 +49,7 @@ def test_a_pause_of_exactly_the_gap_continues_the_visit(events):
 
 def test_funnel_steps_count_only_in_order_and_may_share_a_time(events):
     trips = {
-        "at once": [("10:00", step) for step in conversion.FUNNEL_STEPS.values()],
+        "at once": [("10:00", step) for step in FUNNEL],
         "skips": [("10:00", "product_view"), ("10:01", "checkout"), ("10:02", "purchase")],
         "returns": [("09:00", "cart_add"), ("10:00", "product_view"), ("10:01", "checkout"), ("15:00", "cart_add")],
         "idle": [("10:00", "search")],
