@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.jobs.catalog import JOBS
 from shoptrail.operators.enrich import timed
 from shoptrail.operators.metrics import LATENESS, metric_views
+from shoptrail.plans.scratch import scratch_scope
 from shoptrail.sinks.landing import export_landing
 from shoptrail.sinks.metric_tables import backfill, publish_dashboard
 from shoptrail.sources.landing import read_events, watch_events, watch_lines
@@ -143,11 +144,12 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made job over the stored tables."""
-    result = JOBS[options.job](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(CONSOLE_ROWS, truncate=False)
+    with scratch_scope(spark):
+        result = JOBS[options.job](spark, options.data)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(CONSOLE_ROWS, truncate=False)
 
 
 def _output(options: Namespace) -> Output:

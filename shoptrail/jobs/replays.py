@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.commerce import count_type, sum_or_zero
+from shoptrail.functions.commerce import count_type, is_type, sum_or_zero
 from shoptrail.functions.times import parse_instant
 from shoptrail.operators.enrich import SOURCE_FIELDS, enrich
 from shoptrail.operators.intake import STORED
 from shoptrail.operators.metrics import stack_views
-from shoptrail.schema import EVENT_FIELDS, PURCHASE
+from shoptrail.plans.groups import hot_values
+from shoptrail.schema import CART_ADD, EVENT_FIELDS, PURCHASE
 from shoptrail.sinks.formats import write_options
 from shoptrail.sources.landing import decode_lines
 from shoptrail.sources.tables import event_vocabulary, landing_lines, shop_events
@@ -46,13 +47,14 @@ def live_metrics_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the three-view Parquet job part-way through the history and resume it from its checkpoints."""
+    """Stop the three-view Parquet job part-way through the history, resume it, and restart it with nothing new."""
     events = shop_events(spark, data_dir)
     line = F.to_json(F.struct(*EVENT_FIELDS), write_options("json"))
     with replaying(events.select(line, _in_time_order(events)), "text") as replay:
         start = partial(_start_live_metrics, spark, replay, "parquet")
         replay.run(start, deliveries=replay.remaining // 2)
         replay.run(start)
+        replay.run(start, deliveries=0)
     return stack_views(read_live_metrics(spark, replay.output.path, "parquet"))
 
 
@@ -152,7 +154,8 @@ def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cart_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart adds matched live with the session's purchases of the product in the next half hour."""
     deliveries = _in_parts(spark, data_dir, _in_time_order, "event_id", "session_id", "product_id")
-    output = _replay(deliveries, shoppers.start_cart_purchase_pairs)
+    busy_sessions = hot_values(deliveries.where(is_type(CART_ADD, PURCHASE)), "session_id")
+    output = _replay(deliveries, partial(shoppers.start_cart_purchase_pairs, busy_sessions=busy_sessions))
     pair = "cart_event_id string, purchase_event_id string, cart_ts timestamp, purchase_ts timestamp"
     return _read(spark, output, f"session_id string, product_id string, {pair}")
 

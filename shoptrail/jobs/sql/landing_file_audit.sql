@@ -1,4 +1,4 @@
-WITH $decoded,
+WITH $lines,
 received AS (
     SELECT file_id, count(*) AS line_count, count(*) FILTER (status = 'broken') AS broken FROM raw_events GROUP BY 1
 ),

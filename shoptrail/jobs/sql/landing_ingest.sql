@@ -1,4 +1,5 @@
-WITH $landed_events
+WITH $lines,
+$enriched
 SELECT
     CASE
         WHEN status = 'broken' THEN 'broken'

@@ -1,4 +1,5 @@
-WITH $landed_events
+WITH $lines,
+$enriched
 SELECT $event_fields, landed_at
 FROM enriched ANTI JOIN shop_events USING (event_id)
 WHERE event_id IS NOT NULL

@@ -1,4 +1,4 @@
-WITH $decoded,
+WITH $lines,
 members AS (SELECT landed_at, unnest(map_entries(body::MAP(VARCHAR, JSON)), recursive := true) FROM objects)
 SELECT
     key AS json_key,

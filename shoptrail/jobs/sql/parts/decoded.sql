@@ -1,6 +1,6 @@
 objects AS (
     SELECT *, CASE WHEN json_valid(raw_line) AND ltrim(raw_line) LIKE '{%' THEN raw_line::JSON END AS body
-    FROM landing_lines
+    FROM lines
 ),
 raw_events AS (
     SELECT

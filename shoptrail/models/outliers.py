@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import evaluated_once
 from shoptrail.functions.commerce import count_type, sum_or_zero
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.enrich import having
@@ -58,15 +59,10 @@ def _with_distance(rows: DataFrame, normal: DataFrame, names: list[str]) -> Data
     second[upper] = second.T[upper] = moments[len(names) :]
     precision = np.linalg.inv(second - np.outer(mean, mean) + _VARIANCE_FLOOR * np.eye(len(names)))
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-    def share(weights: Column, index: Column) -> Column:
-        return F.col("offsets")[index] * total(F.zip_with(weights, "offsets", lambda weight, value: weight * value))
-
-    offsets = F.array(*(F.col(name) - middle for name, middle in zip(names, mean.tolist(), strict=True)))
-    return (
-        rows.withColumn("offsets", offsets)
-        .withColumn("shares", F.transform(F.array(*map(F.lit, precision)), share))
-        .withColumn("score", F.sqrt(F.greatest(total(F.col("shares")), F.lit(0.0))))
+    offsets = [F.col(name) - middle for name, middle in zip(names, mean.tolist(), strict=True)]
+    shares = (
+        offset * sum(weight * other for weight, other in zip(weights, offsets, strict=True))
+        for offset, weights in zip(offsets, precision.tolist(), strict=True)
     )
+    squared = sum(F.col("shares")[index] for index in range(len(names)))
+    return rows.withColumn("shares", evaluated_once(F.array(*shares))).withColumn("score", F.sqrt(F.abs(squared)))

@@ -10,6 +10,7 @@ from shoptrail.functions.commerce import count_type, event_revenue, is_type, sum
 from shoptrail.functions.times import DAY, HOUR, floor_to, period_starts, seconds_between, shift, utc_hour
 from shoptrail.operators.enrich import having
 from shoptrail.plans.folds import least, total
+from shoptrail.plans.groups import with_lookup
 from shoptrail.plans.ordered import time_slice, with_folds_in_reach, with_running
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART_ADD, PURCHASE, SESSION_START
@@ -92,23 +93,18 @@ def cart_to_purchase_lag(events: DataFrame) -> DataFrame:
         having(events, *keys)
         .where(is_type(CART_ADD, PURCHASE))
         .groupBy(*keys, "event_ts")
-        .agg(F.min(cart_add).alias("added"))
+        .agg(F.min(cart_add).alias("added"), count_type(PURCHASE).alias("purchases"))
     )
-    matches = with_running(moments, keys, F.col("event_ts"), time_slice(), latest=least("added")).select(
-        *keys, "event_ts", F.col("latest.event_ts").alias("cart_ts"), F.col("latest.price").alias("cart_price")
-    )
-    return (
-        events.where(is_type(PURCHASE))
-        .join(matches, [*keys, "event_ts"], "left")
-        .select(
-            "event_id",
-            *keys,
-            "price",
-            F.col("event_ts").alias("purchase_ts"),
-            "cart_ts",
-            "cart_price",
-            seconds_between("cart_ts", "event_ts").alias("lag_seconds"),
-        )
+    carried = with_running(moments, keys, F.col("event_ts"), time_slice(), latest=least("added"))
+    matches = carried.where(F.col("purchases") > 0).drop("added")
+    return with_lookup(events.where(is_type(PURCHASE)), matches, [*keys, "event_ts"], demand="purchases").select(
+        "event_id",
+        *keys,
+        "price",
+        F.col("event_ts").alias("purchase_ts"),
+        F.col("latest.event_ts").alias("cart_ts"),
+        F.col("latest.price").alias("cart_price"),
+        seconds_between("latest.event_ts", "event_ts").alias("lag_seconds"),
     )
 
 

@@ -13,6 +13,7 @@ from shoptrail.functions.commerce import count_type, is_type, sum_or_zero, time_
 from shoptrail.functions.times import MINUTE, floor_to, shift, utc_date
 from shoptrail.operators.enrich import having
 from shoptrail.operators.metrics import CONVERSION_WINDOW
+from shoptrail.plans.groups import with_lookup
 from shoptrail.schema import CART_ADD, PURCHASE, SESSION_START
 
 VISIT_GAP = 30 * MINUTE
@@ -112,8 +113,9 @@ def with_visits(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
         .select(
             "user_id",
             "period",
+            "events",
             F.count("begins_at").over(in_order).alias("visit_no"),
             F.max("begins_at").over(in_order).alias("visit_start"),
         )
     )
-    return placed.join(visits, ["user_id", "period"]).select(*events.columns, "visit_no", "visit_start")
+    return with_lookup(placed, visits, ["user_id", "period"], demand="events").drop("period")

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import any_of
 from shoptrail.plans.folds import Fold
+from shoptrail.plans.scratch import materialize
 
 SALT_BITS = 10
 PAIR_BLOCK = 256
+BROADCAST_KEYS = 10_000
 
 
 def salt(*columns: str) -> Column:
@@ -16,6 +19,13 @@ def salt(*columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 64 - SALT_BITS)
 
 
+def hot_values(rows: DataFrame, column: str, share: float = 0.05) -> list:
+    """The non-null values that hold at least this share of the rows, of which there are at most ``1 / share``."""
+    counts = rows.groupBy(column).count()
+    hot = counts.where(F.col("count") >= share * counts.select(F.sum("count")).scalar())
+    return sorted(row[column] for row in hot.collect() if row[column] is not None)
+
+
 def group_totals(rows: DataFrame, keys: Sequence[str], part: str, **folds: Fold) -> DataFrame:
     """One row per key and value of ``part``, holding the folds over all parts of that key.
 
@@ -32,6 +42,28 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], part: Column, **fold
     return parted.join(group_totals(parted, keys, "_part", **folds), [*keys, "_part"]).drop("_part")
 
 
+def with_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], demand: str) -> DataFrame:
+    """Left-join a lookup that has one row per key and tells in ``demand`` how many rows will ask for it.
+
+    Entries wanted by more than one in :data:`BROADCAST_KEYS` rows, of which there cannot be more than that many, are
+    broadcast. Their rows, and rows with a null key, are scattered in the shuffle that serves the rest. Spark's own
+    skew handling goes by compressed bytes and so overlooks a flood of copies.
+    """
+    added = [name for name in lookup.columns if name not in (*keys, demand)]
+    # The constant is written with the table, because Spark would not partition by a literal.
+    lookup = materialize(lookup.withColumn("_scatter", F.lit(-1)))
+    is_hot = F.col(demand) * BROADCAST_KEYS > lookup.select(F.sum(demand)).scalar()
+    hot = lookup.where(is_hot).select(*keys, F.struct(*added).alias("_hot"))
+    other = lookup.select(*keys, "_scatter", F.struct(*added).alias("_other"))
+    is_served = F.isnotnull("_hot") | any_of(map(F.isnull, keys))
+    return (
+        rows.join(F.broadcast(hot), list(keys), "left")
+        .withColumn("_scatter", F.when(is_served, F.spark_partition_id()).otherwise(-1))
+        .join(other, [*keys, "_scatter"], "left")
+        .select(*rows.columns, *(F.coalesce("_hot", "_other")[name].alias(name) for name in added))
+    )
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first rows of each group, numbered from 1 in ``rank_no``.
 

@@ -3,6 +3,9 @@
 A window over one user or session puts all its rows in one task, and an id shared by all guests can hold a third of
 the data. The functions here cut each key's rows into slices along the sort order, work on the slices in parallel,
 and let only a row or two per slice meet again. The results equal those of the plain window.
+
+The windows over a whole key, or over no key at all, therefore hold slices and not rows: for time slices 144 a day,
+however many events there are.
 """
 
 from collections.abc import Mapping, Sequence

@@ -7,16 +7,18 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.session import overriding
 from shoptrail.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE_SETTING = "spark.shoptrail.scratchScope"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset and gets a temporary one."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
+    named = spark.conf.get(_SCOPE_SETTING, None) or spark.conf.get(CHECKPOINT_SETTING, None)
+    if root := named or context.getCheckpointDir():
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
@@ -40,6 +42,16 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         parent.discard(name)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather all that the session puts in the shared folder during the block, and remove it afterwards.
+
+    Results read their intermediate tables lazily, so they must be written or collected inside the block.
+    """
+    with temporary_folder(spark, "scope") as folder, overriding(spark, {_SCOPE_SETTING: folder}):
+        yield
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows now and return them as a written table, inside ``folder`` or else the shared folder.
 

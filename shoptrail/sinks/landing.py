@@ -1,7 +1,8 @@
 """Export of stored events as landing files that the live job can replay."""
 
 import time
-from itertools import count
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,15 @@ def export_landing(raw_events: DataFrame, landing_dir: str) -> None:
     day = F.coalesce(utc_date_text(parse_instant(F.col("event_time"))), F.lit(UNDATED))
     writer = raw_events.select(*EVENT_FIELDS, day.alias("day")).write.partitionBy("day")
     writer.options(**write_options("json")).json(folder.path(stage))
-    for partition, stamp in zip(folder.names(stage), count(time.time_ns() // 1_000_000), strict=False):
-        for name in folder.names(f"{stage}/{partition}"):
-            staged = f"{stage}/{partition}/{name}"
-            folder.set_modified(staged, stamp)
-            folder.move(staged, f"{partition.removeprefix('day=')}_{name}")
+
+    def publish(partition: str, epoch_millis: int, name: str) -> None:
+        staged = f"{stage}/{partition}/{name}"
+        folder.set_modified(staged, epoch_millis)
+        folder.move(staged, f"{partition.removeprefix('day=')}_{name}")
+
+    with ThreadPoolExecutor() as pool:
+        for epoch_millis, partition in enumerate(folder.names(stage), start=time.time_ns() // 1_000_000):
+            list(pool.map(partial(publish, partition, epoch_millis), folder.names(f"{stage}/{partition}")))
     folder.discard(stage)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.plans.scratch import materialize
 from shoptrail.sinks.formats import read_options, write_options
 from shoptrail.storage import Folder
 
@@ -66,19 +67,19 @@ class PartitionedTable:
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace the rows with the changes' keys and insert the others, rewriting only the partitions concerned.
 
-        A key must stay in its partition. Applying the same changes again leaves the table as it is.
+        A key must stay in one non-null partition. Applying the same changes again leaves the table as it is.
         """
         (column,) = self._partition_by
         self._finish_interrupted_swaps()
-        changes.persist()
-        try:
-            touched = [row[column] for row in changes.select(column).distinct().collect()]
-            if touched:
-                stored = self.read().where(F.col(column).isin(touched))
-                kept = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in keys], "left_anti")
-                self.replace_partitions(kept.unionByName(changes).hint("rebalance", column))
-        finally:
-            changes.unpersist()
+        # The changes are read three times, and a stream's batch must be computed only once.
+        held = f"{_STAGING}/{uuid4().hex}"
+        changes = materialize(changes, self._folder.path(held))
+        touched = [row[column] for row in changes.select(column).distinct().collect()]
+        if touched:
+            stored = self.read().where(F.col(column).isin(touched))
+            kept = stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in keys], "left_anti")
+            self.replace_partitions(kept.unionByName(changes).hint("rebalance", column))
+        self._folder.discard(held)
 
     def _partitions(self, base: str) -> list[str]:
         """The innermost partition folders below ``base``, relative to it."""

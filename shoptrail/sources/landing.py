@@ -1,15 +1,17 @@
-"""JSON-lines event files, decoded under the fixed event schema.
+"""JSON-lines event files under the fixed event schema.
 
-Files are read as text and decoded line by line. That way folders, streams and tables of raw lines share one notion
-of a usable line, and a line is never more than one event, as it would be for Spark's JSON source if it held an array.
+Jobs that only need events read them with Spark's JSON source, which skips the fields that a query does not use.
+Jobs that must account for every line read the lines as text and decode them one by one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoptrail.functions.columns import evaluated_once
 from shoptrail.schema import EVENT_FIELDS, EVENT_SCHEMA
+from shoptrail.storage import Folder
 
 _REJECTED = StructField("_rejected_line", StringType())
 # Spark's parser is more lenient than the JSON standard unless told otherwise.
@@ -38,34 +40,37 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         .otherwise("broken")
     )
     fields = (F.when(F.col("status") != "broken", event[name]).alias(name) for name in EVENT_FIELDS)
-    decoded = lines.withColumn("_event", evaluated_once(parsed)).withColumn("status", evaluated_once(status))
+    decoded = lines.withColumn("_event", parsed).withColumn("status", evaluated_once(status))
     return decoded.select(*lines.columns, "status", *fields)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below the folder, as ``raw_line`` with its file's time as ``landed_at``."""
-    return _as_lines(spark.read.text(folder, recursiveFileLookup=True))
-
+def read_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events in all files below a landing folder, with their file's time as ``landed_at``.
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_lines`, as a stream that reads each new file once, oldest first. ``None`` sets no limit."""
-    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return _as_lines(spark.readStream.options(**limit).text(folder, recursiveFileLookup=True))
+    A mistyped number becomes null and a broken line a row of nulls. A line may also hold an array of events.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    return _with_landing_time(reader.schema(EVENT_SCHEMA).options(**STRICT_JSON).json(folder))
 
 
-def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The events in a landing folder, with ``landed_at``. A broken line gives a row of null fields."""
-    return _as_events(read_lines(spark, folder))
+def watch_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like :func:`read_events`, as a stream that reads each new file once, oldest first. ``None`` sets no limit."""
+    reader = _watcher(spark, folder, files_per_batch)
+    return _with_landing_time(reader.schema(EVENT_SCHEMA).options(**STRICT_JSON).json(folder))
 
 
-def watch_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_events`, as a stream."""
-    return _as_events(watch_lines(spark, folder, files_per_batch))
+def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like :func:`watch_events`, but with each line undecoded as ``raw_line``."""
+    lines = _with_landing_time(_watcher(spark, folder, files_per_batch).text(folder))
+    return lines.withColumnRenamed("value", "raw_line")
 
 
-def _as_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("raw_line"))
+def _watcher(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
+    # A job may start before the sender has delivered anything.
+    Folder(spark, folder).make()
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
-def _as_events(lines: DataFrame) -> DataFrame:
-    return decode_lines(lines).select(*EVENT_FIELDS, "landed_at")
+def _with_landing_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("landed_at", F.col("_metadata.file_modification_time"))

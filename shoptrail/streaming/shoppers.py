@@ -1,5 +1,6 @@
 """Live jobs that keep state for each session or user. Each takes a stream of raw events and starts a query."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from shoptrail.session import defaulting
 from shoptrail.streaming.output import Output
 
 CART_PATIENCE = 30 * MINUTE
+GRID_SIDE = 8
 
 # This state grows with the number of shoppers, so it is kept on disk and not on the heap. Session windows are merged
 # before the shuffle, so that a very busy id sends a few partial sessions to its task and not all its events.
@@ -32,18 +34,20 @@ _LARGE_STATE = {
 def start_session_state(raw_events: DataFrame, output: Output) -> StreamingQuery:
     """Keep a table with each session's extent, furthest funnel stage and revenue, late events included.
 
-    The table is partitioned by the day on which a session's first file landed. Later deliveries cannot change that
-    day, and they mostly touch the newest partition.
+    The table is partitioned by the day on which a session landed in the first batch that held it. Later batches
+    cannot change that day, and they mostly touch the newest partition.
     """
+    first_landed_at = F.min(F.struct("batch_time", "landed_at"))["landed_at"]
     stage = F.coalesce(F.max(F.array_position(F.lit(list(FUNNEL)), F.col("event_type"))), F.lit(0))
     sessions = (
         having(timed(raw_events), "session_id")
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("session_id")
         .agg(
             *extent(),
             F.lit(["browse", *FUNNEL])[stage].alias("furthest_stage"),
             sum_or_zero("revenue").alias("revenue"),
-            utc_date_text(F.min("landed_at")).alias("first_landed_date"),
+            utc_date_text(first_landed_at).alias("first_landed_date"),
         )
     )
     with defaulting(raw_events.sparkSession, _LARGE_STATE):
@@ -95,30 +99,45 @@ def start_abandoned_carts(
 
 
 def start_cart_purchase_pairs(
-    raw_events: DataFrame, output: Output, patience: timedelta = CART_PATIENCE, lateness: timedelta = LATENESS
+    raw_events: DataFrame,
+    output: Output,
+    patience: timedelta = CART_PATIENCE,
+    lateness: timedelta = LATENESS,
+    busy_sessions: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append each cart add with each purchase of the product that follows in the session within ``patience``.
 
-    The join also matches on a period of that length, with an add standing in its own period and the next. A busy
-    session is thereby spread over time, and a row is compared only with rows that are close enough to match.
+    The join also matches on a period of that length, with an add standing in its own period and the next, so a row
+    is compared only with rows close enough to match. ``busy_sessions`` are also spread over a grid of tasks: an add
+    goes to one row of it and a purchase to one column, so each pair meets exactly once whichever they pick. They
+    pick at random, which spreads identical copies too. The list must stay the same when the job is resumed.
     """
     keys = ["session_id", "product_id"]
     events = _keyed_by(raw_events, keys, lateness)
     period = floor_to("event_ts", patience)
-    adds = events.where(is_type(CART_ADD)).select(
+    side = F.when(F.col("session_id").isin(*busy_sessions), GRID_SIDE).otherwise(1)
+    grid = ["grid_row", "grid_column"]
+
+    def spread(event_type: str, picked: str, covered: str) -> DataFrame:
+        rows = events.where(is_type(event_type)).withColumn(picked, (F.rand() * side).cast("int"))
+        return rows.withColumn(covered, F.explode(F.sequence(F.lit(0), side - 1)))
+
+    adds = spread(CART_ADD, *grid).select(
         *keys,
+        *grid,
         F.explode(F.array(period, shift(period, patience))).alias("period"),
         F.col("event_id").alias("cart_event_id"),
         F.col("event_ts").alias("cart_ts"),
     )
-    purchases = events.where(is_type(PURCHASE)).select(
+    purchases = spread(PURCHASE, *reversed(grid)).select(
         *keys,
+        *grid,
         period.alias("period"),
         F.col("event_id").alias("purchase_event_id"),
         F.col("event_ts").alias("purchase_ts"),
     )
     in_time = F.col("purchase_ts").between(F.col("cart_ts"), F.col("cart_ts") + patience)
-    pairs = adds.join(purchases, [*keys, "period"]).where(in_time)
+    pairs = adds.join(purchases, [*keys, *grid, "period"]).where(in_time)
     with defaulting(raw_events.sparkSession, _LARGE_STATE):
         return output.append(pairs.select(*keys, "cart_event_id", "purchase_event_id", "cart_ts", "purchase_ts"))
 
