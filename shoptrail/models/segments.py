@@ -1,5 +1,7 @@
 """Groups of shoppers who behave alike."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,7 @@ from shoptrail.functions.commerce import count_type
 from shoptrail.operators.enrich import having
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART_ADD, PAGE_VIEW, PRODUCT_VIEW, PURCHASE, SEARCH
+from shoptrail.session import run_together
 
 ACTIVITIES = {
     "page_views": PAGE_VIEW,
@@ -45,6 +48,12 @@ def _centers(points: DataFrame, count: int, seed: int) -> list[list[float]]:
     first_points = [row.point for row in points.head(count + 1)]
     if len(first_points) <= count:
         return first_points
-    k_means = KMeans(k=count, weightCol="count", seed=seed, initSteps=count, maxIter=100, tol=5e-3)
-    model = k_means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
-    return [center.tolist() for center in model.clusterCenters()]
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    # Spread-out seeds tend to spend a segment on a lone outlier, and random ones can crowd, so both get a try.
+    attempts = (
+        KMeans(k=count, weightCol="count", initMode=mode, initSteps=count, seed=seed, maxIter=100, tol=5e-3)
+        for mode in ("k-means||", "random")
+    )
+    models = run_together(points.sparkSession, (partial(attempt.fit, vectors) for attempt in attempts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [center.tolist() for center in best.clusterCenters()]

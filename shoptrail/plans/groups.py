@@ -58,7 +58,7 @@ def with_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], demand:
     is_served = F.isnotnull("_hot") | any_of(map(F.isnull, keys))
     return (
         rows.join(F.broadcast(hot), list(keys), "left")
-        .withColumn("_scatter", F.when(is_served, F.spark_partition_id()).otherwise(-1))
+        .withColumn("_scatter", F.when(is_served, F.monotonically_increasing_id()).otherwise(-1))
         .join(other, [*keys, "_scatter"], "left")
         .select(*rows.columns, *(F.coalesce("_hot", "_other")[name].alias(name) for name in added))
     )
