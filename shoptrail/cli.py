@@ -73,10 +73,12 @@ def build_parser() -> ArgumentParser:
     live.add_argument("--sink", choices=SINKS, default="console", help="where the views go (default console)")
     live.add_argument("--lateness", type=seconds, default=LATENESS, help="seconds to wait for events (default 600)")
     live.add_argument("--exact", action="store_true", help="count users and sessions exactly (parquet sink only)")
-    add_live("stream", _stream).add_argument("job", choices=STREAMS)
+    stream = add_live("stream", _stream)
+    stream.add_argument("job", choices=STREAMS)
     add_live("ingest", _ingest)
     add_live("monitor", _monitor, "data")
-    add("backfill", _backfill, "input", "output")
+    for sub in (live, stream, add("backfill", _backfill, "input", "output")):
+        sub.add_argument("--ingested", action="store_true", help="the input is the event table that ingest writes")
     add("export", _export, "data", "output")
     dashboard = add("dashboard", _dashboard, "data", "output")
     dashboard.add_argument("--date", type=date.fromisoformat, help="publish only this UTC day")
@@ -104,13 +106,15 @@ def setting(text: str) -> tuple[str, str]:
 
 def _live(spark: SparkSession, options: Namespace) -> None:
     """Keep the KPI, page and conversion views of a landing folder up to date."""
-    settings = {name: getattr(options, name) for name in ("files_per_batch", "cadence", "lateness", "exact")}
+    names = ("files_per_batch", "cadence", "lateness", "exact", "ingested")
+    settings = {name: getattr(options, name) for name in names}
     run_live_metrics(spark, options.input, options.output, options.checkpoint, options.sink, **settings)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run one of the other live jobs on a landing folder."""
-    supervise([STREAMS[options.job](watch_events(spark, options.input, options.files_per_batch), _output(options))])
+    events = watch_events(spark, options.input, options.files_per_batch, ingested=options.ingested)
+    supervise([STREAMS[options.job](events, _output(options))])
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -126,7 +130,7 @@ def _monitor(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the three views from a landing folder, with exact counts and all late events."""
-    backfill(read_events(spark, options.input), options.output)
+    backfill(read_events(spark, options.input, ingested=options.ingested), options.output)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:

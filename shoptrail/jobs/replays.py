@@ -13,7 +13,7 @@ from shoptrail.functions.times import parse_instant
 from shoptrail.operators.enrich import SOURCE_FIELDS, enrich
 from shoptrail.operators.intake import STORED
 from shoptrail.operators.metrics import stack_views
-from shoptrail.plans.groups import hot_values
+from shoptrail.plans.groups import hot_keys
 from shoptrail.schema import CART_ADD, EVENT_FIELDS, PURCHASE
 from shoptrail.sinks.formats import write_options
 from shoptrail.sources.landing import decode_lines
@@ -154,8 +154,8 @@ def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cart_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart adds matched live with the session's purchases of the product in the next half hour."""
     deliveries = _in_parts(spark, data_dir, _in_time_order, "event_id", "session_id", "product_id")
-    busy_sessions = hot_values(deliveries.where(is_type(CART_ADD, PURCHASE)), "session_id")
-    output = _replay(deliveries, partial(shoppers.start_cart_purchase_pairs, busy_sessions=busy_sessions))
+    busiest = hot_keys(deliveries.where(is_type(CART_ADD, PURCHASE)), ["session_id", "product_id"])
+    output = _replay(deliveries, partial(shoppers.start_cart_purchase_pairs, hot_keys=busiest))
     pair = "cart_event_id string, purchase_event_id string, cart_ts timestamp, purchase_ts timestamp"
     return _read(spark, output, f"session_id string, product_id string, {pair}")
 

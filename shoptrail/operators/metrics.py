@@ -30,6 +30,11 @@ VIEW_INPUTS = ("event_ts", "user_id", "session_id", "event_type", "page", "reven
 _KPI_COLUMNS = ("events", "unique_users", "revenue", "purchases", "cart_adds")
 
 
+def watermarked(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """A stream of events whose windows close once they end this long before the newest event."""
+    return events.withWatermark("event_ts", interval(lateness))
+
+
 def tumbling(width: timedelta) -> Column:
     """The grouping column ``window``: epoch-aligned periods of event time that hold their start but not their end."""
     return F.window("event_ts", interval(width))

@@ -19,11 +19,11 @@ def salt(*columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 64 - SALT_BITS)
 
 
-def hot_values(rows: DataFrame, column: str, share: float = 0.05) -> list:
-    """The non-null values that hold at least this share of the rows, of which there are at most ``1 / share``."""
-    counts = rows.groupBy(column).count()
-    hot = counts.where(F.col("count") >= share * counts.select(F.sum("count")).scalar())
-    return sorted(row[column] for row in hot.collect() if row[column] is not None)
+def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 0.05) -> list[tuple]:
+    """The keys without nulls that hold at least this share of the rows, of which there are at most ``1 / share``."""
+    counts = rows.groupBy(*keys).count()
+    hot = counts.where(F.col("count") >= share * counts.select(F.sum("count")).scalar()).drop("count")
+    return sorted(tuple(row) for row in hot.collect() if None not in tuple(row))
 
 
 def group_totals(rows: DataFrame, keys: Sequence[str], part: str, **folds: Fold) -> DataFrame:

@@ -24,7 +24,7 @@ class EventStore:
     def append(self, raw_events: DataFrame) -> str:
         """Store the events as they are and return the id of this load."""
         load_id = f"load-{uuid4().hex}"
-        self._table.replace_partitions(raw_events.withColumn("load_id", F.lit(load_id)))
+        self._table.add_partitions(raw_events.withColumn("load_id", F.lit(load_id)))
         return load_id
 
     def merge(self, lines: DataFrame) -> str:

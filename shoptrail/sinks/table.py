@@ -45,12 +45,21 @@ class PartitionedTable:
         reader = self._spark.read.schema(self._schema).options(**read_options(self._file_format))
         return reader.load(self._folder.root, self._file_format).select(*self._schema.names)
 
+    def add_partitions(self, rows: DataFrame) -> None:
+        """Add the partitions of these rows that the table lacks, and leave the others as they are.
+
+        Repeating an interrupted call completes it, and a stream that watches the table never sees a row twice.
+        """
+        stage = self._stage(rows)
+        for partition in self._partitions(stage):
+            if not self._folder.exists(partition):
+                self._folder.move(f"{stage}/{partition}", partition)
+        self._folder.discard(stage)
+
     def replace_partitions(self, rows: DataFrame) -> list[str]:
         """Make the rows the whole content of the partitions they fall in, and return those partitions' names."""
         self._finish_interrupted_swaps()
-        stage = f"{_STAGING}/{uuid4().hex}"
-        writer = rows.select(*self._schema.names).write.partitionBy(*self._partition_by)
-        writer.options(**write_options(self._file_format)).save(self._folder.path(stage), self._file_format)
+        stage = self._stage(rows)
         self._folder.make(f"{stage}/{_READY}")
         files = {partition: self._folder.names(f"{stage}/{partition}") for partition in self._partitions(stage)}
         self._swap_in(stage, list(files))
@@ -81,6 +90,12 @@ class PartitionedTable:
             self.replace_partitions(kept.unionByName(changes).hint("rebalance", column))
         self._folder.discard(held)
 
+    def _stage(self, rows: DataFrame) -> str:
+        stage = f"{_STAGING}/{uuid4().hex}"
+        writer = rows.select(*self._schema.names).write.partitionBy(*self._partition_by)
+        writer.options(**write_options(self._file_format)).save(self._folder.path(stage), self._file_format)
+        return stage
+
     def _partitions(self, base: str) -> list[str]:
         """The innermost partition folders below ``base``, relative to it."""
         found = [""]

@@ -4,13 +4,13 @@ Jobs that only need events read them with Spark's JSON source, which skips the f
 Jobs that must account for every line read the lines as text and decode them one by one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoptrail.functions.columns import evaluated_once
-from shoptrail.schema import EVENT_FIELDS, EVENT_SCHEMA
+from shoptrail.schema import EVENT_FIELDS, EVENT_SCHEMA, STORED_EVENT_SCHEMA
 from shoptrail.storage import Folder
 
 _REJECTED = StructField("_rejected_line", StringType())
@@ -44,19 +44,20 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return decoded.select(*lines.columns, "status", *fields)
 
 
-def read_events(spark: SparkSession, folder: str) -> DataFrame:
+def read_events(spark: SparkSession, folder: str, *, ingested: bool = False) -> DataFrame:
     """The events in all files below a landing folder, with their file's time as ``landed_at``.
 
-    A mistyped number becomes null and a broken line a row of nulls. A line may also hold an array of events.
+    A mistyped number becomes null and a broken line a row of nulls. A line may also hold an array of events. With
+    ``ingested``, the folder is instead the event table of the ingest job, which has done the decoding for all readers.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    return _with_landing_time(reader.schema(EVENT_SCHEMA).options(**STRICT_JSON).json(folder))
+    return _load_events(spark.read.option("recursiveFileLookup", "true"), folder, ingested)
 
 
-def watch_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_events(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, *, ingested: bool = False
+) -> DataFrame:
     """Like :func:`read_events`, as a stream that reads each new file once, oldest first. ``None`` sets no limit."""
-    reader = _watcher(spark, folder, files_per_batch)
-    return _with_landing_time(reader.schema(EVENT_SCHEMA).options(**STRICT_JSON).json(folder))
+    return _load_events(_watcher(spark, folder, files_per_batch), folder, ingested)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -72,5 +73,11 @@ def _watcher(spark: SparkSession, folder: str, files_per_batch: int | None) -> D
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
+def _load_events(reader: DataFrameReader | DataStreamReader, folder: str, ingested: bool) -> DataFrame:
+    if ingested:
+        return reader.schema(STORED_EVENT_SCHEMA).parquet(folder).select(*STORED_EVENT_SCHEMA.names)
+    return _with_landing_time(reader.schema(EVENT_SCHEMA).options(**STRICT_JSON).json(folder))
+
+
 def _with_landing_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("landed_at", F.col("_metadata.file_modification_time"))

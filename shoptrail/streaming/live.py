@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.times import interval
 from shoptrail.operators.enrich import timed
-from shoptrail.operators.metrics import LATENESS, metric_views
+from shoptrail.operators.metrics import LATENESS, metric_views, watermarked
 from shoptrail.schema import EVENT_SCHEMA
 from shoptrail.sinks.metric_tables import by_day, daily_table
 from shoptrail.sources.landing import watch_events
@@ -33,19 +32,20 @@ def start_live_metrics(
     cadence: timedelta | None = CADENCE,
     lateness: timedelta = LATENESS,
     exact: bool = False,
+    ingested: bool = False,
 ) -> list[StreamingQuery]:
     """Start one query per view, each with its own checkpoint under ``<checkpoint_dir>/<sink>``.
 
     The ``console`` sink shows the newest rows of each view after every batch, open windows and late events included,
     and keeps the full result under ``<output_dir>/console``. The ``parquet`` sink appends a window to
     ``<output_dir>/<view>`` once it is ``lateness`` behind the newest event, and from then on drops events for it.
-    Only that sink can count distinct ids ``exact``.
+    Only that sink can count distinct ids ``exact``. With ``ingested``, the input is the ingest job's event table.
     """
     if sink not in SINKS:
         raise ValueError(f"sink must be one of {', '.join(SINKS)}, not {sink!r}")
     if exact and sink != "parquet":
         raise ValueError("exact counts need the parquet sink")
-    events = timed(watch_events(spark, input_dir, files_per_batch)).withWatermark("event_ts", interval(lateness))
+    events = watermarked(timed(watch_events(spark, input_dir, files_per_batch, ingested=ingested)), lateness)
     output = Output(_result_dir(output_dir, sink), f"{checkpoint_dir}/{sink}", cadence)
     views = metric_views(events, exact=exact)
     return start_all(partial(SINKS[sink], output.child(name), view) for name, view in views.items())

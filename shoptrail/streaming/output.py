@@ -67,17 +67,13 @@ class Output:
 
 
 def batch_appender(like: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
-    """A function that appends a batch of rows like these to a table. A repeated batch replaces its own partitions."""
+    """A function that appends a batch of rows like these to a table. A repeated batch adds nothing."""
 
     def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
     table = PartitionedTable(like.sparkSession, path, numbered(like, 0).schema, [*partition_by, "batch_id"])
-
-    def append(rows: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(numbered(rows, batch_id))
-
-    return append
+    return lambda rows, batch_id: table.add_partitions(numbered(rows, batch_id))
 
 
 def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:

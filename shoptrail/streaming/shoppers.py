@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.columns import latest_first, nulls_last
+from shoptrail.functions.columns import any_of, latest_first, nulls_last
 from shoptrail.functions.commerce import count_type, is_type, sum_or_zero, time_of
 from shoptrail.functions.times import MICROSECOND, MINUTE, floor_to, interval, shift, utc_date_text
 from shoptrail.operators.enrich import having, timed
-from shoptrail.operators.metrics import LATENESS
+from shoptrail.operators.metrics import LATENESS, watermarked
 from shoptrail.operators.sessions import VISIT_GAP, extent
 from shoptrail.schema import CART_ADD, FUNNEL, PURCHASE
 from shoptrail.session import defaulting
 from shoptrail.streaming.output import Output
 
 CART_PATIENCE = 30 * MINUTE
-GRID_SIDE = 8
+GRID_SIDE = 4
 
 # This state grows with the number of shoppers, so it is kept on disk and not on the heap. Session windows are merged
 # before the shuffle, so that a very busy id sends a few partial sessions to its task and not all its events.
@@ -103,19 +103,20 @@ def start_cart_purchase_pairs(
     output: Output,
     patience: timedelta = CART_PATIENCE,
     lateness: timedelta = LATENESS,
-    busy_sessions: Sequence[str] = (),
+    hot_keys: Sequence[tuple[str, str]] = (),
 ) -> StreamingQuery:
     """Append each cart add with each purchase of the product that follows in the session within ``patience``.
 
     The join also matches on a period of that length, with an add standing in its own period and the next, so a row
-    is compared only with rows close enough to match. ``busy_sessions`` are also spread over a grid of tasks: an add
-    goes to one row of it and a purchase to one column, so each pair meets exactly once whichever they pick. They
+    is compared only with rows close enough to match. Each session and product in ``hot_keys`` is also spread over a
+    grid of tasks: an add goes to one row of it and a purchase to one column, so each pair meets exactly once. They
     pick at random, which spreads identical copies too. The list must stay the same when the job is resumed.
     """
     keys = ["session_id", "product_id"]
     events = _keyed_by(raw_events, keys, lateness)
     period = floor_to("event_ts", patience)
-    side = F.when(F.col("session_id").isin(*busy_sessions), GRID_SIDE).otherwise(1)
+    is_hot = any_of((F.col("session_id") == session) & (F.col("product_id") == item) for session, item in hot_keys)
+    side = F.when(is_hot, GRID_SIDE).otherwise(1)
     grid = ["grid_row", "grid_column"]
 
     def spread(event_type: str, picked: str, covered: str) -> DataFrame:
@@ -143,4 +144,4 @@ def start_cart_purchase_pairs(
 
 
 def _keyed_by(raw_events: DataFrame, keys: list[str], lateness: timedelta) -> DataFrame:
-    return having(timed(raw_events), *keys).withWatermark("event_ts", interval(lateness))
+    return watermarked(having(timed(raw_events), *keys), lateness)

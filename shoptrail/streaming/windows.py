@@ -11,7 +11,16 @@ from shoptrail.functions.baseline import Baseline, square
 from shoptrail.functions.commerce import count_type, event_revenue, is_type
 from shoptrail.functions.times import HOUR, MINUTE, interval
 from shoptrail.operators.enrich import timed
-from shoptrail.operators.metrics import KPI_WINDOW, LATENESS, kpis, page_counts, top_pages, tumbling, window_bounds
+from shoptrail.operators.metrics import (
+    KPI_WINDOW,
+    LATENESS,
+    kpis,
+    page_counts,
+    top_pages,
+    tumbling,
+    watermarked,
+    window_bounds,
+)
 from shoptrail.operators.traffic import BASELINE_MINUTES, SPIKE_DEVIATIONS
 from shoptrail.schema import CART_ADD, PURCHASE
 from shoptrail.sinks.metric_tables import dated
@@ -22,7 +31,7 @@ def start_split_kpis(
     raw_events: DataFrame, output: Output, by: Sequence[str] = ("device_type",), lateness: timedelta = LATENESS
 ) -> StreamingQuery:
     """Append the KPIs of each closed minute, split by some fields."""
-    return output.append(kpis(_watermarked(raw_events, lateness), by=by))
+    return output.append(kpis(watermarked(timed(raw_events), lateness), by=by))
 
 
 def start_kpi_upserts(raw_events: DataFrame, output: Output) -> StreamingQuery:
@@ -37,7 +46,7 @@ def start_top_pages(
     raw_events: DataFrame, output: Output, count: int = 3, lateness: timedelta = LATENESS
 ) -> StreamingQuery:
     """Append the busiest pages of each closed window. All pages of a window close in one batch and are ranked there."""
-    closed = page_counts(_watermarked(raw_events, lateness))
+    closed = page_counts(watermarked(timed(raw_events), lateness))
     append = batch_appender(top_pages(closed, count), output.path)
     return output.each_batch(closed, lambda counts, batch_id: append(top_pages(counts, count), batch_id))
 
@@ -50,7 +59,7 @@ def start_deduplicated_kpis(raw_events: DataFrame, output: Output, lateness: tim
     before the shuffle, so a sender stuck in a loop cannot flood one task.
     """
     identity = ["event_id", "event_ts", "event_type", "price", "quantity"]
-    distinct_events = _watermarked(raw_events, lateness).groupBy(*identity).count()
+    distinct_events = watermarked(timed(raw_events), lateness).groupBy(*identity).count()
     weight = F.when(F.isnull("event_id"), F.col("count")).otherwise(1)
     measures = {
         "events": weight,
@@ -81,7 +90,7 @@ def start_sliding_revenue(
 def start_hourly_rollup(raw_events: DataFrame, output: Output, lateness: timedelta = LATENESS) -> StreamingQuery:
     """Append each hour, with its busiest minute, when its last minute closes."""
     minutes = (
-        _watermarked(raw_events, lateness)
+        watermarked(timed(raw_events), lateness)
         .groupBy(tumbling(MINUTE).alias("minute"))
         .agg(F.count("*").alias("events"), count_type(PURCHASE).alias("purchases"), F.sum("revenue").alias("revenue"))
     )
@@ -109,7 +118,7 @@ def start_spike_alerts(
     The closed minutes feed a second, sliding window that covers a minute and its baseline. It closes together with
     that minute, and being ordinary aggregation state, it survives a restart.
     """
-    minutes = _watermarked(raw_events, lateness).groupBy(tumbling(MINUTE).alias("minute"), *by).count()
+    minutes = watermarked(timed(raw_events), lateness).groupBy(tumbling(MINUTE).alias("minute"), *by).count()
     is_newest = F.col("minute.end") == F.col("window.end")
     newest, earlier = (F.when(test, F.col("count")).otherwise(0) for test in (is_newest, ~is_newest))
     spans = (
@@ -121,7 +130,3 @@ def start_spike_alerts(
     alerts = spans.where((events >= min_events) & baseline.is_exceeded_by(events, deviations))
     window_start = (F.col("window.end") - MINUTE).alias("window_start")
     return output.append(alerts.select(window_start, *by, "events", baseline.mean.alias("baseline_mean")))
-
-
-def _watermarked(raw_events: DataFrame, lateness: timedelta) -> DataFrame:
-    return timed(raw_events).withWatermark("event_ts", interval(lateness))

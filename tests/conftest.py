@@ -14,6 +14,8 @@ UNLOGGED_EVENTS = [
     "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
     "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
 ]
+# Hundreds of tiny queries would otherwise spend most of their time in the optimising compiler.
+SHORT_RUN_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.eventLog.excludedPatterns", ",".join(UNLOGGED_EVENTS))
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JAVA_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

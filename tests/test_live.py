@@ -8,8 +8,9 @@ from threading import Timer
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoptrail.cli import build_parser, main
+from shoptrail.cli import STREAMS, build_parser, main
 from shoptrail.jobs.reports import page_counts_5m
+from shoptrail.sources.landing import watch_events
 from shoptrail.streaming.live import read_live_metrics, run_live_metrics, start_live_metrics
 from shoptrail.streaming.output import Output, start_all, supervise
 from tests.compare import assert_same_rows, values
@@ -123,6 +124,39 @@ def test_ingest_keeps_refused_lines_as_they_came(spark, shop):
     assert values(stored, "event_ts", "event_hour", "revenue") == [(at("10:00"), 10, 10.0)]
 
 
+def test_the_views_can_share_the_ingested_table(spark, shop, tmp_path):
+    folders = [f"--input={shop.output}/events", f"--output={shop.output}", f"--checkpoint={tmp_path}/views"]
+    for clocks in (["10:00", "10:05"], ["10:05:30", "11:00"]):
+        shop.land(clocks)
+        main(["ingest", *shop.arguments, "--once"])
+        main(["live", *folders, "--ingested", "--sink=parquet", "--once"])
+    assert minutes(spark, shop, "parquet") == [(at("10:00"), 1), (at("10:05"), 2)]
+
+
+@pytest.mark.parametrize("job", sorted(STREAMS.keys() - {"kpi-upserts", "sliding-revenue", "session-state"}))
+def test_state_is_freed_as_time_moves_on(job, side_by_side, tmp_path_factory):
+    def check(spark, job):
+        def trip(number, when):
+            ids = {name: str(number) for name in ("user_id", "session_id", "page", "device_type")}
+            return [event(when + timedelta(minutes=number), step, **ids) for step in ("cart_add", "purchase")]
+
+        shop = Shop(tmp_path_factory.mktemp(job))
+        shop.land([row for number in range(300) for row in trip(number, at("00:00"))], trip(0, at("00:00", day=1)))
+        query = STREAMS[job](watch_events(spark, str(shop.input), 1), Output(*shop.folders[1:], cadence=None))
+        supervise([query])
+        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+    assert side_by_side(check) <= 3
+
+
+def test_a_session_keeps_one_row_when_an_older_file_turns_up(spark, shop):
+    for number, day in enumerate((1, 0)):
+        shop.land(["10:00"])
+        os.utime(shop.input / f"{number}.json", (0, at("12:00", day).timestamp()))
+        main(["stream", "session-state", *shop.arguments, "--once"])
+    assert values(spark.read.parquet(str(shop.output)), "session_id", "events") == [("s", 2)]
+
+
 def test_the_monitor_counts_by_the_time_at_which_files_landed(spark, shop, awkward_dir):
     shop.land([event("10:00"), event("10:00", "unheard_of")])
     main(["monitor", *shop.arguments, f"--data={awkward_dir}", "--once"])
