@@ -50,7 +50,7 @@ def live_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the three-view Parquet job part-way through the history, resume it, and restart it with nothing new."""
     events = shop_events(spark, data_dir)
     line = F.to_json(F.struct(*EVENT_FIELDS), write_options("json"))
-    with replaying(events.select(line, _in_time_order(events)), "text") as replay:
+    with replaying(events.select(line, _in_time_order(events)), "text", single_step=True) as replay:
         start = partial(_start_live_metrics, spark, replay, "parquet")
         replay.run(start, deliveries=replay.remaining // 2)
         replay.run(start)
@@ -79,7 +79,8 @@ def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_kpis_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-minute KPIs by device type, appended as each minute closes."""
-    output = _replay(_day_by_day(spark, data_dir, "user_id", "device_type"), windows.start_split_kpis)
+    deliveries = _day_by_day(spark, data_dir, "user_id", "device_type")
+    output = _replay(deliveries, windows.start_split_kpis, single_step=True)
     return _read(spark, output, f"{_WINDOW}, device_type string, {_KPIS}")
 
 
@@ -91,7 +92,7 @@ def stream_kpis_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest pages of each five-minute window, published as it closes."""
-    output = _replay(_day_by_day(spark, data_dir, "page"), windows.start_top_pages)
+    output = _replay(_day_by_day(spark, data_dir, "page"), windows.start_top_pages, single_step=True)
     return _read(spark, output, f"{_WINDOW}, rank_no int, page string, page_views bigint")
 
 
@@ -146,7 +147,8 @@ def stream_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, emitted live after thirty minutes of silence."""
-    output = _replay(_in_parts(spark, data_dir, _in_time_order, "user_id"), shoppers.start_user_visits)
+    deliveries = _in_parts(spark, data_dir, _in_time_order, "user_id")
+    output = _replay(deliveries, shoppers.start_user_visits, single_step=True)
     extent = "first_ts timestamp, last_ts timestamp, events bigint"
     return _read(spark, output, f"user_id string, {extent}, purchases bigint, revenue double")
 
@@ -163,7 +165,7 @@ def stream_cart_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alerts for carts left for half an hour without a purchase."""
     deliveries = _in_parts(spark, data_dir, _in_time_order, "session_id", "user_id")
-    output = _replay(deliveries, shoppers.start_abandoned_carts)
+    output = _replay(deliveries, shoppers.start_abandoned_carts, single_step=True)
     return _read(spark, output, "session_id string, cart_ts timestamp, deadline_ts timestamp, user_id string")
 
 
@@ -186,8 +188,10 @@ def _in_parts(spark: SparkSession, data_dir: str, order: Callable[[DataFrame], C
     return events.select(*SOURCE_FIELDS, *fields, order(events))
 
 
-def _replay(deliveries: DataFrame, start: Callable[[DataFrame, Output], StreamingQuery]) -> Output:
-    with replaying(deliveries) as replay:
+def _replay(
+    deliveries: DataFrame, start: Callable[[DataFrame, Output], StreamingQuery], *, single_step: bool = False
+) -> Output:
+    with replaying(deliveries, single_step=single_step) as replay:
         replay.run(lambda: start(replay.stream(), replay.output))
     return replay.output
 
@@ -204,6 +208,6 @@ def _start_live_metrics(spark: SparkSession, replay: Replay, sink: str, exact: b
 
 def _live_metrics(deliveries: DataFrame, sink: str, exact: bool = False) -> DataFrame:
     spark = deliveries.sparkSession
-    with replaying(deliveries, "text") as replay:
+    with replaying(deliveries, "text", single_step=sink == "parquet" and not exact) as replay:
         replay.run(partial(_start_live_metrics, spark, replay, sink, exact))
     return stack_views(read_live_metrics(spark, replay.output.path, sink))

@@ -35,6 +35,11 @@ def watermarked(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     return events.withWatermark("event_ts", interval(lateness))
 
 
+def as_event_time(instant: Column, name: str, events: DataFrame) -> Column:
+    """Name an instant derived from a :func:`watermarked` stream, so that the same watermark closes its windows."""
+    return instant.alias(name, metadata=events.schema["event_ts"].metadata)
+
+
 def tumbling(width: timedelta) -> Column:
     """The grouping column ``window``: epoch-aligned periods of event time that hold their start but not their end."""
     return F.window("event_ts", interval(width))

@@ -1,6 +1,7 @@
 """The live job: watch a landing folder and keep the KPI, page and conversion views up to date."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import timedelta
 from functools import partial
 from threading import Lock
@@ -14,7 +15,7 @@ from shoptrail.operators.metrics import LATENESS, metric_views, watermarked
 from shoptrail.schema import EVENT_SCHEMA
 from shoptrail.sinks.metric_tables import by_day, daily_table
 from shoptrail.sources.landing import watch_events
-from shoptrail.streaming.output import CADENCE, Output, start_all, supervise
+from shoptrail.streaming.output import CADENCE, Output, large_state, start_all, supervise
 
 FILES_PER_BATCH = 1
 CONSOLE_ROWS = 20
@@ -48,7 +49,8 @@ def start_live_metrics(
     events = watermarked(timed(watch_events(spark, input_dir, files_per_batch, ingested=ingested)), lateness)
     output = Output(_result_dir(output_dir, sink), f"{checkpoint_dir}/{sink}", cadence)
     views = metric_views(events, exact=exact)
-    return start_all(partial(SINKS[sink], output.child(name), view) for name, view in views.items())
+    with large_state(spark) if exact else nullcontext():
+        return start_all(partial(SINKS[sink], output.child(name), view) for name, view in views.items())
 
 
 def run_live_metrics(

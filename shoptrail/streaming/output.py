@@ -22,6 +22,15 @@ _LOCAL_DISK_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report costs a lookup on every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -66,6 +75,15 @@ class Output:
         return rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
 
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which to start jobs whose state grows with the number of events or shoppers.
+
+    Such state is kept on disk and not on the heap. Session windows are merged before the shuffle, so that a very
+    busy id sends a few partial sessions to its task and not all its events.
+    """
+    return defaulting(spark, _LARGE_STATE_SETTINGS)
+
+
 def batch_appender(like: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     """A function that appends a batch of rows like these to a table. A repeated batch adds nothing."""
 

@@ -14,7 +14,14 @@ from shoptrail.session import overriding
 from shoptrail.storage import Folder
 from shoptrail.streaming.output import Output, stop_all
 
-ROWS_PER_STATE_PARTITION = 50_000
+ROWS_PER_STATE_PARTITION = 5_000
+# Spark decides lateness by the watermark of the batch before, for the sake of chained aggregations, and catches up in
+# an empty batch when idle. These settings go by the current watermark instead and spare those batches.
+_ONE_BATCH_PER_DELIVERY = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_CATCH_UP_AFTER_DELIVERY = dict.fromkeys(_ONE_BATCH_PER_DELIVERY, "true")
 
 Started = StreamingQuery | Sequence[StreamingQuery]
 
@@ -37,12 +44,13 @@ class Replay:
     """Rows staged as files, which :meth:`run` moves into an inbox one delivery at a time.
 
     A delivery is written by many tasks and enters the inbox in one folder rename, so it is exactly one batch however
-    many files it has. The rows never leave the cluster. ``output`` offers the job new folders to write to.
+    many files it has. It finds all windows closed that the deliveries before it close. ``output`` offers the job new
+    folders to write to. Pass ``single_step`` for a job with just one watermarked step, which halves its batches.
     """
 
-    def __init__(self, rows: DataFrame, file_format: str, folder: str) -> None:
+    def __init__(self, rows: DataFrame, folder: str, file_format: str, single_step: bool) -> None:
         self._spark = rows.sparkSession
-        self._schema = rows.schema
+        self._schema = rows.drop("delivery").schema
         self._file_format = file_format
         self._folder = Folder(self._spark, folder)
         self._folder.make("inbox")
@@ -50,11 +58,13 @@ class Replay:
         results = new_folder(self._spark, "stream")
         self.output = Output(f"{results}/output", f"{results}/checkpoint", timedelta(0))
 
-        staged = Observation()
-        counted = rows.observe(staged, F.count("*").alias("rows"))
-        counted.write.partitionBy("delivery").save(self._folder.path("waiting"), file_format)
-        self._waiting = sorted(self._folder.names("waiting"), key=lambda name: int(name.removeprefix("delivery=")))
-        self._rows_per_delivery = staged.get["rows"] // len(self._waiting) if self._waiting else 0
+        self._waiting, rows_per_delivery = self._stage(rows)
+        batching = _ONE_BATCH_PER_DELIVERY if single_step else _CATCH_UP_AFTER_DELIVERY
+        self._settings = {**batching, **self._state_partitions(rows_per_delivery)}
+        if single_step:
+            # An empty delivery makes the job write the windows that the last real one closes.
+            rows.drop("delivery").limit(0).write.save(self._folder.path("waiting/closing"), file_format)
+            self._waiting.append("closing")
 
     @property
     def remaining(self) -> int:
@@ -68,7 +78,7 @@ class Replay:
 
     def run(self, start: Callable[[], Started], deliveries: int | None = None) -> None:
         """Start a job, make so many deliveries or else all remaining ones, and stop it. Another call resumes it."""
-        with overriding(self._spark, self._state_partitions()), self.output.tuned(self._spark):
+        with overriding(self._spark, self._settings), self.output.tuned(self._spark):
             started = start()
             queries = [started] if isinstance(started, StreamingQuery) else started
             try:
@@ -80,18 +90,26 @@ class Replay:
             finally:
                 stop_all(queries)
 
-    def _state_partitions(self) -> dict[str, str]:
+    def _stage(self, rows: DataFrame) -> tuple[list[str], int]:
+        """Write one folder per delivery, and return their names in order and their mean number of rows."""
+        staged = Observation()
+        counted = rows.observe(staged, F.count("*").alias("rows"))
+        counted.write.partitionBy("delivery").save(self._folder.path("waiting"), self._file_format)
+        names = sorted(self._folder.names("waiting"), key=lambda name: int(name.removeprefix("delivery=")))
+        return names, staged.get["rows"] // len(names) if names else 0
+
+    def _state_partitions(self, rows_per_delivery: int) -> dict[str, str]:
         """Adaptive execution cannot merge stateful partitions, and each costs files in every batch."""
         key = "spark.sql.shuffle.partitions"
-        needed = self._rows_per_delivery // ROWS_PER_STATE_PARTITION + 1
+        needed = rows_per_delivery // ROWS_PER_STATE_PARTITION + 1
         return {key: str(min(needed, int(self._spark.conf.get(key))))}
 
 
 @contextmanager
-def replaying(rows: DataFrame, file_format: str = "parquet") -> Iterator[Replay]:
+def replaying(rows: DataFrame, file_format: str = "parquet", *, single_step: bool = False) -> Iterator[Replay]:
     """Stage the rows for a replay in the order of their ``delivery`` column. The staged copy ends with the block."""
     with temporary_folder(rows.sparkSession, "replay") as folder:
-        yield Replay(rows, file_format, folder)
+        yield Replay(rows, folder, file_format, single_step)
 
 
 def _await_idle(queries: Sequence[StreamingQuery]) -> None:

@@ -11,25 +11,14 @@ from shoptrail.functions.columns import any_of, latest_first, nulls_last
 from shoptrail.functions.commerce import count_type, is_type, sum_or_zero, time_of
 from shoptrail.functions.times import MICROSECOND, MINUTE, floor_to, interval, shift, utc_date_text
 from shoptrail.operators.enrich import having, timed
-from shoptrail.operators.metrics import LATENESS, watermarked
+from shoptrail.operators.metrics import LATENESS, as_event_time, watermarked
 from shoptrail.operators.sessions import VISIT_GAP, extent
 from shoptrail.schema import CART_ADD, FUNNEL, PURCHASE
-from shoptrail.session import defaulting
-from shoptrail.streaming.output import Output
+from shoptrail.streaming.output import Output, large_state
 
 CART_PATIENCE = 30 * MINUTE
 GRID_SIDE = 4
 
-# This state grows with the number of shoppers, so it is kept on disk and not on the heap. Session windows are merged
-# before the shuffle, so that a very busy id sends a few partial sessions to its task and not all its events.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 
 def start_session_state(raw_events: DataFrame, output: Output) -> StreamingQuery:
     """Keep a table with each session's extent, furthest funnel stage and revenue, late events included.
@@ -50,7 +39,7 @@ def start_session_state(raw_events: DataFrame, output: Output) -> StreamingQuery
             utc_date_text(first_landed_at).alias("first_landed_date"),
         )
     )
-    with defaulting(raw_events.sparkSession, _LARGE_STATE):
+    with large_state(raw_events.sparkSession):
         return output.upsert(sessions, ["session_id"], "first_landed_date")
 
 
@@ -63,7 +52,7 @@ def start_user_visits(
         .groupBy("user_id", F.session_window("event_ts", interval(gap)))
         .agg(*extent(), count_type(PURCHASE).alias("purchases"), sum_or_zero("revenue").alias("revenue"))
     )
-    with defaulting(raw_events.sparkSession, _LARGE_STATE):
+    with large_state(raw_events.sparkSession):
         return output.append(visits.drop("session_window"))
 
 
@@ -78,7 +67,7 @@ def start_abandoned_carts(
     """
     events = _keyed_by(raw_events, ["session_id"], lateness)
     # A purchase right at the deadline still counts, so the window runs on a clock that is one tick ahead.
-    ahead = shift("event_ts", MICROSECOND).alias("ahead", metadata=events.schema["event_ts"].metadata)
+    ahead = as_event_time(shift("event_ts", MICROSECOND), "ahead", events)
     keeps_open = (
         F.when(is_type(CART_ADD), interval(patience))
         .when(is_type(PURCHASE), interval(MICROSECOND))
@@ -94,7 +83,7 @@ def start_abandoned_carts(
     )
     abandoned = carts.where(F.isnull("last_purchase") | (F.col("last_purchase") < F.col("cart_ts")))
     alerts = abandoned.select("session_id", "cart_ts", shift("cart_ts", patience).alias("deadline_ts"), "user_id")
-    with defaulting(raw_events.sparkSession, _LARGE_STATE):
+    with large_state(raw_events.sparkSession):
         return output.append(alerts)
 
 
@@ -139,7 +128,7 @@ def start_cart_purchase_pairs(
     )
     in_time = F.col("purchase_ts").between(F.col("cart_ts"), F.col("cart_ts") + patience)
     pairs = adds.join(purchases, [*keys, *grid, "period"]).where(in_time)
-    with defaulting(raw_events.sparkSession, _LARGE_STATE):
+    with large_state(raw_events.sparkSession):
         return output.append(pairs.select(*keys, "cart_event_id", "purchase_event_id", "cart_ts", "purchase_ts"))
 
 

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.baseline import Baseline, square
 from shoptrail.functions.commerce import count_type, event_revenue, is_type
-from shoptrail.functions.times import HOUR, MINUTE, interval
+from shoptrail.functions.times import HOUR, MINUTE, interval, period_starts
 from shoptrail.operators.enrich import timed
 from shoptrail.operators.metrics import (
     KPI_WINDOW,
     LATENESS,
+    as_event_time,
     kpis,
     page_counts,
     top_pages,
@@ -24,7 +25,7 @@ from shoptrail.operators.metrics import (
 from shoptrail.operators.traffic import BASELINE_MINUTES, SPIKE_DEVIATIONS
 from shoptrail.schema import CART_ADD, PURCHASE
 from shoptrail.sinks.metric_tables import dated
-from shoptrail.streaming.output import Output, batch_appender
+from shoptrail.streaming.output import Output, batch_appender, large_state
 
 
 def start_split_kpis(
@@ -70,7 +71,8 @@ def start_deduplicated_kpis(raw_events: DataFrame, output: Output, lateness: tim
     minutes = distinct_events.groupBy(tumbling(KPI_WINDOW)).agg(
         *(F.sum(value).alias(name) for name, value in measures.items())
     )
-    return output.append(minutes.select(*window_bounds(), *measures))
+    with large_state(raw_events.sparkSession):
+        return output.append(minutes.select(*window_bounds(), *measures))
 
 
 def start_sliding_revenue(
@@ -115,18 +117,21 @@ def start_spike_alerts(
 ) -> StreamingQuery:
     """Append an alert when a group's closed minute stands out from the minutes before it.
 
-    The closed minutes feed a second, sliding window that covers a minute and its baseline. It closes together with
-    that minute, and being ordinary aggregation state, it survives a restart.
+    Each closed minute sends its count to itself and to the later minutes whose baseline it belongs to. A second
+    aggregation collects these until that minute closes, and being ordinary state, they survive a restart.
     """
-    minutes = watermarked(timed(raw_events), lateness).groupBy(tumbling(MINUTE).alias("minute"), *by).count()
-    is_newest = F.col("minute.end") == F.col("window.end")
-    newest, earlier = (F.when(test, F.col("count")).otherwise(0) for test in (is_newest, ~is_newest))
-    spans = (
-        minutes.withColumn("window", F.window("minute", interval((baseline_minutes + 1) * MINUTE), interval(MINUTE)))
-        .groupBy("window", *by)
-        .agg(F.sum(newest).alias("events"), F.sum(earlier).alias("total"), F.sum(square(earlier)).alias("squares"))
+    events = watermarked(timed(raw_events), lateness)
+    is_own = F.col("distance") == 0
+    own, earlier = (F.when(test, F.col("count")).otherwise(0) for test in (is_own, ~is_own))
+    minutes = (
+        events.groupBy(tumbling(MINUTE), *by)
+        .count()
+        .select("*", F.posexplode(period_starts("window.start", baseline_minutes + 1, MINUTE)))
+        .select(*by, "count", F.col("pos").alias("distance"), as_event_time(F.col("col"), "event_ts", events))
+        .groupBy(tumbling(MINUTE), *by)
+        .agg(F.sum(own).alias("events"), F.sum(earlier).alias("total"), F.sum(square(earlier)).alias("squares"))
     )
-    events, baseline = F.col("events"), Baseline(F.col("total"), F.col("squares"), baseline_minutes)
-    alerts = spans.where((events >= min_events) & baseline.is_exceeded_by(events, deviations))
-    window_start = (F.col("window.end") - MINUTE).alias("window_start")
+    count, baseline = F.col("events"), Baseline(F.col("total"), F.col("squares"), baseline_minutes)
+    alerts = minutes.where((count >= min_events) & baseline.is_exceeded_by(count, deviations))
+    window_start = F.col("window.start").alias("window_start")
     return output.append(alerts.select(window_start, *by, "events", baseline.mean.alias("baseline_mean")))

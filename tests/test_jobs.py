@@ -7,7 +7,7 @@ import pytest
 from shoptrail.jobs import replays
 from shoptrail.jobs.catalog import JOBS
 from shoptrail.jobs.definitions import defined_jobs
-from shoptrail.streaming.replay import Replay
+from shoptrail.streaming.replay import Replay, replaying
 from tests.compare import assert_matches_definition
 from tests.made_up import write_tables
 
@@ -23,7 +23,7 @@ def test_matches_its_definition_on_stored_tables(name, side_by_side, data_root):
     assert side_by_side(check) > 0
 
 
-@pytest.mark.parametrize("name", [name for name in defined_jobs() if name not in REPLAYS])
+@pytest.mark.parametrize("name", defined_jobs())
 def test_matches_its_definition_on_awkward_tables_in_another_zone_without_broadcasts(name, side_by_side, awkward_dir):
     def check(spark, name):
         spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
@@ -44,7 +44,10 @@ class TestCrashes:
     @pytest.fixture(scope="class", autouse=True)
     @classmethod
     def crash_part_way(cls):
-        """Stops each replay after two deliveries and hides its last commit, as if it had died just before it."""
+        """Stops each replay after two deliveries and hides its last commit, as if it had died just before it.
+
+        All jobs are batched as they are when live, without the shortcut for replays of a single step.
+        """
         run = Replay.run
 
         def run_with_crash(replay, start, deliveries=None):
@@ -57,6 +60,7 @@ class TestCrashes:
 
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(Replay, "run", run_with_crash)
+            patch.setattr(replays, "replaying", lambda *arguments, single_step: replaying(*arguments))
             yield
 
     @pytest.mark.parametrize("name", REPLAYS)

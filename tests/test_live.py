@@ -140,13 +140,14 @@ def test_state_is_freed_as_time_moves_on(job, side_by_side, tmp_path_factory):
             ids = {name: str(number) for name in ("user_id", "session_id", "page", "device_type")}
             return [event(when + timedelta(minutes=number), step, **ids) for step in ("cart_add", "purchase")]
 
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
         shop = Shop(tmp_path_factory.mktemp(job))
         shop.land([row for number in range(300) for row in trip(number, at("00:00"))], trip(0, at("00:00", day=1)))
         query = STREAMS[job](watch_events(spark, str(shop.input), 1), Output(*shop.folders[1:], cadence=None))
         supervise([query])
         return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
-    assert side_by_side(check) <= 3
+    assert 0 <= side_by_side(check) <= 3
 
 
 def test_a_session_keeps_one_row_when_an_older_file_turns_up(spark, shop):
