@@ -8,7 +8,7 @@ from shoptrail.sources.tables import shop_events
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a purchase for each session of the last two days, judged by its first 30 seconds."""
+    """The chance of a purchase for each session of the last two days, going by its first 30 seconds."""
     return propensity.purchase_propensity(timed(shop_events(spark, data_dir)))
 
 

@@ -82,6 +82,11 @@ def cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.cart_conversion(timed(shop_events(spark, data_dir)))
 
 
+def search_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily conversion and revenue of the sessions that use the search, beside those that do not."""
+    return conversion.search_conversion(timed(shop_events(spark, data_dir)))
+
+
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's sessions view a product, add to the cart, check out and purchase, in that order."""
     return conversion.funnel(timed(shop_events(spark, data_dir)))
@@ -183,6 +188,11 @@ def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.best_sellers(shop_events(spark, data_dir))
 
 
+def abandoned_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are left in carts each day, and what they are worth."""
+    return products.abandoned_products(timed(shop_events(spark, data_dir)))
+
+
 def heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that draw at least one percent of a day's product views."""
     return products.heavy_products(timed(shop_events(spark, data_dir)))
@@ -223,6 +233,11 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.arrival_delays(timed(shop_events(spark, data_dir)))
 
 
+def fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events dated after their arrival, which close live windows early, per day and device type."""
+    return lateness.fast_clocks(timed(shop_events(spark, data_dir)))
+
+
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events and revenue that the live KPIs would lose under each of seven lateness allowances."""
     return lateness.delay_tradeoff(timed(shop_events(spark, data_dir)))

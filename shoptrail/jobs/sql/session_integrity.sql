@@ -5,7 +5,7 @@ placed AS (
     WHERE session_id IS NOT NULL
     WINDOW same_window AS (PARTITION BY session_id, time_bucket(INTERVAL 10 MINUTE, ts))
 ),
-judged AS (
+assessed AS (
     SELECT
         min(ts)::DATE AS session_date,
         count(DISTINCT ts) FILTER (event_type = 'session_start') AS starts,
@@ -21,5 +21,5 @@ SELECT
     count(*) FILTER (starts > 1) AS many_starts,
     count(*) FILTER (users > 1) AS many_users,
     count(*) FILTER (is_split) AS split_conversion
-FROM judged
+FROM assessed
 GROUP BY 1

@@ -1,6 +1,6 @@
 WITH $events,
 $arrived,
-judged AS (
+assessed AS (
     SELECT
         *,
         window_end + INTERVAL 10 MINUTE <= max(ts) OVER () AS is_closed,
@@ -13,6 +13,6 @@ SELECT
     count(*) AS complete_events,
     count(*) FILTER (is_appended) AS appended_events,
     coalesce(sum(worth) FILTER (NOT is_appended), 0) AS missing_revenue
-FROM judged
+FROM assessed
 GROUP BY window_start
 HAVING complete_events <> appended_events

@@ -4,9 +4,9 @@ counts AS (SELECT $minute, country, count(*) AS events FROM delivered WHERE $in_
 looked_back AS (
     SELECT *, window_start - to_minutes(unnest(range(1, 61))) AS earlier_start FROM counts WHERE events >= 5
 )
-SELECT judged.window_start, judged.country, judged.events, avg(coalesce(earlier.events, 0)) AS baseline_mean
-FROM looked_back AS judged
+SELECT assessed.window_start, assessed.country, assessed.events, avg(coalesce(earlier.events, 0)) AS baseline_mean
+FROM looked_back AS assessed
 LEFT JOIN counts AS earlier
-    ON earlier.window_start = judged.earlier_start AND earlier.country IS NOT DISTINCT FROM judged.country
+    ON earlier.window_start = assessed.earlier_start AND earlier.country IS NOT DISTINCT FROM assessed.country
 GROUP BY 1, 2, 3
-HAVING judged.events > round(baseline_mean + 3 * stddev_samp(coalesce(earlier.events, 0)), 9)
+HAVING assessed.events > round(baseline_mean + 3 * stddev_samp(coalesce(earlier.events, 0)), 9)

@@ -6,11 +6,11 @@ looked_back AS (
     WHERE window_start >= (SELECT min(window_start) + INTERVAL 60 MINUTE FROM counts)
 )
 SELECT
-    judged.window_start,
-    judged.events,
+    assessed.window_start,
+    assessed.events,
     avg(coalesce(earlier.events, 0)) AS baseline_mean,
     stddev_samp(coalesce(earlier.events, 0)) AS baseline_stddev,
-    judged.events > round(baseline_mean + 3 * baseline_stddev, 9) AS is_spike
-FROM looked_back AS judged
-LEFT JOIN counts AS earlier ON earlier.window_start = judged.earlier_start
+    assessed.events > round(baseline_mean + 3 * baseline_stddev, 9) AS is_spike
+FROM looked_back AS assessed
+LEFT JOIN counts AS earlier ON earlier.window_start = assessed.earlier_start
 GROUP BY 1, 2

@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.commerce import is_type, rate, time_of
+from shoptrail.functions.commerce import is_type, rate, sum_or_zero, time_of
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.enrich import having
 from shoptrail.operators.metrics import CONVERSION_WINDOW, tumbling, window_bounds
 from shoptrail.plans.folds import greatest, least
 from shoptrail.plans.groups import group_totals
 from shoptrail.plans.ordered import time_slice
-from shoptrail.schema import CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE
+from shoptrail.schema import CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE, SEARCH
 
 
 def session_outcomes(events: DataFrame, width: timedelta = CONVERSION_WINDOW) -> DataFrame:
@@ -46,6 +46,30 @@ def cart_conversion(events: DataFrame, width: timedelta = CONVERSION_WINDOW) ->
     return windows.select(*window_bounds(), "cart_users", "converted_users", ratio)
 
 
+def search_conversion(events: DataFrame) -> DataFrame:
+    """Per day on which sessions begin, conversion and revenue of those that search, beside those that do not.
+
+    Only a search before the session's first purchase counts, since a later one cannot have led to it.
+    """
+    first_search, first_purchase = F.min(time_of(SEARCH)), F.min(time_of(PURCHASE))
+    sessions = (
+        having(events, "session_id")
+        .groupBy("session_id")
+        .agg(
+            utc_date(F.min("event_ts")).alias("session_date"),
+            F.coalesce(first_search < first_purchase, first_search.isNotNull()).alias("searched"),
+            first_purchase.alias("purchase_ts"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+    return sessions.groupBy("session_date", "searched").agg(
+        F.count("*").alias("sessions"),
+        F.count("purchase_ts").alias("purchase_sessions"),
+        rate(F.count("purchase_ts"), F.count("*")).alias("session_conversion_rate"),
+        sum_or_zero("revenue").alias("revenue"),
+    )
+
+
 def funnel(events: DataFrame) -> DataFrame:
     """Per day on which sessions begin, how many view a product, add to the cart, check out and purchase, in order.
 

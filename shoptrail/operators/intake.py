@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.enrich import enrich, having
 from shoptrail.operators.quality import lacks_required_field
+from shoptrail.plans.scratch import materialize
 from shoptrail.schema import EVENT_FIELDS
 from shoptrail.sources.landing import STRICT_JSON, decode_lines, is_json_object
 
@@ -27,9 +28,11 @@ def triage_lines(lines: DataFrame) -> DataFrame:
 def unseen_events(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """For each ``event_id`` that the lines hold and the stored events lack, the event of the first line to land."""
     first = F.min_by(F.struct(*EVENT_FIELDS, "landed_at"), F.struct("landed_at", "file_id", "line_no"))
-    candidates = having(decode_lines(lines), "event_id").groupBy("event_id").agg(first.alias("event"))
-    # An anti join cannot split its right side, so a much-repeated stored id is reduced before the shuffle.
-    return candidates.join(stored.select("event_id").distinct(), "event_id", "left_anti").select("event.*")
+    firsts = having(decode_lines(lines), "event_id").groupBy("event_id").agg(first.alias("event"))
+    candidates = materialize(firsts.select("event.*"))
+    # While a load is small, Spark sends its ids to the scan of the store, and none but the resent ones are shuffled.
+    resent = stored.select("event_id").distinct().join(candidates, "event_id", "left_semi")
+    return candidates.join(resent, "event_id", "left_anti")
 
 
 def file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:

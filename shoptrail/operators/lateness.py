@@ -35,6 +35,25 @@ def arrival_delays(events: DataFrame, by: Sequence[str] = ("device_type",)) -> D
     )
 
 
+def fast_clocks(events: DataFrame, by: Sequence[str] = ("device_type",), lateness: timedelta = LATENESS) -> DataFrame:
+    """Per day of arrival and group, the events dated after they landed, their users, and how far ahead they were.
+
+    Each such event uses up part of everyone's lateness allowance. One that is ``beyond_allowance`` closes windows
+    that are still under way.
+    """
+    lead = seconds_between("landed_at", "event_ts")
+    return (
+        events.where(lead > 0)
+        .groupBy(utc_date("landed_at").alias("landed_date"), *by)
+        .agg(
+            F.count("*").alias("early_events"),
+            F.count_distinct("user_id").alias("users"),
+            F.max(lead).alias("max_lead_seconds"),
+            F.count_if(lead > lateness.total_seconds()).alias("beyond_allowance"),
+        )
+    )
+
+
 def delay_tradeoff(
     events: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES, width: timedelta = KPI_WINDOW
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.commerce import count_type, event_revenue, is_type, rate, sum_or_zero
+from shoptrail.functions.commerce import count_type, event_revenue, is_type, rate, sum_or_zero, time_of
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.enrich import having
 from shoptrail.plans.folds import total
@@ -45,6 +45,31 @@ def best_sellers(events: DataFrame, by: Sequence[str] = ("country", "category"),
     return ranked.select(*by, "rank_no", "product_id", "units", "revenue")
 
 
+def abandoned_products(events: DataFrame) -> DataFrame:
+    """Per day and product, the sessions that put it in the cart, those that left it there, and what that was worth.
+
+    A session's last add of the product decides: it sets the day and the worth (the greatest on a tie), and it is
+    abandoned unless the session purchases the product at or after it.
+    """
+    add = F.when(is_type(CART_ADD), F.struct("event_ts", (F.col("price") * F.col("quantity")).alias("worth")))
+    carts = (
+        having(events, "session_id", "product_id")
+        .where(is_type(CART_ADD, PURCHASE))
+        .groupBy("session_id", "product_id")
+        .agg(F.max(add).alias("last_add"), F.max(time_of(PURCHASE)).alias("last_purchase"))
+    )
+    is_abandoned = F.isnull("last_purchase") | (F.col("last_purchase") < F.col("last_add.event_ts"))
+    return (
+        having(carts, "last_add")
+        .groupBy(utc_date("last_add.event_ts").alias("activity_date"), "product_id")
+        .agg(
+            F.count("*").alias("carts"),
+            F.count_if(is_abandoned).alias("abandoned_carts"),
+            sum_or_zero(F.when(is_abandoned, F.col("last_add.worth"))).alias("abandoned_value"),
+        )
+    )
+
+
 def heavy_products(events: DataFrame, share: float = 0.01) -> DataFrame:
     """The products that draw at least this share of a day's product views.
 

@@ -75,12 +75,14 @@ def refresh_kpi_table(events: DataFrame, arrivals: DataFrame, path: str) -> Part
     """Recompute only the minutes that the ``arrivals`` touch, from ``events``, which must include them.
 
     A minute is ``inserted`` if it has nothing but arrivals, else ``updated``. As that depends on the events and not
-    on the table, repeating a refresh changes nothing.
+    on the table, repeating a refresh changes nothing. Of events stored by date, only the days concerned are read.
     """
     minute = floor_to("event_ts", KPI_WINDOW)
     with temporary_folder(events.sparkSession, "refresh") as folder:
         touched = materialize(arrivals.groupBy(minute.alias("window_start")).count(), folder)
-        affected = events.join(touched, minute == touched["window_start"], "left_semi")
+        days = [row.event_date for row in dated(touched).select("event_date").distinct().collect()]
+        on_those_days = events.where(F.col("event_date").isin(days))
+        affected = on_those_days.join(touched, minute == touched["window_start"], "left_semi")
         action = F.when(F.col("count") == F.col("events"), "inserted").otherwise("updated")
         rows = kpis(affected, exact=True).join(touched, "window_start").withColumn("merge_action", action).drop("count")
         table = daily_table(rows, path)

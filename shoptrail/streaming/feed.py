@@ -67,9 +67,9 @@ def start_late_events(
     def late(events: DataFrame, newest_millis: int | None) -> DataFrame:
         window_end = shift(floor_to("event_ts", width), width).alias("window_end")
         watermark = shift(F.timestamp_millis(F.lit(newest_millis).cast("long")), -lateness).alias("watermark")
-        judged = events.select("event_id", "user_id", "event_type", "landed_at", "event_ts", window_end, watermark)
+        assessed = events.select("event_id", "user_id", "event_type", "landed_at", "event_ts", window_end, watermark)
         # Unlike a plain comparison, this is not optimised away, with the scan, while there is no watermark yet.
-        return judged.where(F.greatest("window_end", "watermark").eqNullSafe(F.col("watermark")))
+        return assessed.where(F.greatest("window_end", "watermark").eqNullSafe(F.col("watermark")))
 
     events = timed(raw_events)
     append = batch_appender(late(events, None), output.path)

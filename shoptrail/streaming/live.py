@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.operators.enrich import timed
 from shoptrail.operators.metrics import LATENESS, metric_views, watermarked
 from shoptrail.schema import EVENT_SCHEMA
-from shoptrail.sinks.metric_tables import by_day, daily_table
+from shoptrail.sinks.table import PartitionedTable
 from shoptrail.sources.landing import watch_events
 from shoptrail.streaming.output import CADENCE, Output, large_state, start_all, supervise
 
@@ -22,6 +22,26 @@ CONSOLE_ROWS = 20
 _CONSOLE_LOCK = Lock()
 
 
+def start_views(
+    raw_events: DataFrame, output: Output, sink: str = "console", *, lateness: timedelta = LATENESS, exact: bool = False
+) -> list[StreamingQuery]:
+    """Start one query per view on any stream of raw events, each with a checkpoint of its own for each sink.
+
+    The ``console`` sink shows the newest rows of each view after every batch, open windows and late events included,
+    and keeps the full result in ``console/<view>`` below the output folder. The ``parquet`` sink appends a window to
+    the folder ``<view>`` once it is ``lateness`` behind the newest event, and from then on drops events for it. Only
+    that sink can count distinct ids ``exact``.
+    """
+    if sink not in SINKS:
+        raise ValueError(f"sink must be one of {', '.join(SINKS)}, not {sink!r}")
+    if exact and sink != "parquet":
+        raise ValueError("exact counts need the parquet sink")
+    views = metric_views(watermarked(timed(raw_events), lateness), exact=exact)
+    folders = Output(_result_dir(output.path, sink), f"{output.checkpoint}/{sink}", output.cadence)
+    with large_state(raw_events.sparkSession) if exact else nullcontext():
+        return start_all(partial(SINKS[sink], folders.child(name), view) for name, view in views.items())
+
+
 def start_live_metrics(
     spark: SparkSession,
     input_dir: str,
@@ -35,22 +55,9 @@ def start_live_metrics(
     exact: bool = False,
     ingested: bool = False,
 ) -> list[StreamingQuery]:
-    """Start one query per view, each with its own checkpoint under ``<checkpoint_dir>/<sink>``.
-
-    The ``console`` sink shows the newest rows of each view after every batch, open windows and late events included,
-    and keeps the full result under ``<output_dir>/console``. The ``parquet`` sink appends a window to
-    ``<output_dir>/<view>`` once it is ``lateness`` behind the newest event, and from then on drops events for it.
-    Only that sink can count distinct ids ``exact``. With ``ingested``, the input is the ingest job's event table.
-    """
-    if sink not in SINKS:
-        raise ValueError(f"sink must be one of {', '.join(SINKS)}, not {sink!r}")
-    if exact and sink != "parquet":
-        raise ValueError("exact counts need the parquet sink")
-    events = watermarked(timed(watch_events(spark, input_dir, files_per_batch, ingested=ingested)), lateness)
-    output = Output(_result_dir(output_dir, sink), f"{checkpoint_dir}/{sink}", cadence)
-    views = metric_views(events, exact=exact)
-    with large_state(spark) if exact else nullcontext():
-        return start_all(partial(SINKS[sink], output.child(name), view) for name, view in views.items())
+    """:func:`start_views` on a folder of JSON-lines files, or with ``ingested`` on the ingest job's event table."""
+    raw_events = watch_events(spark, input_dir, files_per_batch, ingested=ingested)
+    return start_views(raw_events, Output(output_dir, checkpoint_dir, cadence), sink, lateness=lateness, exact=exact)
 
 
 def run_live_metrics(
@@ -79,17 +86,18 @@ def _result_dir(output_dir: str, sink: str) -> str:
 
 def _show(output: Output, view: DataFrame) -> StreamingQuery:
     """Store the full view after each batch and print its newest rows. Spark's console sink would collect all rows."""
-    table = daily_table(view, output.path)
+    snapshot = view.withColumn("snapshot", F.lit("latest"))
+    table = PartitionedTable(view.sparkSession, output.path, snapshot.schema, ["snapshot"])
     title = output.path.rpartition("/")[2]
     newest_first = [F.desc(name) for name in ("window_start", "page_views") if name in view.columns]
 
     def show(rows: DataFrame, batch_id: int) -> None:
-        table.replace_all(by_day(rows))
+        table.replace_partitions(rows)
         with _CONSOLE_LOCK:
             print(f"{title}, batch {batch_id}")
             table.read().select(*view.columns).orderBy(*newest_first).show(CONSOLE_ROWS, truncate=False)
 
-    return output.each_batch(view, show, "complete")
+    return output.each_batch(snapshot, show, "complete")
 
 
 SINKS: dict[str, Callable[[Output, DataFrame], StreamingQuery]] = {"console": _show, "parquet": Output.append}
