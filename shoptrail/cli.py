@@ -46,7 +46,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(arguments)
     settings = {**SESSION_DEFAULTS, **dict(options.conf)}
-    options.command(SparkSession.builder.appName("shoptrail").config(map=settings).getOrCreate(), options)
+    spark = SparkSession.builder.appName("shoptrail").config(map=settings).getOrCreate()
+    try:
+        options.command(spark, options)
+    except KeyboardInterrupt:
+        raise SystemExit("interrupted") from None
 
 
 def build_parser() -> ArgumentParser:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import nulls_last
 from shoptrail.functions.commerce import count_type, time_of
-from shoptrail.functions.times import SECOND, floor_to, shift
+from shoptrail.functions.times import SECOND, shift
 from shoptrail.models.holdout import HOLDOUT_DAYS, holdout_start
 from shoptrail.operators.enrich import having
+from shoptrail.operators.sessions import extent
+from shoptrail.plans.groups import with_lookup
 from shoptrail.plans.scratch import materialize, new_folder
 from shoptrail.schema import CART_ADD, CHECKOUT, PAGE_VIEW, PRODUCT_VIEW, PURCHASE, SEARCH, SESSION_START
 
@@ -30,19 +32,13 @@ def purchase_propensity(events: DataFrame, opening: timedelta = OPENING, holdout
     A logistic regression learns from events before those days only, and sees nothing of a session but its opening.
     Sessions that purchase within their opening leave nothing to predict and are skipped.
     """
-    in_sessions = having(events, "session_id")
-    sessions = materialize(
-        in_sessions.groupBy("session_id").agg(
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-            F.min(time_of(PURCHASE)).alias("purchase_ts"),
-        )
-    )
+    sessions = materialize(_opening_features(having(events, "session_id"), opening))
     cut = holdout_start(sessions, "last_ts", holdout_days)
-    openings = materialize(_opening_features(in_sessions, sessions, opening))
+    opening_end = shift("first_ts", opening)
+    openings = sessions.where(F.isnull("purchase_ts") | (F.col("purchase_ts") > opening_end))
     # All features are categories, so sessions that open alike become one weighted example.
     examples = materialize(
-        openings.where(shift("first_ts", opening) < cut)
+        openings.where(opening_end < cut)
         .groupBy(*_FEATURES, F.when(F.col("purchase_ts") < cut, 1.0).otherwise(0.0).alias("label"))
         .count()
     )
@@ -50,17 +46,14 @@ def purchase_propensity(events: DataFrame, opening: timedelta = OPENING, holdout
     return scored.select("session_id", F.isnotnull("purchase_ts").alias("purchased"), "score")
 
 
-def _opening_features(events: DataFrame, sessions: DataFrame, opening: timedelta) -> DataFrame:
-    """One row per session that is undecided after its opening. The join on periods spreads long sessions out."""
-    opening_end = shift("first_ts", opening)
-    undecided = sessions.where(F.isnull("purchase_ts") | (F.col("purchase_ts") > opening_end))
-    periods = F.array(floor_to("first_ts", opening), floor_to(opening_end, opening))
+def _opening_features(events: DataFrame, opening: timedelta) -> DataFrame:
+    """One row per session: its extent, the time of its first purchase, and the features of its opening."""
+    sessions = events.groupBy("session_id").agg(*extent(), F.min(time_of(PURCHASE)).alias("purchase_ts"))
     entry = F.min(F.struct("event_ts", *nulls_last(*_ENTRY_FIELDS)))
     return (
-        events.withColumn("period", floor_to("event_ts", opening))
-        .join(undecided.withColumn("period", F.explode(periods)), ["session_id", "period"])
-        .where(F.col("event_ts") <= opening_end)
-        .groupBy("session_id", "first_ts", "purchase_ts")
+        with_lookup(events, sessions, ["session_id"], demand="events")
+        .where(F.col("event_ts") <= shift("first_ts", opening))
+        .groupBy("session_id", "first_ts", "last_ts", "purchase_ts")
         .agg(
             *(F.ceil(F.log2(count_type(event_type) + 1)).alias(event_type) for event_type in _COUNTED_TYPES),
             *(entry[field].alias(field) for field in _ENTRY_FIELDS),

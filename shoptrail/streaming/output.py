@@ -1,5 +1,6 @@
 """Where streaming jobs write and keep their progress, and how their queries are supervised."""
 
+import time
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, replace
@@ -117,9 +118,18 @@ def supervise(queries: Sequence[StreamingQuery], *, until_all_end: bool = False)
 
     Other queries of the session are neither awaited nor stopped.
     """
-    has_ended = all if until_all_end else any
+    enough = all if until_all_end else any
     try:
-        while not has_ended([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
+        # Waiting here and not inside Spark lets an interrupt from the keyboard stop the queries in good order.
+        while not enough([_has_ended(query) for query in queries]):
+            time.sleep(_POLL_SECONDS)
     finally:
         stop_all(queries)
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    """Whether the query is over. If it failed, its error is raised."""
+    if query.isActive:
+        return False
+    query.awaitTermination()
+    return True

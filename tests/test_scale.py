@@ -31,6 +31,7 @@ KEYED_JOBS = [
     "purchase_attribution",
     "bought_together",
     "deduplicate_events",
+    "purchase_propensity",
 ]
 # A third of the rows either get the same ids, or become copies of one purchase.
 SKEWS = {
