@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.commerce import is_type
-from shoptrail.functions.times import HOUR, floor_to
 from shoptrail.models.holdout import HOLDOUT_DAYS, holdout_start
 from shoptrail.operators.enrich import having
 from shoptrail.plans.folds import total
 from shoptrail.plans.groups import salt, top_per_group, with_group_totals
-from shoptrail.plans.ordered import with_next, with_running
+from shoptrail.plans.ordered import time_slice, with_next, with_running
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART_ADD, PRODUCT_VIEW, PURCHASE
 
@@ -54,7 +53,7 @@ def recommend_products(events: DataFrame, count: int = 10, holdout_days: int = H
 
 def _related_products(known: DataFrame) -> DataFrame:
     """For each ``anchor``, the linked products with the ``weight`` of the link and its share as ``score``."""
-    steps = with_next(known, ["user_id"], ["first_ts", "product_id"], floor_to("first_ts", HOUR))
+    steps = with_next(known, ["user_id"], ["first_ts", "product_id"], time_slice(known, ["user_id"], "first_ts"))
     ends = (F.col("product_id"), F.col("next.product_id"))
     both_ways = (F.struct(one.alias("anchor"), other.alias("product_id")) for one, other in (ends, ends[::-1]))
     links = materialize(

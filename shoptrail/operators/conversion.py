@@ -9,9 +9,9 @@ from shoptrail.functions.commerce import is_type, rate, sum_or_zero, time_of
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.enrich import having
 from shoptrail.operators.metrics import CONVERSION_WINDOW, tumbling, window_bounds
+from shoptrail.operators.sessions import sliced_sessions
 from shoptrail.plans.folds import greatest, least
 from shoptrail.plans.groups import group_totals
-from shoptrail.plans.ordered import time_slice
 from shoptrail.schema import CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE, SEARCH
 
 
@@ -76,7 +76,7 @@ def funnel(events: DataFrame) -> DataFrame:
     A step may share its time with the one before. The funnel is closed from both ends, which needs no sorting: it is
     complete if the first add after the first view comes no later than the last checkout before the last purchase.
     """
-    sliced = having(events, "session_id").withColumn("slice", time_slice())
+    sliced = sliced_sessions(events)
     ends = {
         "first_ts": least("event_ts"),
         "first_view": least(time_of(PRODUCT_VIEW)),

@@ -112,7 +112,6 @@ def _arrivals(events: DataFrame, width: timedelta) -> DataFrame:
 
 def _with_overdue_seconds(arrivals: DataFrame, width: timedelta) -> DataFrame:
     """Add how far earlier arrivals had already moved event time past the window's end; null for the first arrival."""
-    seen = with_running(
-        arrivals, [], F.unix_micros("landed_at"), time_slice("landed_at"), strict=True, seen_ts=greatest("latest_ts")
-    )
+    position, slice_of = F.unix_micros("landed_at"), time_slice(arrivals, [], "landed_at")
+    seen = with_running(arrivals, [], position, slice_of, strict=True, seen_ts=greatest("latest_ts"))
     return seen.withColumn("overdue_seconds", seconds_between(shift("window_start", width), "seen_ts"))

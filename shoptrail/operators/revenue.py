@@ -89,13 +89,11 @@ def cart_to_purchase_lag(events: DataFrame) -> DataFrame:
     """
     keys = ["user_id", "product_id"]
     cart_add = F.when(is_type(CART_ADD), F.struct(*latest_first("event_ts"), *nulls_last("price")))
-    moments = (
-        having(events, *keys)
-        .where(is_type(CART_ADD, PURCHASE))
-        .groupBy(*keys, "event_ts")
-        .agg(F.min(cart_add).alias("added"), count_type(PURCHASE).alias("purchases"))
+    trade = having(events, *keys).where(is_type(CART_ADD, PURCHASE))
+    moments = trade.groupBy(*keys, "event_ts").agg(
+        F.min(cart_add).alias("added"), count_type(PURCHASE).alias("purchases")
     )
-    carried = with_running(moments, keys, F.col("event_ts"), time_slice(), latest=least("added"))
+    carried = with_running(moments, keys, F.col("event_ts"), time_slice(trade, keys), latest=least("added"))
     matches = carried.where(F.col("purchases") > 0).drop("added")
     return with_lookup(events.where(is_type(PURCHASE)), matches, [*keys, "event_ts"], demand="purchases").select(
         "event_id",

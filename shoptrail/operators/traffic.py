@@ -147,7 +147,7 @@ def _with_baseline_sums(minutes: DataFrame, baseline_minutes: int) -> DataFrame:
     """Add the sum and the sum of squares of the preceding minutes' ``events``, where the history is long enough."""
     count = F.col("events")
     span = (baseline_minutes + 1) * MINUTE
-    summed = with_trailing_sums(minutes, [], "window_start", span, total=count, squares=square(count))
+    summed = with_trailing_sums(minutes, [], "window_start", span, regular=True, total=count, squares=square(count))
     warmed_up = minutes.select(shift(F.min("window_start"), baseline_minutes * MINUTE)).scalar()
     return summed.where(F.col("window_start") >= warmed_up).withColumns(
         {"earlier_events": F.col("total") - count, "earlier_squares": F.col("squares") - square(count)}

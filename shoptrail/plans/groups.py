@@ -19,10 +19,20 @@ def salt(*columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 64 - SALT_BITS)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 0.05) -> list[tuple]:
-    """The keys without nulls that hold at least this share of the rows, of which there are at most ``1 / share``."""
+def scatter(*columns: str) -> Column:
+    """Like :func:`salt`, but it also spreads identical copies, by the task that holds them.
+
+    Unlike a random number or a row counter it ignores the order of rows. A task that is run again after the loss of
+    an executor therefore sends each row to the same place as before, and none is lost or doubled.
+    """
+    return salt(*columns) + F.spark_partition_id()
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[Column | str], share: float = 0.05, min_rows: int = 0) -> list[tuple]:
+    """The keys without nulls that hold at least this share and number of rows. There are at most ``1 / share``."""
     counts = rows.groupBy(*keys).count()
-    hot = counts.where(F.col("count") >= share * counts.select(F.sum("count")).scalar()).drop("count")
+    limit = F.greatest(share * counts.select(F.sum("count")).scalar(), F.lit(min_rows))
+    hot = counts.where(F.col("count") >= limit).drop("count")
     return sorted(tuple(row) for row in hot.collect() if None not in tuple(row))
 
 
@@ -46,22 +56,17 @@ def with_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], demand:
     """Left-join a lookup that has one row per key and tells in ``demand`` how many rows will ask for it.
 
     Entries wanted by more than one in :data:`BROADCAST_KEYS` rows, of which there cannot be more than that many, are
-    broadcast. Their rows, and rows with a null key, are scattered in the shuffle that serves the rest. Spark's own
-    skew handling goes by compressed bytes and so overlooks a flood of copies.
+    broadcast. Their rows, and rows with a null key, stay out of the shuffle that serves the rest. Spark's own skew
+    handling goes by compressed bytes and so overlooks a flood of copies.
     """
     added = [name for name in lookup.columns if name not in (*keys, demand)]
-    # The constant is written with the table, because Spark would not partition by a literal.
-    lookup = materialize(lookup.withColumn("_scatter", F.lit(-1)))
-    is_hot = F.col(demand) * BROADCAST_KEYS > lookup.select(F.sum(demand)).scalar()
-    hot = lookup.where(is_hot).select(*keys, F.struct(*added).alias("_hot"))
-    other = lookup.select(*keys, "_scatter", F.struct(*added).alias("_other"))
-    is_served = F.isnotnull("_hot") | any_of(map(F.isnull, keys))
-    return (
-        rows.join(F.broadcast(hot), list(keys), "left")
-        .withColumn("_scatter", F.when(is_served, F.monotonically_increasing_id()).otherwise(-1))
-        .join(other, [*keys, "_scatter"], "left")
-        .select(*rows.columns, *(F.coalesce("_hot", "_other")[name].alias(name) for name in added))
-    )
+    lookup = materialize(lookup)
+    entry = [*keys, F.struct(*added).alias("_found")]
+    hot = lookup.where(F.col(demand) * BROADCAST_KEYS > lookup.select(F.sum(demand)).scalar())
+    tried = rows.join(F.broadcast(hot.select(*entry)), list(keys), "left")
+    is_served = F.isnotnull("_found") | any_of(map(F.isnull, keys))
+    rest = tried.where(~is_served).drop("_found").join(lookup.select(*entry), list(keys), "left")
+    return tried.where(is_served).unionByName(rest).select(*rows.columns, "_found.*")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

@@ -5,7 +5,7 @@ the data. The functions here cut each key's rows into slices along the sort orde
 and let only a row or two per slice meet again. The results equal those of the plain window.
 
 The windows over a whole key, or over no key at all, therefore hold slices and not rows: for time slices 144 a day,
-however many events there are.
+and a bounded number more in bursts, however many events there are.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,18 +15,32 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import any_of
-from shoptrail.functions.times import MINUTE, floor_to, micros, shift
-from shoptrail.plans.folds import Fold, values_of
-
-# Long enough to hold most sessions whole, and short enough to spread an always-active id over 144 tasks a day.
-SLICE_WIDTH = 10 * MINUTE
+from shoptrail.functions.times import MILLISECOND, MINUTE, SECOND, floor_to, micros, shift
+from shoptrail.plans.folds import Fold, total, values_of
+from shoptrail.plans.groups import hot_keys
+
+# The first width holds most sessions whole and spreads an always-active id over 144 tasks a day. Each further one
+# divides the one before, and the last holds only a thousand different instants.
+SLICE_WIDTHS = (10 * MINUTE, SECOND, MILLISECOND)
+# A slice is too large for one task if it has both this share of all rows and this many rows.
+CROWDED_SHARE = 0.001
+CROWDED_ROWS = 20_000
 # A millisecond divides into this many parts of whole microseconds.
 _SLICES_IN_REACH = 125
 
 
-def time_slice(instant: Column | str = "event_ts") -> Column:
-    """The usual slice for rows ordered by time."""
-    return floor_to(instant, SLICE_WIDTH)
+def time_slice(rows: DataFrame, keys: Sequence[str], instant: Column | str = "event_ts") -> Column:
+    """The slice for ordering these rows by time: ten minutes, cut down to seconds or milliseconds in a key's bursts.
+
+    This counts the rows, and counts them again only if it finds a burst. The counts steer no result, only its tasks.
+    """
+    slice_of = floor_to(instant, SLICE_WIDTHS[0])
+    for finer in SLICE_WIDTHS[1:]:
+        is_crowded = _crowded(rows, [*keys, slice_of])
+        if is_crowded is None:
+            break
+        slice_of = F.when(is_crowded, floor_to(instant, finer)).otherwise(slice_of)
+    return slice_of
 
 
 def with_running(
@@ -70,15 +84,19 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_
 
 
 def with_trailing_sums(
-    rows: DataFrame, keys: Sequence[str], instant: str, span: timedelta, **counts: Column
+    rows: DataFrame, keys: Sequence[str], instant: str, span: timedelta, *, regular: bool = False, **counts: Column
 ) -> DataFrame:
     """Add sums of whole numbers over each key's rows in ``(instant - span, instant]``.
 
     Rows near the end of a slice are lent to the next, so slices need nothing else from each other. Each sum is the
-    difference of two growing frames, because Spark adds up a sliding frame anew for every row.
+    difference of two growing frames, because Spark adds up a sliding frame anew for every row. Such slices must be
+    longer than the span, so if one is crowded a running total is used instead. Rows at ``regular`` intervals cannot
+    crowd, which spares the count that finds out.
     """
     width = 10 * span
     home, reach = floor_to(instant, width), floor_to(shift(instant, span), width)
+    if not regular and _crowded(rows, [*keys, home]) is not None:
+        return _with_expiring_sums(rows, keys, instant, span, counts)
     placed = rows.withColumn("_position", F.unix_micros(instant)).withColumn(
         "_slice", F.explode(F.when(home == reach, F.array(home)).otherwise(F.array(home, reach)))
     )
@@ -113,18 +131,43 @@ def with_folds_in_reach(
 
     is_probe, far = F.isnotnull(instant), _SLICES_IN_REACH * width
     between = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(width - far, -width)
-    whole_slices = _fold_slices(timeline, keys, between, folds).withColumn("_direction", F.lit(1))
-    parts = timeline.withColumn("_direction", F.explode(F.lit([1, -1]))).withColumn(
-        "_slice", F.col("_slice") - F.when(is_probe & (F.col("_direction") < 0), far).otherwise(0)
+    # What the whole slices add up to goes ahead of the forward part's own rows.
+    whole_slices = _fold_slices(timeline, keys, between, folds).withColumns(
+        {"_direction": F.lit(1), "_offset": F.lit(-1)}
     )
-    so_far = Window.partitionBy(*keys, "_slice", "_direction").orderBy(F.col("_direction") * F.col("_offset"))
-    return (
-        parts.unionByName(whole_slices, allowMissingColumns=True)
-        .withColumns({name: fold.aggregate(name).over(so_far) for name, fold in folds.items()})
-        .where(is_probe)
-        .groupBy(*probes.columns)
-        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+    parts = (
+        timeline.withColumn("_direction", F.explode(F.lit([1, -1])))
+        .withColumn("_slice", F.col("_slice") - F.when(is_probe & (F.col("_direction") < 0), far).otherwise(0))
+        .unionByName(whole_slices, allowMissingColumns=True)
+        .withColumnRenamed("_slice", "_part")
     )
+    part, clock = [*keys, "_part", "_direction"], F.timestamp_micros(F.col("_direction") * F.col("_offset"))
+    if _crowded(timeline, [*keys, "_slice"]) is None:
+        so_far = Window.partitionBy(*part).orderBy(clock)
+        folded = parts.withColumns({name: fold.aggregate(name).over(so_far) for name, fold in folds.items()})
+    else:
+        again = {name: Fold(F.col(name), fold.aggregate) for name, fold in folds.items()}
+        folded = with_running(parts, part, clock, time_slice(parts, part, clock), **again)
+    merged = (fold.aggregate(name).alias(name) for name, fold in folds.items())
+    return folded.where(is_probe).groupBy(*probes.columns).agg(*merged)
+
+
+def _crowded(rows: DataFrame, group: Sequence[Column | str]) -> Column | None:
+    """A test for the rows of groups that are too large for one task, or ``None`` if there are no such groups."""
+    fingerprint = F.xxhash64(*group)
+    crowded = [found for (found,) in hot_keys(rows, [fingerprint], CROWDED_SHARE, CROWDED_ROWS)]
+    return fingerprint.isin(crowded) if crowded else None
+
+
+def _with_expiring_sums(
+    rows: DataFrame, keys: Sequence[str], instant: str, span: timedelta, counts: Mapping[str, Column]
+) -> DataFrame:
+    """Trailing sums as running totals, to which each row adds its counts and from which it takes them a span later."""
+    is_arrival = F.col("_sign") > 0
+    changes = rows.withColumn("_sign", F.explode(F.lit([1, -1])))
+    clock = F.when(is_arrival, F.col(instant)).otherwise(shift(instant, span))
+    sums = {name: total(F.col("_sign") * count) for name, count in counts.items()}
+    return with_running(changes, keys, clock, time_slice(changes, keys, clock), **sums).where(is_arrival).drop("_sign")
 
 
 def _fold_slices(rows: DataFrame, keys: Sequence[str], others: WindowSpec, folds: Mapping[str, Fold]) -> DataFrame:

@@ -13,6 +13,7 @@ from shoptrail.functions.times import MICROSECOND, MINUTE, floor_to, interval, s
 from shoptrail.operators.enrich import having, timed
 from shoptrail.operators.metrics import LATENESS, as_event_time, watermarked
 from shoptrail.operators.sessions import VISIT_GAP, extent
+from shoptrail.plans.groups import scatter
 from shoptrail.schema import CART_ADD, FUNNEL, PURCHASE
 from shoptrail.streaming.output import Output, large_state
 
@@ -98,8 +99,8 @@ def start_cart_purchase_pairs(
 
     The join also matches on a period of that length, with an add standing in its own period and the next, so a row
     is compared only with rows close enough to match. Each session and product in ``hot_keys`` is also spread over a
-    grid of tasks: an add goes to one row of it and a purchase to one column, so each pair meets exactly once. They
-    pick at random, which spreads identical copies too. The list must stay the same when the job is resumed.
+    grid of tasks: an add goes to one row of it and a purchase to one column, so each pair meets exactly once. The
+    list must stay the same when the job is resumed.
     """
     keys = ["session_id", "product_id"]
     events = _keyed_by(raw_events, keys, lateness)
@@ -109,7 +110,7 @@ def start_cart_purchase_pairs(
     grid = ["grid_row", "grid_column"]
 
     def spread(event_type: str, picked: str, covered: str) -> DataFrame:
-        rows = events.where(is_type(event_type)).withColumn(picked, (F.rand() * side).cast("int"))
+        rows = events.where(is_type(event_type)).withColumn(picked, (scatter("event_id") % side).cast("int"))
         return rows.withColumn(covered, F.explode(F.sequence(F.lit(0), side - 1)))
 
     adds = spread(CART_ADD, *grid).select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.jobs.catalog import JOBS
 from shoptrail.operators.enrich import timed
 from shoptrail.operators.metrics import page_counts
+from shoptrail.plans import ordered
 from shoptrail.sources.landing import read_events
 from shoptrail.sources.tables import shop_events
 
@@ -33,9 +34,12 @@ KEYED_JOBS = [
     "deduplicate_events",
     "purchase_propensity",
 ]
-# A third of the rows either get the same ids, or become copies of one purchase.
+HOT_IDS = "'hot' AS event_id, 'hot' AS user_id, 'hot' AS session_id"
+ONE_SECOND = "printf('2024-02-28T12:00:00.%06dZ', hash(event_id) % 1000000) AS event_time"
+# A third of the rows get the same ids, also move into a single second, or become copies of one purchase.
 SKEWS = {
-    "hot_ids": "SELECT * REPLACE ('hot' AS event_id, 'hot' AS user_id, 'hot' AS session_id) FROM third",
+    "hot_ids": f"SELECT * REPLACE ({HOT_IDS}) FROM third",
+    "burst": f"SELECT * REPLACE ({HOT_IDS}, {ONE_SECOND}) FROM third",
     "copies": "SELECT one.* FROM third, (FROM stored WHERE price > 0 AND event_type = 'purchase' LIMIT 1) AS one",
 }
 # Shrinks Spark's size limits so that it treats the small tables as it would large ones.
@@ -49,6 +53,14 @@ AS_IF_LARGE = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def small_bursts_count():
+    """Shrinks the library's own size limit in the same way."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "CROWDED_ROWS", 1000)
+        yield
+
+
 @pytest.fixture(scope="module")
 def skewed(data_root, tmp_path_factory) -> dict[str, str]:
     folders = {skew: str(tmp_path_factory.mktemp(skew)) for skew in SKEWS}
