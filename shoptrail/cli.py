@@ -1,23 +1,29 @@
 """The command line. The cluster, its size and its shared checkpoint folder come from Spark's own settings."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
+from inspect import signature
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import utc_date
 from shoptrail.jobs.catalog import JOBS
 from shoptrail.operators.enrich import timed
+from shoptrail.operators.lateness import without_future_events
 from shoptrail.operators.metrics import LATENESS, metric_views
 from shoptrail.plans.scratch import scratch_scope
+from shoptrail.sinks.event_tables import EventStore, quarantine
 from shoptrail.sinks.landing import export_landing
-from shoptrail.sinks.metric_tables import backfill, publish_dashboard
+from shoptrail.sinks.metric_tables import backfill, publish_dashboard, rebuild_kpi_table, refresh_kpi_table
 from shoptrail.sources.landing import read_events, watch_events, watch_lines
-from shoptrail.sources.tables import event_vocabulary, shop_events
+from shoptrail.sources.tables import event_vocabulary, landing_lines, shop_events
 from shoptrail.streaming import feed, shoppers, windows
-from shoptrail.streaming.live import CONSOLE_ROWS, FILES_PER_BATCH, SINKS, run_live_metrics
+from shoptrail.streaming.live import CONSOLE_ROWS, FILES_PER_BATCH, SINKS, read_live_metrics, run_live_metrics
 from shoptrail.streaming.output import CADENCE, Output, supervise
+from shoptrail.streaming.progress import ProgressLog
 
 SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 STREAMS = {
@@ -39,6 +45,7 @@ _FOLDERS = {
     "output": "folder to write to",
     "checkpoint": "folder in which the job keeps its progress",
     "data": "folder that holds the stored tables",
+    "metrics": "output folder of the live job's parquet sink",
 }
 
 
@@ -47,10 +54,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     settings = {**SESSION_DEFAULTS, **dict(options.conf)}
     spark = SparkSession.builder.appName("shoptrail").config(map=settings).getOrCreate()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    progress = ProgressLog()
+    spark.streams.addListener(progress)
     try:
         options.command(spark, options)
     except KeyboardInterrupt:
         raise SystemExit("interrupted") from None
+    finally:
+        spark.streams.removeListener(progress)
 
 
 def build_parser() -> ArgumentParser:
@@ -79,13 +92,21 @@ def build_parser() -> ArgumentParser:
     live.add_argument("--exact", action="store_true", help="count users and sessions exactly (parquet sink only)")
     stream = add_live("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--lateness", type=seconds, help="seconds to wait for events (default: the job's own)")
+    stream.add_argument("--by", action="append", help="field by which to split KPIs or spike alerts; may be repeated")
+    for sub in (live, stream):
+        sub.add_argument("--max-lead", type=seconds, help="ignore events dated over this many seconds after landing")
     add_live("ingest", _ingest)
     add_live("monitor", _monitor, "data")
     for sub in (live, stream, add("backfill", _backfill, "input", "output")):
         sub.add_argument("--ingested", action="store_true", help="the input is the event table that ingest writes")
     add("export", _export, "data", "output")
-    dashboard = add("dashboard", _dashboard, "data", "output")
-    dashboard.add_argument("--date", type=date.fromisoformat, help="publish only this UTC day")
+    add("merge", _merge, "data", "output")
+    add("quarantine", _quarantine, "data", "output")
+    refresh = add("refresh", _refresh, "data", "output")
+    refresh.add_argument("--since", type=instant, help="when the first new event landed; without it all is rebuilt")
+    for sub in (add("dashboard", _dashboard, "data", "output"), add("publish", _publish, "metrics", "output")):
+        sub.add_argument("--date", type=date.fromisoformat, help="publish only this UTC day")
     run = add("run", _run, "data")
     run.add_argument("job", choices=JOBS, metavar="job", help=", ".join(JOBS))
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
@@ -97,6 +118,12 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def instant(text: str) -> datetime:
+    """An argument that is an ISO-8601 date or time, in UTC unless it has an offset."""
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 def limit(text: str) -> int | None:
     """An argument that is a number, or ``all`` for no limit."""
     return None if text == "all" else int(text)
@@ -110,15 +137,19 @@ def setting(text: str) -> tuple[str, str]:
 
 def _live(spark: SparkSession, options: Namespace) -> None:
     """Keep the KPI, page and conversion views of a landing folder up to date."""
-    names = ("files_per_batch", "cadence", "lateness", "exact", "ingested")
+    names = ("files_per_batch", "cadence", "lateness", "max_lead", "exact", "ingested")
     settings = {name: getattr(options, name) for name in names}
     run_live_metrics(spark, options.input, options.output, options.checkpoint, options.sink, **settings)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run one of the other live jobs on a landing folder."""
+    start = STREAMS[options.job]
+    settings = {name: value for name in ("lateness", "by") if (value := getattr(options, name)) is not None}
+    if unsupported := settings.keys() - signature(start).parameters.keys():
+        raise SystemExit(f"{options.job} takes no --{min(unsupported)}")
     events = watch_events(spark, options.input, options.files_per_batch, ingested=options.ingested)
-    supervise([STREAMS[options.job](events, _output(options))])
+    supervise([start(without_future_events(events, options.max_lead), _output(options), **settings)])
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -142,6 +173,28 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     export_landing(shop_events(spark, options.data), options.output)
 
 
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Add the landing lines' new events to an event store, which starts as a copy of the stored events."""
+    store = EventStore(spark, options.output)
+    store.seed(shop_events(spark, options.data))
+    with scratch_scope(spark):
+        store.merge(landing_lines(spark, options.data))
+
+
+def _quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Split the stored events into the new tables clean and quarantine."""
+    quarantine(shop_events(spark, options.data), event_vocabulary(spark, options.data), options.output)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Build a table of exact per-minute KPIs, or correct the minutes that new arrivals touch."""
+    events = timed(shop_events(spark, options.data))
+    if options.since:
+        refresh_kpi_table(events, events.where(F.col("landed_at") >= options.since), options.output)
+    else:
+        rebuild_kpi_table(events, options.output)
+
+
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Publish the three views of the stored events as Parquet, CSV and JSON."""
     events = timed(shop_events(spark, options.data))
@@ -150,6 +203,13 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
     publish_dashboard(metric_views(events, exact=True), options.output)
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Publish the windows that the live job has closed, as a few files per day and not one per batch."""
+    wanted = utc_date("window_start") == options.date if options.date else F.lit(True)
+    views = read_live_metrics(spark, options.metrics, "parquet")
+    publish_dashboard({name: view.where(wanted) for name, view in views.items()}, options.output)
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made job over the stored tables."""
     with scratch_scope(spark):

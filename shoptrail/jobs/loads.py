@@ -34,7 +34,7 @@ def metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landing lines into a copy of the event history, and return the events that were new."""
     store = EventStore(spark, new_folder(spark, "events"))
-    store.append(shop_events(spark, data_dir))
+    store.seed(shop_events(spark, data_dir))
     return store.read(store.merge(landing_lines(spark, data_dir)))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.commerce import sum_or_zero
-from shoptrail.functions.times import MINUTE, floor_to, seconds_between, shift, utc_date
+from shoptrail.functions.times import MINUTE, floor_to, parse_instant, seconds_between, shift, utc_date
 from shoptrail.operators.metrics import KPI_WINDOW, LATENESS
 from shoptrail.plans.folds import greatest
 from shoptrail.plans.ordered import time_slice, with_running
@@ -54,6 +54,17 @@ def fast_clocks(events: DataFrame, by: Sequence[str] = ("device_type",), latenes
     )
 
 
+def without_future_events(raw_events: DataFrame, max_lead: timedelta | None) -> DataFrame:
+    """The raw events less those dated more than ``max_lead`` after they landed. ``None`` keeps all.
+
+    A single event from next year would move a live job's watermark there, and all events until then would be late.
+    """
+    if max_lead is None:
+        return raw_events
+    is_ahead = parse_instant(F.col("event_time")) > shift("landed_at", max_lead)
+    return raw_events.where(~is_ahead.eqNullSafe(True))
+
+
 def delay_tradeoff(
     events: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_DELAY_MINUTES, width: timedelta = KPI_WINDOW
 ) -> DataFrame:

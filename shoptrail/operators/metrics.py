@@ -30,9 +30,9 @@ VIEW_INPUTS = ("event_ts", "user_id", "session_id", "event_type", "page", "reven
 _KPI_COLUMNS = ("events", "unique_users", "revenue", "purchases", "cart_adds")
 
 
-def watermarked(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """A stream of events whose windows close once they end this long before the newest event."""
-    return events.withWatermark("event_ts", interval(lateness))
+def watermarked(events: DataFrame, lateness: timedelta | None = LATENESS) -> DataFrame:
+    """A stream of events whose windows close once they end this long before the newest event, or else never."""
+    return events if lateness is None else events.withWatermark("event_ts", interval(lateness))
 
 
 def as_event_time(instant: Column, name: str, events: DataFrame) -> Column:

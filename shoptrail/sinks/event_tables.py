@@ -27,6 +27,11 @@ class EventStore:
         self._table.add_partitions(raw_events.withColumn("load_id", F.lit(load_id)))
         return load_id
 
+    def seed(self, raw_events: DataFrame) -> None:
+        """Start the store with this history, unless it already holds events."""
+        if self.read().isEmpty():
+            self.append(raw_events)
+
     def merge(self, lines: DataFrame) -> str:
         """Store the landing lines' events whose id is new and return the id of this load. Safe to repeat."""
         return self.append(unseen_events(lines, self.read()))

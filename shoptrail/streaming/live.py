@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.enrich import timed
+from shoptrail.operators.lateness import without_future_events
 from shoptrail.operators.metrics import LATENESS, metric_views, watermarked
 from shoptrail.schema import EVENT_SCHEMA
 from shoptrail.sinks.table import PartitionedTable
@@ -52,11 +53,15 @@ def start_live_metrics(
     files_per_batch: int | None = FILES_PER_BATCH,
     cadence: timedelta | None = CADENCE,
     lateness: timedelta = LATENESS,
+    max_lead: timedelta | None = None,
     exact: bool = False,
     ingested: bool = False,
 ) -> list[StreamingQuery]:
-    """:func:`start_views` on a folder of JSON-lines files, or with ``ingested`` on the ingest job's event table."""
-    raw_events = watch_events(spark, input_dir, files_per_batch, ingested=ingested)
+    """:func:`start_views` on a folder of JSON-lines files, or with ``ingested`` on the ingest job's event table.
+
+    With ``max_lead``, events dated further than that after their file landed are ignored and close no windows.
+    """
+    raw_events = without_future_events(watch_events(spark, input_dir, files_per_batch, ingested=ingested), max_lead)
     return start_views(raw_events, Output(output_dir, checkpoint_dir, cadence), sink, lateness=lateness, exact=exact)
 
 

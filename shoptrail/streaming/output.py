@@ -73,7 +73,8 @@ class Output:
 
     def _writer(self, rows: DataFrame, mode: str) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.cadence is None else {"processingTime": interval(self.cadence)}
-        return rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        writer = rows.writeStream.queryName(self.path).outputMode(mode)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
 
 def large_state(spark: SparkSession) -> AbstractContextManager[None]:

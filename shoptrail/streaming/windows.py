@@ -35,12 +35,12 @@ def start_split_kpis(
     return output.append(kpis(watermarked(timed(raw_events), lateness), by=by))
 
 
-def start_kpi_upserts(raw_events: DataFrame, output: Output) -> StreamingQuery:
+def start_kpi_upserts(raw_events: DataFrame, output: Output, lateness: timedelta | None = None) -> StreamingQuery:
     """Keep a table of per-minute KPIs in which open minutes show at once and late events revise their row.
 
-    No minute ever closes, so the state grows by one small row per minute.
+    Without a ``lateness`` no minute ever closes, so the state grows by one small row per minute.
     """
-    return output.upsert(dated(kpis(timed(raw_events))), ["window_start"], "event_date")
+    return output.upsert(dated(kpis(watermarked(timed(raw_events), lateness))), ["window_start"], "event_date")
 
 
 def start_top_pages(
@@ -76,11 +76,18 @@ def start_deduplicated_kpis(raw_events: DataFrame, output: Output, lateness: tim
 
 
 def start_sliding_revenue(
-    raw_events: DataFrame, output: Output, width: timedelta = HOUR, slide: timedelta = 5 * MINUTE
+    raw_events: DataFrame,
+    output: Output,
+    width: timedelta = HOUR,
+    slide: timedelta = 5 * MINUTE,
+    lateness: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep a table of purchases, units and revenue per category in overlapping windows, late events included."""
+    """Keep a table of purchases, units and revenue per category in overlapping windows.
+
+    Without a ``lateness`` every late event counts, and no window is forgotten.
+    """
     sales = (
-        timed(raw_events)
+        watermarked(timed(raw_events), lateness)
         .where(is_type(PURCHASE))
         .groupBy(F.window("event_ts", interval(width), interval(slide)), "category")
         .agg(F.count("*").alias("purchases"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))

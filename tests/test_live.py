@@ -1,5 +1,6 @@
 """The live three-view job and the command line, on real landing folders."""
 
+import logging
 import os
 from datetime import timedelta
 from pathlib import Path
@@ -9,12 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.cli import STREAMS, build_parser, main
-from shoptrail.jobs.reports import page_counts_5m
+from shoptrail.jobs.loads import landing_merge
+from shoptrail.jobs.reports import kpis_1m, page_counts_5m
 from shoptrail.sources.landing import watch_events
+from shoptrail.sources.tables import shop_events
 from shoptrail.streaming.live import read_live_metrics, run_live_metrics, start_live_metrics
 from shoptrail.streaming.output import Output, start_all, supervise
+from shoptrail.streaming.progress import ProgressLog
 from tests.compare import assert_same_rows, values
-from tests.made_up import as_line, at, event
+from tests.made_up import as_line, at, event, write_tables
 
 LATE_FILES = [["10:00:10", "10:00:20"], ["10:30"], ["10:00:30"], ["10:00:40", "10:25"]]
 
@@ -66,6 +70,44 @@ def test_a_restart_keeps_open_windows_and_reads_no_file_twice(spark, shop):
         assert minutes(spark, shop, "parquet") == [(at("10:00"), 1), (at("10:30"), 2)]
 
 
+@pytest.mark.parametrize(("guard", "written"), [([], 1), (["--max-lead=3600"], 2)])
+def test_an_event_from_next_year_closes_every_window_unless_the_lead_is_limited(spark, shop, guard, written):
+    for rows in (["10:00", event(at("10:00", day=365))], ["10:30", "13:00"]):
+        shop.land(rows)
+        main(["live", *shop.arguments, "--sink=parquet", "--once", *guard])
+    assert minutes(spark, shop, "parquet") == [(at("10:00"), 1), (at("10:30"), 1)][:written]
+
+
+def test_a_lateness_closes_upserted_minutes_and_the_log_warns_of_the_drop(spark, shop, caplog):
+    session = spark.newSession()
+    session.streams.addListener(ProgressLog())
+    shop.land(*LATE_FILES)
+    events, output = watch_events(session, str(shop.input), 1), Output(*shop.folders[1:], cadence=None)
+    with caplog.at_level(logging.INFO, "shoptrail"):
+        supervise([STREAMS["kpi-upserts"](events, output, lateness=timedelta(minutes=10))])
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    stored = values(spark.read.parquet(str(shop.output)), "window_start", "events")
+    assert stored == [(at("10:00"), 3), (at("10:25"), 1), (at("10:30"), 1)]
+    (warning,) = (record.getMessage() for record in caplog.records if record.levelno == logging.WARNING)
+    assert "batch=3 rows=2" in warning and warning.endswith("dropped_late=1")
+
+
+def test_stream_settings_reach_the_jobs_that_have_them(spark, shop):
+    shop.land([event("10:00", country="DE"), "10:02"])
+    main(["stream", "kpis-by-device", *shop.arguments, "--once", "--by=country", "--lateness=0"])
+    assert values(spark.read.parquet(str(shop.output)), "country", "events") == [("DE", 1)]
+    with pytest.raises(SystemExit, match="takes no --by"):
+        main(["stream", "user-visits", *shop.arguments, "--by=country"])
+
+
+def test_closed_windows_are_published_as_one_file_per_day(spark, shop, tmp_path):
+    shop.land(["10:00", "11:00"], [event(at(clock, day=1)) for clock in ("10:00", "11:00")])
+    run_live_metrics(spark, *shop.folders, "parquet", cadence=None)
+    main(["publish", f"--metrics={shop.output}", f"--output={tmp_path}/board", "--date=2024-03-09"])
+    (file,) = tmp_path.glob("board/parquet/kpis/event_date=*/part-*")
+    assert values(spark.read.parquet(str(file)), "window_start") == [(at("10:00"),), (at("11:00"),)]
+
+
 def test_the_console_shows_twenty_untruncated_rows_of_each_view(spark, shop, capsys):
     page = "long-" * 40
     shop.land([event("10:00", page=f"{page}{number}") for number in range(25)])
@@ -176,3 +218,22 @@ def test_a_job_and_a_single_dashboard_day_can_be_written(spark, tmp_path, awkwar
     assert spark.read.parquet(f"{tmp_path}/rules").count() == 16
     main(["dashboard", f"--data={awkward_dir}", f"--output={tmp_path}/board", "--date=2024-03-10"])
     assert [folder.name for folder in tmp_path.glob("board/*/*/event_date=*")] == ["event_date=2024-03-10"] * 9
+
+
+def test_a_repeated_merge_seeds_the_store_and_adds_new_events_only_once(spark, tmp_path, awkward_dir):
+    for _ in range(2):
+        main(["merge", f"--data={awkward_dir}", f"--output={tmp_path}"])
+    expected = shop_events(spark, awkward_dir).union(landing_merge(spark, awkward_dir))
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("load_id"), expected)
+
+
+def test_the_kpi_table_is_built_and_then_refreshed_and_faulty_events_are_set_apart(spark, tmp_path):
+    old, new = [event("10:00"), event("11:00")], event("10:00", user_id=None, landed_at=at("00:00", day=1))
+    main(["refresh", f"--data={write_tables(tmp_path / 'before', shop_events=old)}", f"--output={tmp_path}/kpis"])
+    after = write_tables(tmp_path / "after", shop_events=[*old, new])
+    main(["refresh", f"--data={after}", f"--output={tmp_path}/kpis", "--since=2024-03-10"])
+    stored = spark.read.parquet(f"{tmp_path}/kpis")
+    assert values(stored, "window_start", "merge_action") == [(at("10:00"), "updated"), (at("11:00"), "kept")]
+    assert_same_rows(stored.drop("merge_action", "event_date"), kpis_1m(spark, after))
+    main(["quarantine", f"--data={after}", f"--output={tmp_path}"])
+    assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "reasons") == [("missing_field",)]
