@@ -34,6 +34,7 @@ STREAMS = {
     "sliding-revenue": windows.start_sliding_revenue,
     "hourly-rollup": windows.start_hourly_rollup,
     "spike-alerts": windows.start_spike_alerts,
+    "outage-alerts": windows.start_outage_alerts,
     "late-events": feed.start_late_events,
     "session-state": shoppers.start_session_state,
     "user-visits": shoppers.start_user_visits,
@@ -93,7 +94,7 @@ def build_parser() -> ArgumentParser:
     stream = add_live("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--lateness", type=seconds, help="seconds to wait for events (default: the job's own)")
-    stream.add_argument("--by", action="append", help="field by which to split KPIs or spike alerts; may be repeated")
+    stream.add_argument("--by", action="append", help="field by which to split KPIs or alerts; may be repeated")
     for sub in (live, stream):
         sub.add_argument("--max-lead", type=seconds, help="ignore events dated over this many seconds after landing")
     add_live("ingest", _ingest)

@@ -121,6 +121,13 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, output, "window_start timestamp, country string, events bigint, baseline_mean double")
 
 
+def stream_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alerts for countries that fall silent for over five minutes after a run of twenty events or more."""
+    deliveries = _in_parts(spark, data_dir, _in_time_order, "country")
+    output = _replay(deliveries, windows.start_outage_alerts, single_step=True)
+    return _read(spark, output, "country string, active_since timestamp, silent_since timestamp, events bigint")
+
+
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that arrive too late for the live per-minute KPIs, kept in a side table."""
     output = _replay(_day_by_day(spark, data_dir, "event_id", "user_id", "landed_at"), feed.start_late_events)

@@ -66,6 +66,11 @@ def conversion_10m_estimated(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.conversion(timed(shop_events(spark, data_dir)))
 
 
+def estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the live views' estimates of users and sessions lie from the true counts, day by day."""
+    return metrics.estimate_accuracy(timed(shop_events(spark, data_dir)))
+
+
 def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute counts of each event type in the vocabulary, and of all others together."""
     event_types = quality.listed_values(event_vocabulary(spark, data_dir), "event_type")
@@ -87,6 +92,11 @@ def search_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.search_conversion(timed(shop_events(spark, data_dir)))
 
 
+def wishlist_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the products wished for each day their users later add to the cart and buy."""
+    return conversion.wishlist_conversion(timed(shop_events(spark, data_dir)))
+
+
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's sessions view a product, add to the cart, check out and purchase, in that order."""
     return conversion.funnel(timed(shop_events(spark, data_dir)))

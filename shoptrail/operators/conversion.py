@@ -9,10 +9,10 @@ from shoptrail.functions.commerce import is_type, rate, sum_or_zero, time_of
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.enrich import having
 from shoptrail.operators.metrics import CONVERSION_WINDOW, tumbling, window_bounds
-from shoptrail.operators.sessions import sliced_sessions
+from shoptrail.operators.sessions import session_timelines
 from shoptrail.plans.folds import greatest, least
 from shoptrail.plans.groups import group_totals
-from shoptrail.schema import CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE, SEARCH
+from shoptrail.schema import CART_ADD, CHECKOUT, PRODUCT_VIEW, PURCHASE, SEARCH, WISHLIST_ADD
 
 
 def session_outcomes(events: DataFrame, width: timedelta = CONVERSION_WINDOW) -> DataFrame:
@@ -70,13 +70,40 @@ def search_conversion(events: DataFrame) -> DataFrame:
     )
 
 
+def wishlist_conversion(events: DataFrame) -> DataFrame:
+    """Per day on which users first wish for a product, how many such wishes reach their cart, and how many are bought.
+
+    The cart add or purchase may come in any session and on any day, at or after the first wish.
+    """
+    wishes = (
+        having(events, "user_id", "product_id")
+        .where(is_type(WISHLIST_ADD, CART_ADD, PURCHASE))
+        .groupBy("user_id", "product_id")
+        .agg(
+            F.min(time_of(WISHLIST_ADD)).alias("first_wish"),
+            F.max(time_of(CART_ADD)).alias("last_add"),
+            F.max(time_of(PURCHASE)).alias("last_purchase"),
+        )
+    )
+    return (
+        having(wishes, "first_wish")
+        .groupBy(utc_date("first_wish").alias("wish_date"))
+        .agg(
+            F.count("*").alias("wishes"),
+            F.count_if(F.col("last_add") >= F.col("first_wish")).alias("carted"),
+            F.count_if(F.col("last_purchase") >= F.col("first_wish")).alias("purchased"),
+        )
+        .withColumn("wish_conversion_rate", rate("purchased", "wishes"))
+    )
+
+
 def funnel(events: DataFrame) -> DataFrame:
     """Per day on which sessions begin, how many view a product, add to the cart, check out and purchase, in order.
 
     A step may share its time with the one before. The funnel is closed from both ends, which needs no sorting: it is
     complete if the first add after the first view comes no later than the last checkout before the last purchase.
     """
-    sliced = sliced_sessions(events)
+    sliced = session_timelines(events).rows
     ends = {
         "first_ts": least("event_ts"),
         "first_view": least(time_of(PRODUCT_VIEW)),

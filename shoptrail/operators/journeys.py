@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shoptrail.functions.commerce import time_of
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.enrich import having
-from shoptrail.operators.sessions import sliced_sessions
+from shoptrail.operators.sessions import session_timelines
 from shoptrail.plans.folds import least, total
 from shoptrail.plans.graphs import chance_to_succeed
 from shoptrail.plans.groups import group_totals, salt, top_per_group, with_group_totals
-from shoptrail.plans.ordered import with_next
+from shoptrail.plans.ordered import Timelines, with_next
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import PURCHASE
 
@@ -22,7 +22,7 @@ _ORDER = ("event_ts", "page")
 def page_transitions(events: DataFrame) -> DataFrame:
     """How often each page leads to each other one, and how long that takes. A null ``to_page`` is leaving the shop."""
     pairs = materialize(
-        _moves(_stops(sliced_sessions(events)))
+        _moves(_stops(session_timelines(events)))
         .groupBy(F.col("page").alias("from_page"), "to_page")
         .agg(F.sum("moves").alias("moves"), F.sum("seconds").alias("seconds"))
     )
@@ -66,17 +66,17 @@ def page_purchase_chance(events: DataFrame, max_moves: int = 20) -> DataFrame:
     return chance_to_succeed(edges, max_moves).toDF("page", "moves", "purchase_chance")
 
 
-def _stops(sliced: DataFrame) -> DataFrame:
-    """One row per session, time and page, with the ``count`` of its events, so that copies are never sorted."""
-    return having(sliced, "page").groupBy("session_id", "slice", *_ORDER).count()
+def _stops(sessions: Timelines) -> DataFrame:
+    """One row per session, time and page, with the ``count`` of its events."""
+    return having(sessions.counted(*_ORDER), "page")
 
 
 def _before_first_purchase(events: DataFrame) -> DataFrame:
     """The stops strictly before their session's first purchase, or all if it has none, and whether it ``purchased``."""
-    sliced = sliced_sessions(events)
-    purchases = group_totals(sliced, ["session_id"], "slice", purchase_ts=least(time_of(PURCHASE)))
+    sessions = session_timelines(events)
+    purchases = group_totals(sessions.rows, ["session_id"], "slice", purchase_ts=least(time_of(PURCHASE)))
     return (
-        _stops(sliced)
+        _stops(sessions)
         .join(purchases, ["session_id", "slice"])
         .withColumn("purchased", F.isnotnull("purchase_ts"))
         .where(~F.col("purchased") | (F.col("event_ts") < F.col("purchase_ts")))

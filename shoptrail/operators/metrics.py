@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.commerce import count_type, is_type, rate
-from shoptrail.functions.times import MINUTE, interval
+from shoptrail.functions.times import MINUTE, floor_to, interval, utc_date
 from shoptrail.plans.groups import top_per_group
 from shoptrail.schema import CART_ADD, PURCHASE, SESSION_START
 
@@ -102,8 +102,7 @@ def conversion(
     A session can start in one window and purchase in the next, so the ratio may exceed 1;
     ``conversion.session_outcomes`` follows each session instead.
     """
-    counted_types = {"sessions": SESSION_START, "purchase_sessions": PURCHASE}
-    ids = {name: F.when(is_type(event_type), F.col("session_id")) for name, event_type in counted_types.items()}
+    ids = _counted_sessions()
     if exact:
         # Events of all other types have two nulls here, and only keep their window occupied.
         distinct_ids = events.groupBy(tumbling(width), *_named(ids)).count()
@@ -127,6 +126,33 @@ def type_counts(events: DataFrame, event_types: Sequence[str], width: timedelta
     return counted.select(*window_bounds(), F.inline("counts"))
 
 
+def estimate_accuracy(events: DataFrame, error: float = DISTINCT_ERROR) -> DataFrame:
+    """Per day and estimated ``measure`` of the views, how far the windows' estimates lie from their true counts.
+
+    Windows without any id are left out, since their estimate of 0 is always right.
+    """
+    measures = {"unique_users": (KPI_WINDOW, F.col("user_id"))}
+    measures.update((name, (CONVERSION_WINDOW, session)) for name, session in _counted_sessions().items())
+    sightings = (
+        F.struct(F.lit(name).alias("measure"), floor_to("event_ts", width).alias("window_start"), value.alias("id"))
+        for name, (width, value) in measures.items()
+    )
+    windows = (
+        events.select(F.inline(F.array(*sightings)))
+        .where(F.isnotnull("id"))
+        .distinct()
+        .groupBy("measure", "window_start")
+        .agg(F.count("*").alias("truth"), F.approx_count_distinct("id", error).alias("estimate"))
+    )
+    miss = F.abs(F.col("estimate") - F.col("truth"))
+    return windows.groupBy(utc_date("window_start").alias("activity_date"), "measure").agg(
+        F.count("*").alias("windows"),
+        F.count_if(miss > 0).alias("wrong_windows"),
+        F.max(miss).alias("max_error"),
+        F.avg(miss / F.col("truth")).alias("mean_relative_error"),
+    )
+
+
 def metric_views(events: DataFrame, *, exact: bool = False) -> dict[str, DataFrame]:
     """The three views, under the names of their output folders."""
     return {
@@ -148,6 +174,12 @@ def _named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def _counted_sessions() -> dict[str, Column]:
+    """The ids that the conversion view counts, null on events of other types."""
+    counted_types = {"sessions": SESSION_START, "purchase_sessions": PURCHASE}
+    return {name: F.when(is_type(event_type), F.col("session_id")) for name, event_type in counted_types.items()}
+
+
 def _additive_kpis() -> dict[str, Column]:
     return {
         "events": F.count("*"),

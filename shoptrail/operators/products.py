@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.commerce import count_type, event_revenue, is_type, rate, sum_or_zero, time_of
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.enrich import having
-from shoptrail.operators.sessions import sliced_sessions
+from shoptrail.operators.sessions import session_timelines
 from shoptrail.plans.folds import total
 from shoptrail.plans.graphs import page_rank
 from shoptrail.plans.groups import ordered_pairs, salt, top_per_group, with_group_totals
@@ -90,9 +90,9 @@ def heavy_products(events: DataFrame, share: float = 0.01) -> DataFrame:
 def browse_rank(events: DataFrame, damping: float = 0.85, iterations: int = 15) -> DataFrame:
     """PageRank of the viewed products, where viewing one product right after another in a session is a link."""
     order = ["event_ts", "product_id"]
-    viewed = sliced_sessions(having(events, "product_id").where(is_type(PRODUCT_VIEW)))
+    viewed = session_timelines(having(events, "product_id").where(is_type(PRODUCT_VIEW))).counted(*order)
     hops = materialize(
-        with_next(viewed.select("session_id", "slice", *order).distinct(), ["session_id"], order, F.col("slice"))
+        with_next(viewed, ["session_id"], order, F.col("slice"))
         .groupBy(F.col("product_id").alias("source"), F.col("next.product_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )

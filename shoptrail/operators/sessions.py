@@ -14,7 +14,7 @@ from shoptrail.functions.times import MINUTE, floor_to, shift, utc_date
 from shoptrail.operators.enrich import having
 from shoptrail.operators.metrics import CONVERSION_WINDOW
 from shoptrail.plans.groups import with_lookup
-from shoptrail.plans.ordered import time_slice
+from shoptrail.plans.ordered import Timelines
 from shoptrail.schema import CART_ADD, PURCHASE, SESSION_START
 
 VISIT_GAP = 30 * MINUTE
@@ -25,10 +25,9 @@ def extent() -> list[Column]:
     return [F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count("*").alias("events")]
 
 
-def sliced_sessions(events: DataFrame) -> DataFrame:
-    """The events that have a session, each with a ``slice`` of time that is small enough for one task."""
-    in_sessions = having(events, "session_id")
-    return in_sessions.withColumn("slice", time_slice(in_sessions, ["session_id"]))
+def session_timelines(events: DataFrame) -> Timelines:
+    """The events that have a session, in slices of time that are small enough for one task."""
+    return Timelines(having(events, "session_id"), ["session_id"])
 
 
 def session_summary(events: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from shoptrail.plans.scratch import materialize
 
 BASELINE_MINUTES = 60
 SPIKE_DEVIATIONS = 3
+OUTAGE = 5 * MINUTE
 
 
 def traffic_spikes(
@@ -86,7 +87,7 @@ def spike_causes(
     )
 
 
-def traffic_gaps(events: DataFrame, by: str = "country", shortest: timedelta = 5 * MINUTE) -> DataFrame:
+def traffic_gaps(events: DataFrame, by: str = "country", shortest: timedelta = OUTAGE) -> DataFrame:
     """Runs of empty minutes between two occupied ones, per value of ``by``: outages for which the views have no row."""
     occupied = having(events, by).select(by, _minute()).distinct()
     gaps = with_next(occupied, [by], ["window_start"], floor_to("window_start", DAY)).select(

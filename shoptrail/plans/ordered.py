@@ -34,13 +34,26 @@ def time_slice(rows: DataFrame, keys: Sequence[str], instant: Column | str = "ev
 
     This counts the rows, and counts them again only if it finds a burst. The counts steer no result, only its tasks.
     """
-    slice_of = floor_to(instant, SLICE_WIDTHS[0])
-    for finer in SLICE_WIDTHS[1:]:
-        is_crowded = _crowded(rows, [*keys, slice_of])
-        if is_crowded is None:
-            break
-        slice_of = F.when(is_crowded, floor_to(instant, finer)).otherwise(slice_of)
-    return slice_of
+    return _finer_and_finer(rows, keys, instant)[-1]
+
+
+class Timelines:
+    """The events of each key, as ``rows`` that carry their :func:`time_slice` in a column ``slice``."""
+
+    def __init__(self, events: DataFrame, keys: Sequence[str]) -> None:
+        *too_coarse, slice_of = _finer_and_finer(events, keys, "event_ts")
+        self.rows = events.withColumn("slice", slice_of)
+        self._slice_keys = [*keys, "slice"]
+        self._has_bursts = bool(too_coarse)
+
+    def counted(self, *columns: str) -> DataFrame:
+        """The distinct values of these columns in each slice, with their ``count``, so that copies are never sorted.
+
+        A burst may be a flood of copies, which must be merged before they are sent anywhere. Without bursts, a single
+        shuffle by slice serves both this step and the windows that follow it.
+        """
+        placed = self.rows if self._has_bursts else self.rows.repartition(*self._slice_keys)
+        return placed.groupBy(*self._slice_keys, *columns).count()
 
 
 def with_running(
@@ -152,6 +165,17 @@ def with_folds_in_reach(
     return folded.where(is_probe).groupBy(*probes.columns).agg(*merged)
 
 
+def _finer_and_finer(rows: DataFrame, keys: Sequence[str], instant: Column | str) -> list[Column]:
+    """Ways to slice the rows, each of which cuts up the crowded slices of the one before."""
+    ways = [floor_to(instant, SLICE_WIDTHS[0])]
+    for finer in SLICE_WIDTHS[1:]:
+        is_crowded = _crowded(rows, [*keys, ways[-1]])
+        if is_crowded is None:
+            break
+        ways.append(F.when(is_crowded, floor_to(instant, finer)).otherwise(ways[-1]))
+    return ways
+
+
 def _crowded(rows: DataFrame, group: Sequence[Column | str]) -> Column | None:
     """A test for the rows of groups that are too large for one task, or ``None`` if there are no such groups."""
     fingerprint = F.xxhash64(*group)

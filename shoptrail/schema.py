@@ -30,6 +30,7 @@ SESSION_START = "session_start"
 PAGE_VIEW = "page_view"
 SEARCH = "search"
 PRODUCT_VIEW = "product_view"
+WISHLIST_ADD = "wishlist_add"
 CART_ADD = "cart_add"
 CHECKOUT = "checkout"
 PURCHASE = "purchase"

@@ -22,7 +22,7 @@ from shoptrail.operators.metrics import (
     watermarked,
     window_bounds,
 )
-from shoptrail.operators.traffic import BASELINE_MINUTES, SPIKE_DEVIATIONS
+from shoptrail.operators.traffic import BASELINE_MINUTES, OUTAGE, SPIKE_DEVIATIONS
 from shoptrail.schema import CART_ADD, PURCHASE
 from shoptrail.sinks.metric_tables import dated
 from shoptrail.streaming.output import Output, batch_appender, large_state
@@ -142,3 +142,29 @@ def start_spike_alerts(
     alerts = minutes.where((count >= min_events) & baseline.is_exceeded_by(count, deviations))
     window_start = F.col("window.start").alias("window_start")
     return output.append(alerts.select(window_start, *by, "events", baseline.mean.alias("baseline_mean")))
+
+
+def start_outage_alerts(
+    raw_events: DataFrame,
+    output: Output,
+    by: Sequence[str] = ("country",),
+    silence: timedelta = OUTAGE,
+    min_events: int = 20,
+    lateness: timedelta = LATENESS,
+) -> StreamingQuery:
+    """Append an alert when a group falls silent for longer than ``silence`` after a run of at least ``min_events``.
+
+    A run is a session window, so the alert does not wait for the group to come back: any other group's events close
+    it. If the whole feed stops, so does the watermark, and the alerts come only when it resumes.
+    """
+    runs = (
+        watermarked(timed(raw_events), lateness)
+        .groupBy(*by, F.session_window("event_ts", interval(silence)))
+        .agg(
+            F.min("event_ts").alias("active_since"),
+            F.max("event_ts").alias("silent_since"),
+            F.count("*").alias("events"),
+        )
+    )
+    with large_state(raw_events.sparkSession):
+        return output.append(runs.where(F.col("events") >= min_events).drop("session_window"))

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from shoptrail.schema import EVENT_FIELDS, FUNNEL, PAGE_VIEW, PRODUCT_FIELDS, SEARCH, SESSION_START
+from shoptrail.schema import EVENT_FIELDS, FUNNEL, PAGE_VIEW, PRODUCT_FIELDS, SEARCH, SESSION_START, WISHLIST_ADD
 
 # Clocks in North America go forward on the next day, which exposes any arithmetic in local time.
 MIDNIGHT = datetime(2024, 3, 9, tzinfo=UTC)
@@ -109,7 +109,8 @@ def write_awkward_tables(folder: Path, seed: int, size: int = 2500) -> str:
         }
         for file_id in range(3, 40)
     ]
-    return write_tables(folder, shop_events=stored, landing_lines=lines, landing_files=files)
+    wishes = [{**row, "event_type": WISHLIST_ADD} for row in chance.sample(stored, size // 25)]
+    return write_tables(folder, shop_events=stored + wishes, landing_lines=lines, landing_files=files)
 
 
 def _awkward_events(chance: random.Random, size: int) -> list[dict]:

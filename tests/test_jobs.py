@@ -7,11 +7,23 @@ import pytest
 from shoptrail.jobs import replays
 from shoptrail.jobs.catalog import JOBS
 from shoptrail.jobs.definitions import defined_jobs
+from shoptrail.plans import ordered
 from shoptrail.streaming.replay import Replay, replaying
 from tests.compare import assert_matches_definition
 from tests.made_up import write_tables
 
 REPLAYS = [name for name, job in JOBS.items() if job.__module__ == replays.__name__]
+TIME_SLICED = [
+    "cart_to_purchase_lag",
+    "page_purchase_chance",
+    "page_transitions",
+    "product_browse_rank",
+    "purchase_attribution",
+    "purchase_funnel",
+    "rapid_fire_users",
+    "sink_reconciliation",
+    "top_paths_to_purchase",
+]
 
 
 @pytest.mark.parametrize("name", defined_jobs())
@@ -40,6 +52,22 @@ def test_copes_with_empty_tables(name, side_by_side, tmp_path):
     assert side_by_side(lambda spark, name: len(JOBS[name](spark, data_dir).collect())) == always_listed.get(name, 0)
 
 
+class TestBursts:
+    @pytest.fixture(scope="class", autouse=True)
+    @classmethod
+    def a_few_rows_are_a_burst(cls):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(ordered, "CROWDED_ROWS", 2)
+            yield
+
+    @pytest.mark.parametrize("name", TIME_SLICED)
+    def test_finer_slices_change_no_result(self, name, side_by_side, awkward_dir):
+        def check(spark, name):
+            return assert_matches_definition(JOBS[name](spark, awkward_dir), name, awkward_dir)
+
+        assert side_by_side(check) > 0
+
+
 class TestCrashes:
     @pytest.fixture(scope="class", autouse=True)
     @classmethod

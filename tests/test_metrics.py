@@ -3,7 +3,15 @@
 import pytest
 
 from shoptrail.functions.times import HOUR
-from shoptrail.operators.metrics import conversion, kpi_cube, kpis, page_counts, top_pages, type_counts
+from shoptrail.operators.metrics import (
+    conversion,
+    estimate_accuracy,
+    kpi_cube,
+    kpis,
+    page_counts,
+    top_pages,
+    type_counts,
+)
 from tests.compare import values
 from tests.made_up import at, event
 
@@ -46,6 +54,23 @@ def test_a_smaller_error_sharpens_the_estimate(events):
     assert kpis(rows, error=0.02).first().unique_users == pytest.approx(5000, rel=0.06)
 
 
+def test_the_accuracy_report_equals_a_comparison_of_the_views_themselves(events):
+    made = [
+        event(f"10:{number % 3}0", step, user_id=f"u{number % 700}", session_id=f"{step}{number % 500}")
+        for number in range(1000)
+        for step in ("session_start", "purchase")
+    ]
+    rows = events(*made, event("11:00", user_id=None), event("12:00", user_id=""), event("13:00", event_time=None))
+    reported = {row.measure: tuple(row)[2:] for row in estimate_accuracy(rows).collect()}
+    for view, measure in ((kpis, "unique_users"), (conversion, "sessions"), (conversion, "purchase_sessions")):
+        estimates, truths = (dict(values(view(rows, exact=exact), "window_start", measure)) for exact in (False, True))
+        misses = {start: abs(estimates[start] - truth) for start, truth in truths.items() if truth}
+        mean = sum(miss / truths[start] for start, miss in misses.items()) / len(misses)
+        assert mean > 0
+        wrong = sum(map(bool, misses.values()))
+        assert reported[measure] == pytest.approx((len(misses), wrong, max(misses.values()), mean))
+
+
 @both_ways_of_counting
 def test_conversion_counts_starts_and_purchases_where_they_happen(events, exact):
     rows = events(
