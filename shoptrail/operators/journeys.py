@@ -67,8 +67,8 @@ def page_purchase_chance(events: DataFrame, max_moves: int = 20) -> DataFrame:
 
 
 def _stops(sessions: Timelines) -> DataFrame:
-    """One row per session, time and page, with the ``count`` of its events."""
-    return having(sessions.counted(*_ORDER), "page")
+    """The times and pages of each session, each with the ``count`` of the events that it stands for."""
+    return having(sessions.weighted(*_ORDER), "page")
 
 
 def _before_first_purchase(events: DataFrame) -> DataFrame:

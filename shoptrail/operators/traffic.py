@@ -12,7 +12,7 @@ from shoptrail.functions.commerce import sum_or_zero
 from shoptrail.functions.times import DAY, MINUTE, floor_to, micros, period_starts, seconds_between, shift
 from shoptrail.operators.enrich import having
 from shoptrail.plans.folds import total
-from shoptrail.plans.ordered import with_next, with_running, with_trailing_sums
+from shoptrail.plans.ordered import Timelines, with_next, with_running, with_trailing_sums
 from shoptrail.plans.scratch import materialize
 
 BASELINE_MINUTES = 60
@@ -100,8 +100,9 @@ def traffic_gaps(events: DataFrame, by: str = "country", shortest: timedelta = O
 
 def rapid_fire_users(events: DataFrame, span: timedelta = MINUTE, threshold: int = 20) -> DataFrame:
     """Users with at least ``threshold`` events in some sliding span, with their peak and when they first reach it."""
-    moments = having(events, "user_id").groupBy("user_id", "event_ts").count()
-    paced = with_trailing_sums(moments, ["user_id"], "event_ts", span, recent=F.col("count"))
+    timelines = Timelines(having(events, "user_id"), ["user_id"])
+    moments, has_bursts = timelines.weighted("event_ts"), timelines.has_bursts
+    paced = with_trailing_sums(moments, ["user_id"], "event_ts", span, has_bursts=has_bursts, recent=F.col("count"))
     peak = F.when(F.col("recent") >= threshold, F.struct(-F.col("recent"), "event_ts", "recent"))
     users = paced.groupBy("user_id").agg(F.sum("count").alias("events"), F.min(peak).alias("peak"))
     return having(users, "peak").select(
@@ -148,7 +149,7 @@ def _with_baseline_sums(minutes: DataFrame, baseline_minutes: int) -> DataFrame:
     """Add the sum and the sum of squares of the preceding minutes' ``events``, where the history is long enough."""
     count = F.col("events")
     span = (baseline_minutes + 1) * MINUTE
-    summed = with_trailing_sums(minutes, [], "window_start", span, regular=True, total=count, squares=square(count))
+    summed = with_trailing_sums(minutes, [], "window_start", span, total=count, squares=square(count))
     warmed_up = minutes.select(shift(F.min("window_start"), baseline_minutes * MINUTE)).scalar()
     return summed.where(F.col("window_start") >= warmed_up).withColumns(
         {"earlier_events": F.col("total") - count, "earlier_squares": F.col("squares") - square(count)}

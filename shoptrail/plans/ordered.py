@@ -18,6 +18,7 @@ from shoptrail.functions.columns import any_of
 from shoptrail.functions.times import MILLISECOND, MINUTE, SECOND, floor_to, micros, shift
 from shoptrail.plans.folds import Fold, total, values_of
 from shoptrail.plans.groups import hot_keys
+from shoptrail.plans.scratch import materialize
 
 # The first width holds most sessions whole and spreads an always-active id over 144 tasks a day. Each further one
 # divides the one before, and the last holds only a thousand different instants.
@@ -44,16 +45,17 @@ class Timelines:
         *too_coarse, slice_of = _finer_and_finer(events, keys, "event_ts")
         self.rows = events.withColumn("slice", slice_of)
         self._slice_keys = [*keys, "slice"]
-        self._has_bursts = bool(too_coarse)
+        self.has_bursts = bool(too_coarse)
 
-    def counted(self, *columns: str) -> DataFrame:
-        """The distinct values of these columns in each slice, with their ``count``, so that copies are never sorted.
+    def weighted(self, *columns: str) -> DataFrame:
+        """The key, the slice and these columns, with the ``count`` of the events that each row stands for.
 
-        A burst may be a flood of copies, which must be merged before they are sent anywhere. Without bursts, a single
-        shuffle by slice serves both this step and the windows that follow it.
+        A burst may be a flood of copies, which no slicing can split, so they are merged. Without bursts every event
+        stays a row of its own, which saves a shuffle.
         """
-        placed = self.rows if self._has_bursts else self.rows.repartition(*self._slice_keys)
-        return placed.groupBy(*self._slice_keys, *columns).count()
+        if self.has_bursts:
+            return self.rows.groupBy(*self._slice_keys, *columns).count()
+        return self.rows.select(*self._slice_keys, *columns, F.lit(1).cast("long").alias("count"))
 
 
 def with_running(
@@ -79,7 +81,7 @@ def with_running(
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column) -> DataFrame:
     """Add ``next``: a struct of the ``order`` columns of the key's following row, null on its last row.
 
-    ``order`` must be unique within a key, and ``slice_of`` must never fall along it.
+    Rows of a key that tie in ``order`` must be copies, and ``slice_of`` must never fall along it.
     """
     following = F.lead(F.struct(*order))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
@@ -89,7 +91,7 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_
     ends_slice = F.col("next").isNull()
     bridges = (
         linked.where(F.col("_opens_slice") | ends_slice)
-        .withColumn("_across", following.over(Window.partitionBy(*keys).orderBy(*order)))
+        .withColumn("_across", following.over(Window.partitionBy(*keys).orderBy(*order, ends_slice)))
         .where(ends_slice)
         .select(*rows.columns, F.col("_across").alias("next"))
     )
@@ -97,19 +99,18 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_
 
 
 def with_trailing_sums(
-    rows: DataFrame, keys: Sequence[str], instant: str, span: timedelta, *, regular: bool = False, **counts: Column
+    rows: DataFrame, keys: Sequence[str], instant: str, span: timedelta, *, has_bursts: bool = False, **counts: Column
 ) -> DataFrame:
     """Add sums of whole numbers over each key's rows in ``(instant - span, instant]``.
 
     Rows near the end of a slice are lent to the next, so slices need nothing else from each other. Each sum is the
     difference of two growing frames, because Spark adds up a sliding frame anew for every row. Such slices must be
-    longer than the span, so if one is crowded a running total is used instead. Rows at ``regular`` intervals cannot
-    crowd, which spares the count that finds out.
+    longer than the span, so input that ``has_bursts`` takes a costlier way that works with slices of any width.
     """
+    if has_bursts:
+        return _with_expiring_sums(materialize(rows), keys, instant, span, counts)
     width = 10 * span
     home, reach = floor_to(instant, width), floor_to(shift(instant, span), width)
-    if not regular and _crowded(rows, [*keys, home]) is not None:
-        return _with_expiring_sums(rows, keys, instant, span, counts)
     placed = rows.withColumn("_position", F.unix_micros(instant)).withColumn(
         "_slice", F.explode(F.when(home == reach, F.array(home)).otherwise(F.array(home, reach)))
     )
@@ -159,6 +160,7 @@ def with_folds_in_reach(
         so_far = Window.partitionBy(*part).orderBy(clock)
         folded = parts.withColumns({name: fold.aggregate(name).over(so_far) for name, fold in folds.items()})
     else:
+        parts = materialize(parts)
         again = {name: Fold(F.col(name), fold.aggregate) for name, fold in folds.items()}
         folded = with_running(parts, part, clock, time_slice(parts, part, clock), **again)
     merged = (fold.aggregate(name).alias(name) for name, fold in folds.items())
