@@ -1,14 +1,13 @@
 """Export of stored events as landing files that the live job can replay."""
 
 import time
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import parse_instant, utc_date_text
+from shoptrail.plans.groups import scatter
 from shoptrail.schema import EVENT_FIELDS, EVENT_SCHEMA
 from shoptrail.sinks.formats import write_options
 from shoptrail.storage import Folder
@@ -19,23 +18,29 @@ UNDATED = "undated"
 def export_landing(raw_events: DataFrame, landing_dir: str) -> None:
     """Add the events to a landing folder as JSON lines, in files named ``<UTC day>_<unique part name>.json``.
 
-    Events without a readable time go to ``undated`` files. Files are written out of sight and then renamed into the
-    folder day by day, with rising modification times, because that is the order in which a stream takes them.
+    Events without a readable time go to ``undated`` files. The others are sorted by time across the files, since a
+    replay would drop as late whatever follows a file that reaches the day's end. Files are written out of sight and
+    then renamed into the folder in that order, with rising modification times, by which a stream takes them.
     """
     folder = Folder(raw_events.sparkSession, landing_dir)
     stage = f"_export-{uuid4().hex}"
-    day = F.coalesce(utc_date_text(parse_instant(F.col("event_time"))), F.lit(UNDATED))
-    writer = raw_events.select(*EVENT_FIELDS, day.alias("day")).write.partitionBy("day")
-    writer.options(**write_options("json")).json(folder.path(stage))
-
-    def publish(partition: str, epoch_millis: int, name: str) -> None:
+    placed = raw_events.withColumns({"event_ts": parse_instant(F.col("event_time")), "tie": scatter("event_id")})
+    in_order = (
+        placed.repartitionByRange("event_ts", "tie")
+        .withColumn("day", F.coalesce(utc_date_text("event_ts"), F.lit(UNDATED)))
+        .sortWithinPartitions("day", "event_ts")
+        .select(*EVENT_FIELDS, "day")
+    )
+    in_order.write.partitionBy("day").options(**write_options("json")).json(folder.path(stage))
+    files = (
+        (partition, name)
+        for partition in folder.names(stage)
+        for name in sorted(folder.names(f"{stage}/{partition}"), key=_task_number)
+    )
+    for epoch_millis, (partition, name) in enumerate(files, start=time.time_ns() // 1_000_000):
         staged = f"{stage}/{partition}/{name}"
         folder.set_modified(staged, epoch_millis)
         folder.move(staged, f"{partition.removeprefix('day=')}_{name}")
-
-    with ThreadPoolExecutor() as pool:
-        for epoch_millis, partition in enumerate(folder.names(stage), start=time.time_ns() // 1_000_000):
-            list(pool.map(partial(publish, partition, epoch_millis), folder.names(f"{stage}/{partition}")))
     folder.discard(stage)
 
 
@@ -43,3 +48,8 @@ def read_export(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The exported events, each with the ``slice_date`` of the file that holds it."""
     slice_date = F.substring_index("_metadata.file_name", "_", 1).try_cast("date")
     return spark.read.schema(EVENT_SCHEMA).json(landing_dir).select(slice_date.alias("slice_date"), *EVENT_FIELDS)
+
+
+def _task_number(part_name: str) -> int:
+    """The number of the task that wrote a file named like ``part-00017-<id>.json``."""
+    return int(part_name.split("-")[1])

@@ -12,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 from shoptrail.cli import STREAMS, build_parser, main
 from shoptrail.jobs.loads import landing_merge
 from shoptrail.jobs.reports import kpis_1m, page_counts_5m
+from shoptrail.sinks.landing import export_landing
 from shoptrail.sources.landing import watch_events
 from shoptrail.sources.tables import shop_events
 from shoptrail.streaming.live import read_live_metrics, run_live_metrics, start_live_metrics
 from shoptrail.streaming.output import Output, start_all, supervise
 from shoptrail.streaming.progress import ProgressLog
 from tests.compare import assert_same_rows, values
-from tests.made_up import as_line, at, event, write_tables
+from tests.made_up import as_line, at, event, table, write_tables
 
 LATE_FILES = [["10:00:10", "10:00:20"], ["10:30"], ["10:00:30"], ["10:00:40", "10:25"]]
 
@@ -206,6 +207,17 @@ def test_the_monitor_counts_by_the_time_at_which_files_landed(spark, shop, awkwa
     assert values(spark.read.parquet(str(shop.output)), "landed_hour", "events", "bad_events") == [(at("12:00"), 2, 1)]
 
 
+def test_a_day_exported_by_many_tasks_replays_file_by_file_with_nothing_late(spark, shop):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    hours = [at(f"{hour:02}:00") for hour in range(24)]
+    export_landing(session.createDataFrame(table("shop_events", map(event, hours))).repartition(4), str(shop.input))
+    assert len(list(shop.input.glob("*.json"))) == 4
+    run_live_metrics(session, *shop.folders, "parquet", cadence=None)
+    assert minutes(session, shop, "parquet") == [(hour, 1) for hour in hours[:-1]]
+
+
 def test_an_export_backfills_to_the_views_of_the_stored_events(spark, shop, awkward_dir):
     main(["export", f"--data={awkward_dir}", f"--output={shop.input}"])
     main(["backfill", f"--input={shop.input}", f"--output={shop.output}"])

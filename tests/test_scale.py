@@ -32,6 +32,7 @@ KEYED_JOBS = [
     "purchase_attribution",
     "bought_together",
     "deduplicate_events",
+    "landing_export",
     "purchase_propensity",
 ]
 HOT_IDS = "'hot' AS event_id, 'hot' AS user_id, 'hot' AS session_id"
