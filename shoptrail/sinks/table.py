@@ -14,6 +14,7 @@ from shoptrail.storage import Folder
 _STAGING = "_staging"
 _READY = "_ready"
 _REPLACED = "_replaced"
+_FILE_SINK_LOG = "_spark_metadata"
 
 
 class PartitionedTable:
@@ -38,6 +39,8 @@ class PartitionedTable:
         self._partition_by = list(partition_by)
         self._file_format = file_format
         self._own_files: dict[str, list[str]] = {}
+        if self._folder.exists(_FILE_SINK_LOG):
+            raise ValueError(f"{path} belongs to a streaming file sink, whose log would hide other files from Spark")
         self._folder.make()
 
     def read(self) -> DataFrame:

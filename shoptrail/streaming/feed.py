@@ -59,10 +59,9 @@ def start_late_events(
 ) -> StreamingQuery:
     """Append the events that an appending view drops because their window has closed, with the watermark they missed.
 
-    Spark does not hand out the rows that it drops, so this job follows the same watermark itself. Each batch notes
-    the newest event time so far as the name of a marker in the checkpoint folder, where the next batch looks it up.
+    Spark does not hand out the rows that it drops, so this job follows the same watermark itself.
     """
-    markers = Folder(raw_events.sparkSession, f"{output.checkpoint}/newest-event-millis")
+    progress = _NewestEventTime(Folder(raw_events.sparkSession, f"{output.checkpoint}/newest-event-millis"))
 
     def late(events: DataFrame, newest_millis: int | None) -> DataFrame:
         window_end = shift(floor_to("event_ts", width), width).alias("window_end")
@@ -75,12 +74,31 @@ def start_late_events(
     append = batch_appender(late(events, None), output.path)
 
     def keep_late(batch: DataFrame, batch_id: int) -> None:
-        seen = [int(name) for name in markers.names(str(batch_id - 1))]
-        newest = Observation()
-        observed = batch.observe(newest, F.max(F.unix_millis("event_ts")).alias("millis"))
-        append(late(observed, max(seen, default=None)), batch_id)
-        seen.extend(millis for millis in newest.get.values() if millis is not None)
-        if seen:
-            markers.make(f"{batch_id}/{max(seen)}")
+        before, seen = progress.after(batch_id - 1), Observation()
+        newest = F.greatest(F.max(F.unix_millis("event_ts")), F.lit(before).cast("long"))
+        append(late(batch.observe(seen, newest.alias("millis")), before), batch_id)
+        progress.note(batch_id, seen.get.get("millis", before))
 
     return output.each_batch(events, keep_late)
+
+
+class _NewestEventTime:
+    """The newest event time after each batch, kept as the name of a marker so that it survives a restart."""
+
+    def __init__(self, markers: Folder) -> None:
+        self._markers = markers
+        self._own_batches: set[int] = set()
+
+    def after(self, batch_id: int) -> int | None:
+        return max(map(int, self._markers.names(str(batch_id))), default=None)
+
+    def note(self, batch_id: int, epoch_millis: int | None) -> None:
+        if epoch_millis is None:
+            return
+        if not self._markers.exists(str(batch_id)):
+            self._own_batches.add(batch_id)
+        self._markers.make(f"{batch_id}/{epoch_millis}")
+        # Only this batch can still be repeated, and it needs no marker but that of the one before.
+        if batch_id - 2 in self._own_batches:
+            self._own_batches.remove(batch_id - 2)
+            self._markers.discard(str(batch_id - 2))

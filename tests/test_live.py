@@ -218,6 +218,20 @@ def test_a_day_exported_by_many_tasks_replays_file_by_file_with_nothing_late(spa
     assert minutes(session, shop, "parquet") == [(hour, 1) for hour in hours[:-1]]
 
 
+def test_a_backfill_into_the_live_output_is_refused(spark, shop):
+    shop.land(["10:00", "10:30"])
+    run_live_metrics(spark, *shop.folders, "parquet", cadence=None)
+    with pytest.raises(ValueError, match="streaming file sink"):
+        main(["backfill", f"--input={shop.input}", f"--output={shop.output}"])
+
+
+def test_the_late_events_job_keeps_its_watermark_through_empty_batches_with_two_markers(spark, shop):
+    shop.land([], ["10:30"], ["10:25"], [], [], ["10:19", "10:20"])
+    main(["stream", "late-events", *shop.arguments, "--once"])
+    assert values(spark.read.parquet(str(shop.output)), "event_ts", "watermark") == [(at("10:19"), at("10:20"))]
+    assert len(list(shop.checkpoint.glob("newest-event-millis/*"))) == 2
+
+
 def test_an_export_backfills_to_the_views_of_the_stored_events(spark, shop, awkward_dir):
     main(["export", f"--data={awkward_dir}", f"--output={shop.input}"])
     main(["backfill", f"--input={shop.input}", f"--output={shop.output}"])
