@@ -52,21 +52,26 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], part: Column, **fold
     return parted.join(group_totals(parted, keys, "_part", **folds), [*keys, "_part"]).drop("_part")
 
 
-def with_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], demand: str) -> DataFrame:
+def with_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], demand: str, folder: str | None = None
+) -> DataFrame:
     """Left-join a lookup that has one row per key and tells in ``demand`` how many rows will ask for it.
 
     Entries wanted by more than one in :data:`BROADCAST_KEYS` rows, of which there cannot be more than that many, are
-    broadcast. Their rows, and rows with a null key, stay out of the shuffle that serves the rest. Spark's own skew
-    handling goes by compressed bytes and so overlooks a flood of copies.
+    broadcast. Their rows, and rows with a null key, are scattered in the shuffle that serves the rest. Spark's own skew
+    handling goes by compressed bytes and so overlooks a flood of copies. The rows are read once; the lookup is written
+    to ``folder``, or else to the shared folder.
     """
-    added = [name for name in lookup.columns if name not in (*keys, demand)]
-    lookup = materialize(lookup)
-    entry = [*keys, F.struct(*added).alias("_found")]
+    added = F.struct(*(name for name in lookup.columns if name not in (*keys, demand)))
+    lookup = materialize(lookup, folder)
     hot = lookup.where(F.col(demand) * BROADCAST_KEYS > lookup.select(F.sum(demand)).scalar())
-    tried = rows.join(F.broadcast(hot.select(*entry)), list(keys), "left")
-    is_served = F.isnotnull("_found") | any_of(map(F.isnull, keys))
-    rest = tried.where(~is_served).drop("_found").join(lookup.select(*entry), list(keys), "left")
-    return tried.where(is_served).unionByName(rest).select(*rows.columns, "_found.*")
+    tried = rows.join(F.broadcast(hot.select(*keys, added.alias("_hot"))), list(keys), "left")
+    is_served = F.isnotnull("_hot") | any_of(map(F.isnull, keys))
+    routed = tried.withColumn("_route", F.when(is_served, scatter(*rows.columns)).otherwise(-1))
+    # A plain constant would be folded out of the join keys, and the served rows would meet again.
+    route = F.when(F.col(demand) >= 0, -1).cast("long")
+    joined = routed.join(lookup.select(*keys, route.alias("_route"), added.alias("_cold")), [*keys, "_route"], "left")
+    return joined.withColumn("_found", F.coalesce("_hot", "_cold")).select(*rows.columns, "_found.*")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

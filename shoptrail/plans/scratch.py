@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +16,22 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCOPE_SETTING = "spark.shoptrail.scratchScope"
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset and gets a temporary one."""
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    Only a single-machine session may leave it unset. It then gets a folder that is removed when the process ends.
+    """
     context = spark.sparkContext
-    named = spark.conf.get(_SCOPE_SETTING, None) or spark.conf.get(CHECKPOINT_SETTING, None)
-    if root := named or context.getCheckpointDir():
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
-    return context.getCheckpointDir()
+    return Path(_process_folder().name).as_uri()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """Where intermediate tables go: the open :func:`scratch_scope`, or else the checkpoint folder."""
+    return spark.conf.get(_SCOPE_SETTING, None) or checkpoint_root(spark)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -62,3 +70,8 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder}/table-{uuid4().hex}" if folder else new_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="shoptrail-", ignore_cleanup_errors=True)

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, with paths inside it given relative to it. Only names pass through here, never file contents."""
+    """A folder, with paths inside it given relative to it. Table data never passes through here."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
@@ -16,6 +16,11 @@ class Folder:
         """The kind of file system, such as ``hdfs`` or ``file``."""
         return self._fs.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with scheme and host, which means the same on every machine."""
+        return self._fs.makeQualified(self._locate("")).toUri().toString()
+
     def path(self, relative: str) -> str:
         """The full path, as readers and writers take it."""
         return f"{self.root}/{relative}" if relative else self.root
@@ -45,6 +50,22 @@ class Folder:
         if not self._fs.rename(self._locate(source), self._locate(target)):
             raise OSError(f"cannot move {self.path(source)} to {self.path(target)}")
 
+    def write(self, relative: str, content: bytes) -> None:
+        """Create a small file at a place that is still free."""
+        stream = self._fs.create(self._locate(relative), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read(self, relative: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._locate(relative))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def set_modified(self, relative: str, epoch_millis: int) -> None:
         """Set the modification time, by which file streams order their input."""
         self._fs.setTimes(self._locate(relative), epoch_millis, -1)
