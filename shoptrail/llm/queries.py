@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import bit_sliced, exact_dedup, mixing, packing, token_store
+from shoptrail.llm import (
+    bit_sliced,
+    exact_dedup,
+    language_id,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    sentence_dedup,
+    suffix_dedup,
+    token_store,
+)
 from shoptrail.llm.tables import documents, embeddings
 from shoptrail.llm.tokenizing import Vocabulary, ids_crc32
 from shoptrail.plans.scratch import new_folder
@@ -20,12 +31,12 @@ WINDOW copies AS (PARTITION BY content)
 
 TOP_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)::BIGINT) AS components
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)::BIGINT) AS components
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-        coalesce(list_sum(list_transform(list_zip(q.components, c.components), p -> p[1] * p[2])), 0)::BIGINT AS score
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.components, c.components)]), 0)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 100 = 0
 )
@@ -45,12 +56,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_report(documents(spark, data_dir))
 
 
-def packing_report(docs: DataFrame, *more_columns: str) -> DataFrame:
+def packing_report(docs: DataFrame) -> DataFrame:
     """Pack documents with the word-level vocabulary, and describe each piece with a checksum of its ids."""
     vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1)
     checksum = ids_crc32(F.col("ids"), vocabulary.id_type).alias("ids_crc32")
     pieces = packing.pack_by_powers_of_two(docs, vocabulary)
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more_columns)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of three sentences that occur earlier in the corpus."""
+    return sentence_dedup.remove_repeated_spans(documents(spark, data_dir))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +75,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.fair_schedule(docs, mixing.tempered_targets(docs))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its class of texts that are at least 0.8 alike in their five-word shingles."""
+    return near_dedup.near_duplicates(documents(spark, data_dir))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as a token store in the shared folder, and describe each document as it is read back."""
     vocabulary, path = Vocabulary.load("byte_bpe_50k.json", end_id=2), new_folder(spark, "tokens")
@@ -67,6 +88,30 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.read_token_store(spark, path).select("doc_id", "start", "n_tokens", checksum)
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when the 50-byte strings of earlier documents are cut out, and a digest of the rest."""
+    return suffix_dedup.remove_repeated_bytes(documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a model that has not seen the ``held_out`` fifth of the corpus."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    found = language_id.identify_languages(docs, language_id.train_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def found_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, if any."""
+    return licenses.scan_licenses(documents(spark, data_dir))
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all vectors for each vector whose id is divisible by 100."""
     vectors = bit_sliced.quantize(embeddings(spark, data_dir))
