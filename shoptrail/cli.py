@@ -2,28 +2,32 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import UTC, date, datetime, timedelta
 from inspect import signature
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from shoptrail.functions.times import utc_date
 from shoptrail.jobs.catalog import JOBS
 from shoptrail.operators.enrich import timed
 from shoptrail.operators.lateness import without_future_events
 from shoptrail.operators.metrics import LATENESS, metric_views
+from shoptrail.operators.traffic import OUTAGE
 from shoptrail.plans.scratch import scratch_scope
 from shoptrail.sinks.event_tables import EventStore, quarantine
 from shoptrail.sinks.landing import export_landing
 from shoptrail.sinks.metric_tables import backfill, publish_dashboard, rebuild_kpi_table, refresh_kpi_table
 from shoptrail.sources.landing import read_events, watch_events, watch_lines
 from shoptrail.sources.tables import event_vocabulary, landing_lines, shop_events
+from shoptrail.storage import Folder
 from shoptrail.streaming import feed, shoppers, windows
 from shoptrail.streaming.live import CONSOLE_ROWS, FILES_PER_BATCH, SINKS, read_live_metrics, run_live_metrics
 from shoptrail.streaming.output import CADENCE, Output, supervise
-from shoptrail.streaming.progress import ProgressLog
+from shoptrail.streaming.progress import FeedAlarm, ProgressLog
 
 SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 STREAMS = {
@@ -57,14 +61,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("shoptrail").config(map=settings).getOrCreate()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    progress = ProgressLog()
-    spark.streams.addListener(progress)
     try:
-        options.command(spark, options)
+        with _listening(spark, ProgressLog()):
+            options.command(spark, options)
     except KeyboardInterrupt:
         raise SystemExit("interrupted") from None
-    finally:
-        spark.streams.removeListener(progress)
 
 
 def build_parser() -> ArgumentParser:
@@ -150,7 +151,9 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     if unsupported := settings.keys() - signature(start).parameters.keys():
         raise SystemExit(f"{options.job} takes no --{min(unsupported)}")
     events = watch_events(spark, options.input, options.files_per_batch, ingested=options.ingested)
-    supervise([start(without_future_events(events, options.max_lead), _output(options), **settings)])
+    alarm = FeedAlarm(Folder(spark, f"{options.output}/_feed_alerts"), OUTAGE)
+    with _listening(spark, alarm) if start is windows.start_outage_alerts else nullcontext():
+        supervise([start(without_future_events(events, options.max_lead), _output(options), **settings)])
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -221,5 +224,14 @@ def _run(spark: SparkSession, options: Namespace) -> None:
             result.show(CONSOLE_ROWS, truncate=False)
 
 
+@contextmanager
+def _listening(spark: SparkSession, listener: StreamingQueryListener) -> Iterator[None]:
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(listener)
+
+
 def _output(options: Namespace) -> Output:
     return Output(options.output, options.checkpoint, options.cadence)

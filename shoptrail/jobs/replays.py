@@ -122,7 +122,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live alerts for countries that fall silent for over five minutes after a run of twenty events or more."""
+    """Live alerts for countries that fall silent for over five minutes."""
     deliveries = _in_parts(spark, data_dir, _in_time_order, "country")
     output = _replay(deliveries, windows.start_outage_alerts, single_step=True)
     return _read(spark, output, "country string, active_since timestamp, silent_since timestamp, events bigint")

@@ -7,4 +7,4 @@ runs AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY country ORDER BY
 SELECT country, min(ts) AS active_since, max(ts) AS silent_since, count(*) AS events
 FROM runs
 GROUP BY country, run_no
-HAVING count(*) >= 20 AND silent_since + INTERVAL 15 MINUTE <= (SELECT date_trunc('millisecond', max(ts)) FROM runs)
+HAVING silent_since + INTERVAL 15 MINUTE <= (SELECT date_trunc('millisecond', max(ts)) FROM runs)

@@ -1,6 +1,6 @@
 """Hourly traffic forecasts from each group's own daily rhythm."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR, floor_to, period_starts, utc_date, utc_hour
@@ -8,7 +8,7 @@ from shoptrail.models.holdout import HOLDOUT_DAYS, holdout_start
 from shoptrail.operators.enrich import having
 from shoptrail.plans.scratch import materialize
 
-MIN_DAYS_TO_TRIM = 4
+TRIMMED_PERCENT = 20
 
 
 def traffic_forecast(
@@ -16,21 +16,17 @@ def traffic_forecast(
 ) -> DataFrame:
     """Forecast and actual events per group for the hours from the start of the held-out days.
 
-    The forecast is the mean of the same hour on the earlier days, without the busiest and the quietest of them, so
-    that a single rush or outage does not set the expected level. With no held-out days it is a true forecast.
+    The forecast is the mean of the same hour on the earlier days, without the busiest and the quietest fifth of them,
+    so that a single rush or outage does not set the expected level. A day weighs as the square of the hours and groups
+    in which it has traffic, so a date that only a wrong clock gave counts for next to nothing. With no held-out days
+    it is a true forecast.
     """
     counts = materialize(
         having(events, by).groupBy(by, floor_to("event_ts", HOUR).alias("hour_start")).agg(F.count("*").alias("events"))
     )
     cut = holdout_start(counts, "hour_start", holdout_days)
     past = counts.where(F.col("hour_start") < cut)
-    days = past.select(utc_date("hour_start")).distinct().count()
-    if days >= MIN_DAYS_TO_TRIM:
-        quietest = F.when(F.count("*") == days, F.min("events")).otherwise(0)
-        level = (F.sum("events") - F.max("events") - quietest) / (days - 2)
-    else:
-        level = F.sum("events") / max(days, 1)
-    rhythm = past.groupBy(by, utc_hour("hour_start").alias("hour_of_day")).agg(level.alias("forecast"))
+    rhythm = _daily_rhythm(past, by)
     return (
         past.select(by)
         .distinct()
@@ -41,3 +37,20 @@ def traffic_forecast(
         .fillna(0, ["events", "forecast"])
         .select(by, "hour_start", "events", "forecast")
     )
+
+
+def _daily_rhythm(counts: DataFrame, by: str) -> DataFrame:
+    """The weighted trimmed mean per group and hour of the day. Days without a count are the zeros at the quiet end."""
+    dated = counts.withColumns({"day": utc_date("hour_start"), "hour_of_day": utc_hour("hour_start")})
+    days = dated.groupBy("day").agg((F.count("*") * F.count("*")).alias("weight"))
+    all_weight = days.select(F.sum("weight")).scalar()
+    low, high = TRIMMED_PERCENT * all_weight, (100 - TRIMMED_PERCENT) * all_weight
+    weight = 100 * F.col("weight")
+    busiest_first = Window.partitionBy(by, "hour_of_day").orderBy(F.desc("events"), "day")
+    ranked = dated.join(days, "day").withColumn("reach", F.sum(weight).over(busiest_first))
+    kept = F.greatest(F.least("reach", high) - F.greatest(F.col("reach") - weight, low), F.lit(0))
+    return (
+        ranked.withColumns({"part": F.col("events").cast("double") * kept, "whole": high - low})
+        .groupBy(by, "hour_of_day")
+        .agg((F.sum("part") / F.max("whole")).alias("forecast"))
+    )

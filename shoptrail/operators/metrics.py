@@ -114,16 +114,27 @@ def conversion(
     return measured.select(*window_bounds(), *ids, ratio)
 
 
-def type_counts(events: DataFrame, event_types: Sequence[str], width: timedelta = KPI_WINDOW) -> DataFrame:
-    """For each occupied window, one row per listed type, zeros included, and one with a null type for the rest."""
-    counts = {event_type: count_type(event_type) for event_type in event_types}
-    counts[None] = F.count_if(~is_type(*event_types))
-    entries = (
-        F.struct(F.lit(event_type).cast("string").alias("event_type"), count.alias("events"))
-        for event_type, count in counts.items()
+def type_counts(events: DataFrame, event_types: DataFrame, width: timedelta = KPI_WINDOW) -> DataFrame:
+    """For each occupied window, one row per listed type, zeros included, and one with a null type for the rest.
+
+    ``event_types`` lists each ``event_type`` once and may be of any length. It meets the counts and not the events,
+    and its product with the windows is the result itself.
+    """
+    listed = event_types.select(F.col("event_type").alias("listed"))
+    entry = F.when(F.isnotnull("listed"), F.struct("listed", "count"))
+    windows = (
+        events.groupBy(tumbling(width), "event_type")
+        .count()
+        .join(listed, F.col("event_type") == F.col("listed"), "left")
+        .groupBy("window")
+        .agg(
+            F.map_from_entries(F.collect_list(entry)).alias("counts"),
+            F.sum(F.when(F.isnull("listed"), F.col("count"))).alias("rest"),
+        )
     )
-    counted = events.groupBy(tumbling(width)).agg(F.array(*entries).alias("counts"))
-    return counted.select(*window_bounds(), F.inline("counts"))
+    rows_wanted = event_types.select("event_type").union(events.sparkSession.range(1).select(F.lit(None)))
+    found = F.when(F.isnull("event_type"), F.col("rest")).otherwise(F.try_element_at("counts", "event_type"))
+    return windows.crossJoin(rows_wanted).select(*window_bounds(), "event_type", F.zeroifnull(found).alias("events"))
 
 
 def estimate_accuracy(events: DataFrame, error: float = DISTINCT_ERROR) -> DataFrame:

@@ -13,15 +13,11 @@ from shoptrail.schema import EVENT_FIELDS, PRODUCT_FIELDS, REQUIRED_FIELDS
 
 CODED_FIELDS = ("event_type", "page", "category", "device_type", "country")
 FAULTS = ("missing_field", "bad_time", "unknown_type", "product_mismatch")
-MAX_LISTED_VALUES = 1000
 
 
-def listed_values(vocabulary: DataFrame, field: str) -> list[str]:
-    """The allowed values of a field, for use as a setting. A list too long for that is refused, not cut."""
-    rows = _entries(vocabulary, field).select("field_value").limit(MAX_LISTED_VALUES + 1).collect()
-    if len(rows) > MAX_LISTED_VALUES:
-        raise ValueError(f"the vocabulary lists more than {MAX_LISTED_VALUES} values for {field}")
-    return sorted(row.field_value for row in rows)
+def listed_values(vocabulary: DataFrame, field: str) -> DataFrame:
+    """The allowed values of a field, in a column of that name."""
+    return _entries(vocabulary, field).select(F.col("field_value").alias(field))
 
 
 def lacks_required_field() -> Column:

@@ -1,9 +1,14 @@
-"""One log line per batch, to tell whether a live job keeps up, how much it remembers and what it drops."""
+"""Watching live jobs: whether they keep up, how much they remember, what they drop, and whether input still comes."""
 
+import json
 import logging
+from datetime import datetime, timedelta
+from uuid import UUID, uuid4
 
 from pyspark.sql.streaming import StreamingQueryListener
-from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
+from pyspark.sql.streaming.listener import QueryIdleEvent, QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
+
+from shoptrail.storage import Folder
 
 LOG = logging.getLogger(__name__)
 
@@ -35,3 +40,36 @@ class ProgressLog(StreamingQueryListener):
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         if event.exception:
             LOG.error("query %s failed: %s", event.id, event.exception)
+
+
+class FeedAlarm(StreamingQueryListener):
+    """Alerts when a stream of the session has had no input at all for longer than ``silence``, by the wall clock.
+
+    Such an outage stops the watermark, so nothing that goes by event time can report it while it lasts. Each silence
+    is logged once as an error, and written to ``alerts`` as a JSON file with ``silent_since`` and ``alerted_at``.
+    """
+
+    def __init__(self, alerts: Folder, silence: timedelta) -> None:
+        self._alerts, self._silence = alerts, silence
+        self._last_input: dict[UUID, str] = {}
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        self._last_input[event.id] = event.timestamp
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if event.progress.numInputRows:
+            self._last_input[event.progress.id] = event.progress.timestamp
+        self._check(event.progress.id, event.progress.timestamp)
+
+    def onQueryIdle(self, event: QueryIdleEvent) -> None:
+        self._check(event.id, event.timestamp)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        self._last_input.pop(event.id, None)
+
+    def _check(self, query_id: UUID, now: str) -> None:
+        since = self._last_input.get(query_id, now)
+        if datetime.fromisoformat(now) - datetime.fromisoformat(since) > self._silence:
+            del self._last_input[query_id]
+            LOG.error("query %s has had no input since %s", query_id, since)
+            self._alerts.write(f"{uuid4().hex}.json", json.dumps({"silent_since": since, "alerted_at": now}).encode())

@@ -149,13 +149,12 @@ def start_outage_alerts(
     output: Output,
     by: Sequence[str] = ("country",),
     silence: timedelta = OUTAGE,
-    min_events: int = 20,
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
-    """Append an alert when a group falls silent for longer than ``silence`` after a run of at least ``min_events``.
+    """Append an alert when a group falls silent for longer than ``silence``, with the ``events`` of its last run.
 
     A run is a session window, so the alert does not wait for the group to come back: any other group's events close
-    it. If the whole feed stops, so does the watermark, and the alerts come only when it resumes.
+    it. If the whole feed stops, so does the watermark; ``progress.FeedAlarm`` reports that by the wall clock.
     """
     runs = (
         watermarked(timed(raw_events), lateness)
@@ -167,4 +166,4 @@ def start_outage_alerts(
         )
     )
     with large_state(raw_events.sparkSession):
-        return output.append(runs.where(F.col("events") >= min_events).drop("session_window"))
+        return output.append(runs.drop("session_window"))

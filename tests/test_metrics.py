@@ -99,11 +99,12 @@ def test_pages_count_every_type_and_rank_ties_by_name_with_null_last(events):
     assert values(top_pages(page_counts(rows)), "rank_no", "page") == [(1, "home"), (2, "B"), (3, "b")]
 
 
-def test_a_new_type_needs_only_to_be_listed(events):
+def test_a_new_type_needs_only_to_be_listed(spark, events):
     rows = events(event("10:00", "wishlist_add"), event("10:00", None), event("10:00", "other"))
-    counted = type_counts(rows, ["wishlist_add", "search"])
+    listed = spark.createDataFrame([("wishlist_add",), ("search",)], "event_type string")
+    counted = type_counts(rows, listed)
     assert values(counted, "event_type", "events") == [("search", 0), ("wishlist_add", 1), (None, 2)]
-    assert values(type_counts(rows, []), "event_type", "events") == [(None, 3)]
+    assert values(type_counts(rows, listed.limit(0)), "event_type", "events") == [(None, 3)]
 
 
 def test_the_cube_counts_users_anew_and_tells_totals_from_nulls(events):

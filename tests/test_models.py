@@ -84,6 +84,20 @@ def test_the_forecast_ignores_a_single_rush_and_the_days_it_predicts(events):
     assert values(result.where("forecast > 0")) == [("US", at("10:00", 5), 30, 2.0), ("US", at("10:00", 6), 0, 2.0)]
 
 
+def test_stray_old_events_hardly_move_the_forecast(spark, data_dir, events):
+    history = timed(shop_events(spark, data_dir))
+    soiled = history.union(events(*(event(at("10:00", day=-100 * number)) for number in range(1, 7))))
+    before, after = (traffic_forecast(rows).agg(F.sum("forecast")).first()[0] for rows in (history, soiled))
+    assert after == pytest.approx(before, rel=0.002)
+
+
+@pytest.mark.parametrize(("counts", "level"), [([6], 6), ([3, 9], 6), ([9, 18, 36], 20), ([1, 2, 4, 17], 4)])
+def test_one_trimmed_mean_serves_any_length_of_history(events, counts, level):
+    rows = [event(at("10:00", day)) for day, count in enumerate(counts) for _ in range(count)]
+    result = traffic_forecast(events(*rows), hours=24, holdout_days=0)
+    assert values(result.where("forecast > 0"), "forecast") == [(pytest.approx(level),)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_segments_are_tight_and_settled(spark, data_root, scale):
     users = predictions.shopper_segments(spark, str(data_root / scale)).toPandas().sort_values("user_id")

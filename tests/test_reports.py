@@ -9,6 +9,7 @@ from shoptrail.functions.baseline import Baseline, square
 from shoptrail.functions.times import seconds_between, utc_date
 from shoptrail.operators import conversion, journeys, lateness, products, quality, revenue, sessions, traffic, users
 from shoptrail.operators.enrich import timed
+from shoptrail.operators.metrics import type_counts
 from shoptrail.schema import FUNNEL
 from shoptrail.sources.tables import VOCABULARY_SCHEMA, shop_events
 from tests.compare import values
@@ -146,7 +147,13 @@ def test_the_first_copy_wins_and_a_moved_null_is_a_conflict(raw):
     ]
 
 
-def test_an_oversized_vocabulary_is_refused_and_not_cut(spark):
-    entries = [("event_type", str(number), False) for number in range(quality.MAX_LISTED_VALUES + 1)]
-    with pytest.raises(ValueError, match="more than"):
-        quality.listed_values(spark.createDataFrame(entries, VOCABULARY_SCHEMA), "event_type")
+def test_five_thousand_listed_types_are_all_counted(spark, events):
+    vocabulary = spark.createDataFrame([("event_type", str(n), False) for n in range(5000)], VOCABULARY_SCHEMA)
+    rows = events(event("10:00", "4999"), event("10:00", "4999"), event("10:00", "5000"), event("10:01", None))
+    counts = type_counts(rows, quality.listed_values(vocabulary, "event_type"))
+    assert counts.count() == 2 * 5001
+    assert values(counts.where("events > 0"), "window_start", "event_type", "events") == [
+        (at("10:00"), "4999", 2),
+        (at("10:00"), None, 1),
+        (at("10:01"), None, 1),
+    ]

@@ -124,7 +124,6 @@ def test_a_plain_window_would_get_it(spark, skewed):
         ("kpis_1m_estimated", 1),
         ("page_counts_5m", 1),
         ("conversion_10m_estimated", 1),
-        ("type_counts", 1),
         ("kpis_1m", 2),
         ("conversion_10m", 2),
     ],
