@@ -15,7 +15,7 @@ from shoptrail.functions.times import utc_date
 from shoptrail.jobs.catalog import JOBS
 from shoptrail.operators.enrich import timed
 from shoptrail.operators.lateness import without_future_events
-from shoptrail.operators.metrics import LATENESS, metric_views
+from shoptrail.operators.metrics import LATENESS, VIEW_FIELDS, metric_views
 from shoptrail.operators.traffic import OUTAGE
 from shoptrail.plans.scratch import scratch_scope
 from shoptrail.sinks.event_tables import EventStore, quarantine
@@ -169,7 +169,7 @@ def _monitor(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the three views from a landing folder, with exact counts and all late events."""
-    backfill(read_events(spark, options.input, ingested=options.ingested), options.output)
+    backfill(read_events(spark, options.input, fields=VIEW_FIELDS, ingested=options.ingested), options.output)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:

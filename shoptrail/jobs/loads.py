@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, floor_to
 from shoptrail.operators.enrich import timed
-from shoptrail.operators.metrics import metric_views, stack_views
+from shoptrail.operators.metrics import VIEW_FIELDS, metric_views, stack_views
 from shoptrail.plans.scratch import new_folder, temporary_folder
 from shoptrail.sinks.event_tables import EventStore, quarantine
 from shoptrail.sinks.landing import export_landing, read_export
@@ -27,7 +27,7 @@ def metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three views from landing files in one run, with exact counts and all late events."""
     with temporary_folder(spark, "landing") as folder:
         landing_lines(spark, data_dir).select("raw_line").write.text(f"{folder}/files")
-        tables = backfill(read_events(spark, f"{folder}/files"), new_folder(spark, "metrics"))
+        tables = backfill(read_events(spark, f"{folder}/files", fields=VIEW_FIELDS), new_folder(spark, "metrics"))
     return stack_views({name: table.read().drop("event_date") for name, table in tables.items()})
 
 

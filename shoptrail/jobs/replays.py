@@ -146,10 +146,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of sessions, with how far each has got towards a purchase."""
-    deliveries = _in_parts(spark, data_dir, _in_landing_order, "session_id", "landed_at")
-    output = _replay(deliveries, shoppers.start_session_state)
-    extent = "first_ts timestamp, last_ts timestamp, events bigint"
-    return _read(spark, output, f"session_id string, {extent}, furthest_stage string, revenue double")
+    output = _replay(_in_parts(spark, data_dir, _in_landing_order, "session_id"), shoppers.start_session_state)
+    return shoppers.read_session_state(spark, output.path)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:

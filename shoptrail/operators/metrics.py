@@ -25,7 +25,8 @@ LATENESS = 10 * MINUTE
 # Relative standard deviation of estimated distinct counts.
 DISTINCT_ERROR = 0.05
 
-# The columns that the three views read.
+# The event fields that the three views depend on, and the columns that they read once these are enriched.
+VIEW_FIELDS = ("event_time", "user_id", "session_id", "event_type", "page", "price", "quantity")
 VIEW_INPUTS = ("event_ts", "user_id", "session_id", "event_type", "page", "revenue")
 _KPI_COLUMNS = ("events", "unique_users", "revenue", "purchases", "cart_adds")
 

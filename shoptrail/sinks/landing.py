@@ -1,6 +1,9 @@
 """Export of stored events as landing files that the live job can replay."""
 
+import re
 import time
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +16,19 @@ from shoptrail.sinks.formats import write_options
 from shoptrail.storage import Folder
 
 UNDATED = "undated"
+EVENTS_PER_FILE = 500_000
 
 
-def export_landing(raw_events: DataFrame, landing_dir: str) -> None:
-    """Add the events to a landing folder as JSON lines, in files named ``<UTC day>_<unique part name>.json``.
+def export_landing(raw_events: DataFrame, landing_dir: str, events_per_file: int = EVENTS_PER_FILE) -> None:
+    """Add the events to a landing folder as JSON lines, with one subfolder ``<UTC day>_<export id>`` per day.
 
-    Events without a readable time go to ``undated`` files. The others are sorted by time across the files, since a
+    Events without a readable time go to an ``undated`` one. The others are sorted by time across the files, since a
     replay would drop as late whatever follows a file that reaches the day's end. Files are written out of sight and
-    then renamed into the folder in that order, with rising modification times, by which a stream takes them.
+    get rising modification times, by which a stream takes them. Then the days appear in order, each in one rename.
     """
     folder = Folder(raw_events.sparkSession, landing_dir)
-    stage = f"_export-{uuid4().hex}"
+    export_id = uuid4().hex
+    stage = f"_export-{export_id}"
     placed = raw_events.withColumns({"event_ts": parse_instant(F.col("event_time")), "tie": scatter("event_id")})
     in_order = (
         placed.repartitionByRange("event_ts", "tie")
@@ -31,25 +36,24 @@ def export_landing(raw_events: DataFrame, landing_dir: str) -> None:
         .sortWithinPartitions("day", "event_ts")
         .select(*EVENT_FIELDS, "day")
     )
-    in_order.write.partitionBy("day").options(**write_options("json")).json(folder.path(stage))
-    files = (
-        (partition, name)
-        for partition in folder.names(stage)
-        for name in sorted(folder.names(f"{stage}/{partition}"), key=_task_number)
-    )
-    for epoch_millis, (partition, name) in enumerate(files, start=time.time_ns() // 1_000_000):
-        staged = f"{stage}/{partition}/{name}"
-        folder.set_modified(staged, epoch_millis)
-        folder.move(staged, f"{partition.removeprefix('day=')}_{name}")
+    writer = in_order.write.partitionBy("day").options(maxRecordsPerFile=events_per_file, **write_options("json"))
+    writer.json(folder.path(stage))
+    days = [f"{stage}/{partition}" for partition in folder.names(stage)]
+    files = [f"{day}/{name}" for day in days for name in sorted(folder.names(day), key=_writing_order)]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(folder.set_modified, files, count(time.time_ns() // 1_000_000)))
+    for day in days:
+        folder.move(day, f"{day.rpartition('=')[2]}_{export_id}")
     folder.discard(stage)
 
 
 def read_export(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The exported events, each with the ``slice_date`` of the file that holds it."""
-    slice_date = F.substring_index("_metadata.file_name", "_", 1).try_cast("date")
-    return spark.read.schema(EVENT_SCHEMA).json(landing_dir).select(slice_date.alias("slice_date"), *EVENT_FIELDS)
+    """The exported events, each with the ``slice_date`` of the folder that holds it."""
+    slice_date = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "_", 1).try_cast("date")
+    events = spark.read.schema(EVENT_SCHEMA).json(landing_dir, recursiveFileLookup=True)
+    return events.select(slice_date.alias("slice_date"), *EVENT_FIELDS)
 
 
-def _task_number(part_name: str) -> int:
-    """The number of the task that wrote a file named like ``part-00017-<id>.json``."""
-    return int(part_name.split("-")[1])
+def _writing_order(part_name: str) -> tuple[int, ...]:
+    """The task and its count of files, from a name like ``part-00017-<id>.c002.json``."""
+    return tuple(map(int, re.fullmatch(r"part-(\d+)-.*c(\d+)\.json", part_name).groups()))

@@ -1,9 +1,10 @@
 """Plain partitioned folders whose partitions are replaced as a whole."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,7 @@ from shoptrail.storage import Folder
 
 _STAGING = "_staging"
 _READY = "_ready"
+_SUPERSEDED = "_superseded"
 _REPLACED = "_replaced"
 _FILE_SINK_LOG = "_spark_metadata"
 
@@ -20,9 +22,10 @@ _FILE_SINK_LOG = "_spark_metadata"
 class PartitionedTable:
     """A table in the usual ``column=value`` folders, which any tool can read. It takes one writer at a time.
 
-    New partitions are written to a hidden folder and only then renamed into place. A swap that a crash interrupts is
-    finished before the next write, so even a table rebuilt from its own rows never loses any. Replaced partitions
-    that this object did not write itself are not deleted but kept, hidden from readers, under ``_replaced``.
+    New partitions are written to a hidden folder and only then renamed into place. A swap that a crash interrupts
+    counts as done for :meth:`read` and is finished before the next write, so even a table rebuilt from its own rows
+    never loses any. Replaced partitions that this object did not write itself are not deleted but kept, hidden from
+    readers, under ``_replaced``.
     """
 
     def __init__(
@@ -38,37 +41,64 @@ class PartitionedTable:
         self._schema = schema
         self._partition_by = list(partition_by)
         self._file_format = file_format
-        self._own_files: dict[str, list[str]] = {}
+        self._own_stages: set[str] = set()
+        self._own_partitions: set[tuple[str, ...]] = set()
         if self._folder.exists(_FILE_SINK_LOG):
             raise ValueError(f"{path} belongs to a streaming file sink, whose log would hide other files from Spark")
         self._folder.make()
 
-    def read(self) -> DataFrame:
-        """The rows as they are now."""
-        reader = self._spark.read.schema(self._schema).options(**read_options(self._file_format))
-        return reader.load(self._folder.root, self._file_format).select(*self._schema.names)
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows as they are now, of all partitions or of those named."""
 
-    def add_partitions(self, rows: DataFrame) -> None:
-        """Add the partitions of these rows that the table lacks, and leave the others as they are.
+        def reader() -> DataFrameReader:
+            typed = self._spark.read.format(self._file_format).schema(self._schema)
+            return typed.options(**read_options(self._file_format))
 
-        Repeating an interrupted call completes it, and a stream that watches the table never sees a row twice.
-        """
-        stage = self._stage(rows)
-        for partition in self._partitions(stage):
-            if not self._folder.exists(partition):
-                self._folder.move(f"{stage}/{partition}", partition)
-        self._folder.discard(stage)
+        return self._load(reader, partitions, self._schema.names)
+
+    def sizes(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The number of data ``files`` and their ``bytes`` in each ``partition``. No file is opened."""
+        files = self._load(lambda: self._spark.read.format("binaryFile"), partitions, ["path", "length"])
+        folders = "/".join(f"{column}=[^/]*" for column in self._partition_by)
+        name = F.regexp_extract("path", f"({folders})/[^/]*$", 1)
+        return files.groupBy(name.alias("partition")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+    def partitions(self) -> list[str]:
+        """The names of all partitions, for a writer that is about to replace some."""
+        self.finish_interrupted_swaps()
+        return self._partitions("")
 
-    def replace_partitions(self, rows: DataFrame) -> list[str]:
-        """Make the rows the whole content of the partitions they fall in, and return those partitions' names."""
-        self._finish_interrupted_swaps()
-        stage = self._stage(rows)
+    def leftovers(self) -> list[str]:
+        """The hidden folders that hold files of earlier runs, which only the table's owner may delete."""
+        return [self._folder.path(hidden) for hidden in (_REPLACED, _STAGING) if self._folder.names(hidden)]
+
+    def add_partitions(self, rows: DataFrame, unless: Collection[str] = ()) -> None:
+        """Add the partitions of these rows that the table lacks and ``unless`` does not name. Others stay as they are.
+
+        A new outer folder appears with all its partitions in one rename. Repeating an interrupted call completes it,
+        and a stream that watches the table never sees a row twice.
+        """
+        stage, partitions = self._stage(rows)
+        for partition in (name for name in partitions if name not in unless):
+            levels = partition.split("/")
+            folders = ("/".join(levels[:depth]) for depth in range(1, len(levels) + 1))
+            if missing := next((folder for folder in folders if not self._folder.exists(folder)), None):
+                self._folder.move(f"{stage}/{missing}", missing)
+        self._clear(stage)
+
+    def replace_partitions(self, rows: DataFrame, superseded: Collection[str] = ()) -> list[str]:
+        """Make the rows the whole content of the partitions they fall in, and return those partitions' names.
+
+        The ``superseded`` partitions, whose rows these take over, go in the same swap.
+        """
+        self.finish_interrupted_swaps()
+        stage, partitions = self._stage(rows)
+        if others := set(superseded).difference(partitions):
+            self._folder.write(f"{stage}/{_SUPERSEDED}", "\n".join(sorted(others)).encode())
         self._folder.make(f"{stage}/{_READY}")
-        files = {partition: self._folder.names(f"{stage}/{partition}") for partition in self._partitions(stage)}
-        self._swap_in(stage, list(files))
-        self._own_files.update(files)
-        self._folder.discard(stage)
-        return list(files)
+        self.finish_interrupted_swaps()
+        self._clear(stage)
+        return partitions
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
@@ -82,7 +112,7 @@ class PartitionedTable:
         A key must stay in one non-null partition. Applying the same changes again leaves the table as it is.
         """
         (column,) = self._partition_by
-        self._finish_interrupted_swaps()
+        self.finish_interrupted_swaps()
         # The changes are read three times, and a stream's batch must be computed only once.
         held = f"{_STAGING}/{uuid4().hex}"
         changes = materialize(changes, self._folder.path(held))
@@ -93,11 +123,49 @@ class PartitionedTable:
             self.replace_partitions(kept.unionByName(changes).hint("rebalance", column))
         self._folder.discard(held)
 
-    def _stage(self, rows: DataFrame) -> str:
+    def finish_interrupted_swaps(self) -> None:
+        """Move all partitions into place that have been written in full."""
+        for stage, partitions, superseded in self._pending_swaps():
+            for partition in superseded:
+                self._retire(partition)
+            for partition in partitions:
+                self._retire(partition)
+                self._folder.move(f"{stage}/{partition}", partition)
+            self._clear(stage)
+
+    def _load(
+        self, reader: Callable[[], DataFrameReader], partitions: Sequence[str] | None, columns: Sequence[str]
+    ) -> DataFrame:
+        swaps = list(self._pending_swaps()) if partitions is None else []
+        if partitions is None and not swaps:
+            return reader().load(self._folder.root).select(*columns)
+        outdated = {name for _, staged, superseded in swaps for name in (*staged, *superseded)}
+        sources = {"": partitions or sorted(set(self._partitions("")) - outdated)}
+        sources.update((stage, staged) for stage, staged, _ in swaps)
+        parts = [
+            reader().load([f"{base}/{name}" for name in names], basePath=base).select(*columns)
+            for base, names in zip(map(self._folder.path, sources), sources.values())
+            if names
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    def _stage(self, rows: DataFrame) -> tuple[str, list[str]]:
         stage = f"{_STAGING}/{uuid4().hex}"
+        self._own_stages.add(stage)
         writer = rows.select(*self._schema.names).write.partitionBy(*self._partition_by)
-        writer.options(**write_options(self._file_format)).save(self._folder.path(stage), self._file_format)
-        return stage
+        try:
+            writer.options(**write_options(self._file_format)).save(self._folder.path(stage), self._file_format)
+        except Exception:
+            self._clear(stage)
+            raise
+        partitions = self._partitions(stage)
+        self._own_partitions.update((name, *self._folder.names(f"{stage}/{name}")) for name in partitions)
+        return stage, partitions
+
+    def _clear(self, stage: str) -> None:
+        if stage in self._own_stages:
+            self._own_stages.remove(stage)
+            self._folder.discard(stage)
 
     def _partitions(self, base: str) -> list[str]:
         """The innermost partition folders below ``base``, relative to it."""
@@ -111,21 +179,19 @@ class PartitionedTable:
             ]
         return [partition.rstrip("/") for partition in found]
 
-    def _finish_interrupted_swaps(self) -> None:
-        for name in self._folder.names(_STAGING):
-            stage = f"{_STAGING}/{name}"
-            if self._folder.exists(f"{stage}/{_READY}"):
-                self._swap_in(stage, self._partitions(stage))
-
-    def _swap_in(self, stage: str, partitions: Sequence[str]) -> None:
-        for partition in partitions:
-            if self._folder.exists(partition):
-                self._retire(partition)
-            self._folder.move(f"{stage}/{partition}", partition)
+    def _pending_swaps(self) -> Iterator[tuple[str, list[str], list[str]]]:
+        """Each complete stage that still holds partitions, with these and with the others that they supersede."""
+        for stage in (f"{_STAGING}/{name}" for name in self._folder.names(_STAGING)):
+            if self._folder.exists(f"{stage}/{_READY}") and (partitions := self._partitions(stage)):
+                listing = f"{stage}/{_SUPERSEDED}"
+                superseded = self._folder.read(listing).decode().splitlines() if self._folder.exists(listing) else []
+                yield stage, partitions, superseded
 
     def _retire(self, partition: str) -> None:
         # Spark gives each file a unique name, so equal names prove that the folder is the one this object wrote.
-        if self._own_files.pop(partition, None) == self._folder.names(partition):
+        content = (partition, *self._folder.names(partition))
+        if content in self._own_partitions:
             self._folder.discard(partition)
-        else:
+            self._own_partitions.remove(content)
+        elif self._folder.exists(partition):
             self._folder.move(partition, f"{_REPLACED}/{uuid4().hex}/{partition}")

@@ -1,22 +1,27 @@
 """JSON-lines event files under the fixed event schema.
 
-Jobs that only need events read them with Spark's JSON source, which skips the fields that a query does not use.
-Jobs that must account for every line read the lines as text and decode them one by one.
+All jobs read the files as text and decode each line by one rule. Spark's JSON source is not used, since it would take
+a line with an array for several events.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoptrail.functions.columns import evaluated_once
 from shoptrail.schema import EVENT_FIELDS, EVENT_SCHEMA, STORED_EVENT_SCHEMA
+from shoptrail.sinks.batches import stored_batches
 from shoptrail.storage import Folder
 
 _REJECTED = StructField("_rejected_line", StringType())
 # Spark's parser is more lenient than the JSON standard unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OPTIONS = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _REJECTED.name}
+# The folders of the ingest job's table that hold one batch each. Those that it has merged have negative numbers.
+_FRESH_BATCHES = "event_date=*/batch_id=[0-9]*"
 
 
 def is_json_object(line: Column | str) -> Column:
@@ -25,13 +30,13 @@ def is_json_object(line: Column | str) -> Column:
     return skimmed.eqNullSafe(F.struct(F.lit(None).cast("string").alias(_REJECTED.name)))
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
-    """Add a ``status`` and the twelve event fields of ``raw_line``. No line raises an error or is dropped.
+def decode_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Add a ``status`` and these event fields of ``raw_line``. No line raises an error or is dropped.
 
     A ``broken`` line is not a complete JSON object and has only nulls. In a ``mistyped`` one, price or quantity has
     the wrong JSON type and is null alone. All others are ``ok``, whichever keys they lack or add.
     """
-    parsed = F.from_json("raw_line", StructType([*EVENT_SCHEMA, _REJECTED]), _OPTIONS)
+    parsed = F.from_json("raw_line", StructType([*(EVENT_SCHEMA[name] for name in fields), _REJECTED]), _OPTIONS)
     event = F.col("_event")
     # Only the few rejected lines are parsed a second time.
     status = (
@@ -39,31 +44,45 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         .when(is_json_object("raw_line"), "mistyped")
         .otherwise("broken")
     )
-    fields = (F.when(F.col("status") != "broken", event[name]).alias(name) for name in EVENT_FIELDS)
+    found = (F.when(F.col("status") != "broken", event[name]).alias(name) for name in fields)
     decoded = lines.withColumn("_event", parsed).withColumn("status", evaluated_once(status))
-    return decoded.select(*lines.columns, "status", *fields)
+    return decoded.select(*lines.columns, "status", *found)
 
 
-def read_events(spark: SparkSession, folder: str, *, ingested: bool = False) -> DataFrame:
-    """The events in all files below a landing folder, with their file's time as ``landed_at``.
+def read_events(
+    spark: SparkSession, folder: str, *, fields: Sequence[str] = EVENT_FIELDS, ingested: bool = False
+) -> DataFrame:
+    """These fields of the events in all files below a landing folder, with their file's time as ``landed_at``.
 
-    A mistyped number becomes null and a broken line a row of nulls. A line may also hold an array of events. With
-    ``ingested``, the folder is instead the event table of the ingest job, which has done the decoding for all readers.
+    A mistyped number becomes null and a broken line a row of nulls. With ``ingested``, the folder is instead the event
+    table of the ingest job, which has done the decoding for all readers.
     """
-    return _load_events(spark.read.option("recursiveFileLookup", "true"), folder, ingested)
+    if ingested:
+        return stored_batches(spark, folder).read().select(*fields, "landed_at")
+    return _decoded(spark.read.option("recursiveFileLookup", "true").text(folder), fields)
 
 
 def watch_events(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, *, ingested: bool = False
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    *,
+    fields: Sequence[str] = EVENT_FIELDS,
+    ingested: bool = False,
 ) -> DataFrame:
-    """Like :func:`read_events`, as a stream that reads each new file once, oldest first. ``None`` sets no limit."""
-    return _load_events(_watcher(spark, folder, files_per_batch), folder, ingested)
+    """Like :func:`read_events`, as a stream that reads each new file once, oldest first. ``None`` sets no limit.
+
+    Of an ingested table it reads the batches that have not been merged yet, so that a merge repeats no event.
+    """
+    watcher = _watcher(spark, folder, files_per_batch)
+    if ingested:
+        return watcher.schema(STORED_EVENT_SCHEMA).parquet(f"{folder}/{_FRESH_BATCHES}").select(*fields, "landed_at")
+    return _decoded(watcher.text(folder), fields)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`watch_events`, but with each line undecoded as ``raw_line``."""
-    lines = _with_landing_time(_watcher(spark, folder, files_per_batch).text(folder))
-    return lines.withColumnRenamed("value", "raw_line")
+    return _landed_lines(_watcher(spark, folder, files_per_batch).text(folder))
 
 
 def _watcher(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
@@ -73,11 +92,9 @@ def _watcher(spark: SparkSession, folder: str, files_per_batch: int | None) -> D
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
-def _load_events(reader: DataFrameReader | DataStreamReader, folder: str, ingested: bool) -> DataFrame:
-    if ingested:
-        return reader.schema(STORED_EVENT_SCHEMA).parquet(folder).select(*STORED_EVENT_SCHEMA.names)
-    return _with_landing_time(reader.schema(EVENT_SCHEMA).options(**STRICT_JSON).json(folder))
+def _decoded(text: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return decode_lines(_landed_lines(text), fields).select(*fields, "landed_at")
 
 
-def _with_landing_time(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("landed_at", F.col("_metadata.file_modification_time"))
+def _landed_lines(text: DataFrame) -> DataFrame:
+    return text.select(F.col("value").alias("raw_line"), F.col("_metadata.file_modification_time").alias("landed_at"))

@@ -14,15 +14,17 @@ from shoptrail.operators.metrics import KPI_WINDOW, LATENESS
 from shoptrail.operators.quality import hourly_faults
 from shoptrail.schema import EVENT_FIELDS
 from shoptrail.session import run_together
+from shoptrail.sinks.batches import BatchTable
 from shoptrail.storage import Folder
-from shoptrail.streaming.output import Output, batch_appender
+from shoptrail.streaming.output import FRESH_BATCHES, Output
 
 
-def start_ingest(lines: DataFrame, output: Output) -> StreamingQuery:
+def start_ingest(lines: DataFrame, output: Output, fresh_batches: int = FRESH_BATCHES) -> StreamingQuery:
     """Decode each landing line once, into one of two tables below the output folder.
 
     ``events`` gets the usable ones, enriched and partitioned by ``event_date``, for every other job to share.
-    ``quarantine`` gets the other lines unchanged, with their ``outcome``.
+    ``quarantine`` gets the other lines unchanged, with their ``outcome``. Batches older than ``fresh_batches`` are
+    merged into large files, so a stream that reads the table must not fall further behind than that.
     """
     is_usable = F.col("outcome") == STORED
 
@@ -34,16 +36,20 @@ def start_ingest(lines: DataFrame, output: Output) -> StreamingQuery:
 
     # The text of usable lines is not needed again, and leaving it out halves what a batch has to cache.
     triaged = triage_lines(lines).withColumn("raw_line", F.when(~is_usable, F.col("raw_line")))
-    append_events = batch_appender(usable(triaged), output.child("events").path, ["event_date"])
-    append_refused = batch_appender(refused(triaged), output.child("quarantine").path)
+    spark = lines.sparkSession
+    tables = {
+        usable: BatchTable(spark, output.child("events").path, usable(triaged).schema, "event_date"),
+        refused: BatchTable(spark, output.child("quarantine").path, refused(triaged).schema),
+    }
 
     def store(rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:
-            writes = [partial(append_events, usable(rows), batch_id), partial(append_refused, refused(rows), batch_id)]
-            run_together(lines.sparkSession, writes)
+            run_together(spark, [partial(table.append, part(rows), batch_id) for part, table in tables.items()])
         finally:
             rows.unpersist()
+        for table in tables.values():
+            table.merge_batches(batch_id - fresh_batches)
 
     return output.each_batch(triaged, store)
 
@@ -71,13 +77,14 @@ def start_late_events(
         return assessed.where(F.greatest("window_end", "watermark").eqNullSafe(F.col("watermark")))
 
     events = timed(raw_events)
-    append = batch_appender(late(events, None), output.path)
+    table = BatchTable(events.sparkSession, output.path, late(events, None).schema)
 
     def keep_late(batch: DataFrame, batch_id: int) -> None:
         before, seen = progress.after(batch_id - 1), Observation()
         newest = F.greatest(F.max(F.unix_millis("event_ts")), F.lit(before).cast("long"))
-        append(late(batch.observe(seen, newest.alias("millis")), before), batch_id)
+        table.append(late(batch.observe(seen, newest.alias("millis")), before), batch_id)
         progress.note(batch_id, seen.get.get("millis", before))
+        table.merge_batches(batch_id - FRESH_BATCHES)
 
     return output.each_batch(events, keep_late)
 

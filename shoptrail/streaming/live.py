@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.enrich import timed
 from shoptrail.operators.lateness import without_future_events
-from shoptrail.operators.metrics import LATENESS, metric_views, watermarked
+from shoptrail.operators.metrics import LATENESS, VIEW_FIELDS, metric_views, watermarked
 from shoptrail.schema import EVENT_SCHEMA
 from shoptrail.sinks.table import PartitionedTable
 from shoptrail.sources.landing import watch_events
@@ -39,8 +39,9 @@ def start_views(
         raise ValueError("exact counts need the parquet sink")
     views = metric_views(watermarked(timed(raw_events), lateness), exact=exact)
     folders = Output(_result_dir(output.path, sink), f"{output.checkpoint}/{sink}", output.cadence)
+    start = partial(Output.append, chained=True) if exact else SINKS[sink]
     with large_state(raw_events.sparkSession) if exact else nullcontext():
-        return start_all(partial(SINKS[sink], folders.child(name), view) for name, view in views.items())
+        return start_all(partial(start, folders.child(name), view) for name, view in views.items())
 
 
 def start_live_metrics(
@@ -61,7 +62,8 @@ def start_live_metrics(
 
     With ``max_lead``, events dated further than that after their file landed are ignored and close no windows.
     """
-    raw_events = without_future_events(watch_events(spark, input_dir, files_per_batch, ingested=ingested), max_lead)
+    landed = watch_events(spark, input_dir, files_per_batch, fields=VIEW_FIELDS, ingested=ingested)
+    raw_events = without_future_events(landed, max_lead)
     return start_views(raw_events, Output(output_dir, checkpoint_dir, cadence), sink, lateness=lateness, exact=exact)
 
 

@@ -1,22 +1,28 @@
 """Where streaming jobs write and keep their progress, and how their queries are supervised."""
 
 import time
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager, ExitStack
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.functions.times import SECOND, interval
-from shoptrail.session import defaulting
+from shoptrail.session import defaulting, overriding
 from shoptrail.sinks.table import PartitionedTable
 from shoptrail.storage import Folder
 
 CADENCE = 10 * SECOND
+# Batches that other streams may be reading stay unmerged for this long: a day, at the default cadence.
+FRESH_BATCHES = 8640
 _POLL_SECONDS = 0.2
+_JOB_ID = "_job"
+# To allow chained steps, Spark judges lateness by the watermark of the batch before, and else by the current one.
+_CHAINING_SETTING = "spark.sql.streaming.statefulOperator.allowMultiple"
 # Without native libraries, Hadoop's default way to commit a checkpoint file on a local disk starts several processes.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -38,8 +44,9 @@ _LARGE_STATE_SETTINGS = {
 class Output:
     """A job's output folder, checkpoint folder and time between batches.
 
-    Starting a job again with the same folders resumes it. Without a cadence it works off the files that are there
-    and then stops.
+    Starting a job again with the same folders resumes it. An old output with a new checkpoint is refused, since the
+    batch numbers would start again and be taken for repeats. Without a cadence the job works off the files that are
+    there and then stops.
     """
 
     path: str
@@ -50,9 +57,9 @@ class Output:
         """An output of its own inside this one's folders."""
         return replace(self, path=f"{self.path}/{name}", checkpoint=f"{self.checkpoint}/{name}")
 
-    def append(self, rows: DataFrame) -> StreamingQuery:
-        """Append each final row to a Parquet folder exactly once."""
-        with self.tuned(rows.sparkSession):
+    def append(self, rows: DataFrame, *, chained: bool = False) -> StreamingQuery:
+        """Append each final row to a Parquet folder exactly once. ``chained`` rows pass several watermarked steps."""
+        with self._starting(rows.sparkSession, chained):
             return self._writer(rows, "append").format("parquet").start(self.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], partition_by: str) -> StreamingQuery:
@@ -64,13 +71,29 @@ class Output:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch and its number to a function, which may get the last one again after a failure."""
-        with self.tuned(rows.sparkSession):
+        with self._starting(rows.sparkSession, chained=False):
             return self._writer(rows, mode).foreachBatch(handle).start()
 
     def tuned(self, spark: SparkSession) -> AbstractContextManager[None]:
         """A block in which the session's open settings suit the checkpoint folder's file system."""
         return defaulting(spark, _LOCAL_DISK_SETTINGS if Folder(spark, self.checkpoint).scheme == "file" else {})
 
+    @contextmanager
+    def _starting(self, spark: SparkSession, chained: bool) -> Iterator[None]:
+        self._bind_folders(spark)
+        with self.tuned(spark), overriding(spark, {_CHAINING_SETTING: str(chained).lower()}):
+            yield
+
+    def _bind_folders(self, spark: SparkSession) -> None:
+        """Give the checkpoint an id and note it in the output, which from then on serves no other checkpoint."""
+        checkpoint, output = (Folder(spark, f"{folder}/{_JOB_ID}") for folder in (self.checkpoint, self.path))
+        own, owner = checkpoint.names(), output.names()
+        if owner and owner != own:
+            raise ValueError(f"{self.path} was written with another checkpoint; use that one or a new output folder")
+        job_id = own[0] if own else uuid4().hex
+        checkpoint.make(job_id)
+        output.make(job_id)
+
     def _writer(self, rows: DataFrame, mode: str) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.cadence is None else {"processingTime": interval(self.cadence)}
         writer = rows.writeStream.queryName(self.path).outputMode(mode)
@@ -86,16 +109,6 @@ def large_state(spark: SparkSession) -> AbstractContextManager[None]:
     return defaulting(spark, _LARGE_STATE_SETTINGS)
 
 
-def batch_appender(like: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
-    """A function that appends a batch of rows like these to a table. A repeated batch adds nothing."""
-
-    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-    table = PartitionedTable(like.sparkSession, path, numbered(like, 0).schema, [*partition_by, "batch_id"])
-    return lambda rows, batch_id: table.add_partitions(numbered(rows, batch_id))
-
-
 def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
     """Start several queries, or none: if one cannot start, those before it are stopped."""
     queries: list[StreamingQuery] = []

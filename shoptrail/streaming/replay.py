@@ -15,13 +15,8 @@ from shoptrail.storage import Folder
 from shoptrail.streaming.output import Output, stop_all
 
 ROWS_PER_STATE_PARTITION = 5_000
-# Spark decides lateness by the watermark of the batch before, for the sake of chained aggregations, and catches up in
-# an empty batch when idle. These settings go by the current watermark instead and spare those batches.
-_ONE_BATCH_PER_DELIVERY = {
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-_CATCH_UP_AFTER_DELIVERY = dict.fromkeys(_ONE_BATCH_PER_DELIVERY, "true")
+# Chained steps need an empty batch after each delivery to catch up with the watermark. A single step can do without.
+_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 Started = StreamingQuery | Sequence[StreamingQuery]
 
@@ -59,7 +54,7 @@ class Replay:
         self.output = Output(f"{results}/output", f"{results}/checkpoint", timedelta(0))
 
         self._waiting, rows_per_delivery = self._stage(rows)
-        batching = _ONE_BATCH_PER_DELIVERY if single_step else _CATCH_UP_AFTER_DELIVERY
+        batching = {_EMPTY_BATCHES_SETTING: str(not single_step).lower()}
         self._settings = {**batching, **self._state_partitions(rows_per_delivery)}
         if single_step:
             # An empty delivery makes the job write the windows that the last real one closes.

@@ -3,45 +3,56 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoptrail.functions.columns import any_of, latest_first, nulls_last
 from shoptrail.functions.commerce import count_type, is_type, sum_or_zero, time_of
-from shoptrail.functions.times import MICROSECOND, MINUTE, floor_to, interval, shift, utc_date_text
+from shoptrail.functions.times import MICROSECOND, MINUTE, floor_to, interval, shift
 from shoptrail.operators.enrich import having, timed
 from shoptrail.operators.metrics import LATENESS, as_event_time, watermarked
 from shoptrail.operators.sessions import VISIT_GAP, extent
 from shoptrail.plans.groups import scatter
 from shoptrail.schema import CART_ADD, FUNNEL, PURCHASE
+from shoptrail.sinks.batches import BatchTable
 from shoptrail.streaming.output import Output, large_state
 
 CART_PATIENCE = 30 * MINUTE
 GRID_SIDE = 4
+_CHANGE = "session_id string, first_ts timestamp, last_ts timestamp, events bigint, stage bigint, revenue double"
 
 
 def start_session_state(raw_events: DataFrame, output: Output) -> StreamingQuery:
     """Keep a table with each session's extent, furthest funnel stage and revenue, late events included.
 
-    The table is partitioned by the day on which a session landed in the first batch that held it. Later batches
-    cannot change that day, and they mostly touch the newest partition.
+    The job holds no state. Each batch stores one row for each session that it changes, with what it adds to it; the
+    rows of older batches are merged from time to time, and :func:`read_session_state` merges the rest. So the cost of
+    a batch does not grow with the history.
     """
-    first_landed_at = F.min(F.struct("batch_time", "landed_at"))["landed_at"]
-    stage = F.coalesce(F.max(F.array_position(F.lit(list(FUNNEL)), F.col("event_type"))), F.lit(0))
-    sessions = (
-        having(timed(raw_events), "session_id")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("session_id")
-        .agg(
-            *extent(),
-            F.lit(["browse", *FUNNEL])[stage].alias("furthest_stage"),
-            sum_or_zero("revenue").alias("revenue"),
-            utc_date_text(first_landed_at).alias("first_landed_date"),
-        )
+    table = _session_changes(raw_events.sparkSession, output.path)
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        table.append(_combined(events), batch_id)
+        table.merge_batches(batch_id, _combined)
+
+    changes = having(timed(raw_events), "session_id").select(
+        "session_id",
+        F.col("event_ts").alias("first_ts"),
+        F.col("event_ts").alias("last_ts"),
+        F.lit(1).alias("events"),
+        F.zeroifnull(F.array_position(F.lit(list(FUNNEL)), F.col("event_type"))).alias("stage"),
+        "revenue",
     )
-    with large_state(raw_events.sparkSession):
-        return output.upsert(sessions, ["session_id"], "first_landed_date")
+    return output.each_batch(changes, store)
+
+
+def read_session_state(spark: SparkSession, path: str) -> DataFrame:
+    """The table of :func:`start_session_state`, with one row per session. A filter on the id reaches the files."""
+    sessions = _combined(_session_changes(spark, path).read())
+    furthest_stage = F.lit(["browse", *FUNNEL])[F.col("stage")].alias("furthest_stage")
+    return sessions.select("session_id", "first_ts", "last_ts", "events", furthest_stage, "revenue")
 
 
 def start_user_visits(
@@ -133,5 +144,19 @@ def start_cart_purchase_pairs(
         return output.append(pairs.select(*keys, "cart_event_id", "purchase_event_id", "cart_ts", "purchase_ts"))
 
 
+def _session_changes(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, StructType.fromDDL(_CHANGE))
+
+
+def _combined(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("session_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("events").alias("events"),
+        F.max("stage").alias("stage"),
+        sum_or_zero("revenue").alias("revenue"),
+    )
+
+
 def _keyed_by(raw_events: DataFrame, keys: list[str], lateness: timedelta) -> DataFrame:
     return watermarked(having(timed(raw_events), *keys), lateness)

@@ -24,8 +24,9 @@ from shoptrail.operators.metrics import (
 )
 from shoptrail.operators.traffic import BASELINE_MINUTES, OUTAGE, SPIKE_DEVIATIONS
 from shoptrail.schema import CART_ADD, PURCHASE
+from shoptrail.sinks.batches import BatchTable
 from shoptrail.sinks.metric_tables import dated
-from shoptrail.streaming.output import Output, batch_appender, large_state
+from shoptrail.streaming.output import FRESH_BATCHES, Output, large_state
 
 
 def start_split_kpis(
@@ -48,8 +49,13 @@ def start_top_pages(
 ) -> StreamingQuery:
     """Append the busiest pages of each closed window. All pages of a window close in one batch and are ranked there."""
     closed = page_counts(watermarked(timed(raw_events), lateness))
-    append = batch_appender(top_pages(closed, count), output.path)
-    return output.each_batch(closed, lambda counts, batch_id: append(top_pages(counts, count), batch_id))
+    table = BatchTable(raw_events.sparkSession, output.path, top_pages(closed, count).schema)
+
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        table.append(top_pages(counts, count), batch_id)
+        table.merge_batches(batch_id - FRESH_BATCHES)
+
+    return output.each_batch(closed, publish)
 
 
 def start_deduplicated_kpis(raw_events: DataFrame, output: Output, lateness: timedelta = LATENESS) -> StreamingQuery:
@@ -72,7 +78,7 @@ def start_deduplicated_kpis(raw_events: DataFrame, output: Output, lateness: tim
         *(F.sum(value).alias(name) for name, value in measures.items())
     )
     with large_state(raw_events.sparkSession):
-        return output.append(minutes.select(*window_bounds(), *measures))
+        return output.append(minutes.select(*window_bounds(), *measures), chained=True)
 
 
 def start_sliding_revenue(
@@ -110,7 +116,8 @@ def start_hourly_rollup(raw_events: DataFrame, output: Output, lateness: timedel
         F.min(F.struct(-F.col("events"), "minute.start"))["start"].alias("peak_minute"),
         F.max("events").alias("peak_events"),
     )
-    return output.append(hours.select(*window_bounds(), *totals, "active_minutes", "peak_minute", "peak_events"))
+    rows = hours.select(*window_bounds(), *totals, "active_minutes", "peak_minute", "peak_events")
+    return output.append(rows, chained=True)
 
 
 def start_spike_alerts(
@@ -140,8 +147,8 @@ def start_spike_alerts(
     )
     count, baseline = F.col("events"), Baseline(F.col("total"), F.col("squares"), baseline_minutes)
     alerts = minutes.where((count >= min_events) & baseline.is_exceeded_by(count, deviations))
-    window_start = F.col("window.start").alias("window_start")
-    return output.append(alerts.select(window_start, *by, "events", baseline.mean.alias("baseline_mean")))
+    window_start, mean = F.col("window.start").alias("window_start"), baseline.mean.alias("baseline_mean")
+    return output.append(alerts.select(window_start, *by, "events", mean), chained=True)
 
 
 def start_outage_alerts(

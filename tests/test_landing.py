@@ -1,9 +1,11 @@
 """Decoding of landing lines."""
 
+from shoptrail.operators.enrich import timed
+from shoptrail.operators.metrics import VIEW_FIELDS, kpis
 from shoptrail.schema import EVENT_FIELDS
 from shoptrail.sources.landing import decode_lines, read_events
 from tests.compare import values
-from tests.made_up import BROKEN_LINES
+from tests.made_up import BROKEN_LINES, as_line, event
 
 # Made up for the test: lines with every kind of damage, and the status and non-null fields that each should give.
 LINES = {
@@ -38,3 +40,10 @@ def test_a_folder_is_read_with_its_subfolders_but_without_hidden_files(spark, tm
     (tmp_path / "b.json").write_text('{"page": "b"}\n')
     (tmp_path / ".c.json.partial").write_text('{"page": "c"}\n')
     assert values(read_events(spark, str(tmp_path)), "page") == [("a",), ("b",), (None,)]
+
+
+def test_a_line_with_an_array_adds_no_event(spark, tmp_path):
+    line = as_line(event("10:00", "purchase"))
+    (tmp_path / "a.json").write_text(f"{line}\n[{line},{line}]\n[{line}]")
+    events = timed(read_events(spark, str(tmp_path), fields=VIEW_FIELDS))
+    assert values(kpis(events), "events", "revenue") == [(1, 10.0)]

@@ -1,7 +1,9 @@
 """The live three-view job and the command line, on real landing folders."""
 
+import json
 import logging
 import os
+import time
 from datetime import timedelta
 from pathlib import Path
 from threading import Timer
@@ -12,12 +14,16 @@ from pyspark.errors import StreamingQueryException
 from shoptrail.cli import STREAMS, build_parser, main
 from shoptrail.jobs.loads import landing_merge
 from shoptrail.jobs.reports import kpis_1m, page_counts_5m
+from shoptrail.sinks import batches
 from shoptrail.sinks.landing import export_landing
-from shoptrail.sources.landing import watch_events
+from shoptrail.sources.landing import read_events, watch_events, watch_lines
 from shoptrail.sources.tables import shop_events
+from shoptrail.storage import Folder
+from shoptrail.streaming.feed import start_ingest
 from shoptrail.streaming.live import read_live_metrics, run_live_metrics, start_live_metrics
 from shoptrail.streaming.output import Output, start_all, supervise
-from shoptrail.streaming.progress import ProgressLog
+from shoptrail.streaming.progress import FeedAlarm, ProgressLog
+from shoptrail.streaming.shoppers import read_session_state
 from tests.compare import assert_same_rows, values
 from tests.made_up import as_line, at, event, table, write_tables
 
@@ -54,13 +60,74 @@ def test_the_file_sink_drops_events_of_written_windows_and_the_console_keeps_the
     shop.land(*LATE_FILES)
     for sink in ("parquet", "console"):
         run_live_metrics(spark, *shop.folders, sink, cadence=None)
-    assert minutes(spark, shop, "parquet") == [(at("10:00"), 3)]
+    assert minutes(spark, shop, "parquet") == [(at("10:00"), 2)]
     assert minutes(spark, shop, "console") == [(at("10:00"), 4), (at("10:25"), 1), (at("10:30"), 1)]
     assert sorted(commit.parts[-4:-2] for commit in shop.checkpoint.rglob("commits/3")) == [
         (sink, view) for sink in ("console", "parquet") for view in ("conversion", "kpis", "top_pages")
     ]
 
 
+def test_on_a_backlog_every_event_of_a_closed_window_is_either_counted_or_filed_as_late(spark, shop, tmp_path):
+    shop.land(*LATE_FILES)
+    for job in ("kpis-by-device", "top-pages", "late-events"):
+        folders = [f"--output={tmp_path}/{job}", f"--checkpoint={shop.checkpoint}/{job}"]
+        main(["stream", job, f"--input={shop.input}", *folders, "--once"])
+    assert values(spark.read.parquet(f"{tmp_path}/kpis-by-device"), "events") == [(2,)]
+    assert values(spark.read.parquet(f"{tmp_path}/top-pages"), "page_views") == [(2,)]
+    assert values(spark.read.parquet(f"{tmp_path}/late-events"), "event_ts") == [(at("10:00:30"),), (at("10:00:40"),)]
+
+
+@pytest.mark.parametrize("job", ["ingest", "stream top-pages", "stream late-events", "stream kpis-by-device"])
+def test_an_old_output_refuses_a_new_checkpoint(spark, shop, tmp_path, job):
+    main([*job.split(), *shop.arguments, "--once"])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        main([*job.split(), *shop.arguments, f"--checkpoint={tmp_path}/new", "--once"])
+
+
+def test_a_feed_that_stops_altogether_raises_one_alert(spark, shop, tmp_path):
+    session, alerts = spark.newSession(), tmp_path / "alerts"
+    session.conf.set("spark.sql.streaming.noDataProgressEventInterval", "100ms")
+    shop.land(["10:00"])
+    events, output = watch_events(session, str(shop.input)), Output(*shop.folders[1:], cadence=timedelta(0))
+    query = STREAMS["outage-alerts"](events, output)
+    query.processAllAvailable()
+    session.streams.addListener(FeedAlarm(Folder(session, str(alerts)), timedelta(seconds=0.3)))
+    shop.land(["10:01"])
+    deadline = time.monotonic() + 120
+    while not list(alerts.glob("*.json")) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    time.sleep(1)
+    query.stop()
+    (alert,) = (json.loads(file.read_text()) for file in alerts.glob("*.json"))
+    assert alert["silent_since"] < alert["alerted_at"]
+
+
+def test_ingest_merges_old_batches_and_a_reading_stream_sees_no_event_twice(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+    table, copy = str(shop.output / "events"), Output(f"{tmp_path}/copy", f"{tmp_path}/copy-checkpoint", None)
+    for hour in (10, 11, 12):
+        shop.land([f"{hour}:00"], [f"{hour}:30"])
+        supervise([start_ingest(watch_lines(spark, str(shop.input), 1), Output(*shop.folders[1:], None), 1)])
+        supervise([copy.append(watch_events(spark, table, ingested=True))])
+    folders = sorted(folder.name for folder in Path(table).glob("event_date=*/*"))
+    assert folders == ["batch_id=-4", "batch_id=4", "batch_id=5"]
+    landed = values(read_events(spark, str(shop.input)), "event_id")
+    assert values(read_events(spark, table, ingested=True), "event_id") == landed
+    assert values(spark.read.parquet(copy.path), "event_id") == landed
+
+
+def test_session_state_writes_only_what_a_batch_changes_and_remembers_nothing(spark, shop, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 3)
+    history = [event("10:00", session_id=str(number)) for number in range(50)]
+    shop.land(history, history, [event("09:00", "purchase", session_id="7")], [event("11:00", session_id="7")])
+    query = STREAMS["session-state"](watch_events(spark, str(shop.input), 1), Output(*shop.folders[1:], None))
+    supervise([query])
+    assert not query.lastProgress.stateOperators
+    assert values(spark.read.parquet(str(shop.output)).groupBy("batch_id").count()) == [(-3, 50), (3, 1)]
+    sessions = read_session_state(spark, str(shop.output))
+    assert values(sessions.where("events > 2")) == [("7", at("09:00"), at("11:00"), 4, "purchase", 10.0)]
+
+
 def test_a_restart_keeps_open_windows_and_reads_no_file_twice(spark, shop):
     shop.land(["10:00", "10:30"])
     run_live_metrics(spark, *shop.folders, "parquet", cadence=None)
@@ -88,9 +155,9 @@ def test_a_lateness_closes_upserted_minutes_and_the_log_warns_of_the_drop(spark,
         supervise([STREAMS["kpi-upserts"](events, output, lateness=timedelta(minutes=10))])
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
     stored = values(spark.read.parquet(str(shop.output)), "window_start", "events")
-    assert stored == [(at("10:00"), 3), (at("10:25"), 1), (at("10:30"), 1)]
-    (warning,) = (record.getMessage() for record in caplog.records if record.levelno == logging.WARNING)
-    assert "batch=3 rows=2" in warning and warning.endswith("dropped_late=1")
+    assert stored == [(at("10:00"), 2), (at("10:25"), 1), (at("10:30"), 1)]
+    first, second = (record.getMessage() for record in caplog.records if record.levelno == logging.WARNING)
+    assert "batch=2 rows=1" in first and "batch=3 rows=2" in second and second.endswith("dropped_late=1")
 
 
 def test_stream_settings_reach_the_jobs_that_have_them(spark, shop):
@@ -198,7 +265,7 @@ def test_a_session_keeps_one_row_when_an_older_file_turns_up(spark, shop):
         shop.land(["10:00"])
         os.utime(shop.input / f"{number}.json", (0, at("12:00", day).timestamp()))
         main(["stream", "session-state", *shop.arguments, "--once"])
-    assert values(spark.read.parquet(str(shop.output)), "session_id", "events") == [("s", 2)]
+    assert values(read_session_state(spark, str(shop.output)), "session_id", "events") == [("s", 2)]
 
 
 def test_the_monitor_counts_by_the_time_at_which_files_landed(spark, shop, awkward_dir):
@@ -213,7 +280,7 @@ def test_a_day_exported_by_many_tasks_replays_file_by_file_with_nothing_late(spa
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     hours = [at(f"{hour:02}:00") for hour in range(24)]
     export_landing(session.createDataFrame(table("shop_events", map(event, hours))).repartition(4), str(shop.input))
-    assert len(list(shop.input.glob("*.json"))) == 4
+    assert len(list(shop.input.glob("*/*.json"))) == 4
     run_live_metrics(session, *shop.folders, "parquet", cadence=None)
     assert minutes(session, shop, "parquet") == [(hour, 1) for hour in hours[:-1]]
 

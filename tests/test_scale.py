@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.jobs.catalog import JOBS
 from shoptrail.operators.enrich import timed
-from shoptrail.operators.metrics import page_counts
+from shoptrail.operators.metrics import VIEW_FIELDS, page_counts
 from shoptrail.plans import ordered
 from shoptrail.sources.landing import read_events
 from shoptrail.sources.tables import shop_events
@@ -135,10 +135,11 @@ def test_views_scan_once_shuffle_little_and_run_no_python(spark, awkward_dir, na
 
 
 def test_time_is_parsed_once_and_only_needed_fields_are_read(spark, awkward_dir, tmp_path):
-    for source in (shop_events(spark, awkward_dir), read_events(spark, str(tmp_path))):
-        text = plan(page_counts(timed(source)))
-        assert len(re.findall(r"substring\(event_time", text)) == 1
-        assert "ReadSchema: struct<event_time:string,page:string>" in text
+    stored = plan(page_counts(timed(shop_events(spark, awkward_dir))))
+    landed = plan(page_counts(timed(read_events(spark, str(tmp_path), fields=VIEW_FIELDS))))
+    assert stored.count("substring(event_time") == landed.count("substring(event_time") == 1
+    assert "ReadSchema: struct<event_time:string,page:string>" in stored
+    assert landed.count("StructField(page,") == 1 and "country" not in landed
 
 
 def test_type_filters_reach_the_scan_and_rankings_are_cut_before_the_shuffle(spark, awkward_dir):

@@ -63,6 +63,7 @@ def test_a_crash_between_two_renames_loses_no_row(open_table, rows, monkeypatch)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
         patch.setattr(Folder, "move", crash)
         table.upsert(rows(("mon", "b", 2)), ["key"])
+    assert values(open_table().read()) == [("mon", "a", 1), ("mon", "b", 2)]
     open_table().upsert(rows(("mon", "b", 2)), ["key"])
     assert values(open_table().read()) == [("mon", "a", 1), ("mon", "b", 2)]
 
@@ -121,12 +122,16 @@ def test_clean_and_quarantined_rows_make_up_the_input(spark, awkward_dir, tmp_pa
     assert_same_rows(clean.union(refused.drop("reasons")), history)
 
 
-def test_landing_files_are_whole_uniquely_named_and_in_time_order(spark, raw, tmp_path):
-    history = raw(*(event(at("10:00", day=day)) for day in (2, 0, 1)), event("10:00", event_time=None))
-    export_landing(history, str(tmp_path))
-    files = sorted(tmp_path.glob("[!.]*"), key=lambda file: file.stat().st_mtime_ns)
-    assert [file.name.partition("_")[0] for file in files] == ["2024-03-09", "2024-03-10", "2024-03-11", "undated"]
-    assert all(tuple(json.loads(file.read_text())) == EVENT_FIELDS for file in files)
+def test_landing_files_are_whole_bounded_uniquely_named_and_in_time_order(spark, raw, tmp_path):
+    times = [at(clock, day) for day in (2, 0, 1) for clock in ("11:00", "10:00")]
+    history = raw(*map(event, times), event("10:00", event_time=None))
+    export_landing(history, str(tmp_path), events_per_file=1)
+    files = sorted(data_files(tmp_path), key=lambda file: file.stat().st_mtime_ns)
+    lines = [json.loads(file.read_text()) for file in files]
+    assert [line["event_time"] for line in lines] == [*(time.isoformat() for time in sorted(times)), None]
+    days = [file.parent.name.partition("_")[0] for file in files]
+    assert days == [*(str(time.date()) for time in sorted(times)), "undated"]
+    assert all(tuple(line) == EVENT_FIELDS for line in lines)
     export_landing(history, str(tmp_path))
     assert len(list(tmp_path.glob("[!.]*"))) == 8
-    assert read_export(spark, str(tmp_path)).count() == 8
+    assert read_export(spark, str(tmp_path)).count() == 14
