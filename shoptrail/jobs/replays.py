@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.commerce import count_type, is_type, sum_or_zero
+from shoptrail.functions.commerce import count_type, sum_or_zero
 from shoptrail.functions.times import parse_instant
 from shoptrail.operators.enrich import SOURCE_FIELDS, enrich
 from shoptrail.operators.intake import STORED
 from shoptrail.operators.metrics import stack_views
-from shoptrail.plans.groups import hot_keys
-from shoptrail.schema import CART_ADD, EVENT_FIELDS, PURCHASE
+from shoptrail.schema import EVENT_FIELDS, PURCHASE
 from shoptrail.sinks.formats import write_options
 from shoptrail.sources.landing import decode_lines
 from shoptrail.sources.tables import event_vocabulary, landing_lines, shop_events
@@ -161,8 +160,7 @@ def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cart_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart adds matched live with the session's purchases of the product in the next half hour."""
     deliveries = _in_parts(spark, data_dir, _in_time_order, "event_id", "session_id", "product_id")
-    busiest = hot_keys(deliveries.where(is_type(CART_ADD, PURCHASE)), ["session_id", "product_id"])
-    output = _replay(deliveries, partial(shoppers.start_cart_purchase_pairs, hot_keys=busiest))
+    output = _replay(deliveries, shoppers.start_cart_purchase_pairs, single_step=True)
     pair = "cart_event_id string, purchase_event_id string, cart_ts timestamp, purchase_ts timestamp"
     return _read(spark, output, f"session_id string, product_id string, {pair}")
 

@@ -9,14 +9,14 @@ from shoptrail.functions.commerce import is_type
 from shoptrail.models.holdout import HOLDOUT_DAYS, holdout_start
 from shoptrail.operators.enrich import having
 from shoptrail.plans.folds import total
-from shoptrail.plans.groups import salt, top_per_group, with_group_totals
+from shoptrail.plans.groups import salt, top_per_group, with_group_totals, with_lookup
 from shoptrail.plans.ordered import time_slice, with_next, with_running
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART_ADD, PRODUCT_VIEW, PURCHASE
 
 # Added to a product's number of links, so that one chance link of a rarely seen product counts for little.
 SMOOTHING = 10
-_FIRST_TIER = 16
+_PAGE_LENGTH = 16
 _TIE_GROUPS = 32
 
 
@@ -27,7 +27,8 @@ def recommend_products(events: DataFrame, count: int = 10, holdout_days: int = H
     share of the links of any product that the user knows; unlinked products follow by their number of users.
 
     The ranking is exact without scoring every product for every user: someone who knows n products can only be
-    recommended one of the first ``count + n`` entries of a ranked list, so lists are read no further.
+    recommended one of the first ``count + n`` entries of a ranked list, so lists are read no further. The lists of
+    linked products are read past their first page only where the second could still change a user's best ones.
     """
     encounters = materialize(
         having(events, "user_id", "product_id")
@@ -39,16 +40,28 @@ def recommend_products(events: DataFrame, count: int = 10, holdout_days: int = H
     depths = materialize(known.groupBy("user_id").agg((F.count("*") + count).alias("depth")))
     anchors = known.join(depths, "user_id").select("user_id", "depth", F.col("product_id").alias("anchor"))
     popular = known.groupBy("product_id").agg(F.count("*").alias("weight")).withColumn("score", -1 / F.col("weight"))
-    candidates = (
-        _read_lists(anchors, _related_products(known), ["anchor"])
-        .unionByName(_read_lists(depths, popular, []))
-        .unionByName(known.select("user_id", "product_id", F.lit(True).alias("is_known")), allowMissingColumns=True)
+    related = _in_pages(_related_products(known), ["anchor"])
+    opened = materialize(_look_up(anchors, _first_pages(related), ["anchor"]))
+    fallback = _look_up(depths.withColumn("page", _pages_from(0, _page_of("depth"))), _in_pages(popular, []), ["page"])
+    leading = materialize(_best(_entries(opened).union(_entries(fallback)), known, count))
+
+    bars = leading.where(F.col("rank_no") == count).select("user_id", F.col("score").alias("bar"))
+    unsettled = having(opened, "next_score").join(bars, "user_id", "left").where("bar IS NULL OR next_score >= bar")
+    wanted = unsettled.select("user_id", "anchor", _pages_from(1, F.least(_page_of("depth"), "last_page")))
+    deeper = _entries(_look_up(wanted, related, ["anchor", "page"]))
+    return _best(leading.drop("rank_no").union(deeper), known, count).select("user_id", "rank_no", "product_id")
+
+
+def _best(candidates: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    marked = known.select("user_id", "product_id", F.lit(True).alias("is_known"))
+    unknown = (
+        candidates.unionByName(marked, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"), F.max("is_known").alias("is_known"))
         .where(F.isnull("is_known"))
+        .drop("is_known")
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), _tie_group(), F.asc("product_id")], count)
-    return best.select("user_id", "rank_no", "product_id")
+    return top_per_group(unknown, ["user_id"], [F.desc("score"), _tie_group(), F.asc("product_id")], count)
 
 
 def _related_products(known: DataFrame) -> DataFrame:
@@ -66,24 +79,40 @@ def _related_products(known: DataFrame) -> DataFrame:
     return materialize(weighed.withColumn("score", F.col("weight") / (F.col("all_links") + SMOOTHING)))
 
 
-def _read_lists(readers: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each reader the ``depth`` heaviest products of the list with its keys.
-
-    Lists are joined in tiers of doubling length, so the join itself touches at most twice the entries needed.
-    """
+def _in_pages(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each list's ``entries``, heaviest first, with one row per ``page``."""
     band = [-F.col("weight"), _tie_group()]
     ranked = with_running(lists, keys, F.struct(*band, "product_id"), F.struct(*band), place=total(F.lit(1)))
-    tiered = materialize(ranked.select(*keys, "product_id", "score", "place", _tier("place").alias("tier")))
-    return (
-        readers.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier("depth"))))
-        .join(tiered, [*keys, "tier"])
-        .where(F.col("place") <= F.col("depth"))
-        .select("user_id", "product_id", "score")
+    pages = ranked.groupBy(*keys, _page_of("place").alias("page")).agg(
+        F.collect_list(F.struct("product_id", "score")).alias("entries")
+    )
+    return materialize(pages)
+
+
+def _first_pages(pages: DataFrame) -> DataFrame:
+    """Each anchor's first ``entries``, the ``next_score`` after them and its ``last_page``."""
+    return pages.groupBy("anchor").agg(
+        F.min_by("entries", "page").alias("entries"),
+        F.max(F.when(F.col("page") == 1, F.array_max("entries.score"))).alias("next_score"),
+        F.max("page").alias("last_page"),
     )
 
 
-def _tier(place: str) -> Column:
-    return F.ceil(F.log2(F.ceil(F.col(place) / _FIRST_TIER)))
+def _look_up(readers: DataFrame, pages: DataFrame, keys: list[str]) -> DataFrame:
+    """Pages have a fixed length, so those that many users read can be broadcast and their readers stay spread out."""
+    return with_lookup(readers, readers.groupBy(*keys).count().join(pages, keys, "left"), keys, demand="count")
+
+
+def _entries(readers: DataFrame) -> DataFrame:
+    return readers.select("user_id", F.inline("entries"))
+
+
+def _page_of(place: str) -> Column:
+    return F.floor((F.col(place) - 1) / _PAGE_LENGTH)
+
+
+def _pages_from(first: int, last: Column) -> Column:
+    return F.explode(F.when(last >= first, F.sequence(F.lit(first), last))).alias("page")
 
 
 def _tie_group() -> Column:

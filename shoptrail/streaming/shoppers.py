@@ -1,6 +1,5 @@
 """Live jobs that keep state for each session or user. Each takes a stream of raw events and starts a query."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.columns import any_of, latest_first, nulls_last
+from shoptrail.functions.columns import latest_first, nulls_last
 from shoptrail.functions.commerce import count_type, is_type, sum_or_zero, time_of
 from shoptrail.functions.times import MICROSECOND, MINUTE, floor_to, interval, shift
 from shoptrail.operators.enrich import having, timed
@@ -104,25 +103,23 @@ def start_cart_purchase_pairs(
     output: Output,
     patience: timedelta = CART_PATIENCE,
     lateness: timedelta = LATENESS,
-    hot_keys: Sequence[tuple[str, str]] = (),
+    grid_side: int = GRID_SIDE,
 ) -> StreamingQuery:
     """Append each cart add with each purchase of the product that follows in the session within ``patience``.
 
     The join also matches on a period of that length, with an add standing in its own period and the next, so a row
-    is compared only with rows close enough to match. Each session and product in ``hot_keys`` is also spread over a
-    grid of tasks: an add goes to one row of it and a purchase to one column, so each pair meets exactly once. The
-    list must stay the same when the job is resumed.
+    is compared only with rows close enough to match. A stream cannot know which session and product will get busy, so
+    each is spread over a grid of tasks: an add goes to one row of it and a purchase to one column, and each pair meets
+    exactly once. That keeps every row ``grid_side`` times, which must stay the same when the job is resumed.
     """
     keys = ["session_id", "product_id"]
     events = _keyed_by(raw_events, keys, lateness)
     period = floor_to("event_ts", patience)
-    is_hot = any_of((F.col("session_id") == session) & (F.col("product_id") == item) for session, item in hot_keys)
-    side = F.when(is_hot, GRID_SIDE).otherwise(1)
     grid = ["grid_row", "grid_column"]
 
     def spread(event_type: str, picked: str, covered: str) -> DataFrame:
-        rows = events.where(is_type(event_type)).withColumn(picked, (scatter("event_id") % side).cast("int"))
-        return rows.withColumn(covered, F.explode(F.sequence(F.lit(0), side - 1)))
+        rows = events.where(is_type(event_type)).withColumn(picked, (scatter("event_id") % grid_side).cast("int"))
+        return rows.withColumn(covered, F.explode(F.lit(list(range(grid_side)))))
 
     adds = spread(CART_ADD, *grid).select(
         *keys,
