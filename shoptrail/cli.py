@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 
 from shoptrail.functions.times import utc_date
 from shoptrail.jobs.catalog import JOBS
-from shoptrail.operators.enrich import timed
+from shoptrail.operators.enrich import timed, timed_on
 from shoptrail.operators.lateness import without_future_events
 from shoptrail.operators.metrics import LATENESS, VIEW_FIELDS, metric_views
 from shoptrail.operators.traffic import OUTAGE
@@ -22,7 +22,7 @@ from shoptrail.sinks.event_tables import EventStore, quarantine
 from shoptrail.sinks.landing import export_landing
 from shoptrail.sinks.metric_tables import backfill, publish_dashboard, rebuild_kpi_table, refresh_kpi_table
 from shoptrail.sources.landing import read_events, watch_events, watch_lines
-from shoptrail.sources.tables import event_vocabulary, landing_lines, shop_events
+from shoptrail.sources.tables import dated_shop_events, event_vocabulary, landing_lines, shop_events
 from shoptrail.storage import Folder
 from shoptrail.streaming import feed, shoppers, windows
 from shoptrail.streaming.live import CONSOLE_ROWS, FILES_PER_BATCH, SINKS, read_live_metrics, run_live_metrics
@@ -192,18 +192,17 @@ def _quarantine(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Build a table of exact per-minute KPIs, or correct the minutes that new arrivals touch."""
-    events = timed(shop_events(spark, options.data))
+    stored = dated_shop_events(spark, options.data)
     if options.since:
-        refresh_kpi_table(events, events.where(F.col("landed_at") >= options.since), options.output)
+        refresh_kpi_table(stored, timed(stored.where(F.col("landed_at") >= options.since)), options.output)
     else:
-        rebuild_kpi_table(events, options.output)
+        rebuild_kpi_table(timed(stored), options.output)
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Publish the three views of the stored events as Parquet, CSV and JSON."""
-    events = timed(shop_events(spark, options.data))
-    if options.date:
-        events = events.where(F.col("event_date") == options.date.isoformat())
+    stored = dated_shop_events(spark, options.data)
+    events = timed_on(stored, [options.date.isoformat()]) if options.date else timed(stored)
     publish_dashboard(metric_views(events, exact=True), options.output)
 
 

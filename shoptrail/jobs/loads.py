@@ -1,5 +1,6 @@
 """Batch jobs that write tables or files, and return what they read back from them."""
 
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from shoptrail.sinks.event_tables import EventStore, quarantine
 from shoptrail.sinks.landing import export_landing, read_export
 from shoptrail.sinks.metric_tables import backfill, publish_dashboard, rebuild_kpi_table, refresh_kpi_table
 from shoptrail.sources.landing import read_events
-from shoptrail.sources.tables import event_vocabulary, landing_lines, shop_events
+from shoptrail.sources.tables import dated_shop_events, event_vocabulary, landing_lines, shop_events
 
 
 def landing_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +59,13 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpis_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the KPIs of all earlier arrivals, then bring them up to date with the newest day's."""
-    stored = shop_events(spark, data_dir)
-    newest_day = stored.agg(F.unix_micros(floor_to(F.max("landed_at"), DAY))).first()[0]
-    is_new = F.col("landed_at") >= F.timestamp_micros(F.lit(newest_day).cast("long"))
-    events, path = timed(stored), new_folder(spark, "kpis")
-    rebuild_kpi_table(events.where(~is_new), path)
-    return refresh_kpi_table(events, events.where(is_new), path).read().drop("event_date")
+    stored, path = dated_shop_events(spark, data_dir), new_folder(spark, "kpis")
+    is_new = F.col("landed_at") >= _newest_day(stored)
+    rebuild_kpi_table(timed(stored.where(~is_new)), path)
+    return refresh_kpi_table(stored, timed(stored.where(is_new)), path).read().drop("event_date")
+
+
+def _newest_day(raw_events: DataFrame) -> datetime:
+    """The start of the last UTC day on which events landed, or the epoch if there are none."""
+    seconds = raw_events.agg(F.unix_seconds(floor_to(F.max("landed_at"), DAY))).first()[0]
+    return datetime.fromtimestamp(seconds or 0, UTC)

@@ -15,7 +15,7 @@ from shoptrail.models.holdout import HOLDOUT_DAYS, holdout_start
 from shoptrail.operators.enrich import having
 from shoptrail.operators.sessions import extent
 from shoptrail.plans.groups import with_lookup
-from shoptrail.plans.scratch import materialize, new_folder
+from shoptrail.plans.scratch import materialize, new_folder, temporary_folder
 from shoptrail.schema import CART_ADD, CHECKOUT, PAGE_VIEW, PRODUCT_VIEW, PURCHASE, SEARCH, SESSION_START
 
 OPENING = 30 * SECOND
@@ -32,7 +32,9 @@ def purchase_propensity(events: DataFrame, opening: timedelta = OPENING, holdout
     A logistic regression learns from events before those days only, and sees nothing of a session but its opening.
     Sessions that purchase within their opening leave nothing to predict and are skipped.
     """
-    sessions = materialize(_opening_features(having(events, "session_id"), opening))
+    with temporary_folder(events.sparkSession, "openings") as folder:
+        parsed = having(events, "session_id").select("session_id", "event_ts", "event_type", *_ENTRY_FIELDS)
+        sessions = materialize(_opening_features(materialize(parsed, folder), opening))
     cut = holdout_start(sessions, "last_ts", holdout_days)
     opening_end = shift("first_ts", opening)
     openings = sessions.where(F.isnull("purchase_ts") | (F.col("purchase_ts") > opening_end))

@@ -103,7 +103,7 @@ def funnel(events: DataFrame) -> DataFrame:
     A step may share its time with the one before. The funnel is closed from both ends, which needs no sorting: it is
     complete if the first add after the first view comes no later than the last checkout before the last purchase.
     """
-    sliced = session_timelines(events).rows
+    sliced = session_timelines(events, "event_type").rows
     ends = {
         "first_ts": least("event_ts"),
         "first_view": least(time_of(PRODUCT_VIEW)),

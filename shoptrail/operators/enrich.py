@@ -1,5 +1,7 @@
 """The columns that every report derives from an event."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def timed(raw_events: DataFrame) -> DataFrame:
     return having(enrich(raw_events), "event_ts")
 
 
+def timed_on(raw_events: DataFrame, days: Sequence[str]) -> DataFrame:
+    """The :func:`timed` events of these UTC days. Where they are stored by ``event_date``, no other day is read."""
+    is_wanted = F.col("event_date").cast("string").isin(*days)
+    return timed(raw_events.where(is_wanted) if "event_date" in raw_events.columns else raw_events).where(is_wanted)
+
+
 def having(rows: DataFrame, *names: str) -> DataFrame:
     """The rows in which none of these columns is null. Unlike ``dropna``, the test reaches the file scan."""
     for name in names:

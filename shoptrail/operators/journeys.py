@@ -22,7 +22,7 @@ _ORDER = ("event_ts", "page")
 def page_transitions(events: DataFrame) -> DataFrame:
     """How often each page leads to each other one, and how long that takes. A null ``to_page`` is leaving the shop."""
     pairs = materialize(
-        _moves(_stops(session_timelines(events)))
+        _moves(_stops(session_timelines(events, "page")))
         .groupBy(F.col("page").alias("from_page"), "to_page")
         .agg(F.sum("moves").alias("moves"), F.sum("seconds").alias("seconds"))
     )
@@ -73,7 +73,7 @@ def _stops(sessions: Timelines) -> DataFrame:
 
 def _before_first_purchase(events: DataFrame) -> DataFrame:
     """The stops strictly before their session's first purchase, or all if it has none, and whether it ``purchased``."""
-    sessions = session_timelines(events)
+    sessions = session_timelines(events, "page", "event_type")
     purchases = group_totals(sessions.rows, ["session_id"], "slice", purchase_ts=least(time_of(PURCHASE)))
     return (
         _stops(sessions)

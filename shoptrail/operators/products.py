@@ -90,7 +90,8 @@ def heavy_products(events: DataFrame, share: float = 0.01) -> DataFrame:
 def browse_rank(events: DataFrame, damping: float = 0.85, iterations: int = 15) -> DataFrame:
     """PageRank of the viewed products, where viewing one product right after another in a session is a link."""
     order = ["event_ts", "product_id"]
-    viewed = session_timelines(having(events, "product_id").where(is_type(PRODUCT_VIEW))).weighted(*order)
+    product_views = having(events, "product_id").where(is_type(PRODUCT_VIEW))
+    viewed = session_timelines(product_views, "product_id").weighted(*order)
     hops = materialize(
         with_next(viewed, ["session_id"], order, F.col("slice"))
         .groupBy(F.col("product_id").alias("source"), F.col("next.product_id").alias("target"))

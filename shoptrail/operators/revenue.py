@@ -89,7 +89,9 @@ def cart_to_purchase_lag(events: DataFrame) -> DataFrame:
     """
     keys = ["user_id", "product_id"]
     cart_add = F.when(is_type(CART_ADD), F.struct(*latest_first("event_ts"), *nulls_last("price")))
-    trade = having(events, *keys).where(is_type(CART_ADD, PURCHASE))
+    needed = [*keys, "event_ts", "event_type", "event_id", "price"]
+    events = materialize(events.where(is_type(CART_ADD, PURCHASE)).select(*needed))
+    trade = having(events, *keys)
     moments = trade.groupBy(*keys, "event_ts").agg(
         F.min(cart_add).alias("added"), count_type(PURCHASE).alias("purchases")
     )

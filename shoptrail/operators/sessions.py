@@ -15,6 +15,7 @@ from shoptrail.operators.enrich import having
 from shoptrail.operators.metrics import CONVERSION_WINDOW
 from shoptrail.plans.groups import with_lookup
 from shoptrail.plans.ordered import Timelines
+from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART_ADD, PURCHASE, SESSION_START
 
 VISIT_GAP = 30 * MINUTE
@@ -25,9 +26,9 @@ def extent() -> list[Column]:
     return [F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count("*").alias("events")]
 
 
-def session_timelines(events: DataFrame) -> Timelines:
-    """The events that have a session, in slices of time that are small enough for one task."""
-    return Timelines(having(events, "session_id"), ["session_id"])
+def session_timelines(events: DataFrame, *columns: str) -> Timelines:
+    """These columns of the events that have a session, in slices of time that are small enough for one task."""
+    return Timelines(having(events, "session_id"), ["session_id"], columns)
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -107,9 +108,9 @@ def with_visits(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Add ``visit_no`` and ``visit_start`` to the events that have a user. A pause longer than ``gap`` ends a visit.
 
     No such pause fits into a period as long as the gap. So visits are found among one summary row per user and
-    period, and the events themselves are never sorted by user.
+    period, and the events themselves are never sorted by user. They are read once and stored with all their columns.
     """
-    placed = having(events, "user_id").withColumn("period", floor_to("event_ts", gap))
+    placed = materialize(having(events, "user_id")).withColumn("period", floor_to("event_ts", gap))
     in_order = Window.partitionBy("user_id").orderBy("period")
     continues = F.col("first_ts") <= shift(F.lag("last_ts").over(in_order), gap)
     visits = (

@@ -39,9 +39,13 @@ def time_slice(rows: DataFrame, keys: Sequence[str], instant: Column | str = "ev
 
 
 class Timelines:
-    """The events of each key, as ``rows`` that carry their :func:`time_slice` in a column ``slice``."""
+    """The events of each key, as ``rows`` that carry their :func:`time_slice` in a column ``slice``.
 
-    def __init__(self, events: DataFrame, keys: Sequence[str]) -> None:
+    The events are read and parsed once, into a table of only the keys, the time and the further ``columns``.
+    """
+
+    def __init__(self, events: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> None:
+        events = materialize(events.select(*keys, "event_ts", *columns))
         *too_coarse, slice_of = _finer_and_finer(events, keys, "event_ts")
         self.rows = events.withColumn("slice", slice_of)
         self._slice_keys = [*keys, "slice"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shoptrail.operators.enrich import enrich
 from shoptrail.operators.intake import unseen_events
 from shoptrail.operators.quality import split_by_fitness
 from shoptrail.schema import STORED_EVENT_SCHEMA
@@ -15,16 +16,18 @@ from shoptrail.sinks.table import PartitionedTable
 
 
 class EventStore:
-    """An event history that only grows. Each load is a partition of its own, which appears in a single rename."""
+    """An event history that only grows. Each load is a folder, by ``event_date``, that appears in a single rename."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = StructType([*STORED_EVENT_SCHEMA, StructField("load_id", StringType())])
-        self._table = PartitionedTable(spark, path, schema, ["load_id"])
+        folders = ["load_id", "event_date"]
+        schema = StructType([*STORED_EVENT_SCHEMA, *(StructField(name, StringType()) for name in folders)])
+        self._table = PartitionedTable(spark, path, schema, folders)
 
     def append(self, raw_events: DataFrame) -> str:
         """Store the events as they are and return the id of this load."""
         load_id = f"load-{uuid4().hex}"
-        self._table.add_partitions(raw_events.withColumn("load_id", F.lit(load_id)))
+        dated = enrich(raw_events).hint("rebalance", "event_date")
+        self._table.add_partitions(dated.withColumn("load_id", F.lit(load_id)))
         return load_id
 
     def seed(self, raw_events: DataFrame) -> None:
@@ -39,7 +42,7 @@ class EventStore:
     def read(self, *load_ids: str) -> DataFrame:
         """The events of these loads, or of all if none is named."""
         rows = self._table.read()
-        return (rows.where(F.col("load_id").isin(*load_ids)) if load_ids else rows).drop("load_id")
+        return (rows.where(F.col("load_id").isin(*load_ids)) if load_ids else rows).drop("load_id", "event_date")
 
 
 def quarantine(raw_events: DataFrame, vocabulary: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import floor_to, utc_date_text
-from shoptrail.operators.enrich import timed
+from shoptrail.operators.enrich import timed, timed_on
 from shoptrail.operators.metrics import KPI_WINDOW, VIEW_INPUTS, kpis, metric_views
 from shoptrail.plans.scratch import materialize, temporary_folder
 from shoptrail.session import run_together
@@ -71,18 +71,17 @@ def rebuild_kpi_table(events: DataFrame, path: str) -> PartitionedTable:
     return table
 
 
-def refresh_kpi_table(events: DataFrame, arrivals: DataFrame, path: str) -> PartitionedTable:
-    """Recompute only the minutes that the ``arrivals`` touch, from ``events``, which must include them.
+def refresh_kpi_table(raw_events: DataFrame, arrivals: DataFrame, path: str) -> PartitionedTable:
+    """Recompute only the minutes that the ``arrivals`` touch, from ``raw_events``, which must include them.
 
     A minute is ``inserted`` if it has nothing but arrivals, else ``updated``. As that depends on the events and not
-    on the table, repeating a refresh changes nothing. Of events stored by date, only the days concerned are read.
+    on the table, repeating a refresh changes nothing. Of events stored by ``event_date``, only those days are read.
     """
     minute = floor_to("event_ts", KPI_WINDOW)
-    with temporary_folder(events.sparkSession, "refresh") as folder:
+    with temporary_folder(raw_events.sparkSession, "refresh") as folder:
         touched = materialize(arrivals.groupBy(minute.alias("window_start")).count(), folder)
         days = [row.event_date for row in dated(touched).select("event_date").distinct().collect()]
-        on_those_days = events.where(F.col("event_date").isin(days))
-        affected = on_those_days.join(touched, minute == touched["window_start"], "left_semi")
+        affected = timed_on(raw_events, days).join(touched, minute == touched["window_start"], "left_semi")
         action = F.when(F.col("count") == F.col("events"), "inserted").otherwise("updated")
         rows = kpis(affected, exact=True).join(touched, "window_start").withColumn("merge_action", action).drop("count")
         table = daily_table(rows, path)

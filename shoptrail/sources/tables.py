@@ -12,6 +12,11 @@ VOCABULARY_SCHEMA = "field_name string, field_value string, needs_product boolea
 
 def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event history as delivered, uncleaned, with the time at which each row landed."""
+    return dated_shop_events(spark, data_dir).select(*STORED_EVENT_SCHEMA.names)
+
+
+def dated_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`shop_events` with the columns by which the table is partitioned, such as ``event_date``, if it is."""
     return _read(spark, data_dir, "shop_events", STORED_EVENT_SCHEMA)
 
 

@@ -317,7 +317,7 @@ def test_a_repeated_merge_seeds_the_store_and_adds_new_events_only_once(spark, t
     for _ in range(2):
         main(["merge", f"--data={awkward_dir}", f"--output={tmp_path}"])
     expected = shop_events(spark, awkward_dir).union(landing_merge(spark, awkward_dir))
-    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("load_id"), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("load_id", "event_date"), expected)
 
 
 def test_the_kpi_table_is_built_and_then_refreshed_and_faulty_events_are_set_apart(spark, tmp_path):

@@ -11,12 +11,21 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoptrail.cli import main
 from shoptrail.jobs.catalog import JOBS
-from shoptrail.operators.enrich import timed
+from shoptrail.models.propensity import purchase_propensity
+from shoptrail.models.recommendations import recommend_products
+from shoptrail.operators import conversion, journeys, revenue, sessions
+from shoptrail.operators.enrich import timed, timed_on
 from shoptrail.operators.metrics import VIEW_FIELDS, page_counts
 from shoptrail.plans import ordered
-from shoptrail.sources.landing import read_events
-from shoptrail.sources.tables import shop_events
+from shoptrail.sinks.event_tables import EventStore
+from shoptrail.sinks.metric_tables import refresh_kpi_table
+from shoptrail.sources.landing import read_events, watch_events
+from shoptrail.sources.tables import dated_shop_events, shop_events
+from shoptrail.streaming.output import Output, supervise
+from shoptrail.streaming.shoppers import start_cart_purchase_pairs
+from tests.made_up import as_line, at, event
 
 KEYED_JOBS = [
     "kpis_1m",
@@ -35,6 +44,15 @@ KEYED_JOBS = [
     "landing_export",
     "purchase_propensity",
 ]
+READING_ONCE = [
+    revenue.cart_to_purchase_lag,
+    conversion.funnel,
+    journeys.page_transitions,
+    journeys.top_paths_to_purchase,
+    journeys.page_purchase_chance,
+    sessions.with_visits,
+    purchase_propensity,
+]
 HOT_IDS = "'hot' AS event_id, 'hot' AS user_id, 'hot' AS session_id"
 ONE_SECOND = "printf('2024-02-28T12:00:00.%06dZ', hash(event_id) % 1000000) AS event_time"
 # A third of the rows get the same ids, also move into a single second, or become copies of one purchase.
@@ -79,16 +97,14 @@ def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def largest_task_share(spark, action) -> float:
-    """Run the action, and find the largest share that one task reads of any sizeable shuffle."""
-    for key, value in AS_IF_LARGE.items():
-        spark.conf.set(key, value)
+def tasks_by_stage(spark, action) -> dict[int, list[dict]]:
+    """Run the action and all rows of its result, and return what the event log says of each task."""
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
     start, tag = log.stat().st_size, uuid4().hex
     spark.sparkContext.setLocalProperty("measured", tag)
     action().write.format("noop").mode("append").save()
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
-    stages, reads = set(), defaultdict(list)
+    stages, tasks = set(), defaultdict(list)
     with log.open("rb") as lines:
         lines.seek(start)
         for line in (line for line in lines if line.endswith(b"}\n")):
@@ -97,8 +113,25 @@ def largest_task_share(spark, action) -> float:
             elif line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
                 task = json.loads(line)
                 if task["Stage ID"] in stages:
-                    reads[task["Stage ID"]].append(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
-    return max(max(rows) / sum(rows) for rows in reads.values() if sum(rows) >= 5000)
+                    tasks[task["Stage ID"]].append(task["Task Metrics"])
+    return tasks
+
+
+def rows_shuffled_in(task: dict) -> int:
+    return task["Shuffle Read Metrics"]["Total Records Read"]
+
+
+def rows_made_from_a_shuffle(task: dict) -> int:
+    made = task["Shuffle Write Metrics"]["Shuffle Records Written"] + task["Output Metrics"]["Records Written"]
+    return made if rows_shuffled_in(task) else 0
+
+
+def largest_task_share(spark, action, measure=rows_shuffled_in) -> float:
+    """Run the action, and find the largest share that one task has of the rows of any sizeable stage."""
+    for key, value in AS_IF_LARGE.items():
+        spark.conf.set(key, value)
+    stages = (list(map(measure, tasks)) for tasks in tasks_by_stage(spark, action).values())
+    return max(max(rows) / sum(rows) for rows in stages if sum(rows) >= 5000)
 
 
 @pytest.mark.parametrize("skew", SKEWS)
@@ -110,6 +143,59 @@ def test_no_task_gets_the_hot_third(name, skew, side_by_side, skewed):
     assert side_by_side(check) < 0.2
 
 
+def test_no_task_makes_a_fifth_of_the_candidates_when_all_users_know_one_product(spark):
+    session = spark.newSession()
+    user = F.col("id") % 20_000
+    views = session.range(40_000, numPartitions=8).select(
+        user.cast("string").alias("user_id"),
+        F.when(F.col("id") == user, "leader").otherwise((user % 300).cast("string")).alias("product_id"),
+        F.lit("product_view").alias("event_type"),
+        F.timestamp_seconds("id").alias("event_ts"),
+    )
+    assert largest_task_share(session, lambda: recommend_products(views, 10, 0), rows_made_from_a_shuffle) < 0.2
+
+
+def test_no_task_makes_a_fifth_of_the_pairs_of_one_busy_cart(spark, tmp_path):
+    session = spark.newSession()
+    lines = (as_line(event("10:00", step, event_id=str(n))) for n in range(200) for step in ("cart_add", "purchase"))
+    (tmp_path / "input").mkdir()
+    (tmp_path / "input" / "a.json").write_text("\n".join(lines))
+
+    def pairs():
+        output = Output(f"{tmp_path}/pairs", f"{tmp_path}/checkpoint", None)
+        supervise([start_cart_purchase_pairs(watch_events(session, f"{tmp_path}/input"), output)])
+        return session.read.parquet(output.path)
+
+    assert largest_task_share(session, pairs, rows_made_from_a_shuffle) < 0.2
+    assert session.read.parquet(f"{tmp_path}/pairs").count() == 200 * 200
+
+
+@pytest.mark.parametrize("operator", READING_ONCE, ids=lambda operator: operator.__name__)
+def test_each_event_is_read_and_parsed_once(operator, side_by_side, awkward_dir):
+    def check(spark, operator):
+        stored, parsed = shop_events(spark, awkward_dir), spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda text: parsed.add(1) or text).asNondeterministic()
+        operator(timed(stored.withColumn("event_time", counted("event_time")))).collect()
+        return parsed.value / stored.count()
+
+    assert side_by_side(check) == 1
+
+
+def test_a_refresh_and_a_dashboard_day_open_no_other_day(spark, raw, tmp_path):
+    folders = [f"--data={tmp_path}", f"--output={tmp_path}/result"]
+    store = EventStore(spark, f"{tmp_path}/shop_events.parquet")
+    store.append(raw(event("10:00"), event(at("10:00", day=1))))
+    # The damage is made up for the test: reading the first day would fail.
+    (other_day,) = tmp_path.glob("*/*/event_date=2024-03-09/part-*")
+    other_day.write_bytes(b"not parquet")
+    stored = dated_shop_events(spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: \[[^]]*event_date", plan(timed_on(stored, ["2024-03-10"])))
+    refreshed = refresh_kpi_table(stored, timed(raw(event(at("10:00", day=1)))), f"{tmp_path}/kpis")
+    assert refreshed.read().count() == 1
+    main(["dashboard", *folders, "--date=2024-03-10"])
+    assert spark.read.parquet(f"{tmp_path}/result/parquet/kpis").count() == 1
+
+
 def test_a_plain_window_would_get_it(spark, skewed):
     session = spark.newSession()
     numbered = F.row_number().over(Window.partitionBy("session_id").orderBy("event_time"))
