@@ -18,9 +18,12 @@ from shoptrail.operators.lateness import without_future_events
 from shoptrail.operators.metrics import LATENESS, VIEW_FIELDS, metric_views
 from shoptrail.operators.traffic import OUTAGE
 from shoptrail.plans.scratch import scratch_scope
+from shoptrail.sinks.batches import TARGET_FILE_BYTES, BatchTable
 from shoptrail.sinks.event_tables import EventStore, quarantine
 from shoptrail.sinks.landing import export_landing
 from shoptrail.sinks.metric_tables import backfill, publish_dashboard, rebuild_kpi_table, refresh_kpi_table
+from shoptrail.sinks.price_history import PriceHistory
+from shoptrail.sinks.retention import RETENTION, RetainedEvents
 from shoptrail.sources.landing import read_events, watch_events, watch_lines
 from shoptrail.sources.tables import dated_shop_events, event_vocabulary, landing_lines, shop_events
 from shoptrail.storage import Folder
@@ -50,6 +53,7 @@ _FOLDERS = {
     "output": "folder to write to",
     "checkpoint": "folder in which the job keeps its progress",
     "data": "folder that holds the stored tables",
+    "events": "event table of the ingest job, which must not be running",
     "metrics": "output folder of the live job's parquet sink",
 }
 
@@ -107,6 +111,13 @@ def build_parser() -> ArgumentParser:
     add("quarantine", _quarantine, "data", "output")
     refresh = add("refresh", _refresh, "data", "output")
     refresh.add_argument("--since", type=instant, help="when the first new event landed; without it all is rebuilt")
+    prices = add("prices", _prices, "data", "output")
+    prices.add_argument("--since", type=instant, help="when the first new event landed; without it all are taken in")
+    erase = add("erase", _erase, "data", "output")
+    erase.add_argument("--retention", type=days, default=RETENTION, help="days for which ids are kept (default 7)")
+    compact = add("compact", _compact, "events")
+    compact.add_argument("--before", type=date.fromisoformat, required=True, help="the first UTC day left open")
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="file size (default 128 MiB)")
     for sub in (add("dashboard", _dashboard, "data", "output"), add("publish", _publish, "metrics", "output")):
         sub.add_argument("--date", type=date.fromisoformat, help="publish only this UTC day")
     run = add("run", _run, "data")
@@ -120,6 +131,11 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def days(text: str) -> timedelta:
+    """An argument that is a duration in days."""
+    return timedelta(days=float(text))
+
+
 def instant(text: str) -> datetime:
     """An argument that is an ISO-8601 date or time, in UTC unless it has an offset."""
     given = datetime.fromisoformat(text)
@@ -199,6 +215,26 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
         rebuild_kpi_table(timed(stored), options.output)
 
 
+def _prices(spark: SparkSession, options: Namespace) -> None:
+    """Build a history of product prices, or correct it by new arrivals."""
+    stored = dated_shop_events(spark, options.data)
+    arrivals = stored.where(F.col("landed_at") >= options.since) if options.since else stored
+    PriceHistory(spark, options.output).merge(stored, timed(arrivals))
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Add the stored events' new landing days to a store, and erase the ids of its inactive users."""
+    store = RetainedEvents(spark, options.output)
+    store.add_days(shop_events(spark, options.data))
+    store.erase_inactive_users(options.retention)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the finished days of the ingested event table as a few large files."""
+    schema = spark.read.parquet(options.events).drop("batch_id", "event_date").schema.add("event_date", "string")
+    BatchTable(spark, options.events, schema, "event_date").compact(options.before.isoformat(), options.file_bytes)
+
+
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Publish the three views of the stored events as Parquet, CSV and JSON."""
     stored = dated_shop_events(spark, options.data)

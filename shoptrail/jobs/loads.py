@@ -6,13 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY, floor_to
-from shoptrail.operators.enrich import timed
+from shoptrail.functions.times import DAY, HOUR, floor_to
+from shoptrail.operators.enrich import enrich, timed
 from shoptrail.operators.metrics import VIEW_FIELDS, metric_views, stack_views
-from shoptrail.plans.scratch import new_folder, temporary_folder
+from shoptrail.plans.scratch import materialize, new_folder, temporary_folder
+from shoptrail.sinks.batches import stored_batches
 from shoptrail.sinks.event_tables import EventStore, quarantine
 from shoptrail.sinks.landing import export_landing, read_export
 from shoptrail.sinks.metric_tables import backfill, publish_dashboard, rebuild_kpi_table, refresh_kpi_table
+from shoptrail.sinks.price_history import PriceHistory
+from shoptrail.sinks.retention import RetainedEvents
 from shoptrail.sources.landing import read_events
 from shoptrail.sources.tables import dated_shop_events, event_vocabulary, landing_lines, shop_events
 
@@ -65,6 +68,43 @@ def kpis_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_kpi_table(stored, timed(stored.where(is_new)), path).read().drop("event_date")
 
 
+def erase_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the history to a store, erase the ids of users not seen for over seven days, and return the store."""
+    store = RetainedEvents(spark, new_folder(spark, "events"))
+    store.add_days(shop_events(spark, data_dir))
+    store.erase_inactive_users()
+    return store.read()
+
+
+def event_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history as hourly loads would leave it, compact the finished days, and describe each day's files."""
+    history, store = shop_events(spark, data_dir), stored_batches(spark, new_folder(spark, "events"))
+    first_open_day = _newest_day(history).date().isoformat()
+    hour = F.floor(F.unix_seconds("landed_at") / HOUR.total_seconds())
+    store.load(enrich(history), hour - history.select(F.min(hour)).scalar())
+    before = materialize(store.sizes().select(F.col("event_date").alias("day"), F.col("files").alias("files_before")))
+    store.compact(first_open_day)
+    after = store.sizes().toDF("day_after", "files_after", "bytes_after")
+    day = F.col("event_date")
+    return (
+        store.read()
+        .groupBy(day, (day.isNull() | (day < first_open_day)).alias("finished"))
+        .agg(F.count("*").alias("events"), F.count_distinct("event_id").alias("event_ids"))
+        .join(before, day.eqNullSafe(F.col("day")))
+        .join(after, day.eqNullSafe(F.col("day_after")))
+        .drop("day", "day_after")
+    )
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each product's prices with their periods of validity, then correct them by the newest day's arrivals."""
+    stored, history = dated_shop_events(spark, data_dir), PriceHistory(spark, new_folder(spark, "prices"))
+    is_new = F.col("landed_at") >= _newest_day(stored)
+    history.merge(stored.where(~is_new), timed(stored.where(~is_new)))
+    history.merge(stored, timed(stored.where(is_new)))
+    return history.read()
+
+
 def _newest_day(raw_events: DataFrame) -> datetime:
     """The start of the last UTC day on which events landed, or the epoch if there are none."""
     seconds = raw_events.agg(F.unix_seconds(floor_to(F.max("landed_at"), DAY))).first()[0]

@@ -23,7 +23,7 @@ from shoptrail.streaming.feed import start_ingest
 from shoptrail.streaming.live import read_live_metrics, run_live_metrics, start_live_metrics
 from shoptrail.streaming.output import Output, start_all, supervise
 from shoptrail.streaming.progress import FeedAlarm, ProgressLog
-from shoptrail.streaming.shoppers import read_session_state
+from shoptrail.streaming.shoppers import GRID_SIDE, read_session_state
 from tests.compare import assert_same_rows, values
 from tests.made_up import as_line, at, event, table, write_tables
 
@@ -257,7 +257,8 @@ def test_state_is_freed_as_time_moves_on(job, side_by_side, tmp_path_factory):
         supervise([query])
         return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
-    assert 0 <= side_by_side(check) <= 3
+    copies = GRID_SIDE if job == "cart-purchase-pairs" else 1
+    assert 0 <= side_by_side(check) <= 3 * copies
 
 
 def test_a_session_keeps_one_row_when_an_older_file_turns_up(spark, shop):
