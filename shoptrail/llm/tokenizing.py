@@ -4,9 +4,9 @@ import json
 import os
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptrail.llm.arrays import cut, flatten, offsets_of, ranges
+from shoptrail.llm.arrays import cut, flatten
 
-PORTION_BYTES = 2 << 20
-REMEMBERED_BYTES = 16 << 20
-_WORDS_PER_CALL = 4096
+PORTION_BYTES = 4 << 20
+REMEMBERED_BYTES = 40 << 20
+_TEXTS_PER_CALL = 1024
+_IDS = pa.list_(pa.uint32())
 
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Tokenizer steps under which no token spans one of the cuts of _word_offsets, and no cut changes the tokens around it.
@@ -36,6 +37,8 @@ _WORD_SPLITTERS = (
 _BYTE_MAPPER = {"type": "ByteLevel", "add_prefix_space": False}
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_BLANK_BYTES = b"\xc2\x9a\x80\x81"
+# The Latin, Greek and Cyrillic letters. No two of them compose, so those steps treat each on its own.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 
 @dataclass(frozen=True)
@@ -79,45 +82,52 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._memory = pa.table({"word": pa.array([], pa.binary()), "ids": pa.array([], _IDS)})
+        if self._by_words:
+            single = {letter: pieces[0][1:] for letter in _LETTERS if len(pieces := self._pieces(f"a{letter}")) == 1}
+            self._spelling = str.maketrans({**single, " ": self._pieces(" a")[0][:-1], "\n": "\n"})
+            self._plain_word = f"^ ?[{''.join(single)}]+$"
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_words:
-            return self._ask(texts.to_pylist())
-        data, text_offsets = flatten(texts)
-        word_offsets = _word_offsets(data, text_offsets)
-        words = cut(data, word_offsets).dictionary_encode()
-        entries = self._entries(words.dictionary)[words.indices.to_numpy()]
-        starts = self._offsets[entries]
-        counts = self._offsets[entries + 1] - starts
-        return self._ids[ranges(starts, counts)], offsets_of(counts)[word_offsets.searchsorted(text_offsets)]
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where each of these distinct words is remembered, after learning those that are new."""
-        if self._words.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        entries = np.full(len(words), -1)
-        entries[asked[known]] = known
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        ids, offsets = self._ask(words.take(new).cast(pa.string()).to_pylist())
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._offsets = np.concatenate((self._offsets, offsets[1:] + len(self._ids)))
-        self._ids = np.concatenate((self._ids, ids))
-        return entries
-
-    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = self._tokenizer.encode_batch_fast(texts[first : first + _WORDS_PER_CALL], add_special_tokens=False)
-            encoded += [encoding.ids for encoding in some]
-        return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of(np.fromiter(map(len, encoded), int))
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        if self._by_words:
+            data, text_offsets = flatten(texts)
+            word_offsets = _word_offsets(data, text_offsets)
+            words = cut(data, word_offsets).dictionary_encode()
+            ids, firsts = self._recall(words.dictionary).take(words.indices), word_offsets.searchsorted(text_offsets)
+        else:
+            ids, firsts = pa.array(self._ask(texts.to_pylist()), _IDS), slice(None)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full memory forgets its newer half, since frequent words tend to come early."""
+        if self._memory.nbytes > REMEMBERED_BYTES:
+            self._memory = self._memory.slice(0, len(self._memory) // 2)
+        asked = pc.index_in(self._memory["word"], value_set=words)
+        known, recalled = asked.drop_null().to_numpy(), self._memory["ids"].filter(asked.is_valid())
+        new = np.delete(np.arange(len(words)), known)
+        learned = self._learn(words.take(new).cast(pa.string()))
+        if len(new):
+            self._memory = pa.concat_tables([self._memory, pa.table({"word": words.take(new), "ids": learned})])
+        return pa.concat_arrays([*recalled.chunks, learned]).take(np.concatenate((known, new)).argsort())
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """A word of plain letters is one piece of known spelling, and can go straight to the tokenizer's model."""
+        is_plain = pc.match_substring_regex(words, self._plain_word).to_numpy(zero_copy_only=False)
+        pieces = "\n".join(words.filter(is_plain).to_numpy(zero_copy_only=False)).translate(self._spelling)
+        plain = ([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, pieces.split()))
+        ids = pa.array([*self._ask(words.filter(~is_plain).to_pylist()), *plain], _IDS)
+        return ids.take(is_plain.argsort(kind="stable").argsort())
+
+    def _ask(self, texts: list[str]) -> Iterator[list[int]]:
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = self._tokenizer.encode_batch_fast(texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False)
+            yield from (encoding.ids for encoding in some)
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model for this text."""
+        normalizer = self._tokenizer.normalizer
+        normalised = text if normalizer is None else normalizer.normalize_str(text)
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
 
 
 @lru_cache(maxsize=1)
@@ -126,13 +136,14 @@ def _encoder(definition: bytes) -> _Encoder:
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, where white space begins, and between a lower-case letter and a comma or full stop."""
+    """Cut between texts, where white space begins, before a comma or full stop, and after a lone line break."""
     before, here = data[:-1], data[1:]
     is_visible = before > ord(" ")
     is_visible[1:] &= (before[1:] < 0x80) | ~_is_any(data[:-2], _WIDE_BLANK_BYTES)
     is_letter = (before >= ord("a")) & (before <= ord("z"))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = (is_visible & _is_any(here, b" \n")) | (is_letter & _is_any(here, b",."))
+    cuts[1:-1] |= cuts[:-2] & (before == ord("\n")) & (here >= ord("A")) & (here <= ord("z"))
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 
@@ -154,6 +165,7 @@ def _works_word_by_word(settings: dict) -> bool:
         all(is_one_of(step, *_LOCAL_NORMALIZERS) for step in steps("normalizer"))
         and is_one_of(splitter, *_WORD_SPLITTERS)
         and all(is_one_of(step, _BYTE_MAPPER) for step in later)
-        and not any(token["lstrip"] or token["rstrip"] or re.search(r"[\s,.]", token["content"]) for token in added)
+        and all(re.fullmatch(r"<[^\s,.]*>", token["content"]) for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
         and not settings["model"].get("dropout")
     )

@@ -60,7 +60,13 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, texts):
     assert encoded(vocabulary_of(name, 1), texts) == [plain_ids(name, text, 1) for text in texts]
 
 
-def test_a_full_word_memory_starts_afresh(monkeypatch):
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_every_character_of_the_european_blocks_is_spelled_as_the_tokenizer_spells_it(name):
+    texts = [f"{sign}{sign} {sign}a A{sign}." for sign in map(chr, range(0x600))]
+    assert encoded(vocabulary_of(name, 1), texts) == [plain_ids(name, text, 1) for text in texts]
+
+
+def test_a_full_word_memory_makes_room(monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 2000)
     for seed in range(5):
         assert encoded(vocabulary_of(WORDS, 1), [prose(seed, 100)]) == [plain_ids(WORDS, prose(seed, 100), 1)]
