@@ -39,13 +39,28 @@ _COUNT_BITS = 10
 
 
 class _Segments(NamedTuple):
-    """Segments with their bytes, which lie end to end in ``data``."""
+    """Segments with their bytes, which lie end to end in ``data``.
+
+    The place of a single window may count more than that one, if the window recurs without a gap all along it.
+    """
 
     doc_ids: np.ndarray
     places: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
 
+    def windows(self, match_bytes: int) -> np.ndarray:
+        return np.diff(self.offsets) - match_bytes + 1
+
+
+class _Windows(NamedTuple):
+    """Compared windows: each one's segment, its step in it, its first equal, and whether that is of an earlier text."""
+
+    owners: np.ndarray
+    steps: np.ndarray
+    earliest: np.ndarray
+    is_repeat: np.ndarray
+
 
 def remove_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES, crowd: int = CROWD) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the maximal ``removed`` ranges ``(start, end)``, and the ``kept`` bytes.
@@ -167,18 +182,28 @@ def _with_bytes(batch: pa.RecordBatch, runs: pa.Table, match_bytes: int) -> Iter
 
 
 def _single_windows(segments: _Segments, match_bytes: int) -> Columns:
-    """Settle the windows of crowded anchors among the documents at hand, and pass on only those that came first."""
+    """Settle the windows of crowded anchors among the documents at hand, and pass on only those that came first.
+
+    In periodic text, equal windows overlap and share one fate, so a single row stands for hundreds of them.
+    """
     if not len(segments.places):
         return
-    owners, steps, starts, repeats = _compare_windows(segments, np.arange(len(segments.places)), match_bytes)
-    doc_ids, places = _runs(segments, owners, steps, repeats)
+    windows = _compare_windows(segments, np.arange(len(segments.places)), match_bytes)
+    doc_ids, places = _repeated_runs(segments, windows, match_bytes)
     yield pa.nulls(len(places), pa.int64()), doc_ids, places, pa.nulls(len(places), pa.binary())
-    owners, steps, starts = owners[~repeats], steps[~repeats], starts[~repeats]
+
+    order = windows.earliest.argsort(kind="stable")
+    owners, steps, earliest, _ = (column[order[~windows.is_repeat[order]]] for column in windows)
+    positions = _unplace(segments.places[owners])[0] + steps
+    opens = run_starts(earliest) | run_starts(positions >> (_COUNT_BITS - 1))
+    firsts = np.flatnonzero(opens | (np.diff(positions, prepend=0) > match_bytes))
+    counts = np.maximum.reduceat(positions, firsts) - positions[firsts] + 1
+    starts = segments.offsets[owners[firsts]] + steps[firsts]
     content = np.lib.stride_tricks.sliding_window_view(segments.data, match_bytes)[starts].ravel()
     yield (
         _sliding_hash(segments.data, match_bytes)[starts],
-        segments.doc_ids[owners],
-        _place(_unplace(segments.places[owners])[0] + steps, 1),
+        segments.doc_ids[owners[firsts]],
+        _place(positions[firsts], counts),
         cut(content, np.arange(len(starts) + 1) * match_bytes),
     )
 
@@ -200,31 +225,30 @@ def _sort_and_compare(batches: Batches, match_bytes: int) -> Columns:
 
         others = np.flatnonzero(~is_copy)
         opens = np.append(run_starts(keys[others]), True)
-        owners, steps, _, repeats = _compare_windows(segments, others[~(opens[:-1] & opens[1:])], match_bytes)
-        yield _runs(segments, owners, steps, repeats)
+        with_rivals = others[~(opens[:-1] & opens[1:])]
+        yield _repeated_runs(segments, _compare_windows(segments, with_rivals, match_bytes), match_bytes)
         carried = [block.filter((keys == keys[-1]) & (earliest == np.arange(len(keys))))]
 
 
-def _compare_windows(segments: _Segments, chosen: np.ndarray, match_bytes: int) -> tuple[np.ndarray, ...]:
-    """Sort all suffixes of the chosen segments to the depth of a window, in buckets by their opening bytes.
-
-    Returns each window's segment, its step in it, its start in the data, and whether an earlier document has it too.
-    """
-    picks, steps = unroll(_unplace(segments.places[chosen])[1])
+def _compare_windows(segments: _Segments, chosen: np.ndarray, match_bytes: int) -> _Windows:
+    """Sort all suffixes of the chosen segments to the depth of a window, in buckets by their opening bytes."""
+    picks, steps = unroll(segments.windows(match_bytes)[chosen])
     owners = chosen[picks]
     starts, doc_ids = segments.offsets[owners] + steps, segments.doc_ids[owners]
     buckets = _sliding_hash(segments.data, (match_bytes + 1) // 2)[starts]
     earliest = earliest_equal(segments.data, starts, np.full(len(starts), match_bytes), buckets)
-    return owners, steps, starts, doc_ids > doc_ids[earliest]
-
-
-def _runs(segments: _Segments, owners: np.ndarray, steps: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The document and place of each run of marked windows."""
-    firsts = np.flatnonzero(run_starts(marked) | (steps == 0))
-    counts = np.diff(firsts, append=len(marked))[marked[firsts]]
-    firsts = firsts[marked[firsts]]
-    positions = _unplace(segments.places[owners[firsts]])[0] + steps[firsts]
-    return segments.doc_ids[owners[firsts]], _place(positions, counts)
+    return _Windows(owners, steps, earliest, doc_ids > doc_ids[earliest])
+
+
+def _repeated_runs(segments: _Segments, windows: _Windows, match_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The document and place of each run of repeats."""
+    firsts = np.flatnonzero(run_starts(windows.is_repeat) | (windows.steps == 0))
+    counts = np.diff(firsts, append=len(windows.steps))[windows.is_repeat[firsts]]
+    firsts = firsts[windows.is_repeat[firsts]]
+    owners = windows.owners[firsts]
+    positions, reach = _unplace(segments.places[owners])
+    recurrences = reach - segments.windows(match_bytes)[owners]
+    return segments.doc_ids[owners], _place(positions + windows.steps[firsts], counts + recurrences)
 
 
 def _cut_out(batches: Batches, match_bytes: int) -> Columns:

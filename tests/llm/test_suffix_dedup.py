@@ -69,6 +69,7 @@ def test_crowded_anchors_and_periodic_texts_match_brute_force(spark, width, crow
     texts = [edited(prose(1, 60), seed, seed % 4) for seed in range(60)]
     texts += [f"{prose(seed, 10)} {prose(0, 5)} {prose(-seed, 10)}" for seed in range(2, 60)]
     texts += ["".join(draw.choices(["a", "a" * 30, "ab" * 20, "b"], k=12)) for _ in range(40)]
+    texts += [f"{prose(seed, 5)} {'of the ' * 100 * seed}{prose(0, 4) * 30}" for seed in range(6)]
     texts = dict(zip(draw.sample(range(1000), len(texts)), texts))
     assert outcome(remove_repeated_bytes(frame(spark, texts.items()), width, crowd)) == brute_force(texts, width)
 
