@@ -12,6 +12,7 @@ from shoptrail.session import overriding
 _SPILL_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(16 << 20),
 }
@@ -57,7 +58,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def spill(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """:func:`materialize` for bulky rows: compress them harder, and free the shuffle files that led to them."""
+    """:func:`materialize` for bulky rows: in small Arrow batches, well compressed, and freeing the shuffle files."""
     with overriding(rows.sparkSession, _SPILL_SETTINGS):
         return materialize(rows, folder)
 

@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from shoptrail.llm.arrays import cut, flatten
 
-PORTION_BYTES = 4 << 20
-REMEMBERED_BYTES = 40 << 20
+PORTION_BYTES = 2 << 20
+REMEMBERED_BYTES = 24 << 20
 _TEXTS_PER_CALL = 1024
 _IDS = pa.list_(pa.uint32())
 
