@@ -9,7 +9,7 @@ out step by step, and each block finds its slot from the cycle by arithmetic.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,14 +19,19 @@ from shoptrail.llm.tables import one_row_per_id, spill, with_total_before
 
 BLOCK_DOCS = 4
 MAX_CYCLE = 10_000
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class Targets:
-    """Whole-number shares of the documents per source. None names the null source; all unlisted ones share ``rest``."""
+    """Whole-number shares of the documents per source, and the ``budget`` of documents that the mix is to have.
+
+    None names the null source, and all unlisted sources share ``rest``.
+    """
 
     shares: Mapping[str | None, int]
     rest: int = 0
+    budget: int | None = None
 
     def per_lane(self) -> list[int]:
         """The shares in lowest terms, in the order listed and with the rest last."""
@@ -45,29 +50,32 @@ class Targets:
         return F.when(source.isNull(), null_lane).otherwise(F.coalesce(F.try_element_at(named, source), F.lit(rest)))
 
 
-def tempered_targets(docs: DataFrame, power: float = 0.5, resolution: int = 1000, listed: int = 200) -> Targets:
-    """Targets in proportion to each source's documents raised to ``power``, which below 1 tones large sources down.
+def tempered_targets(
+    docs: DataFrame, keep: float = 0.8, power: float = 0.5, resolution: int = 1000, listed: int = 200
+) -> Targets:
+    """Targets for a mix of about the share ``keep`` of all documents, which tone the large sources down.
 
-    The shares add up to about ``resolution``. The ``listed`` largest sources get one each, and all others together
+    Sources weigh as their size raised to ``power``, except that none is asked for more than it has. The shares add up
+    to about ``resolution`` and are at least 1. The ``listed`` largest sources get one each, and all others together
     count as one further source, so the targets stay small whatever the number of sources.
     """
+    if not (0 < keep <= 1 and 0 <= power <= 1):
+        raise ValueError("keep and power must lie between 0 and 1, and keep above 0")
     sources = _sources(docs)
     largest = dict(sources.groupBy("source").count().orderBy(F.desc("count"), "source").limit(listed).collect())
-    others = sources.count() - sum(largest.values())
-    whole = sum(count**power for count in (*largest.values(), others) if count)
-
-    def share(count: int) -> int:
-        return max(1, round(resolution * count**power / whole)) if count else 0
-
-    return Targets({source: share(count) for source, count in largest.items()}, share(others))
+    sizes = [*largest.values(), sources.count() - sum(largest.values())]
+    docs_per_share, level = keep * sum(sizes) / resolution, _water_level(sizes, keep * sum(sizes), power)
+    shares = [size and max(1, int(min(size, level * size**power) / docs_per_share + _ROUNDING)) for size in sizes]
+    return Targets(dict(zip(largest, shares)), shares[-1], round(docs_per_share * sum(shares)))
 
 
 def fair_schedule(docs: DataFrame, targets: Targets, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """Per document: ``doc_id``, ``source``, ``weight``, ``block``, ``release``, ``deadline``, ``slot``, ``in_mix``.
 
     Each source's documents are shuffled by a hash of their id and cut into blocks of ``block_docs``. Reading them by
-    ``slot`` gives the mix; equal deadlines go to the source listed first. The targets hold up to the first slot for
-    which a source has no block left. Later documents keep their turn but are not ``in_mix``.
+    ``slot`` gives the mix; equal deadlines go to the source listed first. The mix ends with the targets' budget, and a
+    source that runs out before leaves its slots empty. Without a budget it ends at the first such slot. Later documents
+    keep their turn but are not ``in_mix``.
 
     A source without documents is ignored, and ``weight`` is the share among the others. Documents of a source without
     a share have weight 0 and no slot. Texts are not read. Rows without an id are left out, rows that share an id count
@@ -79,7 +87,8 @@ def fair_schedule(docs: DataFrame, targets: Targets, block_docs: int = BLOCK_DOC
     lanes = laned.groupBy("lane").agg(_ceil_div(F.count("*"), F.lit(block_docs)).alias("blocks"))
     lanes = lanes.withColumn("share", F.lit(targets.per_lane())[F.col("lane")].cast("long")).where("share > 0")
     turns = spill(_turns(lanes))
-    mix_end = turns.select(F.min(_slot(F.col("blocks")))).scalar()
+    first_empty_slot = turns.select(F.min(_slot(F.col("blocks")))).scalar()
+    mix_end = first_empty_slot if targets.budget is None else math.ceil(targets.budget / block_docs)
     placed = with_total_before(laned, "place", F.lit(1), [F.xxhash64("doc_id"), "doc_id"], ["lane"])
     block, share, cycle = _div(F.col("place"), F.lit(block_docs)), F.col("share"), F.col("cycle")
     return placed.join(F.broadcast(turns), "lane", "left").select(
@@ -102,6 +111,17 @@ def mix_sources(docs: DataFrame, targets: Targets, block_docs: int = BLOCK_DOCS)
     return chosen.orderBy("slot", "doc_id").select("row.*")
 
 
+def _water_level(sizes: Sequence[int], budget: float, power: float) -> float:
+    """The level at which the quotas ``min(size, level * size**power)`` add up to the budget."""
+    unspent = sorted(filter(None, sizes), reverse=True)
+    while unspent:
+        level = budget / sum(size**power for size in unspent)
+        if level * unspent[-1] ** power <= unspent[-1]:
+            return level
+        budget -= unspent.pop()
+    return math.inf
+
+
 def _sources(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string")), content="source")
 

@@ -52,10 +52,16 @@ def test_absent_sources_are_ignored_and_unlisted_ones_get_no_slot(spark):
 
 def test_tempering_tones_the_largest_source_down_and_pools_the_small_ones(spark):
     docs = sourced(spark, {"large": 400, "middle": 100, **{f"small{number}": 25 for number in range(4)}})
-    targets = tempered_targets(docs, listed=2)
-    assert targets == Targets({"large": 500, "middle": 250}, rest=250)
+    targets = tempered_targets(docs, keep=0.5, listed=2)
+    assert targets == Targets({"large": 500, "middle": 250}, rest=250, budget=300)
     mixed = [row.source[:5] for row in mix_sources(docs, targets, block_docs=1).collect()]
-    assert mixed == ["large", "middl", "large", "small"] * 100 + ["large"]
+    assert mixed == ["large", "middl", "large", "small"] * 75
+
+
+def test_a_tiny_source_is_taken_whole_and_does_not_cut_the_mix_short(spark):
+    docs = sourced(spark, {"large": 1000, "middle": 249, None: 1})
+    mixed = mix_sources(docs, tempered_targets(docs), block_docs=1)
+    assert Counter(row.source for row in mixed.collect()) == {"large": 750, "middle": 249, None: 1}
 
 
 def test_the_job_schedules_every_document_without_python(spark, sample_dir, sample_texts):

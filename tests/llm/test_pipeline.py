@@ -12,7 +12,6 @@ ODD_IDS_DROPPED = {
     "language_id": {-1, 0, 1, 5, 6},
     "exact_dedup": {None, 0, 3, 4},
     "near_dedup": {None, 0, 1, 3, 4, 2**63 - 1},
-    "mixing": {None},
     "packing": {None},
 }
 
@@ -28,8 +27,8 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     frame(spark, clean + doomed).write.parquet(str(tmp_path / "documents.parquet"))
     before = set(Path(shared_root(spark)).glob("*/"))
     packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    # At shares of 667 to 333, the small source's missing tenth block is due at slot 31, after twenty of the large.
-    assert Counter(source for doc_id, _, _, source in clean + doomed if doc_id in packed) == {"small": 36, "large": 80}
+    # The budget is four fifths of the 180 clean documents, and the small source has less than its part of that.
+    assert Counter(row[3] for row in clean + doomed if row[0] in packed) == {"small": 36, "large": 108}
     assert packed.isdisjoint(row[0] for row in doomed)
     assert len(set(Path(shared_root(spark)).glob("*/")) - before) == 1
 
@@ -41,7 +40,11 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(stage, rows, side_by_side
         docs = with_clashes(frame(spark, rows))
         result = STAGES[stage](spark, docs, "")
         found = result.collect()
-        assert {row.doc_id for row in found} == {row[0] for row in rows} - ODD_IDS_DROPPED[stage]
+        kept = {row.doc_id for row in found}
+        if stage == "mixing":
+            assert None not in kept and len(found) == len(kept) == (12 if rows else 0)
+        else:
+            assert kept == {row[0] for row in rows} - ODD_IDS_DROPPED[stage]
         if stage != "packing":
             given = docs.collect()
             assert result.dtypes == docs.dtypes and all(row in given for row in found)
