@@ -209,7 +209,7 @@ def _follow_the_regularised_leader(examples: list[Example], classes: int, traini
 
 
 def _temperature(model: LanguageModel, examples: list[Example]) -> float:
-    """The temperature of least cross-entropy. Targets are smoothed as by Platt, lest a flawless sample drive it to 0."""
+    """The temperature of least cross-entropy. Targets are smoothed, or a flawless sample would drive it to 0."""
     logits = np.array([model.logits(features, values) for features, values, _ in examples], float)
     doubt = 1 / (len(examples) + 2)
     targets = np.eye(len(model.languages))[[label for *_, label in examples]] * (1 - doubt) + doubt / logits.shape[1]

@@ -25,6 +25,8 @@ from shoptrail.plans.groups import salt, with_group_totals, with_lookup
 from shoptrail.plans.scratch import temporary_folder
 
 _PORTION_BYTES = 2 << 20
+# A long text of few words fills a block as if it had a shingle for every so many characters.
+_CHARS_PER_SHINGLE = 16
 _FEW_HOLDERS = 16
 _COLUMNS_AT_ONCE = 2048
 _ROUNDING = 1e-6
@@ -161,7 +163,7 @@ def _sign(batches: Batches, similarity: Similarity) -> Columns:
             hashes = signature(shingles, weights, similarity.bands * similarity.band_rows)
             bands = hashes.reshape(similarity.bands, -1).sum(axis=1).view(np.int64)
             digest = xxhash.xxh3_128_digest(shingles.tobytes() + weights.tobytes())
-            rows.append((digest, max(int(weights.sum()), least_cost), bands))
+            rows.append((digest, max(int(weights.sum()), len(text) // _CHARS_PER_SHINGLE, least_cost), bands))
         yield batch["doc_id"], *zip(*rows)
 
 
