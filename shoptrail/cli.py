@@ -223,9 +223,9 @@ def _prices(spark: SparkSession, options: Namespace) -> None:
 
 
 def _erase(spark: SparkSession, options: Namespace) -> None:
-    """Add the stored events' new landing days to a store, and erase the ids of its inactive users."""
+    """Bring a copy of the stored events up to date, and erase the ids of its inactive users."""
     store = RetainedEvents(spark, options.output)
-    store.add_days(shop_events(spark, options.data))
+    store.catch_up(shop_events(spark, options.data))
     store.erase_inactive_users(options.retention)
 
 

@@ -71,7 +71,7 @@ def kpis_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the history to a store, erase the ids of users not seen for over seven days, and return the store."""
     store = RetainedEvents(spark, new_folder(spark, "events"))
-    store.add_days(shop_events(spark, data_dir))
+    store.catch_up(shop_events(spark, data_dir))
     store.erase_inactive_users()
     return store.read()
 

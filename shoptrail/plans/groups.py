@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from shoptrail.functions.columns import any_of
 from shoptrail.plans.folds import Fold
@@ -67,7 +68,8 @@ def with_lookup(
     hot = lookup.where(F.col(demand) * BROADCAST_KEYS > lookup.select(F.sum(demand)).scalar())
     tried = rows.join(F.broadcast(hot.select(*keys, added.alias("_hot"))), list(keys), "left")
     is_served = F.isnotnull("_hot") | any_of(map(F.isnull, keys))
-    routed = tried.withColumn("_route", F.when(is_served, scatter(*rows.columns)).otherwise(-1))
+    hashable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    routed = tried.withColumn("_route", F.when(is_served, scatter(*hashable)).otherwise(-1))
     # A plain constant would be folded out of the join keys, and the served rows would meet again.
     route = F.when(F.col(demand) >= 0, -1).cast("long")
     joined = routed.join(lookup.select(*keys, route.alias("_route"), added.alias("_cold")), [*keys, "_route"], "left")

@@ -57,7 +57,7 @@ class BatchTable:
         self._table.add_partitions(self._arranged(rows, batch_id))
 
     def merge_batches(self, end: int, combine: Combine | None = None) -> None:
-        """Merge the batches just before ``end`` if these complete a round of :data:`FAN_IN`, or of its square.
+        """If ``end`` is a multiple of :data:`FAN_IN` or of its square, merge so many batches just before it.
 
         Called for every batch, this writes each row twice more, however long the history. ``combine`` may reduce the
         rows of a table without dates to fewer that mean the same.

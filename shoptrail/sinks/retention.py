@@ -30,11 +30,16 @@ class RetainedEvents:
         """The events as they are now."""
         return self._table.read().drop("landed_date")
 
-    def add_days(self, raw_events: DataFrame) -> None:
-        """Store the events of the landing days that the store lacks. Days that it has stay as they are."""
-        dated = raw_events.withColumn("landed_date", utc_date_text("landed_at"))
-        self._table.finish_interrupted_swaps()
-        self._table.add_partitions(dated.hint("rebalance", "landed_date"))
+    def catch_up(self, raw_events: DataFrame) -> None:
+        """Store those of the events that landed after the store's newest one. Safe to repeat."""
+        rows, stored = raw_events.withColumn("landed_date", utc_date_text("landed_at")), self._table.read()
+        newest, open_day = stored.agg(F.unix_micros(F.max("landed_at")), F.max("landed_date")).first()
+        if open_day:
+            rows = rows.where(F.col("landed_at") > F.timestamp_micros(F.lit(newest)))
+            if rows.isEmpty():
+                return
+            rows = rows.unionByName(stored.where(F.col("landed_date") == open_day))
+        self._table.replace_partitions(rows.hint("rebalance", "landed_date"))
 
     def erase_inactive_users(self, retention: timedelta = RETENTION) -> None:
         """Set user and session to null for users whose last event landed over ``retention`` before the newest one.

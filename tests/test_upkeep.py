@@ -54,7 +54,7 @@ def interrupt(monkeypatch, action, step: str, after: int) -> None:
 
 def test_erasing_survives_an_outage_spares_other_days_and_leaves_no_trace(spark, raw, tmp_path, monkeypatch):
     store = RetainedEvents(spark, str(tmp_path))
-    store.add_days(raw(*VISITS))
+    store.catch_up(raw(*VISITS))
     untouched = data_files(tmp_path / f"landed_date={NEWEST.date()}")
     interrupt(monkeypatch, store.erase_inactive_users, "move", after=1)
     assert ids(store) == IDS_LEFT
@@ -67,12 +67,21 @@ def test_erasing_survives_an_outage_spares_other_days_and_leaves_no_trace(spark,
 
 def test_erasing_in_the_files_of_an_earlier_run_says_what_is_left_to_delete(spark, raw, tmp_path, caplog):
     store = RetainedEvents(spark, f"{tmp_path}/store")
-    store.add_days(raw(*VISITS))
+    store.catch_up(raw(*VISITS))
     main(["erase", f"--data={write_tables(tmp_path / 'data')}", f"--output={tmp_path}/store", "--retention=1"])
     assert ids(store) == [(None, None)] * 6
     assert f"{tmp_path}/store/_replaced may hold erased ids" in caplog.text
 
 
+def test_catching_up_completes_the_newest_day_and_brings_no_erased_id_back(spark, raw, tmp_path):
+    store, later = RetainedEvents(spark, str(tmp_path)), event(NEWEST + timedelta(hours=1), event_id="7")
+    store.catch_up(raw(*VISITS))
+    store.erase_inactive_users()
+    for _ in range(2):
+        store.catch_up(raw(*VISITS, later))
+        assert ids(store) == [*IDS_LEFT, ("u", "s")]
+
+
 def test_only_finished_days_and_undated_events_are_compacted(spark, tmp_path):
     landings = [at("10:00", day=1), at("10:59", day=1), at("11:00", day=1)]
     times = [at("23:59:59.999999").isoformat(), at("00:00", day=1).isoformat(), "never"]
