@@ -6,7 +6,7 @@ See Pouransari et al., "Dataset Decomposition: Faster LLM Training with Variable
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import cut, offsets_of
@@ -17,13 +17,15 @@ from shoptrail.llm.tokenizing import PORTION_BYTES, Vocabulary
 MAX_LENGTH = 2048
 
 
-def pack_by_powers_of_two(docs: DataFrame, vocabulary: Vocabulary, max_length: int = MAX_LENGTH) -> DataFrame:
+def pack_by_powers_of_two(
+    docs: DataFrame, vocabulary: Vocabulary, max_length: int = MAX_LENGTH, order: Column | None = None
+) -> DataFrame:
     """Per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` and ``ids``.
 
     A document's ids are cut into as many pieces of ``max_length`` as fit, and the rest by the binary digits of its
     length, longest first. Each piece is a sequence of its own, so ``offset`` is 0. Sequences are numbered from 0 by
-    falling length, then by document and start: each length is one bucket of consecutive numbers, from which batches
-    can be drawn. ``ids`` holds integers of the vocabulary's ``id_type``.
+    falling length, then by their document's ``order`` if one is given, its id and their start. So each length is one
+    bucket of consecutive numbers to draw batches from. ``ids`` holds integers of the vocabulary's ``id_type``.
 
     A null or empty text is one piece with only the end id, and a text of any length is packed whole. Equal texts are
     packed each. Rows without an id are left out, rows that share an id count as one document, other columns are
@@ -38,7 +40,11 @@ def pack_by_powers_of_two(docs: DataFrame, vocabulary: Vocabulary, max_length: i
     )
     pieces = spill(pieces)
     place = ["length", "doc_id", "start"]
-    numbers = with_total_before(pieces.select(*place), "sequence_id", F.lit(1), [F.desc("length"), "doc_id", "start"])
+    places, in_bucket = pieces.select(*place), ["doc_id", "start"]
+    if order is not None:
+        turns = docs.select("doc_id", order.alias("turn")).groupBy("doc_id").agg(F.min("turn").alias("turn"))
+        places, in_bucket = places.join(turns, "doc_id"), ["turn", *in_bucket]
+    numbers = with_total_before(places, "sequence_id", F.lit(1), [F.desc("length"), *in_bucket])
     return pieces.join(numbers, place).select(
         "doc_id", "start", "length", "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"), "ids"
     )

@@ -1,6 +1,6 @@
 """Ready-made corpus jobs over a data folder. Each takes ``(spark, data_dir)`` and covers the whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import (
@@ -56,11 +56,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_report(documents(spark, data_dir))
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
+def packing_report(docs: DataFrame, order: Column | None = None) -> DataFrame:
     """Pack documents with the word-level vocabulary, and describe each piece with a checksum of its ids."""
     vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1)
     checksum = ids_crc32(F.col("ids"), vocabulary.id_type).alias("ids_crc32")
-    pieces = packing.pack_by_powers_of_two(docs, vocabulary)
+    pieces = packing.pack_by_powers_of_two(docs, vocabulary, order=order)
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 

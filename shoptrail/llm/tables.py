@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def written_order(rows: DataFrame) -> Column | None:
+    """The order in which Spark wrote these rows to their Parquet files, or None if they are not read from files."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    task = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return F.struct(task.alias("task"), origin["row_index"].alias("row"))
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep that whose ``content`` sorts first, nulls last.
 

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from shoptrail.llm.mixing import fair_schedule, tempered_targets
 from shoptrail.plans.scratch import shared_root
-from tests.llm.corpus import ODD_ROWS, SYLLABLES, edited, frame, prose, with_clashes
+from tests.llm.corpus import ODD_ROWS, SYLLABLES, by_id, edited, frame, prose, with_clashes
 
 STAGES = dict(corpus_pipeline.STAGES)
 ODD_IDS_DROPPED = {
@@ -26,12 +27,17 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     ]
     frame(spark, clean + doomed).write.parquet(str(tmp_path / "documents.parquet"))
     before = set(Path(shared_root(spark)).glob("*/"))
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("sequence_id").collect()
+    packed = {piece.doc_id for piece in pieces}
     # The budget is four fifths of the 180 clean documents, and the small source has less than its part of that.
     assert Counter(row[3] for row in clean + doomed if row[0] in packed) == {"small": 36, "large": 108}
     assert packed.isdisjoint(row[0] for row in doomed)
     assert len(set(Path(shared_root(spark)).glob("*/")) - before) == 1
 
+    survivors = frame(spark, clean)
+    slots = by_id(fair_schedule(survivors, tempered_targets(survivors)), "slot")
+    assert pieces == sorted(pieces, key=lambda piece: (-piece.length, slots[piece.doc_id]))
+
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize("stage", STAGES)
