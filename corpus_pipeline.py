@@ -11,7 +11,7 @@ from shoptrail.llm.language_id import drop_unidentified, train_language_model
 from shoptrail.llm.mixing import mix_sources, tempered_targets
 from shoptrail.llm.near_dedup import drop_near_duplicates
 from shoptrail.llm.queries import packing_report
-from shoptrail.llm.tables import documents, spill
+from shoptrail.llm.tables import documents, spill, written_order
 from shoptrail.plans.scratch import scratch_scope, shared_root
 
 
@@ -36,8 +36,8 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut each document's token ids into sequences of power-of-two length. A null text is the end id alone."""
-    return packing_report(docs)
+    """Cut the token ids into sequences of power-of-two length, in the mix's order. A null text is the end id alone."""
+    return packing_report(docs, written_order(docs))
 
 
 STAGES = [
