@@ -22,6 +22,7 @@ LONGEST_NGRAM = 3
 FEATURE_BITS = 17
 FEATURES = 1 << FEATURE_BITS
 _PORTION_BYTES = 4 << 20
+_SPARE_CANDIDATES = 100
 # The multiplier of 32-bit Fibonacci hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TEMPERATURES = np.geomspace(0.02, 50, 161)
@@ -175,10 +176,13 @@ def _sample(labelled: DataFrame, training: Training) -> tuple[tuple[str, ...], p
             yield batch["lang"], batch["rank_no"], *zip(*map(_ngram_counts, batch["text"].to_pylist()))
 
     frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    frequent = frequent.limit(min(training.max_languages, training.max_examples))
-    languages = tuple(sorted(row.lang for row in frequent.collect()))
+    sizes = dict(frequent.limit(min(training.max_languages, training.max_examples)).collect())
+    languages = tuple(sorted(sizes))
     each = min(training.max_per_language, training.max_examples // max(len(languages), 1))
-    candidates = labelled.where(F.col("lang").isin(*languages)).select("doc_id", "lang")
+    # Only the lowest hashes can be chosen. Ranking twice as many as needed keeps a large language out of one task.
+    shares = (F.lit(part) for lang, size in sizes.items() for part in (lang, (2 * each + _SPARE_CANDIDATES) / size))
+    share = F.try_element_at(F.create_map(*shares).cast("map<string,double>"), "lang")
+    candidates = labelled.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).select("doc_id", "lang")
     chosen = top_per_group(candidates, ["lang"], [F.xxhash64("doc_id")], each).drop("lang")
     sample = map_batches(
         labelled.join(F.broadcast(chosen), "doc_id"),
