@@ -14,6 +14,8 @@ UNLOGGED_EVENTS = [
     "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
     "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
 ]
+# As on a cluster, a failed task is run again.
+TASK_ATTEMPTS = 2
 # Hundreds of tiny queries would otherwise spend most of their time in the optimising compiler.
 SHORT_RUN_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -21,7 +23,7 @@ SHORT_RUN_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(f"local[*,{TASK_ATTEMPTS}]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
