@@ -41,7 +41,8 @@ def written_order(rows: DataFrame) -> Column | None:
     except AnalysisException:
         return None
     task = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("long")
-    return F.struct(task.alias("task"), origin["row_index"].alias("row"))
+    file = F.regexp_extract(origin["file_name"], r"[-.]c(\d+)(\.[a-z]\w*)?\.parquet$", 1).try_cast("long")
+    return F.struct(task.alias("task"), file.alias("file"), origin["row_index"].alias("row"))
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
