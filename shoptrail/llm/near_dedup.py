@@ -73,16 +73,18 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     with temporary_folder(texts.sparkSession, "near-duplicates") as folder:
         sign = partial(_sign, similarity=similarity)
         signed = spill(map_batches(texts, sign, "doc_id long, digest binary, cost long, bands array<long>"), folder)
-        twins = with_group_totals(signed, ["digest"], salt("doc_id"), twin=least("doc_id")).drop("digest")
-        twins = spill(twins, folder)
-        members = _neighbourhoods(twins.where(F.col("doc_id") == F.col("twin")), similarity, folder)
+        twins = with_group_totals(signed, ["digest"], salt("doc_id"), twin=least("doc_id"), twins=total(F.lit(1)))
+        twins = spill(twins.drop("digest"), folder)
+        firsts = twins.where(F.col("doc_id") == F.col("twin"))
+        members = _neighbourhoods(firsts, similarity, folder)
         tiles = members.select("pivot", F.pmod(F.xxhash64("doc_id"), "blocks").alias("tile"), "doc_id")
         roots = connected_components(_links(tiles, texts, similarity))
         unsettled = _unsettled(members, roots, folder)
         if not unsettled.isEmpty():
             tiles = _tiles_across(_hopeful(unsettled, texts, similarity, folder), similarity, folder)
             roots = connected_components(_links(tiles, texts, similarity).union(roots))
-        return spill(_labelled(twins.select("doc_id", "twin"), "twin", roots).drop("twin"))
+        classes = _labelled(firsts.select("twin", "twins"), "twin", roots)
+        return spill(with_lookup(twins.select("doc_id", "twin"), classes, ["twin"], "twins", folder).drop("twin"))
 
 
 def _neighbourhoods(signed: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
@@ -129,18 +131,27 @@ def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity, folde
 
 
 def _tiles_across(members: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """Tiles in which all members of different classes meet. Blocks follow the classes, so a large one skips itself."""
-    ranked = with_total_before(members, "before", F.col("cost"), ["class_id", "doc_id"], ["pivot"], folder)
-    blocked = spill(ranked.withColumn("block", F.floor(F.col("before") / similarity.block_shingles)), folder)
-
-    def ends(name: str, pick: Column) -> DataFrame:
-        return blocked.groupBy("pivot", F.col("block").alias(name)).agg(pick.alias(f"{name}_class"))
-
-    meetings = ends("first", F.min("class_id")).join(ends("second", F.max("class_id")), "pivot")
-    needed = meetings.where("first <= second AND first_class != second_class")
-    both = F.array("first", "second")
-    sides = needed.select("pivot", both.alias("tile"), F.explode(F.array_distinct(both)).alias("block"))
-    return sides.join(blocked, ["pivot", "block"]).select("pivot", "tile", "doc_id")
+    """Tiles in which all members of different classes meet.
+
+    Blocks follow the classes, and each meets only those from the end of its first class on. The blocks of one class are
+    thus never paired, and a large class with a few strays costs tiles in proportion to its size.
+    """
+    width = similarity.block_shingles
+    # No member counts as more than one block, so no block is empty.
+    cost = F.least("cost", F.lit(width))
+    ranked = with_total_before(members, "before", cost, ["class_id", "doc_id"], ["pivot"], folder)
+    blocked = spill(ranked.withColumn("block", F.floor(F.col("before") / width)), folder)
+
+    runs = blocked.groupBy("pivot", "class_id", "block").agg(F.max(F.col("before") + cost).alias("end"))
+    runs = with_group_totals(runs, ["pivot", "class_id"], salt("block"), class_end=greatest("end"))
+    blocks = runs.groupBy("pivot", "block").agg(F.min("class_end").alias("class_end"), F.max("end").alias("end"))
+    blocks = with_group_totals(blocks, ["pivot"], salt("block"), last_block=greatest("block"), last_end=greatest("end"))
+    followed = blocks.where("class_end < last_end").repartition(task_count(members.sparkSession), "pivot", "block")
+    needed = followed.withColumn("other", F.explode(F.sequence(F.floor(F.col("class_end") / width), "last_block")))
+
+    both = F.array("block", "other")
+    sides = needed.select("pivot", both.alias("tile"), F.explode(F.array_distinct(both)).alias("side"))
+    return sides.withColumnRenamed("side", "block").join(blocked, ["pivot", "block"]).select("pivot", "tile", "doc_id")
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

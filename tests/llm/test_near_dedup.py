@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -68,6 +68,19 @@ def test_crowded_neighbourhoods_lose_no_link(spark):
     assert by_id(found, *COLUMNS) == brute_force(dict(enumerate(texts)))
 
 
+def test_a_large_class_meets_every_stray_but_not_itself(spark, tmp_path):
+    classes = [0] + [1] * 600 + [601, 602, 602]
+    rows = [(0, doc_id, 5000 if doc_id == 300 else 100, class_id) for doc_id, class_id in enumerate(classes)]
+    members = spark.createDataFrame(rows, "pivot long, doc_id long, cost long, class_id long")
+    tiles = defaultdict(list)
+    for row in near_dedup._tiles_across(members, Similarity(block_shingles=300), str(tmp_path)).collect():
+        tiles[tuple(row.tile)].append(row.doc_id)
+    met = {pair for tile in tiles.values() for pair in combinations(sorted(tile), 2)}
+    assert met >= {(a, b) for a, b in combinations(range(len(classes)), 2) if classes[a] != classes[b]}
+    # There are 202 blocks, and strays lie in only two of them.
+    assert len(tiles) <= 2 * 202 and max(map(len, tiles.values())) == 6
+
+
 def test_the_job_matches_brute_force(spark, sample_dir, sample_texts):
     assert by_id(queries.near_duplicates(spark, sample_dir), *COLUMNS) == brute_force(sample_texts)
 
