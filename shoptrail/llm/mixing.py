@@ -4,102 +4,109 @@ A source with weight ``w`` may send its block ``i`` (from 0) no earlier than slo
 it before slot ``ceil((i + 1) / w)``. Each slot goes to the released block with the earliest deadline, which keeps every
 source less than one block from its target at all times. See Baruah et al., "Proportionate Progress" (1996).
 
-With whole-number shares the order repeats after as many slots as they add up to. So only that one cycle is worked
-out step by step, and each block finds its slot from the cycle by arithmetic.
+Sources bid for slots through lanes. A heavy source has a lane of its own. Light sources of like weight take turns in a
+common one, which narrows each block's window and never leaves it, so the bound holds for any number of sources.
+
+With whole-number shares the order of the lanes repeats after as many slots as they add up to. So only that one cycle
+is worked out step by step, and each block finds its slot from the cycle by arithmetic.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.tables import one_row_per_id, spill, with_total_before
+from shoptrail.plans.groups import with_lookup
 
 BLOCK_DOCS = 4
-MAX_CYCLE = 10_000
+# Whatever the number of sources, there are at most OWN_LANES + LIGHTEST_GRADE lanes.
+OWN_LANES = 200
+GRADES_PER_HALVING = 16
+LIGHTEST_GRADE = 40 * GRADES_PER_HALVING
 _ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class Targets:
-    """Whole-number shares of the documents per source, and the ``budget`` of documents that the mix is to have.
+    """The sources' ``weights`` on any scale, and the ``budget`` of documents that the mix is to have.
 
-    None names the null source, and all unlisted sources share ``rest``.
+    The weights are a mapping, in which None names the null source, or a table ``(source, weight)`` of any length, in
+    which those of a repeated source add up. Each lane's weight is rounded down to whole shares out of ``resolution`` or
+    more, but to no less than one. The budget is rounded along with them, so one lane's loss is not asked of another.
     """
 
-    shares: Mapping[str | None, int]
-    rest: int = 0
+    weights: Mapping[str | None, float] | DataFrame
     budget: int | None = None
+    resolution: int = 6000
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The weights as ``(source, weight)``."""
+        if isinstance(self.weights, DataFrame):
+            return self.weights.select(F.col("source").cast("string"), F.col("weight").cast("double"))
+        sources = F.lit(list(self.weights)).cast("array<string>").alias("source")
+        weights = F.lit(list(map(float, self.weights.values()))).cast("array<double>").alias("weight")
+        return spark.range(1).select(F.inline(F.arrays_zip(sources, weights)))
+
+    def shares_for(self, whole: float) -> float:
+        """Into how many shares weights of this sum are cut. A multiple of the sum keeps small whole numbers exact."""
+        return whole * math.ceil(self.resolution / whole - _ROUNDING) if whole < self.resolution else self.resolution
+
 
-    def per_lane(self) -> list[int]:
-        """The shares in lowest terms, in the order listed and with the rest last."""
-        shares = [*self.shares.values(), self.rest]
-        unit = math.gcd(*shares) or 1
-        if min(shares) < 0 or sum(shares) > MAX_CYCLE * unit:
-            raise ValueError(f"shares must not be negative, and in lowest terms add up to at most {MAX_CYCLE}")
-        return [share // unit for share in shares]
-
-    def lane_of(self, source: Column) -> Column:
-        """The position of a source's share in :meth:`per_lane`."""
-        lanes = {name: lane for lane, name in enumerate(self.shares)}
-        rest = len(lanes)
-        null_lane = lanes.pop(None, rest)
-        named = F.create_map(*(F.lit(part) for entry in lanes.items() for part in entry)).cast("map<string,int>")
-        return F.when(source.isNull(), null_lane).otherwise(F.coalesce(F.try_element_at(named, source), F.lit(rest)))
-
-
-def tempered_targets(
-    docs: DataFrame, keep: float = 0.8, power: float = 0.5, resolution: int = 1000, listed: int = 200
-) -> Targets:
+def tempered_targets(docs: DataFrame, keep: float = 0.8, power: float = 0.5) -> Targets:
     """Targets for a mix of about the share ``keep`` of all documents, which tone the large sources down.
 
-    Sources weigh as their size raised to ``power``, except that none is asked for more than it has. The shares add up
-    to about ``resolution`` and are at least 1. The ``listed`` largest sources get one each, and all others together
-    count as one further source, so the targets stay small whatever the number of sources.
+    Every source weighs as its size raised to ``power``, except that none is asked for more than it has. Its weight is
+    the number of documents that it is to give.
     """
     if not (0 < keep <= 1 and 0 <= power <= 1):
         raise ValueError("keep and power must lie between 0 and 1, and keep above 0")
-    sources = _sources(docs)
-    largest = dict(sources.groupBy("source").count().orderBy(F.desc("count"), "source").limit(listed).collect())
-    sizes = [*largest.values(), sources.count() - sum(largest.values())]
-    docs_per_share, level = keep * sum(sizes) / resolution, _water_level(sizes, keep * sum(sizes), power)
-    shares = [size and max(1, int(min(size, level * size**power) / docs_per_share + _ROUNDING)) for size in sizes]
-    return Targets(dict(zip(largest, shares)), shares[-1], round(docs_per_share * sum(shares)))
+    sizes = spill(_sources(docs).groupBy("source").agg(F.count("*").alias("size")))
+    budget, pull = keep * (sizes.agg(F.sum("size")).first()[0] or 0), F.pow("size", power)
+    quota = F.least("size", _water_level(sizes, pull, budget) * pull)
+    return Targets(sizes.select("source", quota.alias("weight")), round(budget))
 
 
 def fair_schedule(docs: DataFrame, targets: Targets, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """Per document: ``doc_id``, ``source``, ``weight``, ``block``, ``release``, ``deadline``, ``slot``, ``in_mix``.
 
     Each source's documents are shuffled by a hash of their id and cut into blocks of ``block_docs``. Reading them by
-    ``slot`` gives the mix; equal deadlines go to the source listed first. The mix ends with the targets' budget, and a
-    source that runs out before leaves its slots empty. Without a budget it ends at the first such slot. Later documents
-    keep their turn but are not ``in_mix``.
-
-    A source without documents is ignored, and ``weight`` is the share among the others. Documents of a source without
-    a share have weight 0 and no slot. Texts are not read. Rows without an id are left out, rows that share an id count
-    as one document, other columns are ignored, and an empty table gives no rows.
+    ``slot`` gives the mix; equal deadlines go to the heavier grade of weight, then by name. The mix ends with the
+    targets' budget, and a source that runs out before leaves its slots empty. Without a budget it ends at the first
+    such slot. Later documents keep their turn but are not ``in_mix``.
+
+    ``weight`` is the source's rounded part among those that have documents. Sources below one :data:`OWN_LANES`-th of
+    the whole get the mean of their grade, which spans 4.4%. Documents of a source without a weight have weight 0 and no
+    slot. Texts are not read. Rows without an id are left out, rows that share an id count as one document, other
+    columns are ignored, and an empty table gives no rows.
     """
-    if block_docs < 1:
-        raise ValueError("a block must hold at least one document")
-    laned = _sources(docs).withColumn("lane", targets.lane_of(F.col("source")))
-    lanes = laned.groupBy("lane").agg(_ceil_div(F.count("*"), F.lit(block_docs)).alias("blocks"))
-    lanes = lanes.withColumn("share", F.lit(targets.per_lane())[F.col("lane")].cast("long")).where("share > 0")
-    turns = spill(_turns(lanes))
-    first_empty_slot = turns.select(F.min(_slot(F.col("blocks")))).scalar()
-    mix_end = first_empty_slot if targets.budget is None else math.ceil(targets.budget / block_docs)
-    placed = with_total_before(laned, "place", F.lit(1), [F.xxhash64("doc_id"), "doc_id"], ["lane"])
+    if block_docs < 1 or targets.resolution < 1:
+        raise ValueError("the block size and the resolution must be at least 1")
+    keyed = _sources(docs).withColumn("key", _source_key())
+    weighed = spill(_weighed(keyed, targets.table(docs.sparkSession)))
+    whole = weighed.agg(F.sum("weight")).first()[0] or 1.0
+    seats, shares = spill(_seats(weighed, whole)), targets.shares_for(whole)
+    turns = spill(_turns(_lanes(seats, shares, block_docs)))
+    placed = with_total_before(keyed, "place", F.lit(1), [F.xxhash64("doc_id"), "doc_id"], ["key"])
+    seated = with_lookup(placed, seats.select("key", "size", "lane", "seat"), ["key"], "size")
+
     block, share, cycle = _div(F.col("place"), F.lit(block_docs)), F.col("share"), F.col("cycle")
-    return placed.join(F.broadcast(turns), "lane", "left").select(
+    slot, period = _slot(block * F.col("seats") + F.col("seat")), cycle * F.col("seats")
+    if targets.budget is None:
+        mix_end = turns.select(F.min(_slot(F.col("first_missed_turn")))).scalar()
+    else:
+        mix_end = F.ceil(F.round(targets.budget * cycle / shares) / block_docs)
+    return seated.join(F.broadcast(turns), "lane", "left").select(
         "doc_id",
         "source",
-        F.coalesce(share / cycle, F.lit(0.0)).alias("weight"),
+        F.coalesce(share / period, F.lit(0.0)).alias("weight"),
         block.alias("block"),
-        _release(block, share, cycle).alias("release"),
-        _deadline(block, share, cycle).alias("deadline"),
-        _slot(block).alias("slot"),
-        F.coalesce(_slot(block) < mix_end, F.lit(False)).alias("in_mix"),
+        _release(block, share, period).alias("release"),
+        _deadline(block, share, period).alias("deadline"),
+        slot.alias("slot"),
+        F.coalesce(slot < mix_end, F.lit(False)).alias("in_mix"),
     )
 
 
@@ -111,60 +118,89 @@ def mix_sources(docs: DataFrame, targets: Targets, block_docs: int = BLOCK_DOCS)
     return chosen.orderBy("slot", "doc_id").select("row.*")
 
 
-def _water_level(sizes: Sequence[int], budget: float, power: float) -> float:
-    """The level at which the quotas ``min(size, level * size**power)`` add up to the budget."""
-    unspent = sorted(filter(None, sizes), reverse=True)
-    while unspent:
-        level = budget / sum(size**power for size in unspent)
-        if level * unspent[-1] ** power <= unspent[-1]:
-            return level
-        budget -= unspent.pop()
-    return math.inf
-
-
 def _sources(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string")), content="source")
 
 
-def _turns(lanes: DataFrame) -> DataFrame:
-    """Add the length of the ``cycle`` and each lane's slots in it. There are at most :data:`MAX_CYCLE` lanes."""
-    together = lanes.agg(
-        F.sort_array(F.collect_list(F.struct("lane", "share", "blocks"))).alias("lanes"), F.sum("share").alias("cycle")
+def _source_key() -> Column:
+    """A join key that the null source has too."""
+    return F.coalesce(F.concat(F.lit(":"), "source"), F.lit(""))
+
+
+def _water_level(sizes: DataFrame, pull: Column, budget: float) -> float:
+    """The level at which the quotas ``min(size, level * pull)`` add up to the budget.
+
+    Taking all sources below some size whole gives a level for the others, and the highest of these is the true one.
+    The windows hold one row per distinct size, of which ``n`` documents allow fewer than ``sqrt(2 * n)``.
+    """
+    steps = sizes.groupBy("size").agg(F.sum("size").alias("docs"), (F.count("*") * pull).alias("pull"))
+    spent = F.sum("docs").over(Window.orderBy("size")) - F.col("docs")
+    level = (budget - spent) / F.sum("pull").over(Window.orderBy(F.desc("size")))
+    return steps.select(level.alias("level")).agg(F.max("level")).first()[0] or 0.0
+
+
+def _weighed(keyed: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(key, size, weight)`` of the sources that have both documents and a weight."""
+    if not weights.where((F.col("weight") < 0) | (F.col("weight") >= math.inf)).isEmpty():
+        raise ValueError("weights must be finite and not negative")
+    wanted = weights.where("weight > 0").groupBy(_source_key().alias("key")).agg(F.sum("weight").alias("weight"))
+    return keyed.groupBy("key").agg(F.count("*").alias("size")).join(wanted, "key")
+
+
+def _seats(weighed: DataFrame, whole: float) -> DataFrame:
+    """Per source: its ``size``, its ``part`` of the whole, its ``lane`` and its ``seat`` among the lane's sources."""
+    part = F.col("weight") / whole
+    grade = F.least(F.floor(_ROUNDING - GRADES_PER_HALVING * F.log2(part)), F.lit(LIGHTEST_GRADE))
+    owner = F.when(part * OWN_LANES + _ROUNDING >= 1, F.col("key")).otherwise("")
+    laned = weighed.select("key", "size", part.alias("part"), F.format_string("%03d%s", grade, owner).alias("lane"))
+    return with_total_before(laned, "seat", F.lit(1), ["key"], ["lane"])
+
+
+def _lanes(seats: DataFrame, shares: float, block_docs: int) -> DataFrame:
+    """Per lane: its ``share``, its number of ``seats``, and the first of its turns for which no block is left."""
+    shortest = F.min(F.struct(_ceil_div(F.col("size"), F.lit(block_docs)).alias("blocks"), "seat"))
+    return seats.groupBy("lane").agg(
+        F.greatest(F.floor(shares * F.sum("part") + _ROUNDING), F.lit(1)).alias("share"),
+        F.count("*").alias("seats"),
+        (shortest["blocks"] * F.count("*") + shortest["seat"]).alias("first_missed_turn"),
     )
+
+
+def _turns(lanes: DataFrame) -> DataFrame:
+    """Add the length of the ``cycle`` and each lane's slots in it."""
+    together = lanes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("lanes"), F.sum("share").alias("cycle"))
     cycle = F.col("cycle")
 
     def give_slot(turns: Column, slot: Column) -> Column:
-        def bid(taken: Column, lane: Column) -> Column:
-            block = F.size(taken)
-            urgency = F.struct(_deadline(block, lane["share"], cycle).alias("deadline"), lane["lane"].alias("lane"))
-            return F.when(_release(block, lane["share"], cycle) <= slot, urgency)
+        def bid(taken: Column, number: Column) -> Column:
+            turn, share = F.size(taken), F.col("lanes")[number]["share"]
+            urgency = F.struct(_deadline(turn, share, cycle).alias("deadline"), number.alias("number"))
+            return F.when(_release(turn, share, cycle) <= slot, urgency)
 
         def award(winner: Column) -> Column:
-            return F.zip_with(
-                turns,
-                "lanes",
-                lambda taken, lane: F.when(lane["lane"] == winner, F.array_append(taken, slot)).otherwise(taken),
+            return F.transform(
+                turns, lambda taken, number: F.when(number == winner, F.array_append(taken, slot)).otherwise(taken)
             )
 
         # Passing the winner through a one-element array computes it once, not once per lane.
-        return F.transform(F.array(F.array_min(F.zip_with(turns, "lanes", bid))["lane"]), award)[0]
+        return F.transform(F.array(F.array_min(F.transform(turns, bid))["number"]), award)[0]
 
     no_turns = F.transform("lanes", lambda _: F.array()).cast("array<array<bigint>>")
     filled = together.withColumn("turns", F.aggregate(F.sequence(F.lit(0), cycle - 1), no_turns, give_slot))
     return filled.select("cycle", F.inline(F.arrays_zip("lanes", "turns"))).select("lanes.*", "cycle", "turns")
 
 
-def _slot(block: Column) -> Column:
+def _slot(turn: Column) -> Column:
     share = F.col("share")
-    return _div(block, share) * F.col("cycle") + F.col("turns")[(block % share).cast("int")]
+    return _div(turn, share) * F.col("cycle") + F.col("turns")[(turn % share).cast("int")]
 
 
-def _release(block: Column, share: Column, cycle: Column) -> Column:
-    return _div(block * cycle, share)
+def _release(block: Column, share: Column, period: Column) -> Column:
+    return _div(block * period, share)
 
 
-def _deadline(block: Column, share: Column, cycle: Column) -> Column:
-    return _ceil_div((block + 1) * cycle, share)
+def _deadline(block: Column, share: Column, period: Column) -> Column:
+    return _ceil_div((block + 1) * period, share)
 
 
 def _div(dividend: Column, divisor: Column) -> Column:

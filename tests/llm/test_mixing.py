@@ -50,12 +50,34 @@ def test_absent_sources_are_ignored_and_unlisted_ones_get_no_slot(spark):
     }
 
 
-def test_tempering_tones_the_largest_source_down_and_pools_the_small_ones(spark):
-    docs = sourced(spark, {"large": 400, "middle": 100, **{f"small{number}": 25 for number in range(4)}})
-    targets = tempered_targets(docs, keep=0.5, listed=2)
-    assert targets == Targets({"large": 500, "middle": 250}, rest=250, budget=300)
-    mixed = [row.source[:5] for row in mix_sources(docs, targets, block_docs=1).collect()]
-    assert mixed == ["large", "middl", "large", "small"] * 75
+def test_tempering_tones_the_largest_source_down(spark):
+    small = [f"small{number}" for number in range(4)]
+    docs = sourced(spark, {"large": 400, "middle": 100, **dict.fromkeys(small, 25)})
+    targets, quotas = tempered_targets(docs, keep=1 / 3), {"large": 80, "middle": 40, **dict.fromkeys(small, 20)}
+    assert dict(targets.weights.collect()) == pytest.approx(quotas) and targets.budget == 200
+    mixed = [row.source for row in mix_sources(docs, targets, block_docs=1).collect()]
+    assert mixed == [source for source, *_ in slot_by_slot(quotas, 200)]
+
+
+def test_each_of_thousands_of_sources_stays_within_one_block_of_its_target(spark):
+    asked = {"hot": 2500.5, None: 70.0} | {f"light{number}": 1 + number / 2000 for number in range(3000)}
+    docs = sourced(spark, {source: math.ceil(2 * weight) for source, weight in asked.items()})
+    weights = spark.createDataFrame(list(asked.items()), "source string, weight double")
+    rows, whole = fair_schedule(docs, Targets(weights), 1).collect(), sum(asked.values())
+
+    given = {row.source: Fraction(row.weight).limit_denominator(10**7) for row in rows}
+    assert sum(given.values()) == 1
+    assert all(abs(given[source] * whole / weight - 1) < 0.044 for source, weight in asked.items())
+    for row in rows:
+        weight = given[row.source]
+        assert (row.release, row.deadline) == (math.floor(row.block / weight), math.ceil((row.block + 1) / weight))
+        # A source is furthest behind just before one of its slots, and furthest ahead just after.
+        assert row.slot * weight - row.block < 1 and row.block + 1 - (row.slot + 1) * weight < 1
+
+    slots = {row.slot for row in rows}
+    first_gap = min(set(range(len(rows) + 1)) - slots)
+    assert len(slots) == len(rows) == docs.count()
+    assert all(row.in_mix == (row.slot < first_gap) for row in rows)
 
 
 def test_a_tiny_source_is_taken_whole_and_does_not_cut_the_mix_short(spark):
@@ -70,9 +92,10 @@ def test_the_job_schedules_every_document_without_python(spark, sample_dir, samp
     assert not any(word in schedule._jdf.queryExecution().toString() for word in ("Python", "Arrow", "RDD"))
 
 
-def test_negative_shares_are_refused(no_docs):
-    with pytest.raises(ValueError, match="negative"):
-        fair_schedule(no_docs, Targets({"a": -1}))
+@pytest.mark.parametrize("weight", [-1, math.inf, math.nan])
+def test_negative_and_boundless_weights_are_refused(no_docs, weight):
+    with pytest.raises(ValueError, match="finite and not negative"):
+        fair_schedule(no_docs, Targets({"a": weight}))
 
 
 def test_odd_rows(odd_docs):
