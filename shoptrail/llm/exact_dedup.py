@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.tables import identified_texts, spill, task_count, without
+from shoptrail.llm.tables import identified_bytes, spill, task_count, without
 from shoptrail.llm.tasks import Batches, Columns, in_portions, map_batches
 from shoptrail.plans.folds import total
 from shoptrail.plans.groups import salt, with_group_totals
@@ -79,7 +79,7 @@ def exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """
     with temporary_folder(docs.sparkSession, "exact-copies") as folder:
         combined = map_batches(
-            identified_texts(docs).withColumn("text", F.col("text").cast("binary")),
+            identified_bytes(docs),
             partial(_combine, table_bytes=table_bytes),
             "doc_id long, stand_in long, text_sha256 string, fingerprint long, size long, content binary",
         )

@@ -102,7 +102,7 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
         found = [model.predict(text.as_py()) for text in texts]
         return pa.array(found, pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
 
-    return predict(text.cast("string"))
+    return predict(F.make_valid_utf8(text.cast("string")))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

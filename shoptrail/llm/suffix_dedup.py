@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import cut, flatten, offsets_of, ranges, run_starts, scramble, unroll
 from shoptrail.llm.suffix_sort import BASES, earliest_equal, powers, prefix_hashes
-from shoptrail.llm.tables import identified_texts, spill, task_count
+from shoptrail.llm.tables import identified_bytes, spill, task_count
 from shoptrail.llm.tasks import Batches, Columns, in_portions, map_batches
 from shoptrail.plans.scratch import temporary_folder
 
@@ -75,7 +75,7 @@ def remove_repeated_bytes(docs: DataFrame, match_bytes: int = MATCH_BYTES, crowd
     if not 1 <= match_bytes <= MAX_MATCH_BYTES:
         raise ValueError(f"match_bytes must lie between 1 and {MAX_MATCH_BYTES}")
     spark = docs.sparkSession
-    texts = identified_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    texts = identified_bytes(docs)
     with temporary_folder(spark, "suffixes") as folder:
         segments = _shared_segments(texts, match_bytes, crowd, folder)
         unsorted = segments.where(F.isnotnull("key")).repartition(task_count(spark), "key")

@@ -30,8 +30,8 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_or_empty() -> Column:
-    """The ``text`` column, with null read as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The ``text`` column, with null read as the empty text and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def written_order(rows: DataFrame) -> Column | None:
@@ -63,6 +63,12 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select("doc_id", "text")).select(F.col("doc_id").cast("long"), text_or_empty())
 
 
+def identified_bytes(docs: DataFrame) -> DataFrame:
+    """Like :func:`identified_texts`, with each text as the very bytes that it has, be they UTF-8 or not."""
+    content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
+    return one_row_per_id(docs.select("doc_id", "text")).select(F.col("doc_id").cast("long"), content)
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents, one row per id and with all their columns, less those whose ``doc_id`` is in ``dropped``."""
     docs, ids = one_row_per_id(docs), dropped.select(F.col("doc_id").alias("dropped_id"))
