@@ -47,6 +47,20 @@ class Similarity:
     block_docs: int = 1000
     block_shingles: int = 500_000
 
+    @classmethod
+    def tuned(cls, threshold: float, shingle_words: int = shingle_words, miss_chance: float = 1e-4) -> "Similarity":
+        """Settings with the most selective bands that miss a pair at ``threshold`` with at most this chance.
+
+        The default bands suit 0.8 and above. At 0.5 they would miss about every second pair.
+        """
+        if not 0 < threshold <= 1:
+            raise ValueError("the threshold must lie above 0 and not above 1")
+        hashes = cls.bands * cls.band_rows
+        for rows in range(hashes, 0, -1):
+            if (1 - threshold**rows) ** (hashes // rows) <= miss_chance:
+                return cls(threshold, shingle_words, hashes // rows, rows)
+        raise ValueError(f"{hashes} hashes are too few for a threshold of {threshold}")
+
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``class_id`` (the smallest id linked to it), ``class_size`` and ``kept``.

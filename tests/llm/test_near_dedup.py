@@ -42,6 +42,21 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_says(ours, theirs):
     assert agreement == pytest.approx(np.minimum(ours, theirs).sum() / np.maximum(ours, theirs).sum(), abs=0.03)
 
 
+def test_bands_tuned_to_a_low_threshold_find_the_pairs_that_the_default_ones_miss():
+    def pairs_found(similarity: Similarity) -> int:
+        length, found = similarity.bands * similarity.band_rows, 0
+        # The two sets of each pair share 40 of their 80 elements.
+        for elements in scramble(np.arange(200 * 80, dtype=np.uint64)).reshape(200, 80):
+            agree = signature(elements[:60], np.ones(60), length) == signature(elements[20:], np.ones(60), length)
+            found += agree.reshape(similarity.bands, -1).all(axis=1).any()
+        return found
+
+    assert pairs_found(Similarity()) < 150 and pairs_found(Similarity.tuned(0.5)) == 200
+    assert Similarity.tuned(0.8) == Similarity()
+    with pytest.raises(ValueError, match="too few"):
+        Similarity.tuned(0.01)
+
+
 def test_overlaps_count_rare_and_common_items_exactly():
     draw = np.random.default_rng(1)
     sets = [np.flatnonzero(draw.random(6000) < np.linspace(0, 1, 6000)) for _ in range(40)]
