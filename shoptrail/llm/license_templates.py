@@ -64,7 +64,7 @@ _COMMONS_LICENSES = {
     "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "restricted"),
 }
 
-TEMPLATES = (
+_WORDINGS = (
     Template("MIT", "permissive", _MIT),
     Template("MIT", "permissive", "under the MIT License"),
     Template("ISC", "permissive", _ISC),
@@ -91,7 +91,14 @@ TEMPLATES = (
     *(
         Template(f"CC-{code}-{version}", family, wording)
         for code, (name, family) in _COMMONS_LICENSES.items()
-        for version in ("2.0", "3.0", "4.0")
+        for version in ("2.0", "2.5", "3.0", "4.0")
         for wording in (f"CC {code} {version}", f"Creative Commons {name} {version}")
     ),
 )
+_TAGS = {
+    name: Template(name, family, f"SPDX-License-Identifier: {name}")
+    for name, family, _ in _WORDINGS
+    if not name.startswith("LicenseRef")
+}
+
+TEMPLATES = (*_WORDINGS, *_TAGS.values())
