@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.tables import identified_bytes, spill, task_count, without
 from shoptrail.llm.tasks import Batches, Columns, in_portions, map_batches
-from shoptrail.plans.folds import total
+from shoptrail.plans.folds import least, total
 from shoptrail.plans.groups import salt, with_group_totals
 from shoptrail.plans.scratch import temporary_folder
 
@@ -87,7 +87,7 @@ def exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
         stand_ins = records.where(F.col("doc_id") == F.col("stand_in"))
         owners = _resolve(stand_ins.select("stand_in", "fingerprint", "size", "content"), table_bytes, folder)
         members = spill(records.select("doc_id", "stand_in", "text_sha256").join(owners, "stand_in"))
-    sized = with_group_totals(members, ["keep_id"], salt("doc_id"), group_size=total(F.lit(1)))
+    sized = with_group_totals(members, ["owner"], salt("doc_id"), keep_id=least("doc_id"), group_size=total(F.lit(1)))
     kept = F.col("doc_id") == F.col("keep_id")
     return sized.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
@@ -114,20 +114,23 @@ def _combine(batches: Batches, table_bytes: int) -> Columns:
 
 
 def _resolve(records: DataFrame, table_bytes: int, folder: str, level: int = 0) -> DataFrame:
-    """``(stand_in, keep_id)`` for spilled records, from this level's buckets and then from their overflow."""
+    """``(stand_in, owner)`` for spilled records, from this level's buckets and then from their overflow.
+
+    The owner only labels a group of copies. It need not be the smallest id, which may lie behind any stand-in.
+    """
     size = records.agg(F.sum("size")).first()[0]
     if size is None:
-        return records.select("stand_in", F.col("stand_in").alias("keep_id"))
+        return records.select("stand_in", F.col("stand_in").alias("owner"))
     buckets = max(math.ceil(size / (table_bytes * PLANNED_FILL)), BUCKETS_PER_TASK * task_count(records.sparkSession))
     dealt = records.withColumn("bucket", F.pmod(F.xxhash64(F.lit(level), "fingerprint"), buckets))
     probed = map_batches(
         dealt.repartition("bucket").sortWithinPartitions("bucket", "stand_in"),
         partial(_probe_buckets, table_bytes=table_bytes),
-        "stand_in long, keep_id long, fingerprint long, size long, content binary",
+        "stand_in long, owner long, fingerprint long, size long, content binary",
     )
     probed = spill(probed, folder)
-    deeper = _resolve(probed.where(F.isnull("keep_id")).drop("keep_id"), table_bytes, folder, level + 1)
-    return probed.where(F.isnotnull("keep_id")).select("stand_in", "keep_id").unionByName(deeper)
+    deeper = _resolve(probed.where(F.isnull("owner")).drop("owner"), table_bytes, folder, level + 1)
+    return probed.where(F.isnotnull("owner")).select("stand_in", "owner").unionByName(deeper)
 
 
 def _probe_buckets(batches: Batches, table_bytes: int) -> Columns:

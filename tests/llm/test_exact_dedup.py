@@ -1,11 +1,13 @@
 import hashlib
+import random
 import re
 from collections import defaultdict
 
 import duckdb
+import pytest
 
 from shoptrail.llm import exact_dedup, queries
-from shoptrail.llm.exact_dedup import ContentTable, exact_copies
+from shoptrail.llm.exact_dedup import ContentTable, drop_exact_copies, exact_copies
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose
 
 COLUMNS = ("keep_id", "group_size", "kept", "text_sha256")
@@ -35,6 +37,18 @@ def test_only_runs_of_ascii_white_space_are_levelled(spark):
     assert by_id(exact_copies(frame(spark, enumerate(texts))), "keep_id") == dict(enumerate([0, 0, 2, 3, 4, 5, 2]))
 
 
+@pytest.mark.parametrize(
+    ("ids", "table_bytes"),
+    [(range(59, -1, -1), exact_dedup.TABLE_BYTES), (random.Random(1).sample(range(60), 60), 1000)],
+    ids=["descending", "shuffled"],
+)
+def test_the_smallest_id_stays_whatever_the_order_of_the_rows(spark, ids, table_bytes):
+    texts = {doc_id: prose(doc_id % 5, 10) for doc_id in ids}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(2)
+    assert by_id(exact_copies(docs, table_bytes), *COLUMNS) == brute_force(texts)
+    assert set(by_id(drop_exact_copies(docs), "text")) == set(range(5))
+
+
 def test_overflowing_buckets_are_split_until_they_fit(spark, monkeypatch):
     texts = {doc_id: prose(0 if doc_id % 3 == 0 else doc_id % 200, 10) for doc_id in range(600)}
     levels, resolve = [], exact_dedup._resolve
