@@ -31,7 +31,7 @@ def near_dedup_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Interleave four fifths of the documents, weighing sources by the root of their size. Null is a source too."""
+    """Interleave the sources by the root of their size, trimming only those above that share. Null is a source too."""
     return mix_sources(docs, tempered_targets(docs))
 
 

@@ -27,6 +27,7 @@ OWN_LANES = 200
 GRADES_PER_HALVING = 16
 LIGHTEST_GRADE = 40 * GRADES_PER_HALVING
 _ROUNDING = 1e-9
+_UNITS_PER_DOC = 10**6
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Targets:
 
     The weights are a mapping, in which None names the null source, or a table ``(source, weight)`` of any length, in
     which those of a repeated source add up. Each lane's weight is rounded down to whole shares out of ``resolution`` or
-    more, but to no less than one. The budget is rounded along with them, so one lane's loss is not asked of another.
+    more, but to no less than one. The budget is divided by the weights as they are given.
     """
 
     weights: Mapping[str | None, float] | DataFrame
@@ -55,27 +56,33 @@ class Targets:
         return whole * math.ceil(self.resolution / whole - _ROUNDING) if whole < self.resolution else self.resolution
 
 
-def tempered_targets(docs: DataFrame, keep: float = 0.8, power: float = 0.5) -> Targets:
-    """Targets for a mix of about the share ``keep`` of all documents, which tone the large sources down.
+def tempered_targets(docs: DataFrame, keep: float | None = None, power: float = 0.5) -> Targets:
+    """Targets that tone the large sources down. A source's weight is the number of documents that it is to give.
 
-    Every source weighs as its size raised to ``power``, except that none is asked for more than it has. Its weight is
-    the number of documents that it is to give.
+    The corpus is shared out by each source's size raised to ``power``. A source above its share is trimmed to it, and
+    any other gives all that it has, so a corpus that is on target stays whole. If ``keep`` is given, the shares are
+    scaled until the mix has about that part of all documents.
     """
-    if not (0 < keep <= 1 and 0 <= power <= 1):
+    if not ((keep is None or 0 < keep <= 1) and 0 <= power <= 1):
         raise ValueError("keep and power must lie between 0 and 1, and keep above 0")
     sizes = spill(_sources(docs).groupBy("source").agg(F.count("*").alias("size")))
-    budget, pull = keep * (sizes.agg(F.sum("size")).first()[0] or 0), F.pow("size", power)
-    quota = F.least("size", _water_level(sizes, pull, budget) * pull)
-    return Targets(sizes.select("source", quota.alias("weight")), round(budget))
+    pull = F.pow("size", power)
+    all_docs, all_pull = sizes.agg(F.sum("size"), F.sum(pull)).fillna(0).first()
+    if keep is None:
+        target = F.round(all_docs * pull / all_pull)
+    else:
+        target = _water_level(sizes, pull, keep * all_docs) * pull
+    weights = sizes.select("source", F.least("size", target).alias("weight"))
+    return Targets(weights, round(weights.agg(F.sum("weight")).first()[0] or 0))
 
 
 def fair_schedule(docs: DataFrame, targets: Targets, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """Per document: ``doc_id``, ``source``, ``weight``, ``block``, ``release``, ``deadline``, ``slot``, ``in_mix``.
 
     Each source's documents are shuffled by a hash of their id and cut into blocks of ``block_docs``. Reading them by
-    ``slot`` gives the mix; equal deadlines go to the heavier grade of weight, then by name. The mix ends with the
-    targets' budget, and a source that runs out before leaves its slots empty. Without a budget it ends at the first
-    such slot. Later documents keep their turn but are not ``in_mix``.
+    ``slot`` gives the mix; equal deadlines go to the heavier grade of weight, then by name. Each source gives its part
+    of the targets' budget, to the document, and leaves its slots empty once it has done so or has run out. Without a
+    budget the mix ends at the first empty slot. Later documents keep their turn but are not ``in_mix``.
 
     ``weight`` is the source's rounded part among those that have documents. Sources below one :data:`OWN_LANES`-th of
     the whole get the mean of their grade, which spans 4.4%. Documents of a source without a weight have weight 0 and no
@@ -87,17 +94,17 @@ def fair_schedule(docs: DataFrame, targets: Targets, block_docs: int = BLOCK_DOC
     keyed = _sources(docs).withColumn("key", _source_key())
     weighed = spill(_weighed(keyed, targets.table(docs.sparkSession)))
     whole = weighed.agg(F.sum("weight")).first()[0] or 1.0
-    seats, shares = spill(_seats(weighed, whole)), targets.shares_for(whole)
+    seats, shares = spill(_with_quotas(_seats(weighed, whole), targets.budget)), targets.shares_for(whole)
     turns = spill(_turns(_lanes(seats, shares, block_docs)))
     placed = with_total_before(keyed, "place", F.lit(1), [F.xxhash64("doc_id"), "doc_id"], ["key"])
-    seated = with_lookup(placed, seats.select("key", "size", "lane", "seat"), ["key"], "size")
+    seated = with_lookup(placed, seats.drop("part"), ["key"], "size")
 
     block, share, cycle = _div(F.col("place"), F.lit(block_docs)), F.col("share"), F.col("cycle")
     slot, period = _slot(block * F.col("seats") + F.col("seat")), cycle * F.col("seats")
     if targets.budget is None:
-        mix_end = turns.select(F.min(_slot(F.col("first_missed_turn")))).scalar()
+        in_mix = slot < turns.select(F.min(_slot(F.col("first_missed_turn")))).scalar()
     else:
-        mix_end = F.ceil(F.round(targets.budget * cycle / shares) / block_docs)
+        in_mix = F.col("place") < F.col("quota")
     return seated.join(F.broadcast(turns), "lane", "left").select(
         "doc_id",
         "source",
@@ -106,7 +113,7 @@ def fair_schedule(docs: DataFrame, targets: Targets, block_docs: int = BLOCK_DOC
         _release(block, share, period).alias("release"),
         _deadline(block, share, period).alias("deadline"),
         slot.alias("slot"),
-        F.coalesce(slot < mix_end, F.lit(False)).alias("in_mix"),
+        F.coalesce(in_mix, F.lit(False)).alias("in_mix"),
     )
 
 
@@ -156,6 +163,19 @@ def _seats(weighed: DataFrame, whole: float) -> DataFrame:
     return with_total_before(laned, "seat", F.lit(1), ["key"], ["lane"])
 
 
+def _with_quotas(seats: DataFrame, budget: int | None) -> DataFrame:
+    """Add each source's ``quota`` of the budget, if there is one. Fractions carry over, so the quotas add up to it."""
+    if budget is None:
+        return seats
+
+    def nearest_docs(units: Column) -> Column:
+        return _div(units + _UNITS_PER_DOC // 2, F.lit(_UNITS_PER_DOC))
+
+    due, before = F.round(F.col("part") * budget * _UNITS_PER_DOC).cast("long"), F.col("before")
+    quota = nearest_docs(before + due) - nearest_docs(before)
+    return with_total_before(seats, "before", due, ["key"]).select(*seats.columns, quota.alias("quota"))
+
+
 def _lanes(seats: DataFrame, shares: float, block_docs: int) -> DataFrame:
     """Per lane: its ``share``, its number of ``seats``, and the first of its turns for which no block is left."""
     shortest = F.min(F.struct(_ceil_div(F.col("size"), F.lit(block_docs)).alias("blocks"), "seat"))

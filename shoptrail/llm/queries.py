@@ -70,7 +70,7 @@ def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's turn in a mix of four fifths of the corpus that weighs sources by the root of their size."""
+    """Each document's turn in a mix that weighs sources by the root of their size and trims only those above that."""
     docs = documents(spark, data_dir)
     return mixing.fair_schedule(docs, mixing.tempered_targets(docs))
 

@@ -83,7 +83,22 @@ def test_each_of_thousands_of_sources_stays_within_one_block_of_its_target(spark
 def test_a_tiny_source_is_taken_whole_and_does_not_cut_the_mix_short(spark):
     docs = sourced(spark, {"large": 1000, "middle": 249, None: 1})
     mixed = mix_sources(docs, tempered_targets(docs), block_docs=1)
-    assert Counter(row.source for row in mixed.collect()) == {"large": 750, "middle": 249, None: 1}
+    # The large source is due 1250 * sqrt(1000) / (sqrt(1000) + sqrt(249) + 1) documents.
+    assert Counter(row.source for row in mixed.collect()) == {"large": 817, "middle": 249, None: 1}
+
+
+@pytest.mark.parametrize("sizes", [{"only": 37}, dict.fromkeys("abcdefg", 10)], ids=["one", "equal"])
+def test_a_corpus_that_is_on_target_is_mixed_whole(sizes, side_by_side):
+    def check(spark, sizes):
+        docs = sourced(spark, sizes)
+        assert Counter(row.source for row in mix_sources(docs, tempered_targets(docs)).collect()) == sizes
+
+    side_by_side(check)
+
+
+def test_quotas_below_one_document_still_fill_the_budget(spark):
+    sizes = {f"site{number}": 1 for number in range(50)}
+    assert fair_schedule(sourced(spark, sizes), Targets(sizes, 20)).where("in_mix").count() == 20
 
 
 def test_the_job_schedules_every_document_without_python(spark, sample_dir, sample_texts):

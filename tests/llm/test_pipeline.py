@@ -29,8 +29,8 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     before = set(Path(shared_root(spark)).glob("*/"))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("sequence_id").collect()
     packed = {piece.doc_id for piece in pieces}
-    # The budget is four fifths of the 180 clean documents, and the small source has less than its part of that.
-    assert Counter(row[3] for row in clean + doomed if row[0] in packed) == {"small": 36, "large": 108}
+    # The roots of 36 and 144 share the 180 clean documents out as 60 and 120, and the small source has less than that.
+    assert Counter(row[3] for row in clean + doomed if row[0] in packed) == {"small": 36, "large": 120}
     assert packed.isdisjoint(row[0] for row in doomed)
     assert len(set(Path(shared_root(spark)).glob("*/")) - before) == 1
 
@@ -48,7 +48,8 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(stage, rows, side_by_side
         found = result.collect()
         kept = {row.doc_id for row in found}
         if stage == "mixing":
-            assert None not in kept and len(found) == len(kept) == (12 if rows else 0)
+            # Of 15 documents the source with 14 is due 12, and the null source gives its only one.
+            assert None not in kept and len(found) == len(kept) == (13 if rows else 0)
         else:
             assert kept == {row[0] for row in rows} - ODD_IDS_DROPPED[stage]
         if stage != "packing":
