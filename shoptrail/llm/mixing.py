@@ -35,8 +35,9 @@ class Targets:
     """The sources' ``weights`` on any scale, and the ``budget`` of documents that the mix is to have.
 
     The weights are a mapping, in which None names the null source, or a table ``(source, weight)`` of any length, in
-    which those of a repeated source add up. Each lane's weight is rounded down to whole shares out of ``resolution`` or
-    more, but to no less than one. The budget is divided by the weights as they are given.
+    which those of a repeated source add up. The budget is divided by the weights as they are given. For the order, each
+    lane's weight is rounded up to whole shares out of ``resolution`` or more, so that it has turns for all its quota.
+    Without a budget it is rounded down, to no less than one, since a lane that ran ahead would end the mix early.
     """
 
     weights: Mapping[str | None, float] | DataFrame
@@ -95,7 +96,7 @@ def fair_schedule(docs: DataFrame, targets: Targets, block_docs: int = BLOCK_DOC
     weighed = spill(_weighed(keyed, targets.table(docs.sparkSession)))
     whole = weighed.agg(F.sum("weight")).first()[0] or 1.0
     seats, shares = spill(_with_quotas(_seats(weighed, whole), targets.budget)), targets.shares_for(whole)
-    turns = spill(_turns(_lanes(seats, shares, block_docs)))
+    turns = spill(_turns(_lanes(seats, shares, block_docs, round_up=targets.budget is not None)))
     placed = with_total_before(keyed, "place", F.lit(1), [F.xxhash64("doc_id"), "doc_id"], ["key"])
     seated = with_lookup(placed, seats.drop("part"), ["key"], "size")
 
@@ -176,11 +177,12 @@ def _with_quotas(seats: DataFrame, budget: int | None) -> DataFrame:
     return with_total_before(seats, "before", due, ["key"]).select(*seats.columns, quota.alias("quota"))
 
 
-def _lanes(seats: DataFrame, shares: float, block_docs: int) -> DataFrame:
+def _lanes(seats: DataFrame, shares: float, block_docs: int, round_up: bool) -> DataFrame:
     """Per lane: its ``share``, its number of ``seats``, and the first of its turns for which no block is left."""
     shortest = F.min(F.struct(_ceil_div(F.col("size"), F.lit(block_docs)).alias("blocks"), "seat"))
+    worth = shares * F.sum("part")
     return seats.groupBy("lane").agg(
-        F.greatest(F.floor(shares * F.sum("part") + _ROUNDING), F.lit(1)).alias("share"),
+        F.greatest(F.ceil(worth - _ROUNDING) if round_up else F.floor(worth + _ROUNDING), F.lit(1)).alias("share"),
         F.count("*").alias("seats"),
         (shortest["blocks"] * F.count("*") + shortest["seat"]).alias("first_missed_turn"),
     )

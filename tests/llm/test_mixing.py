@@ -101,6 +101,16 @@ def test_quotas_below_one_document_still_fill_the_budget(spark):
     assert fair_schedule(sourced(spark, sizes), Targets(sizes, 20)).where("in_mix").count() == 20
 
 
+def test_a_source_between_two_whole_shares_gives_its_quota_within_the_mix(spark):
+    # Out of 100 shares the rare source is worth 1.9.
+    sizes = {"common": 1962, "rare": 38}
+    rows = fair_schedule(sourced(spark, sizes), Targets(sizes, 2000, resolution=100), 1).where("in_mix").collect()
+    assert Counter(row.source for row in rows) == sizes
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    places = [place for place, row in enumerate(sorted(rows, key=lambda row: row.slot)) if row.source == "rare"]
+    assert all(place * Fraction(38, 2000) - sent < 1 for sent, place in enumerate(places))
+
+
 def test_the_job_schedules_every_document_without_python(spark, sample_dir, sample_texts):
     schedule = queries.source_mix(spark, sample_dir)
     assert set(by_id(schedule.where("slot IS NOT NULL"), "slot")) == set(sample_texts)
