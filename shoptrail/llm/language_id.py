@@ -4,6 +4,7 @@ The weights are learned by FTRL-Proximal with L1 and L2 penalties (McMahan et al
 the Trenches", 2013), and the probabilities are calibrated by a temperature on examples that training did not see.
 """
 
+from bisect import bisect_right
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -34,14 +35,13 @@ Example = tuple[np.ndarray, np.ndarray, int]
 class Training:
     """The bounds of the sample that the classifier is fitted on, and the settings of FTRL-Proximal.
 
-    The sample has at most ``max_examples`` whole documents, picked by a hash of their id, evenly from the
-    ``max_languages`` most frequent labels and at most ``max_per_language`` of each. One in ``calibrate_every`` is kept
-    back to choose the temperature.
+    The sample has at most ``max_examples`` whole documents, picked by a hash of their id, as evenly from all labels as
+    their sizes allow: at least one and at most ``max_per_language`` of each. One in ``calibrate_every`` is kept back to
+    choose the temperature.
     """
 
     max_examples: int = 4000
     max_per_language: int = 1000
-    max_languages: int = 200
     calibrate_every: int = 5
     epochs: int = 2
     alpha: float = 1.0
@@ -76,7 +76,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     """Learn from the documents that have an id, a ``lang`` and a letter in their ``text``.
 
     Document frequencies are counted over all of them, and the weights are fitted on the sample that ``training``
-    bounds. Rows that share an id count once. With no such documents the model knows no language.
+    bounds. Rows that share an id count once. With no such documents the model knows no language. Every label is
+    learned; if there are more labels than ``training.max_examples``, a ``ValueError`` says so.
     """
     labelled = docs.select(F.col("doc_id").cast("long"), text_or_empty(), F.col("lang").cast("string"))
     labelled = one_row_per_id(labelled.where(F.isnotnull("lang"))).where(F.col("text").rlike(r"\p{L}"))
@@ -175,10 +176,12 @@ def _sample(labelled: DataFrame, training: Training) -> tuple[tuple[str, ...], p
         for batch in in_portions(batches, "text", _PORTION_BYTES):
             yield batch["lang"], batch["rank_no"], *zip(*map(_ngram_counts, batch["text"].to_pylist()))
 
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = dict(frequent.limit(min(training.max_languages, training.max_examples)).collect())
-    languages = tuple(sorted(sizes))
-    each = min(training.max_per_language, training.max_examples // max(len(languages), 1))
+    sizes = dict(labelled.groupBy("lang").count().limit(training.max_examples + 1).collect())
+    if len(sizes) > training.max_examples:
+        raise ValueError(f"there are more lang labels than max_examples={training.max_examples}; each needs an example")
+    languages, caps = tuple(sorted(sizes)), range(1, training.max_per_language + 1)
+    # The highest cap that fits: room that rare labels cannot fill goes to the frequent ones.
+    each = bisect_right(caps, training.max_examples, key=lambda cap: sum(min(cap, size) for size in sizes.values()))
     # Only the lowest hashes can be chosen. Ranking twice as many as needed keeps a large language out of one task.
     shares = (F.lit(part) for lang, size in sizes.items() for part in (lang, (2 * each + _SPARE_CANDIDATES) / size))
     share = F.try_element_at(F.create_map(*shares).cast("map<string,double>"), "lang")

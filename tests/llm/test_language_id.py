@@ -51,6 +51,25 @@ def test_calibration_brings_the_scores_to_the_accuracy(spark):
     assert np.mean([timid.predict(text)[1] for text in texts]) == pytest.approx(0.75, abs=0.07)
 
 
+def test_each_of_hundreds_of_labels_is_learned(spark):
+    # The rare languages are made up for the test: each is written in three ideographs of its own.
+    rare = [(n, "".join(chr(0x4E00 + 3 * n + step) for step in range(3)) * 9, f"x{n:03}") for n in range(210)]
+    common = [(n, prose(n, 30, LANGUAGES[n % 3]), LANGUAGES[n % 3]) for n in range(210, 300)]
+    attested = common + [(n + 1000 * turn, text[turn:], lang) for n, text, lang in rare[:205] for turn in range(5)]
+    rows = attested + rare[205:]
+    wide = train_language_model(frame(spark, rows))
+    assert set(wide.languages) == {lang for *_, lang in rows}
+    assert all(wide.predict(text)[0] == lang for _, text, lang in rows)
+    # One document is enough to learn a language, though not to be sure of it.
+    assert all(wide.predict(text)[1] > language_id.MIN_SCORE for _, text, _ in attested)
+
+
+def test_more_labels_than_examples_are_refused(spark):
+    docs = frame(spark, [(n, prose(n, 10, lang), lang) for n, lang in enumerate(LANGUAGES)])
+    with pytest.raises(ValueError, match="more lang labels than max_examples=2"):
+        train_language_model(docs, Training(max_examples=2))
+
+
 def test_the_whole_text_counts(model):
     assert model.predict(f"{'ka ' * 5000} {prose(1, 5000, 'bb')}")[0] == "bb"
 
