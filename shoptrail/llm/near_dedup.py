@@ -21,7 +21,7 @@ from shoptrail.llm.tables import identified_texts, spill, task_count, with_total
 from shoptrail.llm.tasks import Batches, Columns, in_portions, map_batches
 from shoptrail.plans.folds import greatest, least, total
 from shoptrail.plans.graphs import connected_components
-from shoptrail.plans.groups import salt, with_group_totals, with_lookup
+from shoptrail.plans.groups import salt, sift, with_group_totals, with_lookup
 from shoptrail.plans.scratch import temporary_folder
 
 _PORTION_BYTES = 2 << 20
@@ -91,12 +91,16 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         twins = spill(twins.drop("digest"), folder)
         firsts = twins.where(F.col("doc_id") == F.col("twin"))
         members = _neighbourhoods(firsts, similarity, folder)
+        # Most documents have no neighbour, and their texts need not take part in any of the joins below.
+        candidates, _ = sift(texts, F.col("doc_id"), members.select("doc_id"))
+        candidates = spill(candidates, folder)
         tiles = members.select("pivot", F.pmod(F.xxhash64("doc_id"), "blocks").alias("tile"), "doc_id")
-        roots = connected_components(_links(tiles, texts, similarity))
+        roots = connected_components(spill(_links(tiles, candidates, similarity), folder))
         unsettled = _unsettled(members, roots, folder)
         if not unsettled.isEmpty():
-            tiles = _tiles_across(_hopeful(unsettled, texts, similarity, folder), similarity, folder)
-            roots = connected_components(_links(tiles, texts, similarity).union(roots))
+            hopeful = _hopeful(unsettled, candidates, similarity, folder)
+            tiles = spill(_tiles_across(hopeful, similarity, folder), folder)
+            roots = connected_components(spill(_links(tiles, candidates, similarity), folder).union(roots))
         classes = _labelled(firsts.select("twin", "twins"), "twin", roots)
         return spill(with_lookup(twins.select("doc_id", "twin"), classes, ["twin"], "twins", folder).drop("twin"))
 

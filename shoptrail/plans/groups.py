@@ -13,6 +13,7 @@ from shoptrail.plans.scratch import materialize
 SALT_BITS = 10
 PAIR_BLOCK = 256
 BROADCAST_KEYS = 10_000
+SIEVE_WORDS = 1 << 19
 
 
 def salt(*columns: str) -> Column:
@@ -76,6 +77,25 @@ def with_lookup(
     return joined.withColumn("_found", F.coalesce("_hot", "_cold")).select(*rows.columns, "_found.*")
 
 
+def sift(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the rows, without moving any, into those whose key may be wanted and those whose key surely is not.
+
+    ``wanted`` has one column, of the key's type. Its values set bits in a broadcast table of at most
+    :data:`SIEVE_WORDS` words, however many they are. Other keys may share a bit, about 3% of them for each million
+    wanted, so the first part still needs an exact join; the second is spared its shuffle.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(value), 6), F.lit(SIEVE_WORDS))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(value), F.lit(64)).cast("int"))
+
+    sieve = wanted.groupBy(word(wanted[0]).alias("_word")).agg(F.bit_or(bit(wanted[0])).alias("_bits"))
+    passes = (sieve["_word"] == word(key)) & (sieve["_bits"].bitwiseAND(bit(key)) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi"), rows.join(F.broadcast(sieve), passes, "left_anti")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first rows of each group, numbered from 1 in ``rank_no``.
 

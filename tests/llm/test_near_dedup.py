@@ -10,6 +10,7 @@ from shoptrail.llm.dart_minhash import signature
 from shoptrail.llm.near_dedup import Similarity, near_duplicates
 from shoptrail.llm.text import words
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, frame, prose
+from tests.test_scale import tasks_by_stage
 
 COLUMNS = ("class_id", "class_size", "kept")
 
@@ -96,6 +97,21 @@ def test_a_large_class_meets_every_stray_but_not_itself(spark, tmp_path):
     assert len(tiles) <= 2 * 202 and max(map(len, tiles.values())) == 6
 
 
+def test_texts_without_a_neighbour_are_not_shuffled(spark, tmp_path):
+    session, path = spark.newSession(), str(tmp_path / "documents")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [prose(seed, 5000) for seed in range(60)]
+    frame(session, enumerate([*texts, edited(texts[0], 1, 5)])).write.parquet(path)
+
+    def classes():
+        near_duplicates(session.read.parquet(path)).write.parquet(f"{tmp_path}/classes")
+        return session.read.parquet(f"{tmp_path}/classes")
+
+    tasks = [task for stage in tasks_by_stage(session, classes).values() for task in stage]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < sum(map(len, texts)) / 4
+    assert by_id(session.read.parquet(f"{tmp_path}/classes"), "class_id") == {n: n % 60 for n in range(61)}
+
+
 def test_the_job_matches_brute_force(spark, sample_dir, sample_texts):
     assert by_id(queries.near_duplicates(spark, sample_dir), *COLUMNS) == brute_force(sample_texts)
 
