@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -94,10 +95,15 @@ class Replay:
         return names, staged.get["rows"] // len(names) if names else 0
 
     def _state_partitions(self, rows_per_delivery: int) -> dict[str, str]:
-        """Adaptive execution cannot merge stateful partitions, and each costs files in every batch."""
+        """Adaptive execution cannot merge stateful partitions, and each costs files in every batch.
+
+        Each task also reports a metric for every partition, so the reports grow with the square of their number. Once
+        every core has a partition, that number therefore grows only with the root of the rows.
+        """
         key = "spark.sql.shuffle.partitions"
-        needed = rows_per_delivery // ROWS_PER_STATE_PARTITION + 1
-        return {key: str(min(needed, int(self._spark.conf.get(key))))}
+        filled = rows_per_delivery // ROWS_PER_STATE_PARTITION + 1
+        useful = max(self._spark.sparkContext.defaultParallelism, isqrt(filled))
+        return {key: str(min(filled, useful, int(self._spark.conf.get(key))))}
 
 
 @contextmanager
