@@ -9,6 +9,7 @@ from tests.test_scale import tasks_by_stage
 
 STATEFUL_JOBS = [
     "live_metrics_exact",
+    "stream_hourly_rollup",
 ]
 
 
