@@ -12,6 +12,7 @@ STATEFUL_JOBS = [
     "stream_hourly_rollup",
     "stream_spike_alerts",
     "stream_dedup_kpis",
+    "stream_top_pages",
 ]
 
 
