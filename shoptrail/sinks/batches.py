@@ -1,20 +1,25 @@
 """Tables that grow by one folder per batch, and the merging that keeps these from piling up."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
-from itertools import accumulate, chain
+from functools import reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shoptrail.plans.groups import scatter
 from shoptrail.schema import STORED_EVENT_SCHEMA
-from shoptrail.sinks.table import PartitionedTable
+from shoptrail.session import overriding
+from shoptrail.sinks.table import UNSORTED_WRITES, PartitionedTable
 
 TARGET_FILE_BYTES = 128 << 20
 # So many batches are merged at a time, and then so many of those: at ten seconds a batch, about a day.
 FAN_IN = 96
+# Each date is a branch of the merging job's plan, so a long history is merged in several jobs.
+DATES_PER_SWAP = 32
+# Live jobs merge from threads of their own, and must not take each other's settings for the session's.
+_MERGE_LOCK = Lock()
 # What Spark calls the folder of a null partition value.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -24,11 +29,12 @@ Combine = Callable[[DataFrame], DataFrame]
 class BatchTable:
     """Parquet folders ``[<date column>=<day>/]batch_id=<number>``, to which each batch is added exactly once.
 
-    A merged folder has the number ``-n`` if the last batch in it is ``n - 1``. Merging is one swap of the underlying
-    :class:`PartitionedTable`, so :meth:`read` has every row once even if it is interrupted.
+    A merged folder has the number ``-n`` if the last batch in it is ``n - 1``. A date is merged in one swap of the
+    underlying :class:`PartitionedTable`, so :meth:`read` has every row once even if that is interrupted.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, by_date: str | None = None) -> None:
+        self._spark = spark
         self._by_date = by_date
         self._folders = [*filter(None, [by_date]), "batch_id"]
         numbered = StructType([*schema, StructField("batch_id", LongType())])
@@ -89,21 +95,31 @@ class BatchTable:
         return numbered.hint("rebalance", *self._folders) if self._by_date else numbered
 
     def _merge(self, folders: Sequence[Row], target_bytes: int, combine: Combine | None = None) -> None:
-        """Replace these folders by one for each date, with a task for each file."""
-        names = sorted((folder.partition for folder in folders), key=_last_batch)
-        numbers = {_date(name): -_last_batch(name) - 1 for name in names}
+        """Replace these folders by one for each date. Each file has a task, which reads its rows where they lie."""
         files = {date: max(1, size // target_bytes) for date, size in _per_date(folders, "bytes").items()}
-        first_tasks = dict(zip(files, accumulate(files.values(), initial=0)))
-        date = F.coalesce(F.col(self._by_date).cast("string"), F.lit(_NO_DATE)) if self._by_date else F.lit("")
-
-        def by_date(values: dict[str, int]) -> Column:
-            return F.create_map(*map(F.lit, chain.from_iterable(values.items())))[date]
-
+        names = defaultdict(list)
+        for folder in folders:
+            names[_date(folder.partition)].append(folder.partition)
+        settings = {
+            **UNSORTED_WRITES,
+            # The scan packs whole files up to the target by their bytes alone, however many cores there are.
+            "spark.sql.files.maxPartitionBytes": str(target_bytes),
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.files.openCostInBytes": "0",
+            # Spark would otherwise give a union of single tasks to one task.
+            "spark.sql.unionOutputPartitioning": "false",
+        }
+        with _MERGE_LOCK, overriding(self._spark, settings):
+            for first in range(0, len(files), DATES_PER_SWAP):
+                dates = sorted(files)[first : first + DATES_PER_SWAP]
+                merged = reduce(DataFrame.union, (self._merged(names[date], files[date], combine) for date in dates))
+                self._table.replace_partitions(merged, superseded=[name for date in dates for name in names[date]])
+
+    def _merged(self, names: Sequence[str], files: int, combine: Combine | None) -> DataFrame:
+        """The rows of one date's folders in at most so many tasks, under the number of the merged folder."""
         rows = self._table.read(names).drop("batch_id")
-        rows = combine(rows) if combine else rows
-        task = by_date(first_tasks) + F.pmod(F.xxhash64(scatter(*rows.columns)), by_date(files))
-        dealt = rows.withColumn("_task", task.cast("int")).repartitionById(sum(files.values()), "_task")
-        self._table.replace_partitions(dealt.withColumn("batch_id", by_date(numbers).cast("long")), superseded=names)
+        rows = combine(rows).repartition(files, *rows.columns) if combine else rows.coalesce(files)
+        return rows.withColumn("batch_id", F.lit(-max(map(_last_batch, names)) - 1).cast("long"))
 
 
 def stored_batches(spark: SparkSession, path: str) -> BatchTable:

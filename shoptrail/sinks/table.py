@@ -12,6 +12,8 @@ from shoptrail.plans.scratch import materialize
 from shoptrail.sinks.formats import read_options, write_options
 from shoptrail.storage import Folder
 
+# A task whose rows fall in only a few partitions can keep a file open for each, and need not sort and spill them.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 _STAGING = "_staging"
 _READY = "_ready"
 _SUPERSEDED = "_superseded"
