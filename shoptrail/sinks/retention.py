@@ -3,19 +3,22 @@
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoptrail.functions.times import DAY, shift, utc_date_text
 from shoptrail.operators.enrich import having
-from shoptrail.plans.groups import with_lookup
+from shoptrail.plans.groups import sift, with_lookup
 from shoptrail.plans.scratch import materialize, temporary_folder
 from shoptrail.schema import STORED_EVENT_SCHEMA
-from shoptrail.sinks.table import PartitionedTable
+from shoptrail.session import overriding
+from shoptrail.sinks.table import UNSORTED_WRITES, PartitionedTable
 
 LOG = logging.getLogger(__name__)
 RETENTION = 7 * DAY
+# A rewritten day's files below this size are joined, so that repeated erasing does not pile them up.
+SMALL_FILE_BYTES = 4 << 20
 _IDS = ("user_id", "session_id")
 
 
@@ -51,33 +54,41 @@ class RetainedEvents:
         self._table.finish_interrupted_swaps()
         stored = self._table.read()
         with temporary_folder(self._spark, "retention") as folder:
-            users, sessions, days = _expired(stored, retention, folder)
+            owners, days = _expired(stored, retention, folder)
             if days:
-                marked = _marked(stored.where(F.col("landed_date").isin(days)), users, sessions, folder)
-                erased = marked.withColumns({name: F.when(~F.col("is_erased"), F.col(name)) for name in _IDS})
-                self._table.replace_partitions(erased.hint("rebalance", "landed_date"))
+                erased = _erased(stored.where(F.col("landed_date").isin(days)), owners, folder)
+                with overriding(self._spark, UNSORTED_WRITES):
+                    self._table.replace_partitions(erased)
         for leftover in self._table.leftovers():
             LOG.warning("files of earlier runs in %s may hold erased ids until you delete them", leftover)
 
 
-def _expired(stored: DataFrame, retention: timedelta, folder: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Whether each user ``has_expired``, whether each session ``is_theirs``, and the days with something to erase."""
+def _owner() -> Column:
+    """What decides whether an event is erased: its user or, lacking one, its session."""
+    return F.coalesce(F.concat(F.lit("u"), "user_id"), F.concat(F.lit("s"), "session_id")).alias("owner")
+
+
+def _expired(stored: DataFrame, retention: timedelta, folder: str) -> tuple[DataFrame, list[str]]:
+    """Each ``owner`` to erase with its number of ``events``, and the days on which these landed."""
     figures = [F.sum("events").alias("events"), F.max("landed_at").alias("landed_at")]
     visits = materialize(stored.withColumn("events", F.lit(1)).groupBy(*_IDS, "landed_date").agg(*figures), folder)
     has_expired = F.col("landed_at") < shift(visits.select(F.max("landed_at")).scalar(), -retention)
     users = having(visits, "user_id").groupBy("user_id").agg(*figures)
-    users = materialize(users.select("user_id", "events", has_expired.alias("has_expired")), folder)
-    sessions = (
-        with_lookup(having(visits, "session_id"), users, ["user_id"], "events", folder)
-        .groupBy("session_id")
-        .agg(F.sum("events").alias("events"), F.bool_or("has_expired").alias("is_theirs"))
-    )
-    sessions = materialize(sessions, folder)
-    days = _marked(visits, users, sessions, folder).where("is_erased").select("landed_date").distinct()
-    return users, sessions, [row.landed_date for row in days.collect()]
-
-
-def _marked(rows: DataFrame, users: DataFrame, sessions: DataFrame, folder: str) -> DataFrame:
-    with_users = with_lookup(rows, users, ["user_id"], "events", folder)
-    with_both = with_lookup(with_users, sessions, ["session_id"], "events", folder)
-    return with_both.withColumn("is_erased", F.coalesce("has_expired", "is_theirs", F.lit(False)))
+    users = users.where(has_expired).select("user_id", "events", F.lit(True).alias("has_expired"))
+    theirs = with_lookup(having(visits, "user_id"), users, ["user_id"], "events", folder).where("has_expired")
+    theirs = materialize(theirs.select(*visits.columns), folder)
+    sessions = theirs.select("session_id").distinct()
+    erased = theirs.unionByName(visits.where(F.isnull("user_id")).join(sessions, "session_id", "left_semi"))
+    days = [row.landed_date for row in erased.select("landed_date").distinct().collect()]
+    return materialize(erased.groupBy(_owner()).agg(F.sum("events").alias("events")), folder), days
+
+
+def _erased(stored: DataFrame, owners: DataFrame, folder: str) -> DataFrame:
+    """The stored rows, less the ids of these owners. Only rows that may be theirs or lie in small files are moved."""
+    is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+    rows = stored.select("*", _owner(), is_small.alias("in_small_file"))
+    doubtful, safe = sift(rows, F.col("owner"), owners.select("owner"))
+    marked = with_lookup(doubtful, owners.withColumn("is_erased", F.lit(True)), ["owner"], "events", folder)
+    erased = marked.withColumns({name: F.when(F.isnull("is_erased"), F.col(name)) for name in _IDS}).drop("is_erased")
+    moved = erased.unionByName(safe.where("in_small_file")).select(*stored.columns).hint("rebalance", "landed_date")
+    return moved.union(safe.where(~F.col("in_small_file")).select(*stored.columns))
