@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.plans.groups import top_per_group
+from shoptrail.plans.groups import sift, top_per_group
 from shoptrail.plans.scratch import materialize
 from shoptrail.session import overriding
 
@@ -70,9 +70,14 @@ def identified_bytes(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents, one row per id and with all their columns, less those whose ``doc_id`` is in ``dropped``."""
-    docs, ids = one_row_per_id(docs), dropped.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+    """The documents, one row per id and with all their columns, less those whose ``doc_id`` is in ``dropped``.
+
+    Only documents that may be among the dropped ones are shuffled to find out. The others are passed on unmoved.
+    """
+    ids = spill(dropped.select(F.col("doc_id").cast("long")))
+    doubtful, safe = sift(one_row_per_id(docs), F.col("doc_id").cast("long"), ids)
+    ids = ids.toDF("dropped_id")
+    return safe.union(doubtful.join(ids, F.col("doc_id") == ids["dropped_id"], "left_anti"))
 
 
 def spill(rows: DataFrame, folder: str | None = None) -> DataFrame:

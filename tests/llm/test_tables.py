@@ -1,4 +1,7 @@
-from shoptrail.llm.tables import written_order
+from shoptrail.llm.tables import without, written_order
+from shoptrail.plans import groups
+from tests.llm.corpus import by_id, frame, prose, with_clashes
+from tests.test_scale import tasks_by_stage
 
 
 def test_the_written_order_holds_across_the_files_of_one_task(spark, tmp_path):
@@ -11,3 +14,20 @@ def test_the_written_order_holds_across_the_files_of_one_task(spark, tmp_path):
 
 def test_rows_that_were_not_read_from_files_have_no_written_order(spark):
     assert written_order(spark.range(3)) is None
+
+
+def test_dropping_a_few_documents_does_not_shuffle_the_others(spark, tmp_path):
+    session, path = spark.newSession(), str(tmp_path / "documents")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [prose(seed, 500) for seed in range(200)]
+    frame(session, enumerate(texts)).write.parquet(path)
+    stages = tasks_by_stage(session, lambda: without(session.read.parquet(path), session.range(3).toDF("doc_id")))
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for own in stages.values() for task in own)
+    assert shuffled < sum(map(len, texts)) / 10
+
+
+def test_a_crowded_sieve_drops_no_other_document(spark, monkeypatch):
+    monkeypatch.setattr(groups, "SIEVE_WORDS", 1)
+    docs = with_clashes(frame(spark, ((n, str(n)) for n in range(300))))
+    left = without(docs, spark.range(40).toDF("doc_id"))
+    assert left.columns == docs.columns and by_id(left, "text") == {n: str(n) for n in range(40, 300)}
