@@ -16,6 +16,8 @@ from shoptrail.storage import Folder
 from shoptrail.streaming.output import Output, stop_all
 
 ROWS_PER_STATE_PARTITION = 5_000
+# At so many state partitions, their metrics are about half of what a task reports.
+CHEAP_STATE_PARTITIONS = 64
 # Chained steps need an empty batch after each delivery to catch up with the watermark. A single step can do without.
 _EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -98,11 +100,13 @@ class Replay:
         """Adaptive execution cannot merge stateful partitions, and each costs files in every batch.
 
         Each task also reports a metric for every partition, so the reports grow with the square of their number. Once
-        every core has a partition, that number therefore grows only with the root of the rows.
+        every core has a partition, or there are :data:`CHEAP_STATE_PARTITIONS`, that number therefore grows only with
+        the root of the rows. The second bound holds on large clusters and whatever ``spark.default.parallelism`` says.
         """
         key = "spark.sql.shuffle.partitions"
         filled = rows_per_delivery // ROWS_PER_STATE_PARTITION + 1
-        useful = max(self._spark.sparkContext.defaultParallelism, isqrt(filled))
+        cheap = min(self._spark.sparkContext.defaultParallelism, CHEAP_STATE_PARTITIONS)
+        useful = max(cheap, isqrt(filled))
         return {key: str(min(filled, useful, int(self._spark.conf.get(key))))}
 
 

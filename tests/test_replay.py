@@ -1,6 +1,7 @@
 """How a replay sizes the state of the job that it feeds."""
 
 import pytest
+from pyspark import SparkContext
 
 from shoptrail.jobs.catalog import JOBS
 from shoptrail.streaming import replay
@@ -35,3 +36,28 @@ def test_state_partitions_do_not_follow_the_rows_once_all_cores_are_busy(name, s
 
     cores = spark.sparkContext.defaultParallelism
     assert cores <= side_by_side(check) <= 2 * cores
+
+
+class TestHighParallelism:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def wide_delivery(cls, tmp_path_factory):
+        """One day of events that would fill eighty partitions, in a session that asks for a thousand tasks."""
+        rows = [event("10:00", event_id=str(n)) for n in range(80)]
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(replay, "ROWS_PER_STATE_PARTITION", 1)
+            patch.setattr(SparkContext, "defaultParallelism", 1000)
+            yield write_tables(tmp_path_factory.mktemp("wide"), shop_events=rows)
+
+    @pytest.mark.parametrize(
+        "name",
+        [
+            "stream_hourly_rollup",
+        ],
+    )
+    def test_state_partitions_do_not_follow_the_rows(self, name, side_by_side, wide_delivery):
+        def check(spark, name):
+            spark.conf.set("spark.sql.shuffle.partitions", "2000")
+            return max(map(len, tasks_by_stage(spark, lambda: JOBS[name](spark, wide_delivery)).values()))
+
+        assert side_by_side(check) == 64
