@@ -55,6 +55,7 @@ class TestHighParallelism:
             "stream_hourly_rollup",
             "stream_spike_alerts",
             "stream_dedup_kpis",
+            "stream_top_pages",
         ],
     )
     def test_state_partitions_do_not_follow_the_rows(self, name, side_by_side, wide_delivery):
